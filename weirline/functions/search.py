@@ -1,0 +1,44 @@
+"""Binary search in a short sorted array, for range lookups that need no join."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_FULL_PRECISION = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
+
+
+@dataclass(frozen=True)
+class SortedConstants:
+    """A sorted array that is fixed into the plan, so that every task and every retry sees the same values."""
+
+    values: Column
+    size: int
+
+    @classmethod
+    def fetch(cls, summary: DataFrame) -> "SortedConstants":
+        """Evaluate ``summary``: one row with one sorted array, whose length the caller has bounded."""
+        (field,) = summary.schema
+        array = F.coalesce(F.col(field.name), F.array())
+        text, size = summary.select(F.to_json(array, _FULL_PRECISION), F.size(array)).first()
+        return cls(F.from_json(F.lit(text), field.dataType, _FULL_PRECISION), size)
+
+    def at(self, index: Column) -> Column:
+        """The element at a position counted from 0; null outside the array."""
+        return F.get(self.values, index)
+
+    def count_while(self, holds: Callable[[Column], Column]) -> Column:
+        """How many leading elements satisfy ``holds``, which must never turn true again once it is false."""
+        if not self.size:
+            return F.lit(0)
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(self.size.bit_length())))
+
+        def advance(count: Column, stride: Column) -> Column:
+            further = count + stride
+            return F.when(holds(self.at(further - 1)), further).otherwise(count)
+
+        return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)

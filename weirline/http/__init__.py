@@ -1,0 +1 @@
+"""What the HTTP source and sink share: checked options and the transports that carry requests."""

@@ -1,0 +1,113 @@
+"""The options of the HTTP source and sink, checked before any job starts."""
+
+import json
+import math
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+# Seconds to wait for an answer, and seconds to rest between two polls of an endpoint.
+DEFAULT_TIMEOUT = 5.0
+DEFAULT_PAUSE = 1.0
+DEFAULT_POLLS_PER_BATCH = 10
+
+_SINK_OPTIONS = ("url", "type", "headers", "format", "timeout")
+_SOURCE_OPTIONS = (*_SINK_OPTIONS, "body", "endpoints", "pause", "polls", "polls_per_batch")
+
+
+def check_names(options: Mapping[str, str], known: Collection[str], required: Collection[str] = ()) -> None:
+    """Reject unknown options, and required ones that are missing or blank."""
+    if unknown := sorted(set(options) - set(known)):
+        raise ValueError(f"unknown options: {', '.join(unknown)}; the known ones are {', '.join(sorted(known))}")
+    if missing := [name for name in required if not (options.get(name) or "").strip()]:
+        raise ValueError(f"missing or blank options: {', '.join(missing)}")
+
+
+def _number(options: Mapping[str, str], name: str, kind: type, default: float | None, least: float):
+    if name not in options:
+        return default
+    try:
+        value = kind(options[name])
+    except ValueError:
+        value = math.nan
+    if not least <= value < math.inf:
+        raise ValueError(f"option {name} must be a number of at least {least}, not {options[name]!r}")
+    return value
+
+
+def _headers(text: str) -> dict[str, str]:
+    try:
+        given = json.loads(text)
+    except ValueError:
+        given = None
+    if not isinstance(given, dict) or not all(isinstance(value, str) for value in given.values()):
+        raise ValueError("option headers must be a JSON object of strings")
+    if "content-type" in map(str.lower, given):
+        return given
+    return {"Content-Type": "application/json", **given}
+
+
+@dataclass(frozen=True)
+class HttpOptions:
+    """Checked options. As text they are:
+
+    ``url``
+        The address; ``http://`` if it has no scheme. A source takes several, separated by white space.
+    ``endpoints``
+        For a source, in place of ``url``: the path of a Parquet table with a ``url`` column, for any number
+        of endpoints. Its ``request_body`` and ``polls`` columns, if it has them, override ``body`` and ``polls``.
+    ``type``
+        ``GET`` (a source's default) or ``POST`` (a sink's only choice), in any case.
+    ``body``
+        What a POST source sends with every request.
+    ``headers``
+        A JSON object. The content type is JSON unless it says otherwise.
+    ``format``
+        ``json``, the only one.
+    ``timeout``, ``pause``
+        Seconds to wait for an answer (5) and between two polls of an endpoint (1).
+    ``polls``, ``polls_per_batch``
+        How often a source polls each endpoint in all (for ever) and in one micro-batch (10).
+    """
+
+    urls: tuple[str, ...]
+    endpoints: str | None
+    method: str
+    body: str | None
+    headers: Mapping[str, str]
+    timeout: float
+    pause: float
+    polls: int | None
+    polls_per_batch: int
+
+    @classmethod
+    def for_source(cls, options: Mapping[str, str]) -> "HttpOptions":
+        if "url" in options and "endpoints" in options:
+            raise ValueError("give either url or endpoints, not both")
+        check_names(options, _SOURCE_OPTIONS, ["endpoints" if "endpoints" in options else "url"])
+        return cls._parse(options, ("GET", "POST"))
+
+    @classmethod
+    def for_sink(cls, options: Mapping[str, str]) -> "HttpOptions":
+        check_names(options, _SINK_OPTIONS, ["url"])
+        if len(options["url"].split()) > 1:
+            raise ValueError("a sink takes one url")
+        return cls._parse(options, ("POST",))
+
+    @classmethod
+    def _parse(cls, options: Mapping[str, str], methods: tuple[str, ...]) -> "HttpOptions":
+        method = options.get("type", methods[0]).strip().upper()
+        if method not in methods:
+            raise ValueError(f"option type must be {' or '.join(methods)}, not {options['type']!r}")
+        if options.get("format", "json").strip().lower() != "json":
+            raise ValueError(f"option format must be json, not {options['format']!r}")
+        return cls(
+            urls=tuple(dict.fromkeys(options.get("url", "").split())),
+            endpoints=options.get("endpoints"),
+            method=method,
+            body=options.get("body"),
+            headers=_headers(options.get("headers", "{}")),
+            timeout=_number(options, "timeout", float, DEFAULT_TIMEOUT, 0.001),
+            pause=_number(options, "pause", float, DEFAULT_PAUSE, 0),
+            polls=_number(options, "polls", int, None, 1),
+            polls_per_batch=_number(options, "polls_per_batch", int, DEFAULT_POLLS_PER_BATCH, 1),
+        )

@@ -1,0 +1,117 @@
+"""Transports carry the requests of one task. They are pickled, and opened on the executor with ``with``."""
+
+import http.client
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import NamedTuple, Self
+from urllib.parse import urlsplit
+
+from pyarrow import fs
+
+
+class Request(NamedTuple):
+    method: str
+    url: str
+    headers: Mapping[str, str]
+    body: str | None
+    timeout: float
+    poll_no: int | None = None
+
+
+class Response(NamedTuple):
+    status: int
+    body: str | None
+
+
+class TransportError(Exception):
+    """A request got no answer."""
+
+
+class Transport(ABC):
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        return None
+
+    @abstractmethod
+    def send(self, request: Request) -> Response:
+        """Return the answer, whatever its status, or raise ``TransportError``."""
+
+
+class NetworkTransport(Transport):
+    """Real HTTP and HTTPS. Connections to the most recently used hosts are kept open."""
+
+    connection_types = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
+    max_idle = 64
+
+    def __enter__(self) -> Self:
+        self._idle: dict[tuple[str, str], http.client.HTTPConnection] = {}
+        return self
+
+    def __exit__(self, *failure) -> None:
+        while self._idle:
+            self._idle.popitem()[1].close()
+
+    def send(self, request: Request) -> Response:
+        try:
+            address = urlsplit(request.url if "://" in request.url.partition("?")[0] else f"http://{request.url}")
+            if address.scheme not in self.connection_types or not address.hostname:
+                raise ValueError("not an HTTP address")
+            host = (address.scheme, address.netloc)
+            target = (address.path or "/") + (f"?{address.query}" if address.query else "")
+            if host in self._idle:
+                try:
+                    return self._exchange(host, self._idle.pop(host), target, request)
+                except ConnectionError:
+                    # The other side may have hung up while the connection was idle.
+                    return self.send(request)
+            connection = self.connection_types[address.scheme](address.netloc, timeout=request.timeout)
+            return self._exchange(host, connection, target, request)
+        except (OSError, ValueError, http.client.HTTPException) as error:
+            raise TransportError(f"{type(error).__name__}: {error}") from error
+
+    def _exchange(
+        self, host: tuple[str, str], connection: http.client.HTTPConnection, target: str, request: Request
+    ) -> Response:
+        try:
+            payload = None if request.body is None else request.body.encode()
+            connection.request(request.method, target, payload, dict(request.headers))
+            answer = connection.getresponse()
+            content = answer.read()
+        except Exception:
+            connection.close()
+            raise
+        self._idle[host] = connection
+        if len(self._idle) > self.max_idle:
+            self._idle.pop(next(iter(self._idle))).close()
+        try:
+            return Response(answer.status, content.decode(answer.headers.get_content_charset("utf-8"), "replace"))
+        except LookupError:
+            return Response(answer.status, content.decode("utf-8", "replace"))
+
+
+class SpoolTransport(Transport):
+    """A stand-in receiver for dry runs: it takes every request and keeps its body as a line of text.
+
+    ``folder`` is the URI of an existing shared folder. Each task attempt leaves one file there when it ends,
+    so a retried task delivers its rows again, as it would to a real receiver.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def __enter__(self) -> Self:
+        self._files, self._root = fs.FileSystem.from_uri(self.folder)
+        self._name = f"{uuid.uuid4().hex}.jsonl"
+        self._spool = self._files.open_output_stream(f"{self._root}/_{self._name}", buffer_size=1 << 20)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._spool.close()
+        self._files.move(f"{self._root}/_{self._name}", f"{self._root}/{self._name}")
+
+    def send(self, request: Request) -> Response:
+        self._spool.write(f"{request.body}\n".encode())
+        return Response(204, "")
