@@ -14,6 +14,7 @@ _DATE = r"\A\d{4}-\d\d-\d\d\z"
 _TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_TRUTH = r"\A(true|false|1|0)\z"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -24,7 +25,7 @@ def check_supported(schema: T.StructType) -> None:
     """Refuse a schema with a column that has no form in a flat JSON object."""
     refused = [field.simpleString() for field in schema if not isinstance(field.dataType, _SUPPORTED)]
     if refused:
-        raise TypeError(f"unsupported type for JSON over HTTP: {', '.join(refused)}")
+        raise ValueError(f"unsupported type for JSON over HTTP: {', '.join(refused)}")
 
 
 def encode_object(schema: T.StructType) -> Column:
@@ -43,42 +44,40 @@ def encode_object(schema: T.StructType) -> Column:
     return F.to_json(F.struct(*map(member, schema)), options)
 
 
-def parse_object(text: Column, names: list[str]) -> Column:
-    """The named top-level members as a struct of variants; null unless ``text`` is exactly one JSON object.
+def parse_sealed(body: Column, names: list[str]) -> Column:
+    """Parse ``body`` in a way that lets ``unseal`` tell whether it is exactly one JSON object.
 
-    Spark's parser stops after the first value and would accept anything behind it. So the text is parsed
-    as the first element of an array whose second element holds the text's own hash. That element is only
-    reached if the text is one complete value, and the text cannot forge it.
+    Spark's parser stops after the first value and would accept anything behind it. So the body is parsed
+    as the first element of an array whose second element holds the body's own hash. That element is only
+    reached if the body is one complete value, and the body cannot forge it.
     """
-    seal = F.xxhash64(text)
-    element = T.StructType([T.StructField(name, T.VariantType()) for name in names]).add(_SEAL, T.LongType())
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, T.ArrayType(element), _STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal))
-    return F.get(F.get(intact, 0), 0)
+    element = T.StructType([T.StructField(name, T.StringType()) for name in (*names, _SEAL)])
+    sealed = F.concat(F.lit("["), body, F.lit(f',{{"{_SEAL}":"'), F.xxhash64(body).cast("string"), F.lit('"}]'))
+    return F.from_json(sealed, T.ArrayType(element), _STANDARD_JSON)
 
 
-def is_absent(member: Column) -> Column:
-    """Whether a member is missing or is JSON's null."""
-    return member.isNull() | F.is_variant_null(member)
+def unseal(parsed: Column, body: Column) -> Column:
+    """The texts of the object's named top-level members as a struct; null unless ``body`` was one object."""
+    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == F.xxhash64(body).cast("string"))
+    return F.when(intact, F.get(parsed, 0))
 
 
-def decode_member(member: Column, kind: T.DataType, *, strict: bool) -> Column:
-    """A member as a value of type ``kind``; null if it is absent or does not fit.
+def decode_member(body: Column, text: Column, field: T.StructField, *, strict: bool) -> Column:
+    """The value of the member of ``body`` whose ``text`` is given; null if it is absent or does not fit ``field``.
 
-    Unless ``strict``, numbers may be quoted and an integer's fraction is cut off.
+    Unless ``strict``, quotes around a value do not matter and an unquoted integer's fraction is cut off.
     """
-    written_as = F.schema_of_variant(member)
-    quoted = written_as == "STRING"
-    text = member.try_cast("string")
-    value = member.try_cast(kind)
-    if isinstance(kind, T.IntegralType):
-        fits = F.when(quoted, text.rlike(_INTEGER)).otherwise(written_as != "BOOLEAN")
-        return F.when(written_as == "BIGINT" if strict else fits, value)
-    if isinstance(kind, T.NumericType):
-        return F.when(text.rlike(_NUMBER) & ~(quoted & F.lit(strict)), value)
-    if isinstance(kind, T.BooleanType):
-        return F.when(written_as == "BOOLEAN" if strict else text.isin("true", "false", "1", "0"), value)
+    kind = field.dataType
+    # The text does not show whether it stood in quotes. The body is parsed again only where that is in doubt.
+    exact = F.from_json(body, T.StructType().add(field.name, T.VariantType()), _STANDARD_JSON)[field.name]
+    in_doubt = body.contains(F.concat(F.lit('"'), text, F.lit('"'))) | body.contains("\\")
+    quoted = F.when(in_doubt, F.schema_of_variant(exact) == "STRING").otherwise(False)
+
     if isinstance(kind, T.StringType):
         return F.when(quoted, text) if strict else text
-    return F.when(text.rlike(_DATE if isinstance(kind, T.DateType) else _TIME), text.try_cast(kind))
+    if isinstance(kind, (T.DateType, T.TimestampNTZType)):
+        return F.when(text.rlike(_DATE if isinstance(kind, T.DateType) else _TIME), text.try_cast(kind))
+    integral = isinstance(kind, T.IntegralType)
+    fits = text.rlike(_INTEGER if integral else _NUMBER if isinstance(kind, T.NumericType) else _TRUTH)
+    value = F.when(fits & ~quoted if strict else fits, text.try_cast(kind))
+    return value.when(text.rlike(_NUMBER) & ~quoted, exact.try_cast(kind)) if integral and not strict else value

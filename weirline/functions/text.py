@@ -1,7 +1,5 @@
 """Cutting lines into fields and words. Nothing is trimmed, unquoted or normalised unless it says so."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,17 +33,14 @@ def words(line: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(line, F.lit("")), F.lit(r"\S+"), 0)
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower A to Z only. ``lower`` would also fold letters such as the Kelvin sign into ASCII."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
+def whole_word_matches(line: Column, word: Column) -> Column:
+    """The words of ``line`` that equal ``word`` apart from the case of A to Z, as they are written.
 
-def whole_word_matches(line: Column, word: str) -> Column:
-    """The words of ``line`` that equal ``word`` apart from ASCII case, as they are written."""
-    if not word or any(character in WHITE_SPACE for character in word):
-        raise ValueError(f"{word!r} is not a single word")
-    literal = "".join(f"\\x{{{ord(character):x}}}" for character in word)
-    return F.regexp_extract_all(F.coalesce(line, F.lit("")), F.lit(rf"(?i)(?<!\S){literal}(?!\S)"), 0)
+    Nothing equals a ``word`` that is empty or holds white space.
+    """
+    literal = F.regexp_replace(word, r"\p{Punct}", r"\\$0")
+    pattern = F.when(word.rlike(r"\A\S+\z"), F.concat(F.lit(r"(?i)(?<!\S)"), literal, F.lit(r"(?!\S)")))
+    return F.coalesce(F.regexp_extract_all(line, pattern, 0), F.array())
 
 
 def pair_line(first: str, second: str) -> Column:

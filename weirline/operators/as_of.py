@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.search import SortedConstants
 from weirline.operators.ordered import ARRIVAL, with_running
+from weirline.operators.search import SortedConstants
 
 MAX_INLINE_BYTES = 1 << 20
 
@@ -29,9 +29,12 @@ def join_as_of(
     payload = [column for column in updates.columns if column not in (*ARRIVAL, *keys)]
     update = F.struct(*ARRIVAL, *payload)
 
-    if not keys and (updates.agg(F.sum(F.octet_length(F.to_json(update)))).first()[0] or 0) <= max_inline_bytes:
-        history = SortedConstants.fetch(updates.agg(F.sort_array(F.collect_list(update)).alias("history")))
-        return rows.withColumn(name, history.at(history.count_while(lambda known: known["ts"] <= F.col("ts")) - 1))
+    if not keys:
+        count, size = updates.agg(F.count("*"), F.sum(F.octet_length(F.to_json(update)))).first()
+        if (size or 0) <= max_inline_bytes:
+            history = SortedConstants.fetch(updates.select(*ARRIVAL, *payload), count)
+            placed = history.with_count(rows, name, lambda known: known["ts"] <= F.col("ts"))
+            return placed.withColumn(name, history.at(F.col(name) - 1))
 
     usable = updates.dropna(subset=list(keys)) if keys else updates
     timeline = usable.select(*keys, *ARRIVAL, F.lit(False).alias("_asks"), update.alias("_update")).unionByName(

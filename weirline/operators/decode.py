@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirline.functions.json import check_supported, decode_member, is_absent, parse_object
+from weirline.functions.json import check_supported, decode_member, parse_sealed, unseal
 
 
 def decode_json(rows: DataFrame, body: str, schema: T.StructType, *, strict: bool = False) -> DataFrame:
@@ -18,13 +18,14 @@ def decode_json(rows: DataFrame, body: str, schema: T.StructType, *, strict: boo
     ignored, and of repeated ones the last counts. No body can make the job fail.
     """
     check_supported(schema)
-    members = F.col("_members")
-    values = [decode_member(members[field.name], field.dataType, strict=strict).alias(field.name) for field in schema]
-    misfit = reduce(or_, (F.col(name).isNull() & ~is_absent(members[name]) for name in schema.names))
-    # Each step is a one-row generator, which filters cannot be pushed through. Otherwise every condition on
-    # a decoded column would parse the body again.
+    text, members = F.col(body), F.col("_members")
+    values = [decode_member(text, members[field.name], field, strict=strict).alias(field.name) for field in schema]
+    misfit = reduce(or_, (F.isnull(name) & F.isnotnull(members[name]) for name in schema.names))
+    # Parsing and decoding are one-row generators, which filters cannot be pushed through. Otherwise every
+    # condition on a decoded column would parse the body again.
     return (
-        rows.withColumn("_members", F.explode(F.array(parse_object(F.col(body), schema.names))))
+        rows.withColumn("_members", F.explode(F.array(parse_sealed(text, schema.names))))
+        .withColumn("_members", unseal(members, text))
         .select("*", F.inline(F.array(F.struct(*values))))
         .withColumn("problem", F.when(members.isNull(), "not_object").when(misfit, "bad_field"))
         .drop("_members")

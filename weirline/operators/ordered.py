@@ -13,18 +13,20 @@ cut and cost what a plain window does. The input is read more than once and must
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
+from itertools import groupby
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weirline.functions.search import SortedConstants
+from weirline.operators.search import SortedConstants
 
 ARRIVAL = ("ts", "seq")
 
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 1024
+DEFAULT_MIN_SLICE_ROWS = 16_384
 MAX_CUTS = 32_768
 _SLICES_PER_PARTITION = 16
 _DRAWS_PER_SLICE = 8
@@ -51,7 +53,7 @@ class Slices:
         self._rows = rows
         self._position = F.struct(*keys, *order)
         self.cuts = self._choose_cuts(rows if cut_at is None else rows.where(cut_at))
-        self.group = self.keys if keys and not self.cuts.size else [*keys, SLICE]
+        self.group = self.keys if keys and not self.cuts else [*keys, SLICE]
 
     def _choose_cuts(self, candidates: DataFrame) -> SortedConstants:
         """Draw a sample of bounded size, and cut wherever one key fills a whole slice's worth of it."""
@@ -60,36 +62,28 @@ class Slices:
         draws = min(_DRAWS_PER_SLICE, min_rows)
         slots = draws * min(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
         ticket = F.shiftrightunsigned(F.xxhash64(*self.keys, *self.order), 2)
-        sample = (
-            candidates.where(ticket < 2**62 * draws // min_rows)
-            .groupBy(ticket % slots)
-            .agg(F.min_by(self._position, ticket).alias("position"))
-            .selectExpr("sort_array(collect_list(position)) AS drawn")
-        )
-
-        def ends_a_slice(_: Column, index: Column) -> Column:
-            first, following = F.get("drawn", index - (draws - 1)), F.get("drawn", index + 1)
-            return (index % draws == draws - 1) & following.isNotNull() & same_key(first, following, self.keys)
-
-        return SortedConstants.fetch(sample.select(F.filter("drawn", ends_a_slice).alias("cuts")))
+        winners = candidates.where(ticket < 2**62 * draws // min_rows).groupBy(ticket % slots)
+        drawn = winners.agg(F.min_by(self._position, ticket).alias("drawn")).select("drawn.*")
+        sample = SortedConstants.fetch(drawn, slots)
+        by_key = groupby(sample.elements, lambda position: [position.get(key) for key in self.keys])
+        # A key's last draw is never a cut, so every cut is followed by more rows of its key.
+        return replace(sample, elements=[cut for _, run in by_key for cut in list(run)[draws - 1 : -1 : draws]])
 
     @property
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.group).orderBy(*self.order)
 
-    def _slice_of_row(self) -> Column:
-        return self.cuts.count_while(lambda cut: cut < self._position)
-
     def labelled(self) -> DataFrame:
         """The rows with their slice, not yet shuffled. A cut row is the last of its slice."""
-        return self._rows.withColumn(SLICE, self._slice_of_row())
+        placed = self._rows.withColumn("_position", self._position)
+        return self.cuts.with_count(placed, SLICE, lambda cut: cut < F.col("_position")).drop("_position")
 
     def overlapping(self) -> DataFrame:
         """The rows shuffled by slice, with every cut row twice.
 
         The copy that ends a slice is marked ``CONTINUED`` and the one that begins the next ``LEAD_IN``.
         """
-        is_cut = self.cuts.at(F.col(SLICE)).eqNullSafe(self._position)
+        is_cut = self.cuts.at(SLICE).eqNullSafe(self._position)
         sides = F.when(is_cut, F.expr("array(-1, 1)")).otherwise(F.expr("array(0)"))
         marks = {CONTINUED: "_side < 0", LEAD_IN: "_side > 0", SLICE: f"{SLICE} + greatest(_side, 0)"}
         return (
@@ -109,10 +103,10 @@ class Slices:
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         placed = rows if shuffled else rows.repartition(*self.group)
         local = placed.withColumns({name: fold(values[name]).over(so_far) for name, fold in folds.items()})
-        if not self.cuts.size:
+        if not self.cuts:
             return local
 
-        cut = self.cuts.at(F.col(SLICE))
+        cut = self.cuts.at(SLICE)
         by_slice = Window.partitionBy(*self.keys).orderBy(SLICE)
         handed_on = (
             rows.where(cut.isNotNull() & same_key(cut, rows, self.keys))

@@ -19,7 +19,7 @@ _PLACES_PER_BLOCK = 4096
 
 
 def forecast_volume(clicks: DataFrame) -> DataFrame:
-    """For each hour of the newest day, its clicks and a forecast: that hour's mean over the earlier days with clicks."""
+    """For each hour of the newest day, its clicks and a forecast: that hour's mean over the earlier active days."""
     hourly = materialize(clicks.groupBy(window_start("ts", HOUR).alias("start")).count())
     day = F.col("start").cast("date")
     test_day, days = hourly.agg(F.max(day), F.count_distinct(day)).first()

@@ -18,7 +18,7 @@ def _sessions(key: str, gap: str) -> str:
     return f"""(
     WITH keyed AS (SELECT *, {key} AS key FROM clicks),
     flagged AS (SELECT *, ts > lag(ts) OVER (PARTITION BY key ORDER BY ts, seq) + INTERVAL {gap} AS apart FROM keyed),
-    numbered AS (SELECT *, count(*) FILTER (apart) OVER (PARTITION BY key ORDER BY ts, seq) AS breaks FROM flagged)
+    numbered AS (SELECT *, sum(if(apart, 1, 0)) OVER (PARTITION BY key ORDER BY ts, seq) AS breaks FROM flagged)
     SELECT key, min(ts) AS session_start, max(ts) + INTERVAL {gap} AS session_end, count(*) AS count,
            count(DISTINCT article_id) AS articles, first(article_id ORDER BY ts, seq) AS entry_article,
            last(article_id ORDER BY ts, seq) AS exit_article

@@ -37,7 +37,8 @@ SELECT seq, account_id, sent.ts, amount, held_back FROM sent JOIN numbered USING
 SPEND_AFTER_ALERTS = f"""
 WITH {_ALERTS}, last_alerts AS (SELECT account_id, ts, max(seq) AS seq FROM alerts GROUP BY ALL)
 SELECT spent.seq, spent.ts, spent.account_id, spent.amount, alert.seq AS alert_seq, alert.ts AS alert_ts
-FROM spend_transactions spent ASOF JOIN last_alerts alert ON spent.account_id = alert.account_id AND spent.ts >= alert.ts
+FROM spend_transactions spent ASOF JOIN last_alerts alert
+  ON spent.account_id = alert.account_id AND spent.ts >= alert.ts
 WHERE spent.ts < alert.ts + INTERVAL 24 HOURS
 """
 
@@ -93,7 +94,7 @@ GROUP BY ALL
 PROBE_RUNS = f"""
 WITH {_ALERTS},
 numbered AS (
-    SELECT *, count(*) FILTER ((amount < 1) IS NOT TRUE) OVER account AS breaks,
+    SELECT *, sum(if(amount < 1, 0, 1)) OVER account AS breaks,
            lead(if(amount > 500, 'large', 'other'), 1, 'nothing') OVER account AS sequel
     FROM payments
     WINDOW account AS (PARTITION BY account_id ORDER BY ts, seq)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.text import ascii_lower, words
+from weirline.functions.text import whole_word_matches, words
 from weirline.operators.as_of import join_as_of
 from weirline.operators.ordered import with_next
 from weirline.operators.ranking import top_per_group
@@ -29,8 +29,7 @@ def substring(line: Column, keyword: Column) -> Column:
 
 def whole_words(line: Column, keyword: Column) -> Column:
     """A stricter rule: the number of words that equal the keyword apart from ASCII case."""
-    lowered = words(ascii_lower(line))
-    return F.size(lowered) - F.size(F.array_remove(lowered, ascii_lower(keyword)))
+    return F.size(whole_word_matches(line, keyword))
 
 
 def with_keyword(lines: DataFrame, updates: DataFrame, initial: str = INITIAL_KEYWORD) -> DataFrame:

@@ -54,8 +54,8 @@ hours AS (
     FROM pairs
     GROUP BY ALL
 )
-SELECT hour_start, pairs, mean_ms, sorted[(pairs * 50 + 99) // 100] AS p50_ms, sorted[(pairs * 95 + 99) // 100] AS p95_ms,
-       sorted[(pairs * 99 + 99) // 100] AS p99_ms, sorted[pairs] AS max_ms
+SELECT hour_start, pairs, mean_ms, sorted[(pairs * 50 + 99) // 100] AS p50_ms,
+       sorted[(pairs * 95 + 99) // 100] AS p95_ms, sorted[(pairs * 99 + 99) // 100] AS p99_ms, sorted[pairs] AS max_ms
 FROM hours
 """
 

@@ -1,17 +1,25 @@
-"""Live jobs on a stream of raw responses."""
+"""Live jobs that gather raw responses or read them as a stream."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.ordered import with_previous
 from weirline.plans.polls.reports import POLL_ORDER, succeeded
 from weirline.sinks.output import Output
+from weirline.sources.http import HttpSource
 from weirline.streaming.job import JobFolders, StreamJob
 from weirline.streaming.ordered import Batch, ordered_job
 
 FEED = ("url", "request_body")
 
 
+def landing(spark: SparkSession, source_options: Mapping[str, str], folders: JobFolders) -> StreamJob:
+    """Poll HTTP endpoints, carrying on past failures, and append every raw response to a table."""
+    return HttpSource(spark, source_options).landing_job(folders)
+
+
 def changes(polls: DataFrame, folders: JobFolders) -> StreamJob:
     """Pass on a successful, non-empty answer only if it differs from its feed's last one, which is the state."""
     answers = polls.where(succeeded() & (F.col("body") != "")).select("poll_seq", "fetched_at", *FEED, "body")

@@ -35,7 +35,8 @@ def validate(polls: DataFrame, folder: str) -> DataFrame:
     judged = materialize(
         decode_json(polls, "body", schema, strict=True)
         .withColumn("outcome", outcome)
-        .selectExpr(*POLL_ORDER, *schema.names, "outcome", "if(outcome = 'ok', NULL, struct(url, status, body)) AS raw"),
+        .withColumn("raw", F.expr("if(outcome = 'ok', NULL, struct(url, status, body))"))
+        .select(*POLL_ORDER, *schema.names, "outcome", "raw"),
         staging,
     )
     typed, quarantine = (SnapshotTable(spark, f"{folder}/{name}") for name in ("transactions", "quarantine"))

@@ -72,7 +72,7 @@ GROUP BY ALL
 OUTAGES = """
 WITH flagged AS (SELECT *, coalesce(status NOT BETWEEN 200 AND 299, true) AS bad FROM spend_polls),
 numbered AS (
-    SELECT *, count(*) FILTER (NOT bad) OVER polling AS good_so_far, lead(fetched_at) OVER polling AS next_at
+    SELECT *, sum(if(bad, 0, 1)) OVER polling AS good_so_far, lead(fetched_at) OVER polling AS next_at
     FROM flagged
     WINDOW polling AS (PARTITION BY url ORDER BY fetched_at, poll_seq)
 )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.time import HOUR, interval
-from weirline.http.transport import Transport
 from weirline.operators.lateness import mark_late
 from weirline.plans.spend.reports import REPORT, REPORT_KEY, TOLERANCE, TRANSACTION, hourly_spend, with_hour
 from weirline.sinks.output import Output
@@ -16,6 +15,7 @@ from weirline.sources.declared import DeclaredTables
 from weirline.streaming.job import JobFolders, StreamJob
 from weirline.streaming.ordered import Batch, ordered_job, running_sum_step
 from weirline.streaming.windows import upsert_job
+from weirline.web.transport import Transport
 
 
 def final_report(

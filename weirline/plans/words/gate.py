@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.text import whole_word_matches
+from weirline.functions.text import WHITE_SPACE, whole_word_matches
 from weirline.sinks.tables import SnapshotTable
 
 # The word that is forbidden unless the caller names another. It counts in any letter case.
@@ -21,7 +21,9 @@ def screen(lines: DataFrame, word: str = FORBIDDEN_WORD) -> tuple[DataFrame, Dat
 
     An offending line gets ``token``, its first forbidden word as written, and ``hits``, their number.
     """
-    found = whole_word_matches(F.col("value"), word)
+    if not word or set(word) & set(WHITE_SPACE):
+        raise ValueError(f"{word!r} is not a single word")
+    found = whole_word_matches(F.col("value"), F.lit(word))
     offending = lines.where(F.size(found) > 0).withColumns({"token": F.get(found, 0), "hits": F.size(found)})
     return lines.where(F.size(found) == 0), offending
 

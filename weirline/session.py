@@ -10,6 +10,9 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Both let micro-batches reuse the code that was generated and compiled for earlier ones.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from weirline.folders import scratch
 from weirline.functions.json import encode_object
-from weirline.http.options import HttpOptions
-from weirline.http.transport import NetworkTransport, Request, SpoolTransport, Transport, TransportError
+from weirline.web.options import HttpOptions
+from weirline.web.transport import NetworkTransport, Request, SpoolTransport, Transport, TransportError
 
 log = logging.getLogger(__name__)
 

@@ -20,14 +20,14 @@ from pyspark.sql import types as T
 
 from weirline.functions.json import check_supported
 from weirline.functions.time import from_instant
-from weirline.http.options import check_names
-from weirline.http.transport import Transport
 from weirline.operators.decode import decodable_rows
 from weirline.operators.windows import watermarked
 from weirline.sinks.http import HttpSink
 from weirline.sinks.tables import BatchTable, KeyedTable
 from weirline.sources.http import RESPONSES, HttpSource
 from weirline.streaming.job import JobFolders, StreamJob
+from weirline.web.options import check_names
+from weirline.web.transport import Transport
 
 _ARRIVAL_FIELDS = (T.StructField("ts", T.TimestampNTZType()), T.StructField("seq", T.LongType()))
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from weirline.http.options import HttpOptions
-from weirline.http.transport import NetworkTransport, Request, Transport, TransportError
 from weirline.operators.decode import decodable_rows
 from weirline.sinks.tables import BatchTable
 from weirline.sources.tables import SCHEMAS
 from weirline.streaming.job import JobFolders, StreamJob
+from weirline.web.options import HttpOptions
+from weirline.web.transport import NetworkTransport, Request, Transport, TransportError
 
 RESPONSES = f"{SCHEMAS['spend_polls']}, poll_no BIGINT"
 

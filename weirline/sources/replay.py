@@ -6,16 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline import folders
-from weirline.functions.search import SortedConstants
+from weirline.operators.search import SortedConstants
 from weirline.session import default_settings
 from weirline.streaming.job import StreamJob
 
 MIN_DELIVERIES = 3
 MAX_DELIVERIES = 10_000
-_ROWS_PER_CORE = 5_000_000
+_ROWS_PER_CORE = 2_000_000
+_MIN_ROWS_PER_FILE = 30_000
 
-# The next delivery or the end of the input closes what is due, so a replay needs no empty batches for that.
-_REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_REPLAY_SETTINGS = {
+    # The next delivery or the end of the input closes what is due, so a replay needs no empty batches for that.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A delivery turns over most of the state, so a snapshot of it is cheaper than a log of the changes.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
+
+
+def _stage(table: DataFrame, clock: str, deliveries: int | None, folder: str) -> None:
+    """Write ``table`` to the subfolders ``delivery=0``, ``delivery=1`` and so on, each with a file per core."""
+    rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
+    if not rows:
+        table.write.parquet(f"{folder}/delivery=0")
+        return
+    if deliveries is None:
+        deliveries = min(max(math.ceil(rows / (cores * _ROWS_PER_CORE)), MIN_DELIVERIES), MAX_DELIVERIES)
+    quantiles = F.percentile_approx(clock, [(index + 1) / deliveries for index in range(deliveries)], 10 * deliveries)
+    ends = SortedConstants.fetch(table.select(F.explode(quantiles).alias("end")), deliveries)
+    numbered = ends.with_count(table, "delivery", lambda earlier: earlier["end"] < F.col(clock))
+    rows_per_file = max(math.ceil(rows / (deliveries * cores)), _MIN_ROWS_PER_FILE)
+    numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").parquet(folder)
 
 
 class Replay:
@@ -31,18 +51,7 @@ class Replay:
         self._folder = folders.scratch(spark, "replay")
         self._staged = f"{self._folder.path}/staged"
         self.inbox = folders.make(spark, f"{self._folder.path}/inbox")
-
-        if deliveries is None:
-            needed = math.ceil(table.count() / (spark.sparkContext.defaultParallelism * _ROWS_PER_CORE))
-            deliveries = min(max(needed, MIN_DELIVERIES), MAX_DELIVERIES)
-        shares = [(index + 1) / deliveries for index in range(deliveries)]
-        ends = SortedConstants.fetch(table.agg(F.percentile_approx(clock, shares, 10 * deliveries).alias("ends")))
-        delivery = F.least(ends.count_while(lambda end: end < F.col(clock)), F.lit(deliveries - 1))
-        if ends.size:
-            table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._staged)
-        else:
-            table.write.parquet(f"{self._staged}/delivery=0")
-
+        _stage(table, clock, deliveries, self._staged)
         staged = [name for name in folders.names_in(spark, self._staged) if name.startswith("delivery=")]
         self._waiting = sorted(int(name.removeprefix("delivery=")) for name in staged)
         self.stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(self.inbox)

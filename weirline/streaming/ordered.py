@@ -50,7 +50,7 @@ class Batch:
 
     def scratch(self) -> OwnFolder:
         """A new folder that lasts until the batch is done."""
-        folder = OwnFolder(self.rows.sparkSession, self._state_folder, "_scratch")
+        folder = OwnFolder(self.rows.sparkSession, self._state_folder, "scratch")
         self._cleanup.callback(folder.discard)
         return folder
 
