@@ -54,6 +54,6 @@ def cluster_accounts(
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster").fit(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster").fit(points)
         assigned = _fill_empty_clusters(model.transform(points).drop("features"), clusters)
     return _with_distance(assigned).select("account_id", "transactions", "cluster", "distance")

@@ -112,6 +112,7 @@ SELECT ['day_segment', 'day', 'segment', 'all'][grouping(day, segment) + 1] AS l
        count(*) AS transactions, count(DISTINCT account_id) AS accounts, sum(amount)::BIGINT AS amount
 FROM dated
 GROUP BY CUBE (day, segment)
+HAVING count(*) > 0
 """
 
 SPIKES = f"""

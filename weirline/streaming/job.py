@@ -1,11 +1,11 @@
 """A streaming job as a value that can be started, stopped, resumed and finished."""
 
 import logging
-import time
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from time import sleep
 from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
@@ -140,5 +140,5 @@ def with_restarts(run: Callable[[], Result], restarts: int = RESTARTS, delay: ti
             return run()
         except StreamingQueryException as failure:
             log.warning("restart %d of %d in %s after: %s", attempt, restarts, delay, failure)
-            time.sleep(delay.total_seconds())
+            sleep(delay.total_seconds())
     return run()
