@@ -46,6 +46,13 @@ def tiny_slices(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as if every table were too large to broadcast."""
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def folders(tmp_path) -> JobFolders:
     return JobFolders.under(str(tmp_path / "job"))

@@ -1,4 +1,4 @@
-"""Rankings, graphs and substring search against brute force."""
+"""Lookups, rankings, graphs and substring search against brute force."""
 
 from collections import Counter
 from itertools import pairwise
@@ -10,8 +10,22 @@ from pyspark.sql import functions as F
 from tests.models import power_iteration
 from tests.support import bag, frame
 from weirline.operators.graph import connected_components, page_rank
+from weirline.operators.lookup import join_lookup
 from weirline.operators.ranking import exact_percentiles, top_per_group
 from weirline.operators.substrings import summarize_matches
+from weirline.session import default_settings
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_the_plain_join_and_spreads_a_busy_key(spark, no_broadcasts, how):
+    rows = spark.range(900_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key")
+    table = spark.range(4000).selectExpr("id AS key", "-id AS found")
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(rows, table, ["key"], how)
+        assert joined.exceptAll(rows.join(table, "key", how)).isEmpty()
+        assert joined.count() == rows.join(table, "key", how).count()
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 7)")).collect()]
+    assert max(sizes) < sum(sizes) / 2
 
 
 @pytest.mark.parametrize("count", [3, 1500])

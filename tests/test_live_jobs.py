@@ -22,6 +22,7 @@ from weirline.plans.words.queries import wall_clock_window_counts
 from weirline.plans.words.sql import WINDOW_COUNTS
 from weirline.sinks.http import StandInReceiver
 from weirline.sinks.tables import KeyedTable, SnapshotTable
+from weirline.streaming.ordered import emitted_rows, reordering_job
 
 HOUR, DAY = 3600, 86400
 
@@ -71,7 +72,8 @@ def test_the_spend_report_polls_its_endpoint_itself(spark, tmp_path, folders):
 
 
 @pytest.mark.parametrize(
-    ("rule", "alerted", "remembered"), [(ANY_TIME, [1, 5, 6, 7, 8, 8], 10), (WITHIN_A_MINUTE, [1, 6, 7, 8, 8], 2)]
+    ("rule", "alerted", "remembered"),
+    [(ANY_TIME, [1, 5, 6, 7, 8, 8], [6, 11]), (WITHIN_A_MINUTE, [1, 6, 7, 8, 8], [6])],
 )
 def test_fraud_alerts(spark, tmp_path, folders, rule, alerted, remembered):
     histories = {
@@ -85,6 +87,7 @@ def test_fraud_alerts(spark, tmp_path, folders, rule, alerted, remembered):
         8: {0: 0.5, 1: 600, 2: 0.5, 3: 600},
         9: {1: 600},
         10: {0: 0.5, 1: nan, 2: 600},
+        11: {40: 0.5},
     }
     rows = stamped(*sorted((second, key, amount) for key, paid in histories.items() for second, amount in paid.items()))
     feed, receiver = Feed(spark, tmp_path, "card_payments"), StandInReceiver(spark)
@@ -92,7 +95,7 @@ def test_fraud_alerts(spark, tmp_path, folders, rule, alerted, remembered):
     alerts = feed.play(fraud.alerts(feed.stream, folders, rule, receiver.sink()), rows[:9], [], rows[:17], rows)
     assert sorted(row.account_id for row in alerts.collect()) == alerted
     assert sorted(alert["account_id"] for alert in posted(receiver)) == alerted
-    assert carried(spark, folders).count() == remembered
+    assert bag(carried(spark, folders), "account_id") == bag(zip(remembered))
 
 
 def test_held_back_notifications_do_not_extend_the_quiet_hour(spark, tmp_path, folders):
@@ -112,7 +115,7 @@ def test_spend_is_flagged_for_a_day_even_if_the_payments_run_ahead(spark, tmp_pa
     spent = stamped(*((second, 1, 2**62 + 1, None) for second in [9, 10, DAY + 9, DAY + 10, 3 * DAY]))
     flagged = spending.play(job, spent[:2], spent[2:])
     assert bag(flagged, "seq", "alert_seq", "amount") == bag([(2, 2, 2**62 + 1), (3, 2, 2**62 + 1), (5, 4, 2**62 + 1)])
-    assert bag(carried(spark, folders).where("kind = 'alert'"), "seq") == bag([(4,)])
+    assert bag(carried(spark, folders).where("alert IS NOT NULL"), "alert.seq") == bag([(4,)])
 
 
 def test_word_counts_appear_when_their_window_closes_or_the_input_ends(spark, tmp_path, folders):
@@ -125,6 +128,16 @@ def test_word_counts_appear_when_their_window_closes_or_the_input_ends(spark, tm
     assert text_lines(f"{folders.output}/lines") == [" : 3", "A : 1", "a : 1", "a : 3", "b : 2"]
 
 
+def test_no_line_is_lost_from_a_feed_that_is_stored_out_of_order(spark, tmp_path, folders):
+    feed = Feed(spark, tmp_path, "text_lines")
+    reordering = reordering_job(feed.stream, timedelta(seconds=60), folders.stage("reorder"))
+    job = word_count(emitted_rows(reordering, feed.stream.schema), folders).after(reordering)
+    batches = [stamped((0, "a"), (30, "b")), stamped((59, "c")), stamped((1, "a"), (100, "d"))]
+    assert bag(feed.play(job, *batches), "word", "count") == bag([("a", 2)])
+    job.finish()
+    assert text_lines(f"{folders.output}/lines") == ["a : 2", "b : 1", "c : 1", "d : 1"]
+
+
 def test_wall_clock_windows_close_while_the_feed_is_idle_and_hold_every_word(spark, awkward_dir):
     started = datetime.now(UTC).replace(tzinfo=None)
     counts = wall_clock_window_counts(spark, awkward_dir)
@@ -181,7 +194,7 @@ def test_the_keyword_watch_takes_up_updates_while_it_runs(spark, tmp_path, folde
             drain(queries)
     messages = ["触发短句:100%s, 关键字：", "触发短句:javascript, 关键字：java", "触发短句:pyspark, 关键字：spark"]
     assert text_lines(f"{folders.output}/lines") == messages
-    assert bag(carried(spark, folders), "keyword") == bag([("",)])
+    assert bag(carried(spark, folders), "update.keyword") == bag([("",)])
 
 
 @pytest.mark.parametrize(("limit", "long_pair", "pending"), [(None, ["(f,14400000)"], 1), (TIME_LIMIT, [], 0)])

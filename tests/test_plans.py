@@ -11,7 +11,6 @@ from weirline.plans.markers import queries as markers
 from weirline.plans.polls import queries as polls
 from weirline.plans.spend import queries as spend
 from weirline.plans.words import queries as words
-from weirline.session import default_settings
 
 
 @pytest.fixture
@@ -64,6 +63,5 @@ def test_outages_do_not_read_the_bodies(plan_of):
 @pytest.mark.parametrize(
     "query", [spend.spend_segment_rollup, fraud.fraud_account_summary, fraud.approx_payment_quantiles]
 )
-def test_the_accounts_are_never_forced_into_a_broadcast(spark, plan_of, query):
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Broadcast" not in plan_of(query)
+def test_the_accounts_are_never_forced_into_a_broadcast(plan_of, no_broadcasts, query):
+    assert "Broadcast" not in plan_of(query)

@@ -92,5 +92,5 @@ def test_on_the_sample_tables(spark, data_dir, query):
 
 
 @every_query
-def test_on_awkward_tables_in_tiny_slices(spark, awkward_dir, tiny_slices, query):
+def test_on_awkward_tables_planned_like_large_ones(spark, awkward_dir, tiny_slices, no_broadcasts, query):
     assert assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query]) > 0

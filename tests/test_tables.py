@@ -43,6 +43,8 @@ def test_upserts_across_snapshots_with_null_keys_null_values_and_repeats(spark,
         table.upsert(frame(spark, batches[0], TOTALS), 0)
         expected.update({row[0]: row for row in rows})
         assert bag(table.read()) == bag(expected.values())
+    assert table.batch_ids() == [0, 1, 2, 3, 4]
+    assert not list((tmp_path / "changes" / "batch=0").iterdir())
 
 
 def test_an_upsert_cannot_slip_in_behind_a_later_one(spark, tmp_path):

@@ -8,7 +8,7 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from weirline.plans.accounts import queries as account_queries
 from weirline.plans.clicks import jobs as clicks
@@ -32,9 +32,18 @@ from weirline.plans.words.gate import gate_load
 from weirline.session import build_session
 from weirline.sinks.http import HttpSink
 from weirline.sources.catalog import register_catalog, snapshot_table
-from weirline.sources.lines import ingest_text_job, ingested_lines
+from weirline.sources.lines import ingest_text_job
 from weirline.sources.tables import LINES, SCHEMAS, read_feed
-from weirline.streaming.job import RESTART_DELAY, RESTARTS, SAVE_INTERVAL, JobFolders, StreamJob, with_restarts
+from weirline.streaming.job import (
+    RESTART_DELAY,
+    RESTARTS,
+    SAVE_INTERVAL,
+    JobFolders,
+    ProgressLog,
+    StreamJob,
+    with_restarts,
+)
+from weirline.streaming.ordered import emitted_rows, reordering_job
 
 _QUERY_MODULES = (
     spend_queries,
@@ -144,14 +153,26 @@ JOBS = {
 _LINE_COLUMNS = {**{feed: "value" for feed in SCHEMAS if SCHEMAS[feed] == LINES}, "keyword_updates": "keyword"}
 
 
-def _build_job(spark: SparkSession, command: JobCommand, folders: JobFolders, text: bool = False, **given) -> StreamJob:
-    streams, ingests = [], []
+def _open_feed(
+    spark: SparkSession, folder: str, feed: str, stage: JobFolders, text: bool, reorder: timedelta | None
+) -> tuple[DataFrame, list[StreamJob]]:
+    """A feed's stream, and the job that has to prepare it if there is one."""
+    if text:
+        ingest = ingest_text_job(spark, folder, stage)
+        return emitted_rows(ingest, LINES).withColumnRenamed("value", _LINE_COLUMNS[feed]), [ingest]
+    if reorder:
+        reordering = reordering_job(read_feed(spark, folder, feed), reorder, stage)
+        return emitted_rows(reordering, SCHEMAS[feed]), [reordering]
+    return read_feed(spark, folder, feed), []
+
+
+def _build_job(spark: SparkSession, command: JobCommand, folders: JobFolders, **given) -> StreamJob:
+    streams, stages = [], []
+    text, reorder = given.pop("text", False), given.pop("reorder", None)
     for argument, feed in command.inputs.items():
-        if text:
-            ingests.append(ingest_text_job(spark, given.pop(argument), folders.stage(argument)))
-            streams.append(ingested_lines(ingests[-1]).withColumnRenamed("value", _LINE_COLUMNS[feed]))
-        else:
-            streams.append(read_feed(spark, given.pop(argument), feed))
+        stream, preparing = _open_feed(spark, given.pop(argument), feed, folders.stage(argument), text, reorder)
+        streams.append(stream)
+        stages += preparing
     given = {name: dict(value) if isinstance(value, list) else value for name, value in given.items()}
     if rule := {name: given.pop(name) for name in _RULE if name in given}:
         given["rule"] = FraudRule(**rule)
@@ -159,7 +180,7 @@ def _build_job(spark: SparkSession, command: JobCommand, folders: JobFolders, te
         given["sink"] = HttpSink(given["sink"])
     if "accounts" in given:
         given["accounts"] = spark.read.parquet(given["accounts"])
-    return command.build(*(streams or [spark]), folders=folders, **given).after(*ingests)
+    return command.build(*(streams or [spark]), folders=folders, **given).after(*stages)
 
 
 def run_job(
@@ -174,7 +195,12 @@ def run_job(
     **given,
 ) -> None:
     job = _build_job(spark, command, JobFolders(output, state or f"{output}/_state"), **given)
-    with_restarts((lambda: job.run(interval)) if until == "stopped" else job.catch_up, restarts, restart_delay)
+    progress = ProgressLog()
+    spark.streams.addListener(progress)
+    try:
+        with_restarts((lambda: job.run(interval)) if until == "stopped" else job.catch_up, restarts, restart_delay)
+    finally:
+        spark.streams.removeListener(progress)
     if until == "end":
         job.finish()
 
@@ -207,8 +233,11 @@ def run_copy(spark: SparkSession, connection: list[tuple[str, str]], table: str,
 def _add_job_arguments(parser: ArgumentParser, command: JobCommand) -> None:
     for argument, feed in command.inputs.items():
         parser.add_argument(f"--{argument}", **_FOLDER, help=f"a growing folder of Parquet files: {SCHEMAS[feed]}")
-    if command.inputs and all(feed in _LINE_COLUMNS for feed in command.inputs.values()):
+    inputs = list(command.inputs.values())
+    if inputs and all(feed in _LINE_COLUMNS for feed in inputs):
         parser.add_argument("--text", action="store_true", help="read plain text files, stamping each line on arrival")
+    if len(inputs) == 1 and " ts " in SCHEMAS[inputs[0]]:
+        parser.add_argument("--reorder", **_SPAN, help="how long to wait for stamped rows that are stored out of order")
     signature = inspect.signature(command.build).parameters
     for name in command.parameters:
         required = name in signature and signature[name].default is inspect.Parameter.empty

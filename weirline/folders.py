@@ -27,7 +27,12 @@ def make(spark: SparkSession, path: str) -> str:
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if the folder is missing."""
     files, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    if not files.exists(location):
+        return []
+    # Joined in the JVM, a long listing reaches Python in one call rather than in several for each entry.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries).mkString("\0")
+    return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -52,6 +57,11 @@ class OwnFolder:
         files, location = _locate(self._spark, self.path)
         files.delete(location, True)
 
+    def discard_contents(self) -> None:
+        files, location = _locate(self._spark, self.path)
+        for entry in files.listStatus(location):
+            files.delete(entry.getPath(), True)
+
     def discard_at_exit(self) -> None:
         files, location = _locate(self._spark, self.path)
         files.deleteOnExit(location)

@@ -1,9 +1,11 @@
 """Iterative graph algorithms on edge tables. Each iteration is stored in shared scratch space."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.folders import OwnFolder, materialize, scratch
+from weirline.operators.lookup import join_lookup
+from weirline.session import shuffle_partitions
 
 EDGES_PER_LANE = 100_000
 
@@ -15,15 +17,13 @@ class _Iterations:
         self._spark = spark
         self._newest: OwnFolder | None = None
 
-    def store(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
-        """Return the stored rows and the value of an aggregate that was measured while writing them."""
-        observation = Observation()
+    def store(self, rows: DataFrame) -> DataFrame:
         folder = scratch(self._spark, "iteration")
-        stored = materialize(rows.observe(observation, measure.alias("measure")), folder)
+        stored = materialize(rows, folder)
         if self._newest:
             self._newest.discard()
         self._newest = folder
-        return stored, observation.get["measure"]
+        return stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,16 +36,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     iterations = _Iterations(edges.sparkSession)
     links = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
     while True:
-        links, _ = iterations.store(links.distinct(), F.count("*"))
+        links = iterations.store(links.distinct())
         neighbours = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
         nodes = neighbours.groupBy("node").agg(
             F.least("node", F.min("other")).alias("smallest"), F.count("*").alias("degree")
         )
         if nodes.where("smallest < node AND degree > 1").isEmpty():
             return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
-        lifted = links.join(nodes, F.col("low") == F.col("node")).select("high", F.col("smallest").alias("low"))
-        lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
-        links = lifted.join(lowest, "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        large_stars = join_lookup(links, nodes.selectExpr("node AS low", "smallest"), ["low"])
+        links = iterations.store(large_stars.selectExpr("high", "smallest AS low").distinct())
+        small_stars = join_lookup(links, links.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+        links = small_stars.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def page_rank(
@@ -68,11 +69,10 @@ def page_rank(
     if not size:
         return scores.select(F.col("src").alias("node"), "score")
 
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     routes = (
-        edges.join(nodes, "src")
+        join_lookup(edges, nodes, ["src"])
         .selectExpr("src", "pmod(xxhash64(dst), lanes) AS lane", "dst", "weight / outflow AS share")
-        .repartition(partitions, "src", "lane")
+        .repartition(shuffle_partitions(edges.sparkSession), "src", "lane")
         .sortWithinPartitions("src", "lane")
         .persist()
     )
@@ -92,7 +92,9 @@ def page_rank(
                     (F.expr("coalesce(sum(received), 0)") * damping + floor).alias("score"),
                 )
             )
-            scores, stranded = history.store(updated, F.expr("sum(if(outflow IS NULL, score, 0))"))
+            dead_ends = Observation()
+            scores = history.store(updated.observe(dead_ends, F.expr("sum(if(outflow IS NULL, score, 0)) AS score")))
+            stranded = dead_ends.get["score"]
     finally:
         routes.unpersist()
     return scores.select(F.col("src").alias("node"), "score")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from weirline.folders import OwnFolder, materialize
 from weirline.functions.time import interval, window_start
+from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import ARRIVAL
 
 
@@ -46,4 +47,4 @@ def mark_late(
         .withColumn("closer", F.min("closer").over(later_windows))
     )
     is_late = F.coalesce(F.struct(*ARRIVAL) > F.col("closer"), F.lit(False))
-    return placed.join(materialize(closers, folder), [*per, "window_start"]).withColumn("is_late", is_late)
+    return join_lookup(placed, materialize(closers, folder), [*per, "window_start"]).withColumn("is_late", is_late)

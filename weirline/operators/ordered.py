@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirline.operators.search import SortedConstants
+from weirline.session import shuffle_partitions
 
 ARRIVAL = ("ts", "seq")
 
@@ -36,7 +37,7 @@ LEAD_IN = "_lead_in"
 CONTINUED = "_continued"
 
 
-def same_key(left: Column | DataFrame, right: Column | DataFrame, keys: Sequence[str]) -> Column:
+def _same_key(left: Column | DataFrame, right: Column | DataFrame, keys: Sequence[str]) -> Column:
     """Whether two structs or rows agree on ``keys``, null being a value like any other."""
     return reduce(and_, (left[key].eqNullSafe(right[key]) for key in keys), F.lit(True))
 
@@ -57,10 +58,10 @@ class Slices:
 
     def _choose_cuts(self, candidates: DataFrame) -> SortedConstants:
         """Draw a sample of bounded size, and cut wherever one key fills a whole slice's worth of it."""
-        conf = candidates.sparkSession.conf
-        min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        spark = candidates.sparkSession
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         draws = min(_DRAWS_PER_SLICE, min_rows)
-        slots = draws * min(_SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+        slots = draws * min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
         ticket = F.shiftrightunsigned(F.xxhash64(*self.keys, *self.order), 2)
         winners = candidates.where(ticket < 2**62 * draws // min_rows).groupBy(ticket % slots)
         drawn = winners.agg(F.min_by(self._position, ticket).alias("drawn")).select("drawn.*")
@@ -109,14 +110,14 @@ class Slices:
         cut = self.cuts.at(SLICE)
         by_slice = Window.partitionBy(*self.keys).orderBy(SLICE)
         handed_on = (
-            rows.where(cut.isNotNull() & same_key(cut, rows, self.keys))
+            rows.where(cut.isNotNull() & _same_key(cut, rows, self.keys))
             .groupBy(*self.group)
             .agg(*(fold(values[name]).alias(name) for name, fold in folds.items()))
             .withColumns({name: fold(name).over(by_slice) for name, fold in folds.items()})
             .select(F.struct("*").alias("_before"))
         )
         before = F.col("_before")
-        follows = (F.col(SLICE) == before[SLICE] + 1) & same_key(before, local, self.keys)
+        follows = (F.col(SLICE) == before[SLICE] + 1) & _same_key(before, local, self.keys)
         # There is one row per cut, so the broadcast never exceeds MAX_CUTS rows.
         return (
             local.join(F.broadcast(handed_on), follows, "left")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.folders import materialize
-from weirline.operators.ordered import same_key, with_running
+from weirline.operators.lookup import join_lookup
+from weirline.operators.ordered import with_running
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SHARDS = 1024
@@ -34,16 +35,17 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     A percentile is the smallest value that at least so many percent of the values do not exceed. It is read
     off a distributed cumulative histogram; Spark's own ``percentile`` holds a whole group in one task's memory.
     """
-    histogram = materialize(rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_weight")))
-    sizes = histogram.groupBy(*keys).agg(F.sum("_weight").alias("_size")).select(F.struct("*").alias("_group"))
-    cumulative = with_running(histogram, keys, [value], sums={"_reached": F.col("_weight")})
+    # As one struct, the keys can be joined on even where they are null.
+    counted = rows.dropna(subset=[value]).groupBy(*keys, value).count()
+    histogram = materialize(counted.select(F.struct(*keys).alias("group"), F.col(value).alias("value"), "count"))
+    sizes = histogram.groupBy("group").agg(F.sum("count").alias("size"))
+    cumulative = with_running(histogram, ["group"], ["value"], sums={"reached": F.col("count")})
     percentiles = [
-        F.min(F.when(F.col("_reached") * 100 >= F.col("_group._size") * percent, F.col(value))).alias(name)
+        F.min(F.when(F.col("reached") * 100 >= F.col("size") * percent, F.col("value"))).alias(name)
         for name, percent in percents.items()
     ]
-    mean = F.sum(F.col(value).cast("double") * F.col("_weight")) / F.sum("_weight")
     return (
-        cumulative.join(sizes, same_key(cumulative, F.col("_group"), keys))
-        .groupBy(*keys)
-        .agg(F.sum("_weight").alias("count"), mean.alias("mean"), *percentiles)
+        join_lookup(cumulative, materialize(sizes), ["group"])
+        .groupBy(*(F.col("group")[key].alias(key) for key in keys))
+        .agg(F.sum("count").alias("count"), F.expr("sum(double(value) * count) / sum(count) AS mean"), *percentiles)
     )

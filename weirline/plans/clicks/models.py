@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from weirline.folders import materialize
 from weirline.functions.time import HOUR, window_start
+from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import with_running
 from weirline.operators.ranking import top_per_group
 from weirline.plans.clicks.parse import identified
+from weirline.session import shuffle_partitions
 
 TASTES = 64
 
@@ -19,18 +21,30 @@ _PLACES_PER_BLOCK = 4096
 
 
 def forecast_volume(clicks: DataFrame) -> DataFrame:
-    """For each hour of the newest day, its clicks and a forecast: that hour's mean over the earlier active days."""
+    """For each hour of the newest day, its clicks and a forecast from the same hour of the earlier days.
+
+    The forecast is their median, which one outage or one flood does not move. Days without any click are skipped.
+    """
     hourly = materialize(clicks.groupBy(window_start("ts", HOUR).alias("start")).count())
     day = F.col("start").cast("date")
-    test_day, days = hourly.agg(F.max(day), F.count_distinct(day)).first()
-    is_earlier = day < F.lit(test_day)
-    by_hour = hourly.groupBy(F.hour("start").alias("id")).agg(
-        F.sum(F.when(~is_earlier, F.col("count"))).alias("actual"),
-        (F.sum(F.when(is_earlier, F.col("count"))) / max(days - 1, 1)).alias("forecast"),
+    is_earlier = day < F.lit(hourly.agg(F.max(day)).first()[0])
+    all_hours = (
+        hourly.select(day.cast("timestamp_ntz").alias("midnight"))
+        .distinct()
+        .selectExpr("midnight", "explode(sequence(0, 23)) AS hour")
+        .select(F.timestamp_add("HOUR", "hour", "midnight").alias("start"))
+    )
+    return (
+        all_hours.join(hourly, "start", "left")
+        .fillna(0)
+        .groupBy(F.hour("start"))
+        .agg(
+            F.max("start").alias("hour_start"),
+            F.max_by("count", "start").alias("actual"),
+            F.coalesce(F.median(F.when(is_earlier, F.col("count"))), F.lit(0.0)).alias("forecast"),
+        )
+        .select("hour_start", "actual", "forecast")
     )
-    hour_start = F.timestamp_add("HOUR", "id", F.lit(test_day).cast("timestamp_ntz"))
-    hours = clicks.sparkSession.range(24 if test_day else 0, numPartitions=1)
-    return hours.join(by_hour, "id", "left").select(hour_start.alias("hour_start"), "actual", "forecast").fillna(0)
 
 
 def _user_tastes(reads: DataFrame, articles: DataFrame, users: int, tastes: int) -> DataFrame:
@@ -41,9 +55,9 @@ def _user_tastes(reads: DataFrame, articles: DataFrame, users: int, tastes: int)
     """
     namesakes = articles.orderBy(F.desc("readers"), "article_id").limit(tastes).toDF("taste", "fans")
     # The broadcast holds at most ``tastes`` rows, and so a read meets at most that many rows of ``fans``.
-    fans = reads.join(F.broadcast(namesakes), F.expr("article_id = taste")).select("user_id", "taste", "fans")
-    article_tastes = (
-        reads.join(fans, "user_id")
+    fans = materialize(reads.join(F.broadcast(namesakes), F.expr("article_id = taste")).drop("article_id", "clicks"))
+    article_tastes = materialize(
+        join_lookup(reads, fans, ["user_id"])
         .groupBy("article_id", "taste", "fans")
         .agg(F.count("*").alias("shared"))
         .join(articles, "article_id")
@@ -52,7 +66,7 @@ def _user_tastes(reads: DataFrame, articles: DataFrame, users: int, tastes: int)
         .agg(F.max_by("taste", F.struct("affinity", "taste")).alias("taste"))
     )
     return (
-        reads.join(article_tastes, "article_id")
+        join_lookup(reads, article_tastes, ["article_id"])
         .groupBy("user_id", "taste")
         .agg(F.expr(f"sum(clicks * CAST(ln({users} / readers) AS DECIMAL(8,6))) AS weight"))
         .groupBy("user_id")
@@ -70,27 +84,25 @@ def recommend(history: DataFrame, count: int = 5, tastes: int = TASTES) -> DataF
     reads = materialize(identified(history).groupBy("user_id", "article_id").agg(F.count("*").alias("clicks")))
     articles = materialize(reads.groupBy("article_id").agg(F.count("*").alias("readers")))
     depths = reads.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    members = materialize(
-        depths.join(_user_tastes(reads, articles, depths.count(), tastes), "user_id", "left").withColumn(
-            "taste", F.explode(F.array_compact(F.array("taste", F.lit(_EVERYONE))))
-        )
-    )
+    members = materialize(depths.join(_user_tastes(reads, articles, depths.count(), tastes), "user_id", "left"))
 
+    within_taste = join_lookup(reads, members.dropna(), ["user_id"]).groupBy("taste", "article_id").count()
     entries = materialize(
-        reads.join(members, "user_id")
-        .groupBy("taste", "article_id")
-        .agg((-F.count("*")).alias("by_taste"))
-        .join(articles.selectExpr("article_id", "-readers AS by_everyone"), "article_id")
+        within_taste.unionByName(articles.selectExpr(f"'{_EVERYONE}' AS taste", "article_id", "readers AS count"))
+        .join(articles, "article_id")
+        .selectExpr("taste", "-count AS by_taste", "-readers AS by_everyone", "article_id")
     )
-    charts = with_running(entries, ["taste"], ["by_taste", "by_everyone", "article_id"], sums={"place": F.lit(1)})
+    ranked = with_running(entries, ["taste"], ["by_taste", "by_everyone", "article_id"], sums={"place": F.lit(1)})
+    charts = materialize(ranked.select("taste", "place", "article_id"))
 
     places = (
-        members.withColumn("block", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_BLOCK}))"))
-        .repartition("user_id", "block")
+        members.withColumn("taste", F.explode(F.array_compact(F.array("taste", F.lit(_EVERYONE)))))
+        .withColumn("block", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_BLOCK}))"))
+        .repartition(shuffle_partitions(history.sparkSession), "user_id", "block")
         .withColumn("place", F.expr(f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK} - 1, depth)))"))
     )
     unread = (
-        places.join(charts, ["taste", "place"])
+        join_lookup(places, charts, ["taste", "place"])
         .join(reads, ["user_id", "article_id"], "left_anti")
         .groupBy("user_id", "article_id")
         .agg(F.min(F.struct(F.col("taste") == _EVERYONE, "place")).alias("priority"))

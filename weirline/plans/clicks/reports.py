@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weirline.folders import materialize
 from weirline.functions.time import DAY, HOUR, interval, window_start
 from weirline.operators.graph import page_rank
+from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import ARRIVAL, with_previous, with_run_number
 from weirline.operators.windows import windowed
 from weirline.plans.clicks.parse import identified, parse_lines
@@ -103,7 +104,7 @@ def transitions(clicks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
     )
     exits = pairs.groupBy("from_article").agg(F.sum("moves").alias("exits"))
-    return pairs.join(exits, "from_article").selectExpr(*pairs.columns, "moves / exits AS share")
+    return join_lookup(pairs, exits, ["from_article"]).selectExpr(*pairs.columns, "moves / exits AS share")
 
 
 def rank_by_flow(clicks: DataFrame, iterations: int = 20) -> DataFrame:

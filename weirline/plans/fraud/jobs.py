@@ -2,14 +2,16 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.numbers import is_finite
-from weirline.functions.time import DAY, HOUR, interval
+from weirline.functions.time import DAY, HOUR, interval, moment
 from weirline.operators.as_of import join_as_of
+from weirline.operators.bundles import bundle
 from weirline.operators.ordered import ARRIVAL
 from weirline.plans.fraud.rule import ANY_TIME, FraudRule, alerts_among, paired, without_copies
 from weirline.sinks.http import HttpSink
@@ -17,36 +19,39 @@ from weirline.sinks.output import Output
 from weirline.sinks.tables import BatchTable
 from weirline.streaming.job import JobFolders, StreamJob
 from weirline.streaming.keyed import KeyContext, KeyedLogic, process_keyed
-from weirline.streaming.ordered import Batch, ordered_job
+from weirline.streaming.ordered import Batch, emitted_rows, ordered_job
 
 PAYMENT_COLUMNS = ("seq", "ts", "account_id", "amount")
 
 
-def _paired_across_batches(payments: DataFrame, last_payments: DataFrame | None) -> DataFrame:
-    """Pair a batch's payments behind each account's last one. Whatever is not after that one is a copy."""
-    if last_payments is None:
-        return paired(payments)
-    reached = last_payments.select(F.col("account_id").alias("account"), F.struct(*ARRIVAL).alias("reached"))
-    fresh = payments.join(reached, F.expr("account_id = account AND struct(ts, seq) <= reached"), "left_anti")
-    return paired(fresh.unionByName(last_payments))
+def _detect(batch: Batch, rule: FraudRule) -> tuple[DataFrame, DataFrame]:
+    """The alerts in a batch of payments, and the payments to carry into the next batch.
+
+    Carried are the tiny payments that may still lead to an alert, and the feed's newest ones. Those mark how
+    far the feed has come, and as it keeps arrival order, whatever comes again at or before them is a copy.
+    """
+    payments = batch.rows
+    if batch.carried is not None and (reached := batch.carried.agg(F.max(F.struct(*ARRIVAL))).first()[0]):
+        position = F.struct(moment(reached.ts).alias("ts"), F.lit(reached.seq).cast("bigint").alias("seq"))
+        payments = payments.where(F.struct(*ARRIVAL) > position)
+
+    waiting = rule.is_small("amount") & ~batch.has_passed(rule.within)
+    newest = ~batch.has_passed(timedelta.resolution)
+    carried = F.col("is_last") & (waiting | newest)
+    pairs = batch.cache(paired(batch.behind_carried(payments)).where(rule.is_alert() | carried))
+    return alerts_among(pairs, rule), pairs.where(carried).select(*PAYMENT_COLUMNS)
 
 
 def alerts(
     payments: DataFrame, folders: JobFolders, rule: FraudRule = ANY_TIME, sink: HttpSink | None = None
 ) -> StreamJob:
-    """Append each alert once to the job's table, and post it to ``sink`` if there is one.
+    """Raise an alert whenever a tiny payment is directly followed by a large one on the same account.
 
-    The state is each account's last payment. Under a rule with a time limit it is forgotten when that has passed.
+    Each alert is appended once to the job's table, and posted to ``sink`` if there is one. An account has
+    state only while its last payment was tiny, and under a rule with a time limit only until that has passed.
     """
-
-    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        pairs = _paired_across_batches(batch.rows, batch.carried)
-        pairs = batch.cache(pairs.where(rule.is_alert() | F.col("is_last")))
-        last_payments = pairs.where(F.col("is_last") & ~batch.has_passed(rule.within))
-        return alerts_among(pairs, rule), last_payments.select(*PAYMENT_COLUMNS)
-
     output = Output(payments.sparkSession, folders.output, forward=sink and sink.post_batch)
-    return ordered_job(payments.select(*PAYMENT_COLUMNS), step, output, folders)
+    return ordered_job(payments.select(*PAYMENT_COLUMNS), partial(_detect, rule=rule), output, folders)
 
 
 class Throttle(KeyedLogic):
@@ -75,9 +80,7 @@ def notifications(
     It is a second stage that sees only the alerts, while the payments are paired in parallel by the first.
     """
     detection = alerts(payments, folders.stage("alerts"), rule)
-    raised = Output(detection.spark, detection.folders.output).rows.read_stream(
-        "seq BIGINT, account_id BIGINT, ts TIMESTAMP_NTZ, large_amount DOUBLE"
-    )
+    raised = emitted_rows(detection, "seq BIGINT, account_id BIGINT, ts TIMESTAMP_NTZ, large_amount DOUBLE")
     output = Output(detection.spark, folders.output, forward=sink.post_batch)
     sent = process_keyed(raised, ["account_id"], Throttle(quiet))
     return StreamJob(sent, output.write, output.read, folders).after(detection)
@@ -92,35 +95,22 @@ def spend_after_alerts(
 ) -> StreamJob:
     """Flag the transactions that arrive less than ``horizon`` after an alert on their account.
 
-    The payments may run ahead of the transactions, but not behind them. The state is each account's last
-    payment, and the alerts whose horizon the transactions have not yet passed.
+    The payments may run ahead of the transactions, but not behind them. The state is that of ``alerts``,
+    and the alerts whose horizon the transactions have not yet passed.
     """
 
-    def tagged(rows: DataFrame, kind: str) -> DataFrame:
-        paid, spent = ("NULL", "amount") if kind == "transaction" else ("amount", "NULL")
-        amounts = (f"double({paid}) AS paid", f"bigint({spent}) AS spent")
-        return rows.selectExpr(f"'{kind}' AS kind", "seq", "ts", "account_id", *amounts)
-
-    def only(rows: DataFrame, kind: str) -> DataFrame:
-        amount = "spent" if kind == "transaction" else "paid"
-        return rows.where(F.col("kind") == kind).selectExpr("seq", "ts", "account_id", f"{amount} AS amount")
-
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        last_payments = None if batch.carried is None else only(batch.carried, "payment")
-        pairs = _paired_across_batches(only(batch.rows, "payment"), last_payments)
-        pairs = batch.cache(pairs.where(rule.is_alert() | F.col("is_last")))
-        known_alerts = only(batch.behind_carried(tagged(pairs.where(rule.is_alert()), "alert")), "alert")
-
-        spending = only(batch.rows, "transaction")
+        raised, waiting = _detect(batch.part("payment"), rule)
+        known = batch.part("alert").behind_carried(raised.select("seq", "ts", "account_id"))
+        spending = batch.part("transaction")
         flagged = (
-            join_as_of(spending, known_alerts.drop("amount"), "alert", ["account_id"])
+            join_as_of(spending.rows, known, "alert", ["account_id"])
             .where(F.col("ts") < F.col("alert.ts") + interval(horizon))
-            .selectExpr("seq", "ts", "account_id", "amount", "alert.seq AS alert_seq", "alert.ts AS alert_ts")
+            .selectExpr(*PAYMENT_COLUMNS, "alert.seq AS alert_seq", "alert.ts AS alert_ts")
         )
-        live_alerts = known_alerts.where(~batch.with_rows(spending).has_passed(horizon))
-        return flagged, tagged(pairs.where("is_last"), "payment").union(tagged(live_alerts, "alert"))
+        return flagged, bundle(payment=waiting, alert=known.where(~spending.has_passed(horizon)))
 
-    both = tagged(payments, "payment").union(tagged(transactions, "transaction"))
+    both = bundle(payment=payments.select(*PAYMENT_COLUMNS), transaction=transactions.select(*PAYMENT_COLUMNS))
     return ordered_job(both, step, Output(payments.sparkSession, folders.output), folders)
 
 

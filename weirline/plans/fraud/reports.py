@@ -11,6 +11,7 @@ from weirline.folders import materialize
 from weirline.functions.numbers import is_finite
 from weirline.functions.time import HOUR, interval, to_instant, window_start
 from weirline.operators.graph import connected_components
+from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import with_running
 from weirline.operators.streaks import streaks
 from weirline.plans.fraud.rule import (
@@ -117,12 +118,9 @@ def alert_exposure(payments: DataFrame, rule: FraudRule = ANY_TIME, horizon: tim
     probes = span_starts.unionByName(span_ends).withColumn("period", window_start("ts", horizon))
 
     keys = ["account_id", "period", "forwards"]
-    spent = (
-        payments.where(is_finite(F.col("amount")) & (F.col("amount") > 0))
-        .withColumn("period", window_start("ts", horizon))
-        .join(probes.select(*keys).distinct(), ["account_id", "period"])
-        .distinct()
-    )
+    positive = without_copies(payments.where(is_finite(F.col("amount")) & (F.col("amount") > 0)))
+    by_period = positive.withColumn("period", window_start("ts", horizon))
+    spent = join_lookup(by_period, probes.select(*keys).distinct(), ["account_id", "period"])
     # Inverting the bits of a number reverses its order. An alert's probe comes before its own payment.
     timeline = materialize(
         probes.unionByName(spent, allowMissingColumns=True)
@@ -162,21 +160,21 @@ def rings(payments: DataFrame, rule: FraudRule = ANY_TIME) -> DataFrame:
     """
     signature = ["day", "small_amount", "large_amount"]
     alerts = alerts_among(paired(payments), rule).withColumn("day", F.col("ts").cast("date"))
-    attacks = materialize(alerts.select("account_id", *signature))
+    attacks = materialize(alerts.select("account_id", *signature).distinct())
     anchors = attacks.groupBy(*signature).agg(F.min("account_id").alias("dst"))
-    members = connected_components(attacks.join(anchors, signature).selectExpr("account_id AS src", "dst"))
+    members = connected_components(join_lookup(attacks, anchors, signature).selectExpr("account_id AS src", "dst"))
     sizes = members.groupBy("component").agg(F.count("*").alias("ring_size"))
-    return members.join(sizes, "component").selectExpr("node AS account_id", "component AS ring_id", "ring_size")
+    sized = join_lookup(members, sizes, ["component"])
+    return sized.selectExpr("node AS account_id", "component AS ring_id", "ring_size")
 
 
 def payment_quantiles(
     payments: DataFrame, accounts: DataFrame, quantiles: Sequence[float] = PAYMENT_QUANTILES, accuracy: int = 2000
 ) -> DataFrame:
     """Quantiles of the finite amounts per customer segment, off in rank by about ``1 / accuracy`` at most."""
-    finite = payments.where(is_finite(F.col("amount"))).join(accounts, "account_id", "left")
+    finite = without_copies(payments.where(is_finite(F.col("amount"))))
     return (
-        finite.select("seq", "segment", "amount")
-        .distinct()
+        join_lookup(finite, accounts.select("account_id", "segment"), ["account_id"], "left")
         .groupBy("segment")
         .agg(F.count("*").alias("payments"), F.percentile_approx("amount", list(quantiles), accuracy).alias("amounts"))
         .select("segment", "payments", F.posexplode("amounts").alias("place", "amount"))

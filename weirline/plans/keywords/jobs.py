@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.operators.bundles import bundle
 from weirline.plans.keywords.reports import INITIAL_KEYWORD, MatchRule, substring, watch
 from weirline.sinks.output import Output
 from weirline.streaming.job import JobFolders, StreamJob
@@ -28,15 +29,14 @@ def keyword_watch(
     """
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        arrived = batch.rows.where("keyword IS NULL").drop("keyword")
-        known = batch.cache(batch.behind_carried(batch.rows.where("keyword IS NOT NULL").drop("value")))
+        arrived, changes = batch.part("line"), batch.part("update")
+        known = batch.cache(changes.behind_carried(changes.rows))
         message = F.format_string(MESSAGE, "value", "keyword").alias("message")
-        matches = watch(arrived, known, rule, initial).select("seq", "ts", "keyword", message)
+        matches = watch(arrived.rows, known, rule, initial).select("seq", "ts", "keyword", message)
 
-        reached = batch.with_rows(arrived).has_passed(timedelta(0))
+        reached = arrived.has_passed(timedelta(0))
         in_force = known.where(reached).agg(F.max(F.struct("ts", "seq", "keyword")).alias("last")).select("last.*")
-        return matches, known.where(~reached).unionByName(in_force.dropna())
+        return matches, bundle(update=known.where(~reached).unionByName(in_force.dropna()))
 
-    changes = updates.select("seq", "ts", "keyword").dropna()
-    both = lines.select("seq", "ts", "value").unionByName(changes, allowMissingColumns=True)
+    both = bundle(line=lines.select("seq", "ts", "value"), update=updates.select("seq", "ts", "keyword").dropna())
     return ordered_job(both, step, Output(lines.sparkSession, folders.output, F.col("message")), folders)

@@ -37,6 +37,7 @@ def wall_clock_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         while replay.deliver():
             query.awaitTermination(_SECONDS_BETWEEN_DELIVERIES)
         await_wall_clock_windows(query, jobs.WINDOW)
+    replay.discard()
     return job.result()
 
 

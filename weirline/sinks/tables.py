@@ -102,7 +102,8 @@ class KeyedTable:
     """A table with one row per key, kept current by upserts with rising batch ids. Null is a key like any other.
 
     An upsert stores only the changed rows. Reading takes each key's newest row from the last snapshot and
-    the changes since; a snapshot is taken after every ``snapshot_every`` upserts.
+    the changes since; a snapshot is taken after every ``snapshot_every`` upserts. Changes that this object
+    wrote two snapshots ago are emptied, and their folders stay as the record that they were applied.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16):
@@ -110,6 +111,7 @@ class KeyedTable:
         self._changes = BatchTable(spark, f"{path}/changes")
         self._snapshots = SnapshotTable(spark, f"{path}/snapshots")
         self._snapshot_every = snapshot_every
+        self._written: list[OwnFolder] = []
 
     def batch_ids(self) -> list[int]:
         """The batches applied so far."""
@@ -138,8 +140,12 @@ class KeyedTable:
         applied = self.batch_ids()
         if applied and batch_id < applied[-1] and batch_id not in applied:
             raise ValueError(f"batch {batch_id} cannot be applied after batch {applied[-1]}")
-        if self._changes.append(rows, batch_id) and len(self._unsettled()[1]) >= self._snapshot_every:
-            self._snapshots.replace(self.read(), batch_id)
+        if folder := self._changes.append(rows, batch_id):
+            self._written.append(folder)
+        if len(self._unsettled()[1]) >= self._snapshot_every:
+            self._snapshots.replace(self.read(), self.batch_ids()[-1])
+        if len(self._written) > 2 * self._snapshot_every:
+            self._written.pop(0).discard_contents()
 
     def merge(
         self,

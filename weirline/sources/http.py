@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weirline.operators.decode import decodable_rows
+from weirline.session import shuffle_partitions
 from weirline.sinks.tables import BatchTable
 from weirline.sources.tables import SCHEMAS
 from weirline.streaming.job import JobFolders, StreamJob
@@ -96,7 +97,7 @@ class HttpSource:
                 f"{done_before} + 1 AS first",
                 f"least({done_before} + {options.polls_per_batch}, polls) AS last",
             )
-            .repartition(min(_LANES, int(self.spark.conf.get("spark.sql.shuffle.partitions"))), "tick")
+            .repartition(min(_LANES, shuffle_partitions(self.spark)), "tick")
             .mapInArrow(poll_partition, RESPONSES)
         )
 

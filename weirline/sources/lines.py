@@ -1,13 +1,14 @@
 """Plain text files as a stamped feed of lines."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.functions.time import arrival_time
 from weirline.sinks.output import Output
-from weirline.sources.tables import LINES
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.ordered import ordered_job, running_sum_step
+from weirline.streaming.ordered import Batch, ordered_job, running_sum_step
 
 
 def ingest_text_job(spark: SparkSession, source: str, folders: JobFolders) -> StreamJob:
@@ -26,14 +27,9 @@ def ingest_text_job(spark: SparkSession, source: str, folders: JobFolders) -> St
     number = running_sum_step(
         F.lit(1), ["seq", "ts", "value"], order=["written_at", "file", "block", "line"], name="seq"
     )
-    # Within one block of a file, this id rises with the lines on every read.
-    in_block = F.monotonically_increasing_id()
-    output = Output(spark, folders.output)
-    return ordered_job(
-        arriving, lambda batch: number(batch.with_rows(batch.rows.withColumn("line", in_block))), output, folders
-    )
 
+    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
+        # Within one block of a file, this id rises with the lines on every read.
+        return number(replace(batch, rows=batch.rows.withColumn("line", F.monotonically_increasing_id())))
 
-def ingested_lines(job: StreamJob) -> DataFrame:
-    """The stream of the stamped lines that an ``ingest_text_job`` stores."""
-    return Output(job.spark, job.folders.output).rows.read_stream(LINES)
+    return ordered_job(arriving, step, Output(spark, folders.output), folders)

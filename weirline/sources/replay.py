@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline import folders
+from weirline.operators.bundles import bundle, unbundle
 from weirline.operators.search import SortedConstants
 from weirline.session import default_settings
 from weirline.streaming.job import StreamJob
@@ -59,12 +60,10 @@ class Replay:
     @classmethod
     def together(cls, *tables: DataFrame, deliveries: int | None = None) -> tuple["Replay", list[DataFrame]]:
         """One replay of several feeds that advance together by ``ts``, and the stream of each."""
-        names = [f"feed_{index}" for index in range(len(tables))]
-        merged, *others = (table.select("ts", F.struct("*").alias(name)) for table, name in zip(tables, names))
-        for other in others:
-            merged = merged.unionByName(other, allowMissingColumns=True)
-        replay = cls(merged, deliveries=deliveries)
-        return replay, [replay.stream.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names]
+        feeds = {f"feed_{index}": table for index, table in enumerate(tables)}
+        arrival = F.coalesce(*(f"{name}.ts" for name in feeds))
+        replay = cls(bundle(**feeds).withColumn("ts", arrival), deliveries=deliveries)
+        return replay, [unbundle(replay.stream, name) for name in feeds]
 
     def deliver(self) -> bool:
         """Publish the next delivery; false if none is left."""
@@ -77,7 +76,9 @@ class Replay:
     def play(self, job: StreamJob, share: float = 1.0) -> None:
         """Start or resume ``job``, feed it that share of the remaining deliveries one by one, and stop it."""
         held_back = math.floor(len(self._waiting) * (1 - share))
-        with default_settings(self._spark, _REPLAY_SETTINGS), job.running() as queries:
+        # Deliveries are sized by the cores, and unless the session says otherwise so is their state.
+        partitions = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
+        with default_settings(self._spark, _REPLAY_SETTINGS | partitions), job.running() as queries:
             while True:
                 for query in queries:
                     query.processAllAvailable()
@@ -89,5 +90,9 @@ class Replay:
         """Play all that is left, tell the job that its input has ended, and return the job's result."""
         self.play(job)
         job.finish()
-        self._folder.discard()
+        self.discard()
         return job.result()
+
+    def discard(self) -> None:
+        """Remove the replay's own copy of the table."""
+        self._folder.discard()

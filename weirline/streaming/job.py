@@ -10,7 +10,8 @@ from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from weirline import folders
 from weirline.functions.time import duration
@@ -21,6 +22,9 @@ SAVE_INTERVAL = timedelta(seconds=10)
 RESTARTS = 2
 RESTART_DELAY = timedelta(seconds=10)
 
+# The id under which a job stores what it emits at the end of its input.
+FINAL_BATCH = 2**63 - 1
+
 _STREAM_SETTINGS = {
     # State lives on disk, so it is not limited by the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -118,19 +122,45 @@ class StreamJob:
             while not any(query.awaitTermination(1) for query in queries):
                 continue
 
+    def _process_available(self) -> None:
+        with self._query(availableNow=True) as query:
+            query.awaitTermination()
+
     def catch_up(self) -> None:
         """Process the input that is there now, then stop. The job can be resumed later."""
         for job in self.upstream:
             job.catch_up()
-        with self._query(availableNow=True) as query:
-            query.awaitTermination()
+        self._process_available()
 
-    def finish(self) -> None:
-        """Declare that the stopped job's input has ended, and emit the windows that were still open."""
+    def finish(self) -> bool:
+        """Declare that the stopped job's input has ended, and emit what was still open or held back.
+
+        Returns whether the job has anything of that kind to emit.
+        """
+        more_input = any([job.finish() for job in self.upstream])
+        if more_input and not folders.exists(self.spark, self._end_mark):
+            self._process_available()
         if self.on_end:
             folders.make(self.spark, self._end_mark)
             with default_settings(self.spark, _STREAM_SETTINGS):
                 self.on_end()
+        return more_input or self.on_end is not None
+
+
+class ProgressLog(StreamingQueryListener):
+    """Logs every micro-batch, with a warning if rows were dropped because their window had closed."""
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        log.info("query %s started", event.id)
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        batch = event.progress
+        log.info("query %s finished batch %d in %d ms", batch.id, batch.batchId, batch.batchDuration)
+        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            log.warning("query %s dropped late rows: raise its tolerance or reorder its feed", batch.id)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        log.info("query %s %s", event.id, "failed" if event.exception else "stopped")
 
 
 def with_restarts(run: Callable[[], Result], restarts: int = RESTARTS, delay: timedelta = RESTART_DELAY) -> Result:

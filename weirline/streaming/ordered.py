@@ -5,7 +5,8 @@ pace of the whole job, and a rule without a key would run on one core. Here the
 instead, such as each account's last payment. Every micro-batch is put behind that table, goes through the
 ordinary sliced operators, and leaves the next version of it.
 
-Rows may come in any order within a micro-batch. Between micro-batches the feed must keep arrival order.
+Rows may come in any order within a micro-batch. Between micro-batches the feed must keep arrival order;
+``reordering_job`` restores it for a feed that does not.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,17 +15,19 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weirline.folders import OwnFolder
 from weirline.functions.numbers import narrowed, widened
 from weirline.functions.time import interval, moment
+from weirline.operators.bundles import unbundle
 from weirline.operators.ordered import ARRIVAL
 from weirline.operators.totals import running_sum
 from weirline.sinks.output import Output
 from weirline.sinks.tables import SnapshotTable
-from weirline.streaming.job import JobFolders, StreamJob
+from weirline.streaming.job import FINAL_BATCH, JobFolders, StreamJob
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,13 @@ class Batch:
     _state_folder: str
     _cleanup: ExitStack
 
-    def with_rows(self, rows: DataFrame) -> "Batch":
-        return replace(self, rows=rows)
+    def part(self, name: str) -> "Batch":
+        """One part of a batch whose rows and carried rows are bundles. Where they lack the part, it is None."""
+        rows, carried = (
+            unbundle(side, name) if side is not None and name in side.columns else None
+            for side in (self.rows, self.carried)
+        )
+        return replace(self, rows=rows, carried=carried)
 
     def behind_carried(self, rows: DataFrame) -> DataFrame:
         """``rows`` and the carried rows in one. Columns that were not carried are null, which sorts first."""
@@ -70,12 +78,16 @@ class Batch:
 Step = Callable[[Batch], tuple[DataFrame, DataFrame]]
 
 
+def _carried_rows(spark: SparkSession, folders: JobFolders) -> SnapshotTable:
+    return SnapshotTable(spark, f"{folders.state}/carried")
+
+
 def ordered_job(stream: DataFrame, step: Step, output: Output, folders: JobFolders) -> StreamJob:
     """A job whose ``step`` turns each batch into the rows to emit and the rows to carry into the next.
 
     The carried rows are stored under the batch's id, so a retried batch starts from the same state.
     """
-    state = SnapshotTable(stream.sparkSession, f"{folders.state}/carried")
+    state = _carried_rows(stream.sparkSession, folders)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
@@ -87,6 +99,30 @@ def ordered_job(stream: DataFrame, step: Step, output: Output, folders: JobFolde
     return StreamJob(stream, on_batch, output.read, folders)
 
 
+def emitted_rows(job: StreamJob, schema: T.StructType | str) -> DataFrame:
+    """What an ``ordered_job`` emits, as the stream of a later stage."""
+    return Output(job.spark, job.folders.output).rows.read_stream(schema)
+
+
+def reordering_job(stream: DataFrame, wait: timedelta, folders: JobFolders) -> StreamJob:
+    """Put a feed back into arrival order whose rows may be stored up to ``wait`` late.
+
+    Each row is held until the feed's time is that far past it, or the input ends. None is ever dropped.
+    """
+    output = Output(stream.sparkSession, folders.output)
+
+    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
+        rows, due = batch.behind_carried(batch.rows), batch.has_passed(wait)
+        return rows.where(due), rows.where(~due)
+
+    def release_the_rest() -> None:
+        held = _carried_rows(stream.sparkSession, folders)
+        if held.versions():
+            output.write(held.read(), FINAL_BATCH)
+
+    return replace(ordered_job(stream, step, output, folders), on_end=release_the_rest)
+
+
 def running_sum_step(
     value: Column,
     columns: Sequence[str],

@@ -9,13 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from weirline.functions.time import arrival_time
 from weirline.sinks.output import Output
 from weirline.sinks.tables import KeyedTable
-from weirline.streaming.job import JobFolders, StreamJob
+from weirline.streaming.job import FINAL_BATCH, JobFolders, StreamJob
 
 # How long a window of arrival times stays open past its end, for rows that were stamped but not yet stored.
 ARRIVAL_TOLERANCE = timedelta(seconds=1)
 
-_LAST_BATCH = 2**63 - 1
-
 
 def final_counts_job(
     counts: DataFrame, present: Callable[[DataFrame], DataFrame], output: Output, folders: JobFolders
@@ -34,7 +32,7 @@ def final_counts_job(
             saved = counts.sparkSession.read.format("statestore").load(folders.checkpoint)
             values = saved.schema["value"].dataType.names
             columns = [saved["value" if name in values else "key"][name].alias(name) for name in counts.columns]
-            on_batch(saved.select(*columns), _LAST_BATCH)
+            on_batch(saved.select(*columns), FINAL_BATCH)
 
     return StreamJob(counts, on_batch, output.read, folders, on_end=on_end)
 
