@@ -23,6 +23,7 @@ from weirline.plans.words.sql import WINDOW_COUNTS
 from weirline.sinks.http import StandInReceiver
 from weirline.sinks.tables import KeyedTable, SnapshotTable
 from weirline.streaming.ordered import emitted_rows, reordering_job
+from weirline.streaming.windows import await_wall_clock_windows, on_wall_clock
 
 HOUR, DAY = 3600, 86400
 
@@ -167,6 +168,15 @@ def test_click_metrics_are_written_as_lines_for_each_metric(spark, tmp_path, fol
     assert written == bag((metric, line) for metric, lines in expected.items() for line in lines)
 
 
+def test_click_windows_on_the_wall_clock_close_without_further_clicks(spark, tmp_path, folders):
+    feed, second = Feed(spark, tmp_path, "click_lines"), timedelta(seconds=1)
+    job = clicks.metrics(on_wall_clock(feed.stream), folders, second, second, tolerance=timedelta(0))
+    feed.deliver(CLICK_LINES[:1])
+    with job.running() as (query,):
+        await_wall_clock_windows(query, second)
+    assert bag(job.result(), "key", "count") == bag([("u1", 1), ("a1", 1), ("全部", 1)])
+
+
 def test_a_burst_stays_open_for_a_click_exactly_one_gap_later(spark, tmp_path, folders):
     feed = Feed(spark, tmp_path, "click_lines")
     job = clicks.bursts(feed.stream, folders, tolerance=timedelta(0))

@@ -28,6 +28,7 @@ STATEMENTS = {
     spend.spend_report_backfill: spend_sql.ALL_HOURS_FROM_POLLS,
     spend.spend_report_daily_merge: spend_sql.MERGED_LOADS,
     spend.declared_tables_sql: spend_sql.SPEND_OF_ALL_ACCOUNTS,
+    spend.spend_report_sql_stream: spend_sql.CLOSED_HOURS,
     spend.spend_late_transactions: spend_sql.LATE_TRANSACTIONS,
     spend.spend_report_corrections: spend_sql.CORRECTIONS,
     spend.spend_tolerance_sweep: spend_sql.TOLERANCE_SWEEP,
@@ -49,6 +50,7 @@ STATEMENTS = {
     clicks.click_metrics_job: clicks_sql.WINDOW_METRICS,
     clicks.click_sessions_stream: clicks_sql.BURSTS_BY_SCOPE,
     clicks.top_articles_stream: clicks_sql.LEADERBOARD,
+    clicks.click_metrics_backfill: clicks_sql.WINDOW_METRICS,
     clicks.click_ingest: clicks_sql.LINE_OUTCOMES,
     clicks.article_sessions: clicks_sql.ARTICLE_SESSIONS,
     clicks.site_sessions: clicks_sql.SITE_SESSIONS,
@@ -59,6 +61,7 @@ STATEMENTS = {
     words.word_count_job: words_sql.WINDOW_COUNTS,
     words.word_count_recoverable_job: words_sql.CLEAN_WINDOW_COUNTS,
     words.word_totals_stream: words_sql.WORD_TOTALS,
+    words.word_count_backfill: words_sql.WINDOW_COUNTS,
     words.forbidden_token_gate: words_sql.OFFENDING_LINES,
     words.top_words_hourly: words_sql.TOP_WORDS,
     words.trending_words: words_sql.TRENDING_WORDS,

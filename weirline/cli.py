@@ -44,6 +44,7 @@ from weirline.streaming.job import (
     with_restarts,
 )
 from weirline.streaming.ordered import emitted_rows, reordering_job
+from weirline.streaming.windows import on_wall_clock
 
 _QUERY_MODULES = (
     spend_queries,
@@ -104,6 +105,7 @@ PARAMETERS = {
     "small_below": {"type": float, "metavar": "AMOUNT", "help": "payments below this are tiny"},
     "source_options": {**_OPTIONS, "help": "the source's options, such as url=... type=GET"},
     "tolerance": {**_SPAN, "help": "how far time must pass a window's end before it closes"},
+    "wall_clock": {"action": "store_true", "help": "go by the real time, so that windows close while the feed idles"},
     "width": {**_SPAN, "help": "the length of a window"},
     "within": {**_SPAN, "help": "alert only if the two payments are closer than this"},
 }
@@ -133,13 +135,12 @@ JOBS = {
         fraud.spend_after_alerts, {**_PAYMENTS, "transactions": "spend_transactions"}, [*_RULE, "horizon"]
     ),
     "land-payments": JobCommand(fraud.landing, _PAYMENTS),
-    "click-metrics": JobCommand(clicks.metrics, _CLICKS, ["tolerance"]),
-    "click-bursts": JobCommand(clicks.bursts, _CLICKS, ["gap", "tolerance"]),
+    "click-metrics": JobCommand(clicks.metrics, _CLICKS, ["tolerance", "wall_clock"]),
+    "click-bursts": JobCommand(clicks.bursts, _CLICKS, ["gap", "tolerance", "wall_clock"]),
     "leaderboard": JobCommand(clicks.leaderboard, _CLICKS, ["count", "width", "tolerance"]),
     "active-users": JobCommand(clicks.active_users, _CLICKS, ["tolerance"]),
-    "word-count": JobCommand(words.word_count, _TEXT, ["width", "tolerance"]),
+    "word-count": JobCommand(words.word_count, _TEXT, ["width", "tolerance", "wall_clock"]),
     "guarded-word-count": JobCommand(words.guarded_word_count, _TEXT, ["forbidden", "width", "tolerance"]),
-    "wall-clock-word-count": JobCommand(words.wall_clock_word_count, _TEXT, ["width"]),
     "word-totals": JobCommand(words.word_totals, _TEXT),
     "keyword-watch": JobCommand(keywords.keyword_watch, {**_TEXT, "updates": "keyword_updates"}, ["initial"]),
     "durations": JobCommand(markers.durations, _MARKERS, ["limit"]),
@@ -168,10 +169,10 @@ def _open_feed(
 
 def _build_job(spark: SparkSession, command: JobCommand, folders: JobFolders, **given) -> StreamJob:
     streams, stages = [], []
-    text, reorder = given.pop("text", False), given.pop("reorder", None)
+    text, reorder, wall_clock = (given.pop(name, None) for name in ("text", "reorder", "wall_clock"))
     for argument, feed in command.inputs.items():
         stream, preparing = _open_feed(spark, given.pop(argument), feed, folders.stage(argument), text, reorder)
-        streams.append(stream)
+        streams.append(on_wall_clock(stream) if wall_clock else stream)
         stages += preparing
     given = {name: dict(value) if isinstance(value, list) else value for name, value in given.items()}
     if rule := {name: given.pop(name) for name in _RULE if name in given}:

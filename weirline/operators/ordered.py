@@ -27,7 +27,7 @@ from weirline.session import shuffle_partitions
 ARRIVAL = ("ts", "seq")
 
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_384
+DEFAULT_MIN_SLICE_ROWS = 2048
 MAX_CUTS = 32_768
 _SLICES_PER_PARTITION = 16
 _DRAWS_PER_SLICE = 8

@@ -12,12 +12,14 @@ from weirline.functions.time import duration, from_instant, interval, to_instant
 _GAPS_PER_BLOCK = 360
 
 
-def watermarked(rows: DataFrame, time: str, tolerance: timedelta) -> DataFrame:
-    """Turn ``time`` into an instant that may lag ``tolerance`` behind the latest one seen."""
+def watermarked(rows: DataFrame, time: str, tolerance: timedelta | None) -> DataFrame:
+    """On a stream with a ``tolerance``, turn ``time`` into an instant that may lag so far behind the latest one."""
+    if tolerance is None or not rows.isStreaming:
+        return rows
     return rows.withColumn(time, to_instant(F.col(time))).withWatermark(time, duration(tolerance))
 
 
-def with_bounds(grouped: DataFrame, window: str, prefix: str) -> DataFrame:
+def with_bounds(grouped: DataFrame, window: str = "window", prefix: str = "window") -> DataFrame:
     """Replace a window struct by ``<prefix>_start`` and ``<prefix>_end``, as UTC times without a zone."""
     zoned = grouped.schema[window].dataType["start"].dataType.typeName() == "timestamp"
     edges = {edge: F.col(window)[edge] for edge in ("start", "end")}
@@ -40,10 +42,8 @@ def windowed(
     Windows lie back to back unless they ``slide``. On a stream, a ``tolerance`` closes each window once time
     has moved that far past its end; without one, windows stay open for ever and no row is late.
     """
-    if rows.isStreaming and tolerance is not None:
-        rows = watermarked(rows, time, tolerance)
     window = F.window(time, duration(width), duration(slide or width))
-    return with_bounds(rows.groupBy(*keys, window).agg(*aggregates), "window", "window")
+    return with_bounds(watermarked(rows, time, tolerance).groupBy(*keys, window).agg(*aggregates))
 
 
 def _merge_touching(spans: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -1,25 +1,21 @@
 """Live jobs on a stream of raw click lines. Malformed lines are dropped without stopping anything."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.text import pair_line
-from weirline.functions.time import HOUR, duration, micros
+from weirline.functions.time import HOUR, duration
 from weirline.operators.ranking import top_per_group
 from weirline.operators.windows import watermarked, windowed, with_bounds
 from weirline.plans.clicks.parse import identified, parse_clicks
-from weirline.plans.clicks.reports import BURST_GAP, KEYED_WINDOW, SKETCH_BITS, TOTAL_WINDOW
+from weirline.plans.clicks.reports import BURST_GAP, KEYED_WINDOW, SITE_KEY, SKETCH_BITS, TOTAL_WINDOW, metric_counts
 from weirline.sinks.output import Output
 from weirline.sinks.tables import KeyedTable
 from weirline.streaming.job import JobFolders, StreamJob
 from weirline.streaming.windows import ARRIVAL_TOLERANCE, final_counts_job, upsert_job
 
-# The key of the rows that count the whole site; it means "all".
-SITE_KEY = "全部"
-
 LEADERBOARD_STEP = timedelta(minutes=15)
 
 
@@ -30,25 +26,8 @@ def metrics(
     total_width: timedelta = TOTAL_WINDOW,
     tolerance: timedelta = ARRIVAL_TOLERANCE,
 ) -> StreamJob:
-    """Publish final click counts per user, per article and overall, also as ``(key,count)`` lines per metric.
-
-    Each click is parsed once and counted three times in a single aggregation. Its clock is the shortest
-    frame that both window widths divide, so the three metrics of a frame are published together.
-    """
-    frame = timedelta(microseconds=math.lcm(micros(keyed_width), micros(total_width)))
-    fan_out = f"""stack(3, 'user', user_id, keyed,
-                           'article', article_id, keyed,
-                           'total', '{SITE_KEY}', total) AS (metric, key, span)"""
-    clicks = (
-        parse_clicks(lines)
-        .withColumn("keyed", F.window("ts", duration(keyed_width)))
-        .withColumn("total", F.window("ts", duration(total_width)))
-    )
-    counts = (
-        with_bounds(watermarked(clicks, "ts", tolerance).selectExpr("ts", fan_out), "span", "window")
-        .groupBy(F.window("ts", duration(frame)), "metric", "key", "window_start", "window_end")
-        .count()
-    )
+    """Publish final click counts per user, per article and overall, also as ``(key,count)`` lines per metric."""
+    counts = metric_counts(lines, keyed_width, total_width, tolerance)
     output = Output(lines.sparkSession, folders.output, pair_line("key", "count"), lines_by=["metric"])
     return final_counts_job(counts, lambda closed: closed.drop("window"), output, folders)
 
@@ -59,7 +38,7 @@ def bursts(
     """Append each burst of clicks, per article and for the whole site, once more than ``gap`` has ended it."""
     fan_out = f"stack(2, 'article', article_id, 'site', '{SITE_KEY}') AS (scope, key)"
     # A click at a session's very end still joins it, so the watermark must stay strictly behind.
-    clicks = watermarked(parse_clicks(lines), "ts", max(tolerance, timedelta(milliseconds=1)))
+    clicks = parse_clicks(watermarked(lines, "ts", max(tolerance, timedelta(milliseconds=1))))
     counts = clicks.selectExpr("ts", fan_out).groupBy("scope", "key", F.session_window("ts", duration(gap))).count()
     output = Output(lines.sparkSession, folders.output)
     return final_counts_job(counts, lambda closed: with_bounds(closed, "session_window", "session"), output, folders)

@@ -21,10 +21,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_clicks(lines: DataFrame) -> DataFrame:
-    """The well-formed lines of a table or stream as clicks. A user's id may be empty; an article's cannot be."""
-    pieces = split_fields(F.col("value"))
-    ids = F.get(pieces, 0).alias("user_id"), F.get(pieces, 1).alias("article_id")
-    return lines.where(F.size(pieces) == 2).select("seq", "ts", *ids)
+    """The well-formed lines of a table or stream as clicks. A user's id may be empty; an article's cannot be.
+
+    This is a generator rather than a filter, so a line is split only once, and one that is dropped has still
+    moved the stream's watermark.
+    """
+    click = "if(size(pieces) = 2, array(struct(pieces[0] AS user_id, pieces[1] AS article_id)), NULL)"
+    split = lines.withColumn("pieces", split_fields(F.col("value")))
+    return split.selectExpr("*", f"inline({click})").drop("value", "pieces")
 
 
 def identified(clicks: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ def approx_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.through(jobs.active_users(replay.stream, JobFolders.scratch(spark)))
 
 
+def click_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live click counts' rows, rebuilt from the whole stored history at once."""
+    return reports.metric_counts(_lines(spark, data_dir)).drop("window")
+
+
 def click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines split into a typed click table and a quarantine."""
     return reports.ingest(_lines(spark, data_dir), scratch(spark, "clicks").path)

@@ -1,23 +1,27 @@
 """Reports over stored clicks."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.folders import materialize
-from weirline.functions.time import DAY, HOUR, interval, window_start
+from weirline.functions.time import DAY, HOUR, duration, interval, micros, window_start
 from weirline.operators.graph import page_rank
 from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import ARRIVAL, with_previous, with_run_number
-from weirline.operators.windows import windowed
-from weirline.plans.clicks.parse import identified, parse_lines
+from weirline.operators.windows import watermarked, windowed, with_bounds
+from weirline.plans.clicks.parse import identified, parse_clicks, parse_lines
 from weirline.sinks.tables import SnapshotTable
 
 # Clicks are counted per user and per article in windows of one width, and overall in windows of another.
 KEYED_WINDOW = timedelta(seconds=5)
 TOTAL_WINDOW = timedelta(seconds=10)
 
+# The key of the rows that count the whole site; it means "all".
+SITE_KEY = "全部"
+
 # The quiet time that ends a burst of activity, and the one that ends a user's visit.
 BURST_GAP = timedelta(seconds=10)
 VISIT_GAP = timedelta(minutes=30)
@@ -40,6 +44,30 @@ def ingest(lines: DataFrame, folder: str) -> DataFrame:
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
+def metric_counts(
+    lines: DataFrame,
+    keyed_width: timedelta = KEYED_WINDOW,
+    total_width: timedelta = TOTAL_WINDOW,
+    tolerance: timedelta | None = None,
+) -> DataFrame:
+    """Windowed click counts per user, per article and overall, from a table or a stream of raw lines.
+
+    Each click is parsed once and counted three times in a single aggregation. That is grouped by ``window``,
+    the shortest span that both widths divide, so on a stream the three metrics close together.
+    """
+    common_width = timedelta(microseconds=math.lcm(micros(keyed_width), micros(total_width)))
+    fan_out = f"""stack(3, 'user', user_id, keyed,
+                           'article', article_id, keyed,
+                           'total', '{SITE_KEY}', total) AS (metric, key, span)"""
+    for name, width in (("keyed", keyed_width), ("total", total_width)):
+        lines = lines.withColumn(name, F.window("ts", duration(width)))
+    return (
+        with_bounds(parse_clicks(watermarked(lines, "ts", tolerance)).selectExpr("ts", fan_out), "span")
+        .groupBy(F.window("ts", duration(common_width)), "metric", "key", "window_start", "window_end")
+        .count()
+    )
+
+
 def visits(clicks: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Each user's visits, with their size and the articles by which they were entered and left."""
     starts = F.isnull("previous") | (F.col("ts") > F.col("previous.ts") + interval(gap))

@@ -1,5 +1,6 @@
 """Live jobs on the payment feed."""
 
+import logging
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
@@ -23,6 +24,8 @@ from weirline.streaming.ordered import Batch, emitted_rows, ordered_job
 
 PAYMENT_COLUMNS = ("seq", "ts", "account_id", "amount")
 
+log = logging.getLogger(__name__)
+
 
 def _detect(batch: Batch, rule: FraudRule) -> tuple[DataFrame, DataFrame]:
     """The alerts in a batch of payments, and the payments to carry into the next batch.
@@ -34,6 +37,8 @@ def _detect(batch: Batch, rule: FraudRule) -> tuple[DataFrame, DataFrame]:
     if batch.carried is not None and (reached := batch.carried.agg(F.max(F.struct(*ARRIVAL))).first()[0]):
         position = F.struct(moment(reached.ts).alias("ts"), F.lit(reached.seq).cast("bigint").alias("seq"))
         payments = payments.where(F.struct(*ARRIVAL) > position)
+        if (earliest := batch.span[0]) and earliest < reached.ts:
+            log.warning("payments from %s on are skipped as copies, as the feed had reached %s", earliest, reached.ts)
 
     waiting = rule.is_small("amount") & ~batch.has_passed(rule.within)
     newest = ~batch.has_passed(timedelta.resolution)

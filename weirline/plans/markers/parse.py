@@ -24,11 +24,13 @@ TIME_LIMIT = timedelta(hours=4)
 
 def parse_markers(lines: DataFrame) -> DataFrame:
     """Each line's ``key`` and ``marker``. A malformed line's first field is its marker; one with none is dropped."""
-    pieces = split_fields(F.col("value"))
+    pieces = F.col("pieces")
     keyed, first = F.size(pieces) == 2, F.get(pieces, 0)
     key = F.when(keyed, first).otherwise(FALLBACK_KEY).alias("key")
     marker = F.when(keyed, F.get(pieces, 1)).otherwise(first).alias("marker")
-    return lines.select("seq", "ts", key, marker).dropna(subset=["marker"])
+    # Behind a generator, later filters on the marker do not split the line again.
+    parsed = F.inline(F.when(F.size(pieces) > 0, F.array(F.struct(key, marker))))
+    return lines.withColumn("pieces", split_fields(F.col("value"))).select("seq", "ts", parsed)
 
 
 def starts_and_ends(markers: DataFrame) -> DataFrame:

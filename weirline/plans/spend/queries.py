@@ -21,6 +21,11 @@ SPEND_OF_ALL_ACCOUNTS = """
     WHERE transaction_time IS NOT NULL
     GROUP BY log_ts
 """
+WINDOWED_SPEND = """
+    SELECT account_id, window.start AS log_ts, sum(amount) AS amount
+    FROM streamed_transactions
+    GROUP BY account_id, window(transaction_time, '1 hour')
+"""
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,21 @@ def declared_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read()
 
 
+def spend_report_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed hours of the report as a continuous SQL insert under a watermark, fed in event-time order."""
+    replay, folders = Replay(_transactions(spark, data_dir), "transaction_time"), JobFolders.scratch(spark)
+    tables = DeclaredTables(spark, folders)
+    tables.declare_source(
+        "streamed_transactions",
+        SCHEMAS["spend_transactions"],
+        {"connector": "parquet", "path": replay.inbox},
+        event_time="transaction_time",
+        tolerance=reports.TOLERANCE,
+    )
+    tables.declare_sink("spend_report", reports.REPORT, {"connector": "parquet", "path": folders.output})
+    return replay.through(tables.insert_job("spend_report", WINDOWED_SPEND))
+
+
 def spend_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that arrived after their hour had closed."""
     return reports.late_transactions(_transactions(spark, data_dir))

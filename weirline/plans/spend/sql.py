@@ -38,6 +38,8 @@ SELECT account_id, log_ts, sum(amount)::BIGINT AS amount FROM timed GROUP BY ALL
 
 HOURLY_SPEND = f"WITH {_TIMED} SELECT account_id, log_ts, sum(amount)::BIGINT AS amount FROM timed GROUP BY ALL"
 
+CLOSED_HOURS = f"{HOURLY_SPEND} HAVING {_CLOSING_TIME} <= (SELECT max(transaction_time) FROM timed)"
+
 MERGED_LOADS = f"""
 WITH {_TIMED}
 SELECT account_id, log_ts, sum(amount)::BIGINT AS amount, count(DISTINCT ts::DATE)::INT AS loads,

@@ -5,30 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.text import tokens, words
-from weirline.functions.time import duration
-from weirline.operators.windows import watermarked, with_bounds
+from weirline.functions.text import words
+from weirline.operators.windows import with_bounds
 from weirline.plans.words.gate import FORBIDDEN_WORD, screen
+from weirline.plans.words.reports import WINDOW, token_counts
 from weirline.sinks.output import Output
 from weirline.sinks.tables import BatchTable
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.windows import ARRIVAL_TOLERANCE, final_counts_job, on_wall_clock, upsert_job
-
-WINDOW = timedelta(seconds=5)
+from weirline.streaming.windows import ARRIVAL_TOLERANCE, final_counts_job, upsert_job
 
 
 def word_count(
     lines: DataFrame, folders: JobFolders, width: timedelta = WINDOW, tolerance: timedelta = ARRIVAL_TOLERANCE
 ) -> StreamJob:
-    """Count tokens, empty ones too, per window of arrival time, and write each final count as ``word : count``."""
-    counts = (
-        watermarked(lines, "ts", tolerance)
-        .select("ts", F.explode(tokens(F.col("value"))).alias("word"))
-        .groupBy("word", F.window("ts", duration(width)))
-        .count()
-    )
+    """Count the words of a text stream per window of arrival time and write each final ``word : count``."""
     output = Output(lines.sparkSession, folders.output, F.concat_ws(" : ", "word", "count"))
-    return final_counts_job(counts, lambda closed: with_bounds(closed, "window", "window"), output, folders)
+    return final_counts_job(token_counts(lines, width, tolerance), with_bounds, output, folders)
 
 
 def guarded_word_count(
@@ -48,11 +40,6 @@ def guarded_word_count(
     return word_count(clean, folders, width, tolerance).after(setting_aside)
 
 
-def wall_clock_word_count(lines: DataFrame, folders: JobFolders, width: timedelta = WINDOW) -> StreamJob:
-    """As ``word_count``, in windows of the real clock that close on time even while no line arrives."""
-    return word_count(on_wall_clock(lines.select("value")), folders, width, timedelta(0))
-
-
 def word_totals(lines: DataFrame, folders: JobFolders) -> StreamJob:
     """Keep an all-time table of words current: how often each was seen, and when first and last."""
     totals = (

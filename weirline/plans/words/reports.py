@@ -1,18 +1,32 @@
 """Word statistics over stored text."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.functions.text import words
-from weirline.functions.time import HOUR, interval, window_start
+from weirline.functions.text import tokens, words
+from weirline.functions.time import HOUR, duration, interval, window_start
 from weirline.operators.ranking import top_per_group
+from weirline.operators.windows import watermarked
+
+WINDOW = timedelta(seconds=5)
 
 # The sketches of a day are merged in this many groups first, so that no task receives those of all map tasks.
 _MERGE_GROUPS = 64
 
 
+def token_counts(lines: DataFrame, width: timedelta = WINDOW, tolerance: timedelta | None = None) -> DataFrame:
+    """The ``count`` of each ``word`` per ``window`` of arrival time, on a table or a stream. Empty words count."""
+    return (
+        watermarked(lines, "ts", tolerance)
+        .select("ts", F.explode(tokens(F.col("value"))).alias("word"))
+        .groupBy("word", F.window("ts", duration(width)))
+        .count()
+    )
+
+
 def _words_by_hour(lines: DataFrame, *, once_per_line: bool) -> DataFrame:
     found = words(F.col("value"))
     return (

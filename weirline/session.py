@@ -5,11 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every change of an adaptive plan is rendered as text, and this is the shortest form.
+    "spark.sql.ui.explainMode": "simple",
     # Both let micro-batches reuse the code that was generated and compiled for earlier ones.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -22,7 +26,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to divide a step among: as the session says, or one per core if a local one does not say."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

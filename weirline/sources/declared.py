@@ -138,9 +138,7 @@ class DeclaredTables:
             bodies = responses.selectExpr("fetched_at AS ts", "poll_seq AS seq", "body AS _body").drop(*fields.names)
             rows = decodable_rows(bodies, "_body", fields).drop("_body")
         view = rows.select(*fields.names)
-        if event_time and view.isStreaming:
-            view = watermarked(view, event_time, tolerance)
-        view.createOrReplaceTempView(name)
+        (watermarked(view, event_time, tolerance) if event_time else view).createOrReplaceTempView(name)
         return SourceTable(rows, event_time, tolerance)
 
     def declare_sink(self, name: str, schema: str, options: Mapping[str, str], *, key: Sequence[str] = ()) -> SinkTable:

@@ -16,12 +16,10 @@ MAX_DELIVERIES = 10_000
 _ROWS_PER_CORE = 2_000_000
 _MIN_ROWS_PER_FILE = 30_000
 
-_REPLAY_SETTINGS = {
-    # The next delivery or the end of the input closes what is due, so a replay needs no empty batches for that.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A delivery turns over most of the state, so a snapshot of it is cheaper than a log of the changes.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
-}
+# A delivery turns over most of the state, so a snapshot of it is cheaper than a log of the changes.
+_SNAPSHOTS_ONLY = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
+# For a job that closes its windows at the end of the input, batches without data would only add work.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def _stage(table: DataFrame, clock: str, deliveries: int | None, folder: str) -> None:
@@ -76,9 +74,8 @@ class Replay:
     def play(self, job: StreamJob, share: float = 1.0) -> None:
         """Start or resume ``job``, feed it that share of the remaining deliveries one by one, and stop it."""
         held_back = math.floor(len(self._waiting) * (1 - share))
-        # Deliveries are sized by the cores, and unless the session says otherwise so is their state.
-        partitions = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
-        with default_settings(self._spark, _REPLAY_SETTINGS | partitions), job.running() as queries:
+        settings = _SNAPSHOTS_ONLY | (_NO_EMPTY_BATCHES if job.on_end else {})
+        with default_settings(self._spark, settings), job.running() as queries:
             while True:
                 for query in queries:
                     query.processAllAvailable()

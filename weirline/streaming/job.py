@@ -15,7 +15,7 @@ from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent
 
 from weirline import folders
 from weirline.functions.time import duration
-from weirline.session import default_settings
+from weirline.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 
 # How often a job saves its progress and state, how often it restarts after a failure, and how long it waits.
 SAVE_INTERVAL = timedelta(seconds=10)
@@ -102,7 +102,7 @@ class StreamJob:
             raise ValueError(f"the job in {self.folders.state} has closed its last windows and cannot resume")
         writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger).foreachBatch(self.on_batch)
         # A query copies the session's settings when it starts.
-        with default_settings(self.spark, _STREAM_SETTINGS):
+        with default_settings(self.spark, _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
             query = writer.option("checkpointLocation", self.folders.checkpoint).start()
         try:
             yield query

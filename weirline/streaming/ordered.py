@@ -67,12 +67,13 @@ class Batch:
 
         It is false for every row if there is no lifetime, or if the batch is empty.
         """
-        now = self._latest if lifetime is not None else None
+        now = self.span[1] if lifetime is not None else None
         return F.lit(False) if now is None else F.col("ts") <= moment(now) - interval(lifetime)
 
     @cached_property
-    def _latest(self) -> datetime | None:
-        return self.rows.agg(F.max("ts")).first()[0]
+    def span(self) -> tuple[datetime | None, datetime | None]:
+        """The batch's least and greatest ``ts``."""
+        return self.rows.agg(F.min("ts"), F.max("ts")).first()
 
 
 Step = Callable[[Batch], tuple[DataFrame, DataFrame]]
