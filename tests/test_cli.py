@@ -19,6 +19,7 @@ def run(*arguments) -> None:
         ("word-count --source x --output x --width -1", "not a length of time"),
         ("durations --source x --output x --limit soon", "invalid seconds value"),
         ("durations --source /no/such/folder --output x", "does not exist"),
+        ("word-count --text --source socket://nowhere --output x", "HOST:PORT"),
         ("fraud-notifications --source x --output x", "required: --sink"),
         ("poll --source-options url --output x", "NAME=VALUE"),
         ("spend-report --source-options connector=http url=a --sink-options connector=http url= --output x", "blank"),

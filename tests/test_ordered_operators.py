@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, frame
-from weirline.functions.time import interval, moment
+from weirline.functions.time import moment
 from weirline.operators.as_of import join_as_of
 from weirline.operators.lateness import mark_late
 from weirline.operators.ordered import ARRIVAL, SLICE, Slices, with_next, with_previous, with_running
@@ -111,7 +111,7 @@ def test_lateness_is_judged_row_by_row(spark, rows):
         expected.append((row[1], at(start), closer and closer[1], closer is not None and closer < row))
 
     events = frame(spark, rows, SCHEMA).withColumn("time", F.timestamp_add("SECOND", "value", moment(at(0))))
-    marked = mark_late(events, "time", timedelta(seconds=10), interval(timedelta(seconds=2)))
+    marked = mark_late(events, "time", timedelta(seconds=10), timedelta(seconds=2))
     assert bag(marked, "seq", "window_start", "closer.seq", "is_late") == bag(expected)
 
 

@@ -5,7 +5,6 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from tests.support import Feed, at, bag, stamped, text_lines
 from weirline.plans.feeds.jobs import running_total
@@ -13,7 +12,7 @@ from weirline.plans.fraud.jobs import landing
 from weirline.plans.words.jobs import guarded_word_count, word_count, word_totals
 from weirline.sinks.tables import BatchTable, SnapshotTable
 from weirline.streaming import job as job_module
-from weirline.streaming.job import ProgressLog, StreamJob, with_restarts
+from weirline.streaming.job import StreamJob, with_restarts
 
 
 def failing_after_each_batch_once(job: StreamJob) -> StreamJob:
@@ -95,15 +94,19 @@ def test_a_job_restarts_twice_ten_seconds_apart_and_then_gives_up(spark, tmp_pat
 
 def test_rows_behind_the_watermark_are_not_dropped_in_silence(spark, tmp_path, folders, caplog):
     feed = Feed(spark, tmp_path, "text_lines")
-    with word_count(feed.stream, folders).running() as (query,):
-        for second in (60, 0):
-            feed.deliver(stamped((second, "a")))
-            query.processAllAvailable()
-    for progress in query.recentProgress:
-        ProgressLog().onQueryProgress(QueryProgressEvent(progress))
+    for second in (60, 0):
+        feed.deliver(stamped((second, "a")))
+        word_count(feed.stream, folders).catch_up()
     assert caplog.text.count("dropped late rows") == 1
 
 
+def test_a_new_run_refuses_the_output_folder_of_another(spark, tmp_path, folders):
+    feed = Feed(spark, tmp_path, "number_feed")
+    feed.play(running_total(feed.stream, folders), [(1, 1)])
+    with pytest.raises(ValueError, match="already holds results"):
+        running_total(feed.stream, replace(folders, state=str(tmp_path / "other"))).catch_up()
+
+
 def test_a_finished_job_cannot_resume_and_has_left_the_session_as_it_was(spark, tmp_path, folders):
     before = spark.conf.getAll
     feed = Feed(spark, tmp_path, "text_lines")

@@ -34,15 +34,7 @@ from weirline.sinks.http import HttpSink
 from weirline.sources.catalog import register_catalog, snapshot_table
 from weirline.sources.lines import ingest_text_job
 from weirline.sources.tables import LINES, SCHEMAS, read_feed
-from weirline.streaming.job import (
-    RESTART_DELAY,
-    RESTARTS,
-    SAVE_INTERVAL,
-    JobFolders,
-    ProgressLog,
-    StreamJob,
-    with_restarts,
-)
+from weirline.streaming.job import RESTART_DELAY, RESTARTS, SAVE_INTERVAL, JobFolders, StreamJob, with_restarts
 from weirline.streaming.ordered import emitted_rows, reordering_job
 from weirline.streaming.windows import on_wall_clock
 
@@ -196,12 +188,7 @@ def run_job(
     **given,
 ) -> None:
     job = _build_job(spark, command, JobFolders(output, state or f"{output}/_state"), **given)
-    progress = ProgressLog()
-    spark.streams.addListener(progress)
-    try:
-        with_restarts((lambda: job.run(interval)) if until == "stopped" else job.catch_up, restarts, restart_delay)
-    finally:
-        spark.streams.removeListener(progress)
+    with_restarts((lambda: job.run(interval)) if until == "stopped" else job.catch_up, restarts, restart_delay)
     if until == "end":
         job.finish()
 
@@ -236,7 +223,7 @@ def _add_job_arguments(parser: ArgumentParser, command: JobCommand) -> None:
         parser.add_argument(f"--{argument}", **_FOLDER, help=f"a growing folder of Parquet files: {SCHEMAS[feed]}")
     inputs = list(command.inputs.values())
     if inputs and all(feed in _LINE_COLUMNS for feed in inputs):
-        parser.add_argument("--text", action="store_true", help="read plain text files, stamping each line on arrival")
+        parser.add_argument("--text", action="store_true", help="read text files or socket://HOST:PORT, stamping lines")
     if len(inputs) == 1 and " ts " in SCHEMAS[inputs[0]]:
         parser.add_argument("--reorder", **_SPAN, help="how long to wait for stamped rows that are stored out of order")
     signature = inspect.signature(command.build).parameters
@@ -303,3 +290,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given.pop("run")(SparkSession.getActiveSession() or build_session("weirline"), **given)
     except (ValueError, AnalysisException) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: stopped\n")

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at an existing path, or anywhere below it."""
+    files, location = _locate(spark, path)
+    return files.listFiles(location, True).hasNext()
+
+
 def make(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing, and return its full URI."""
     files, location = _locate(spark, path)

@@ -17,34 +17,40 @@ from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import ARRIVAL
 
 
-def mark_late(
-    rows: DataFrame,
-    time: str,
-    width: timedelta,
-    tolerance: Column,
-    *,
-    per: Sequence[str] = (),
-    folder: OwnFolder | None = None,
+def window_closers(
+    rows: DataFrame, time: str, width: timedelta, tolerance: Column, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``window_start``, ``closer`` (the closing row's ``ts`` and ``seq``, null while open) and ``is_late``.
-
-    Rows without ``time`` are left out. Each value of the non-null columns ``per`` has a clock of its own.
+    """Each ``window_start`` with its ``closer``: the closing row's ``ts`` and ``seq``, null while it is open.
 
-    The rows are never sorted. They are reduced to the first arrival that closes each window, which gives a
-    table with one row per window however many rows there are. It is stored in ``folder`` and joined back.
+    Each value of the columns ``per`` has a clock of its own. The rows are never sorted: they are reduced to
+    the first arrival that closes each window, and only that table, with one row per window, is put in order.
     """
-    placed = rows.withColumn("window_start", window_start(time, width))
     newest_closed = window_start(F.col(time) - tolerance - interval(width), width)
-    first_arrivals = placed.groupBy(*per, "window_start", newest_closed.alias("closes")).agg(
-        F.min(F.struct(*ARRIVAL)).alias("arrival")
+    first_arrivals = (
+        rows.withColumn("window_start", window_start(time, width))
+        .groupBy(*per, "window_start", newest_closed.alias("closes"))
+        .agg(F.min(F.struct(*ARRIVAL)).alias("arrival"))
     )
     # A row that closes a window closes all earlier ones too.
     later_windows = Window.partitionBy(*per).orderBy(F.desc("window_start"))
-    closers = (
+    return (
         first_arrivals.selectExpr(*per, "stack(2, closes, arrival, window_start, NULL) AS (window_start, closer)")
         .groupBy(*per, "window_start")
         .agg(F.min("closer").alias("closer"))
         .withColumn("closer", F.min("closer").over(later_windows))
     )
+
+
+def compare_with_closers(rows: DataFrame, time: str, width: timedelta, closers: DataFrame) -> DataFrame:
+    """Join each row that has a ``time`` with its window's closers, and add whether it ``is_late``."""
+    placed = rows.withColumn("window_start", window_start(time, width))
     is_late = F.coalesce(F.struct(*ARRIVAL) > F.col("closer"), F.lit(False))
-    return join_lookup(placed, materialize(closers, folder), [*per, "window_start"]).withColumn("is_late", is_late)
+    return join_lookup(placed, closers, ["window_start"]).withColumn("is_late", is_late)
+
+
+def mark_late(
+    rows: DataFrame, time: str, width: timedelta, tolerance: timedelta, folder: OwnFolder | None = None
+) -> DataFrame:
+    """Add ``window_start``, ``closer`` and ``is_late``. The small table of closers is stored in ``folder``."""
+    closers = materialize(window_closers(rows, time, width, interval(tolerance)), folder)
+    return compare_with_closers(rows, time, width, closers)

@@ -62,8 +62,10 @@ class Slices:
         min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         draws = min(_DRAWS_PER_SLICE, min_rows)
         slots = draws * min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
-        ticket = F.shiftrightunsigned(F.xxhash64(*self.keys, *self.order), 2)
-        winners = candidates.where(ticket < 2**62 * draws // min_rows).groupBy(ticket % slots)
+        # Thinning looks at the order columns alone, so that Spark can do it before the keys are parsed.
+        thinned = candidates.where(F.shiftrightunsigned(F.xxhash64(*self.order), 2) < 2**62 * draws // min_rows)
+        ticket = F.xxhash64(*self.keys, *self.order)
+        winners = thinned.groupBy(F.pmod(ticket, slots))
         drawn = winners.agg(F.min_by(self._position, ticket).alias("drawn")).select("drawn.*")
         sample = SortedConstants.fetch(drawn, slots)
         by_key = groupby(sample.elements, lambda position: [position.get(key) for key in self.keys])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weirline.folders import materialize, scratch
 from weirline.operators.windows import session_counts
 from weirline.plans.clicks import jobs, models, reports
-from weirline.plans.clicks.parse import parse_clicks
+from weirline.plans.clicks.parse import identified, parse_clicks
 from weirline.sources.replay import Replay
 from weirline.sources.tables import read_table
 from weirline.streaming.job import JobFolders
@@ -100,4 +100,4 @@ def click_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unread articles for each reader, learned from the clicks before the newest day."""
-    return models.recommend(models.before_newest_day(_clicks(spark, data_dir)))
+    return models.recommend(models.before_newest_day(identified(_clicks(spark, data_dir))))

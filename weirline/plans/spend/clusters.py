@@ -15,7 +15,7 @@ def hour_profiles(transactions: DataFrame, min_transactions: int) -> DataFrame:
     counts = ", ".join(f"count_if(hour = {hour})" for hour in _HOURS)
     return (
         transactions.dropna(subset=["account_id", "transaction_time"])
-        .select("account_id", F.explode(F.array(F.hour("transaction_time"))).alias("hour"))
+        .select("account_id", F.hour("transaction_time").alias("hour"))
         .groupBy("account_id")
         .agg(F.count("*").alias("transactions"), F.expr(f"array({counts}) AS counts"))
         .where(F.col("transactions") >= min_transactions)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.functions.time import HOUR, interval
+from weirline.functions.time import HOUR
 from weirline.operators.lateness import mark_late
 from weirline.plans.spend.reports import REPORT, REPORT_KEY, TOLERANCE, TRANSACTION, hourly_spend, with_hour
 from weirline.sinks.output import Output
@@ -41,7 +41,7 @@ def final_report(
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
         transactions = batch.cache(batch.behind_carried(batch.rows))
         sums = batch.cache(
-            mark_late(transactions, source.event_time, HOUR, interval(source.tolerance), folder=batch.scratch())
+            mark_late(transactions, source.event_time, HOUR, source.tolerance, batch.scratch())
             .where("NOT is_late")
             .groupBy("account_id", F.col("window_start").alias("log_ts"), F.isnotnull("closer").alias("closed"))
             .agg(F.sum("amount").alias("amount"), F.max("transaction_time").alias("transaction_time"))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirline.folders import materialize
-from weirline.functions.time import HOUR, interval, moment, window_start
+from weirline.functions.time import HOUR, SECOND, moment, window_start
 from weirline.operators.decode import decodable_rows
-from weirline.operators.lateness import mark_late
+from weirline.operators.lateness import compare_with_closers, mark_late, window_closers
+from weirline.operators.ordered import ARRIVAL
 from weirline.operators.ranking import top_per_group
 from weirline.operators.totals import running_sum
 from weirline.sinks.tables import KeyedTable, SnapshotTable
@@ -70,7 +71,7 @@ def merge_daily_loads(transactions: DataFrame, report: KeyedTable) -> list[date]
 
 
 def _judged(transactions: DataFrame, tolerance: timedelta) -> DataFrame:
-    marked = mark_late(transactions, "transaction_time", HOUR, interval(tolerance))
+    marked = mark_late(transactions, "transaction_time", HOUR, tolerance)
     return marked.withColumnRenamed("window_start", "log_ts")
 
 
@@ -99,9 +100,14 @@ def tolerance_sweep(transactions: DataFrame, seconds: Sequence[int] = SWEPT_TOLE
     """How many rows, how much money and how many account-hours each tolerance would lose."""
     setting = "tolerance_seconds"
     settings = F.explode(F.lit(sorted(set(seconds)))).alias(setting)
-    tolerance = F.make_dt_interval(secs=setting)
+    # Of the rows whose event times share a second, only the first to arrive can close anything.
+    first_arrivals = transactions.groupBy(window_start("transaction_time", SECOND).alias("second")).agg(
+        F.min(F.struct(*ARRIVAL)).alias("first")
+    )
+    candidates = first_arrivals.select("second", "first.*", settings)
+    closers = materialize(window_closers(candidates, "second", HOUR, F.make_dt_interval(secs=setting), [setting]))
     losses = (
-        mark_late(transactions.select("*", settings), "transaction_time", HOUR, tolerance, per=[setting])
+        compare_with_closers(transactions, "transaction_time", HOUR, closers)
         .where("is_late")
         .groupBy(setting, "account_id", "window_start")
         .agg(F.count("*").alias("late_rows"), F.sum("amount").alias("late_amount"))

@@ -1,4 +1,4 @@
-"""Plain text files as a stamped feed of lines."""
+"""Plain text as a stamped feed of lines."""
 
 from dataclasses import replace
 
@@ -10,26 +10,34 @@ from weirline.sinks.output import Output
 from weirline.streaming.job import JobFolders, StreamJob
 from weirline.streaming.ordered import Batch, ordered_job, running_sum_step
 
+_SOCKET = "socket://"
+
+
+def _arriving_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The stream of lines in ``value``. Any other columns put the blocks in which they are read in order."""
+    if source.startswith(_SOCKET):
+        host, _, port = source.removeprefix(_SOCKET).rpartition(":")
+        if not host or not port.isdigit():
+            raise ValueError(f"{source} is not of the form {_SOCKET}HOST:PORT")
+        return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
+    place = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    return spark.readStream.text(source, lineSep="\n").select(*place, "value")
+
 
 def ingest_text_job(spark: SparkSession, source: str, folders: JobFolders) -> StreamJob:
     """Follow a growing folder of UTF-8 files, and store each line once with its arrival time and number.
 
     Only LF ends a line. Lines are numbered from 1 without gaps, older files first. The stamps are made here
     and stored, which is what lets every later job be repeated with the same result.
+
+    To try a job by hand, ``source`` may be ``socket://HOST:PORT``. Lines from there cannot be read again.
     """
-    arriving = spark.readStream.text(source, lineSep="\n").select(
-        arrival_time().alias("ts"),
-        "value",
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-    )
-    number = running_sum_step(
-        F.lit(1), ["seq", "ts", "value"], order=["written_at", "file", "block", "line"], name="seq"
-    )
+    arriving = _arriving_lines(spark, source)
+    order = [*arriving.drop("value").columns, "line"]
+    number = running_sum_step(F.lit(1), ["seq", "ts", "value"], order=order, name="seq")
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        # Within one block of a file, this id rises with the lines on every read.
+        # Within one block, this id rises with the lines on every read.
         return number(replace(batch, rows=batch.rows.withColumn("line", F.monotonically_increasing_id())))
 
-    return ordered_job(arriving, step, Output(spark, folders.output), folders)
+    return ordered_job(arriving.withColumn("ts", arrival_time()), step, Output(spark, folders.output), folders)

@@ -1,7 +1,7 @@
 """A streaming job as a value that can be started, stopped, resumed and finished."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -10,8 +10,7 @@ from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
+from pyspark.sql.streaming import StreamingQuery
 
 from weirline import folders
 from weirline.functions.time import duration
@@ -35,6 +34,7 @@ _STREAM_SETTINGS = {
     # A busy key's rows are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.streaming.numRecentProgressUpdates": "20",
 }
 
 Result = TypeVar("Result")
@@ -96,13 +96,24 @@ class StreamJob:
         """This job, run together with those that feed it."""
         return replace(self, upstream=(*upstream, *self.upstream))
 
+    def _claim_folders(self) -> None:
+        """Make sure, before any stage writes, that the folders are new or belong to a run that can resume."""
+        output, state = self.folders.output, self.folders.state
+        if folders.exists(self.spark, self._end_mark):
+            raise ValueError(f"the job in {state} has closed its last windows and cannot resume")
+        if not folders.exists(self.spark, self.folders.checkpoint):
+            # A new run numbers its batches from 0, and would take those of an earlier run for its own.
+            entries = [f"{output}/{name}" for name in folders.names_in(self.spark, output) if name[0] not in "._"]
+            if any(folders.holds_files(self.spark, entry) for entry in entries if entry != state):
+                raise ValueError(f"{output} already holds results, but {state} has no run to resume")
+            folders.make(self.spark, self.folders.checkpoint)
+
     @contextmanager
     def _query(self, **trigger) -> Iterator[StreamingQuery]:
-        if folders.exists(self.spark, self._end_mark):
-            raise ValueError(f"the job in {self.folders.state} has closed its last windows and cannot resume")
         writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger).foreachBatch(self.on_batch)
+        settings = _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
         # A query copies the session's settings when it starts.
-        with default_settings(self.spark, _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
+        with default_settings(self.spark, settings):
             query = writer.option("checkpointLocation", self.folders.checkpoint).start()
         try:
             yield query
@@ -112,6 +123,7 @@ class StreamJob:
     @contextmanager
     def running(self, interval: timedelta = timedelta(0)) -> Iterator[list[StreamingQuery]]:
         """Keep the job running, a batch at most every ``interval``. Yields its queries, upstream ones first."""
+        self._claim_folders()
         with ExitStack() as stack:
             queries = [query for job in self.upstream for query in stack.enter_context(job.running(interval))]
             yield [*queries, stack.enter_context(self._query(processingTime=duration(interval)))]
@@ -119,15 +131,15 @@ class StreamJob:
     def run(self, interval: timedelta = SAVE_INTERVAL) -> None:
         """Run until one of the job's queries fails or is stopped."""
         with self.running(interval) as queries:
-            while not any(query.awaitTermination(1) for query in queries):
-                continue
+            _watch(queries)
 
     def _process_available(self) -> None:
         with self._query(availableNow=True) as query:
-            query.awaitTermination()
+            _watch([query])
 
     def catch_up(self) -> None:
         """Process the input that is there now, then stop. The job can be resumed later."""
+        self._claim_folders()
         for job in self.upstream:
             job.catch_up()
         self._process_available()
@@ -147,20 +159,20 @@ class StreamJob:
         return more_input or self.on_end is not None
 
 
-class ProgressLog(StreamingQueryListener):
-    """Logs every micro-batch, with a warning if rows were dropped because their window had closed."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("query %s started", event.id)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        batch = event.progress
-        log.info("query %s finished batch %d in %d ms", batch.id, batch.batchId, batch.batchDuration)
-        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            log.warning("query %s dropped late rows: raise its tolerance or reorder its feed", batch.id)
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        log.info("query %s %s", event.id, "failed" if event.exception else "stopped")
+def _watch(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the queries ends. Meanwhile log each batch, with a warning if it dropped late rows."""
+    logged = [-1] * len(queries)
+    while True:
+        ended = any(query.awaitTermination(1) for query in queries)
+        for stage, query in enumerate(queries):
+            for batch in query.recentProgress:
+                if batch.batchId > logged[stage] and "addBatch" in batch.durationMs:
+                    logged[stage] = batch.batchId
+                    log.info("query %s finished batch %d in %d ms", batch.id, batch.batchId, batch.batchDuration)
+                    if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+                        log.warning("query %s dropped late rows: raise its tolerance or reorder its feed", batch.id)
+        if ended:
+            return
 
 
 def with_restarts(run: Callable[[], Result], restarts: int = RESTARTS, delay: timedelta = RESTART_DELAY) -> Result:
