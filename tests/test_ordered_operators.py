@@ -143,9 +143,10 @@ def test_constants_beyond_their_bound_are_refused_rather_than_cut_off(spark):
         SortedConstants.fetch(spark.range(4), 3)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_no_slice_is_large_although_a_third_of_the_rows_share_one_key_and_one_time(spark, keys):
-    rows = spark.range(3_000_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id % 1000) AS key", "key * id AS ts")
+@pytest.mark.parametrize(("keys", "busy"), [(["key"], "-1"), (["key"], "NULL"), ([], "-1")])
+def test_no_slice_is_large_although_a_third_of_the_rows_share_one_key_and_one_time(spark, keys, busy):
+    columns = ("id AS seq", f"if(id % 3 = 0, {busy}, id % 1000) AS key", "if(id % 3 = 0, 0, id) AS ts")
+    rows = spark.range(3_000_000).selectExpr(*columns)
     largest = Slices(rows, keys, ARRIVAL).labelled().groupBy(*keys, SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 0.05 * 3_000_000
 

@@ -17,12 +17,13 @@ def test_text_lines_are_stored_once_in_file_order_across_a_restart(spark, tmp_pa
     inbox.mkdir()
     # Made-up lines with the characters that other readers would take for a line's end.
     files = {"z": ["a\r", "", "b\rc", "名\x85\u2028"], "y": [f"line {n}" for n in range(300)], "x": ["", "a\r"]}
+    written_at = {"z": 1e9, "y": 1e9 + 1, "x": 1e9 - 1e8}
     started = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=1)
 
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        for age, (name, lines) in enumerate(files.items()):
+        for name, lines in files.items():
             (inbox / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
-            os.utime(inbox / name, (1e9 + age, 1e9 + age))
+            os.utime(inbox / name, (written_at[name], written_at[name]))
             if name != "z":
                 job = ingest_text_job(spark, str(inbox), folders)
                 job.catch_up()

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def _locate(spark: SparkSession, path: str):
@@ -73,6 +74,16 @@ class OwnFolder:
         files.deleteOnExit(location)
 
 
+def follow(spark: SparkSession, path: str, schema: T.StructType | str, file_format: str = "parquet") -> DataFrame:
+    """The files at or below ``path`` as a stream.
+
+    A micro-batch takes all the files that have appeared, so those published together are read together.
+    Spark's default of ignoring a file that is a week older than the newest one is lifted.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "lineSep": "\n"}
+    return spark.readStream.load(path, file_format, schema, **options)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext

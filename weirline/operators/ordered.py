@@ -64,7 +64,8 @@ class Slices:
         slots = draws * min(_SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_CUTS)
         # Thinning looks at the order columns alone, so that Spark can do it before the keys are parsed.
         thinned = candidates.where(F.shiftrightunsigned(F.xxhash64(*self.order), 2) < 2**62 * draws // min_rows)
-        ticket = F.xxhash64(*self.keys, *self.order)
+        # Hashing skips nulls, so without the constant a null key's ticket would repeat its thinning hash.
+        ticket = F.xxhash64(F.lit(1), *self.keys, *self.order)
         winners = thinned.groupBy(F.pmod(ticket, slots))
         drawn = winners.agg(F.min_by(self._position, ticket).alias("drawn")).select("drawn.*")
         sample = SortedConstants.fetch(drawn, slots)

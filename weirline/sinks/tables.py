@@ -66,9 +66,7 @@ class BatchTable:
 
     def read_stream(self, schema: T.StructType | str) -> DataFrame:
         """Follow the table as it grows. Batches arrive whole and in the order in which they were stored."""
-        folders.make(self.spark, self.path)
-        reader = self.spark.readStream.format(self._format).schema(schema).option("recursiveFileLookup", True)
-        return reader.load(self.path)
+        return folders.follow(self.spark, folders.make(self.spark, self.path), schema, self._format)
 
 
 class SnapshotTable:

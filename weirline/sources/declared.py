@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weirline.folders import follow
 from weirline.functions.json import check_supported
 from weirline.functions.time import from_instant
 from weirline.operators.decode import decodable_rows
@@ -106,9 +107,7 @@ class DeclaredTables:
         self._sinks: dict[str, SinkTable] = {}
 
     def _read_files(self, path: str, schema: T.StructType | str) -> DataFrame:
-        if self._folders:
-            return self.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        return follow(self.spark, path, schema) if self._folders else self.spark.read.schema(schema).parquet(path)
 
     def _poll(self, name: str, options: Mapping[str, str]) -> DataFrame:
         source = HttpSource(self.spark, options, self._transport)

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.folders import follow
 from weirline.functions.time import arrival_time
 from weirline.sinks.output import Output
 from weirline.streaming.job import JobFolders, StreamJob
@@ -21,7 +22,7 @@ def _arriving_lines(spark: SparkSession, source: str) -> DataFrame:
             raise ValueError(f"{source} is not of the form {_SOCKET}HOST:PORT")
         return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
     place = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
-    return spark.readStream.text(source, lineSep="\n").select(*place, "value")
+    return follow(spark, source, "value STRING", "text").select(*place, "value")
 
 
 def ingest_text_job(spark: SparkSession, source: str, folders: JobFolders) -> StreamJob:

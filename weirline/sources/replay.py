@@ -53,7 +53,7 @@ class Replay:
         _stage(table, clock, deliveries, self._staged)
         staged = [name for name in folders.names_in(spark, self._staged) if name.startswith("delivery=")]
         self._waiting = sorted(int(name.removeprefix("delivery=")) for name in staged)
-        self.stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(self.inbox)
+        self.stream = folders.follow(spark, self.inbox, table.schema)
 
     @classmethod
     def together(cls, *tables: DataFrame, deliveries: int | None = None) -> tuple["Replay", list[DataFrame]]:

@@ -6,6 +6,8 @@ is ``(ts, seq)``; the order in which rows are stored means nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.folders import follow
+
 LINES = "seq BIGINT, ts TIMESTAMP_NTZ, value STRING"
 
 SCHEMAS = {
@@ -41,8 +43,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A growing folder of Parquet files as a stream with the schema of the feed ``name``.
-
-    Each micro-batch takes all the files that have appeared, so files published together are read together.
-    """
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+    """A growing folder of Parquet files as a stream with the schema of the feed ``name``."""
+    return follow(spark, folder, SCHEMAS[name])
