@@ -21,7 +21,7 @@ def test_a_salted_lookup_equals_the_plain_join_and_spreads_a_busy_key(spark, no_
     rows = spark.range(900_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key")
     table = spark.range(4000).selectExpr("id AS key", "-id AS found")
     with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = join_lookup(rows, table, ["key"], how)
+        joined = join_lookup(rows, table, ["key"], how, spread_by=["id"])
         assert joined.exceptAll(rows.join(table, "key", how)).isEmpty()
         assert joined.count() == rows.join(table, "key", how).count()
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 7)")).collect()]

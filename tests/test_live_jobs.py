@@ -23,7 +23,7 @@ from weirline.plans.words.sql import WINDOW_COUNTS
 from weirline.sinks.http import StandInReceiver
 from weirline.sinks.tables import KeyedTable, SnapshotTable
 from weirline.streaming.ordered import emitted_rows, reordering_job
-from weirline.streaming.windows import await_wall_clock_windows, on_wall_clock
+from weirline.streaming.windows import on_wall_clock
 
 HOUR, DAY = 3600, 86400
 
@@ -173,7 +173,10 @@ def test_click_windows_on_the_wall_clock_close_without_further_clicks(spark, tmp
     job = clicks.metrics(on_wall_clock(feed.stream), folders, second, second, tolerance=timedelta(0))
     feed.deliver(CLICK_LINES[:1])
     with job.running() as (query,):
-        await_wall_clock_windows(query, second)
+        for _ in range(60):
+            query.awaitTermination(1)
+            if query.lastProgress and not job.result().isEmpty():
+                break
     assert bag(job.result(), "key", "count") == bag([("u1", 1), ("a1", 1), ("全部", 1)])
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Feed, at, bag, stamped, text_lines
+from weirline.plans.clicks.jobs import bursts
 from weirline.plans.feeds.jobs import running_total
 from weirline.plans.fraud.jobs import landing
 from weirline.plans.words.jobs import guarded_word_count, word_count, word_totals
@@ -92,11 +93,19 @@ def test_a_job_restarts_twice_ten_seconds_apart_and_then_gives_up(spark, tmp_pat
     assert (attempts, pauses) == ([0, 0, 0], [10, 10])
 
 
-def test_rows_behind_the_watermark_are_not_dropped_in_silence(spark, tmp_path, folders, caplog):
+def test_a_late_line_is_counted_in_a_further_row_for_its_window(spark, tmp_path, folders):
     feed = Feed(spark, tmp_path, "text_lines")
+    job = word_count(feed.stream, folders)
+    survive(feed, job, stamped((0, "a a"), (60, "b")), stamped((1, "a")))
+    expected = [("a", at(0), 2), ("a", at(0), 1), ("b", at(60), 1)]
+    assert bag(job.result(), "word", "window_start", "count") == bag(expected)
+
+
+def test_rows_behind_the_watermark_are_not_dropped_in_silence(spark, tmp_path, folders, caplog):
+    feed = Feed(spark, tmp_path, "click_lines")
     for second in (60, 0):
-        feed.deliver(stamped((second, "a")))
-        word_count(feed.stream, folders).catch_up()
+        feed.deliver(stamped((second, "u,a")))
+        bursts(feed.stream, folders).catch_up()
     assert caplog.text.count("dropped late rows") == 1
 
 

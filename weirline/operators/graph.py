@@ -43,9 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if nodes.where("smallest < node AND degree > 1").isEmpty():
             return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
-        large_stars = join_lookup(links, nodes.selectExpr("node AS low", "smallest"), ["low"])
+        large_stars = join_lookup(links, nodes.selectExpr("node AS low", "smallest"), ["low"], spread_by=["high"])
         links = iterations.store(large_stars.selectExpr("high", "smallest AS low").distinct())
-        small_stars = join_lookup(links, links.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+        lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+        small_stars = join_lookup(links, lowest, ["high"], spread_by=["low"])
         links = small_stars.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
@@ -70,7 +71,7 @@ def page_rank(
         return scores.select(F.col("src").alias("node"), "score")
 
     routes = (
-        join_lookup(edges, nodes, ["src"])
+        join_lookup(edges, nodes, ["src"], spread_by=["dst"])
         .selectExpr("src", "pmod(xxhash64(dst), lanes) AS lane", "dst", "weight / outflow AS share")
         .repartition(shuffle_partitions(edges.sparkSession), "src", "lane")
         .sortWithinPartitions("src", "lane")

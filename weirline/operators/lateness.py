@@ -45,7 +45,7 @@ def compare_with_closers(rows: DataFrame, time: str, width: timedelta, closers:
     """Join each row that has a ``time`` with its window's closers, and add whether it ``is_late``."""
     placed = rows.withColumn("window_start", window_start(time, width))
     is_late = F.coalesce(F.struct(*ARRIVAL) > F.col("closer"), F.lit(False))
-    return join_lookup(placed, closers, ["window_start"]).withColumn("is_late", is_late)
+    return join_lookup(placed, closers, ["window_start"], spread_by=ARRIVAL).withColumn("is_late", is_late)
 
 
 def mark_late(

@@ -17,19 +17,24 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    *,
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has only a few rows for each key. The keys' types must be the same.
 
     A small table is left for Spark to broadcast. Otherwise a sample finds the busy keys, whose rows are dealt
-    into lanes that each get a copy of the key's table rows. Adaptive execution cannot be relied on for this:
-    it leaves a skewed join alone if the next step would reuse the join's partitioning.
+    into lanes by the columns ``spread_by``; each lane gets a copy of the key's table rows. Adaptive execution
+    cannot be relied on for this: it leaves a skewed join alone if the next step reuses the join's partitioning.
     """
     keys = list(keys)
     if _will_be_broadcast(table):
         return rows.join(table, keys, how)
 
-    key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(*rows.columns)
+    key_hash, row_hash = F.xxhash64(*keys), F.xxhash64(*spread_by)
     cuts = Slices(rows.select(key_hash.alias("key"), row_hash.alias("row")), ["key"], ["row"]).cuts
     cuts_by_key = Counter(cut["key"] for cut in cuts.elements)
     if not cuts_by_key:

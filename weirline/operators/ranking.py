@@ -45,7 +45,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
         for name, percent in percents.items()
     ]
     return (
-        join_lookup(cumulative, materialize(sizes), ["group"])
+        join_lookup(cumulative, materialize(sizes), ["group"], spread_by=["value"])
         .groupBy(*(F.col("group")[key].alias(key) for key in keys))
         .agg(F.sum("count").alias("count"), F.expr("sum(double(value) * count) / sum(count) AS mean"), *percentiles)
     )

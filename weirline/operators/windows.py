@@ -28,6 +28,16 @@ def with_bounds(grouped: DataFrame, window: str = "window", prefix: str = "windo
     return grouped.select(*grouped.columns[:place], *bounds, *grouped.columns[place + 1 :])
 
 
+def with_window(rows: DataFrame, width: timedelta, time: str = "ts") -> DataFrame:
+    """Add ``window_start`` and ``window_end`` for the epoch-aligned window that holds each row."""
+    return with_bounds(rows.withColumn("_window", F.window(time, duration(width))), "_window")
+
+
+def tally(occurrences: DataFrame) -> DataFrame:
+    """Each distinct row with its ``count``."""
+    return occurrences.groupBy(occurrences.columns).count()
+
+
 def windowed(
     rows: DataFrame,
     keys: Sequence[str],

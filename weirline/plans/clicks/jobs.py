@@ -1,6 +1,7 @@
 """Live jobs on a stream of raw click lines. Malformed lines are dropped without stopping anything."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from weirline.functions.time import HOUR, duration
 from weirline.operators.ranking import top_per_group
 from weirline.operators.windows import watermarked, windowed, with_bounds
 from weirline.plans.clicks.parse import identified, parse_clicks
-from weirline.plans.clicks.reports import BURST_GAP, KEYED_WINDOW, SITE_KEY, SKETCH_BITS, TOTAL_WINDOW, metric_counts
+from weirline.plans.clicks.reports import BURST_GAP, KEYED_WINDOW, SITE_KEY, SKETCH_BITS, TOTAL_WINDOW, counted_clicks
 from weirline.sinks.output import Output
 from weirline.sinks.tables import KeyedTable
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.windows import ARRIVAL_TOLERANCE, final_counts_job, upsert_job
+from weirline.streaming.windows import ARRIVAL_TOLERANCE, tally_job, upsert_job, watermarked_counts_job
 
 LEADERBOARD_STEP = timedelta(minutes=15)
 
@@ -27,9 +28,9 @@ def metrics(
     tolerance: timedelta = ARRIVAL_TOLERANCE,
 ) -> StreamJob:
     """Publish final click counts per user, per article and overall, also as ``(key,count)`` lines per metric."""
-    counts = metric_counts(lines, keyed_width, total_width, tolerance)
+    occurrences = partial(counted_clicks, keyed_width=keyed_width, total_width=total_width)
     output = Output(lines.sparkSession, folders.output, pair_line("key", "count"), lines_by=["metric"])
-    return final_counts_job(counts, lambda closed: closed.drop("window"), output, folders)
+    return tally_job(lines, occurrences, output, folders, tolerance)
 
 
 def bursts(
@@ -40,8 +41,8 @@ def bursts(
     # A click at a session's very end still joins it, so the watermark must stay strictly behind.
     clicks = parse_clicks(watermarked(lines, "ts", max(tolerance, timedelta(milliseconds=1))))
     counts = clicks.selectExpr("ts", fan_out).groupBy("scope", "key", F.session_window("ts", duration(gap))).count()
-    output = Output(lines.sparkSession, folders.output)
-    return final_counts_job(counts, lambda closed: with_bounds(closed, "session_window", "session"), output, folders)
+    present = partial(with_bounds, window="session_window", prefix="session")
+    return watermarked_counts_job(counts, present, Output(lines.sparkSession, folders.output), folders)
 
 
 def leaderboard(

@@ -57,7 +57,7 @@ def _user_tastes(reads: DataFrame, articles: DataFrame, users: int, tastes: int)
     # The broadcast holds at most ``tastes`` rows, and so a read meets at most that many rows of ``fans``.
     fans = materialize(reads.join(F.broadcast(namesakes), F.expr("article_id = taste")).drop("article_id", "clicks"))
     article_tastes = materialize(
-        join_lookup(reads, fans, ["user_id"])
+        join_lookup(reads, fans, ["user_id"], spread_by=["article_id"])
         .groupBy("article_id", "taste", "fans")
         .agg(F.count("*").alias("shared"))
         .join(articles, "article_id")
@@ -66,7 +66,7 @@ def _user_tastes(reads: DataFrame, articles: DataFrame, users: int, tastes: int)
         .agg(F.max_by("taste", F.struct("affinity", "taste")).alias("taste"))
     )
     return (
-        join_lookup(reads, article_tastes, ["article_id"])
+        join_lookup(reads, article_tastes, ["article_id"], spread_by=["user_id"])
         .groupBy("user_id", "taste")
         .agg(F.expr(f"sum(clicks * CAST(ln({users} / readers) AS DECIMAL(8,6))) AS weight"))
         .groupBy("user_id")
@@ -86,7 +86,8 @@ def recommend(history: DataFrame, count: int = 5, tastes: int = TASTES) -> DataF
     depths = reads.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
     members = materialize(depths.join(_user_tastes(reads, articles, depths.count(), tastes), "user_id", "left"))
 
-    within_taste = join_lookup(reads, members.dropna(), ["user_id"]).groupBy("taste", "article_id").count()
+    reads_by_taste = join_lookup(reads, members.dropna(), ["user_id"], spread_by=["article_id"])
+    within_taste = reads_by_taste.groupBy("taste", "article_id").count()
     entries = materialize(
         within_taste.unionByName(articles.selectExpr(f"'{_EVERYONE}' AS taste", "article_id", "readers AS count"))
         .join(articles, "article_id")
@@ -102,7 +103,7 @@ def recommend(history: DataFrame, count: int = 5, tastes: int = TASTES) -> DataF
         .withColumn("place", F.expr(f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK} - 1, depth)))"))
     )
     unread = (
-        join_lookup(places, charts, ["taste", "place"])
+        join_lookup(places, charts, ["taste", "place"], spread_by=["user_id"])
         .join(reads, ["user_id", "article_id"], "left_anti")
         .groupBy("user_id", "article_id")
         .agg(F.min(F.struct(F.col("taste") == _EVERYONE, "place")).alias("priority"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.folders import materialize, scratch
-from weirline.operators.windows import session_counts
+from weirline.operators.windows import session_counts, tally
 from weirline.plans.clicks import jobs, models, reports
 from weirline.plans.clicks.parse import identified, parse_clicks
 from weirline.sources.replay import Replay
@@ -45,7 +45,7 @@ def approx_active_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live click counts' rows, rebuilt from the whole stored history at once."""
-    return reports.metric_counts(_lines(spark, data_dir)).drop("window")
+    return tally(reports.counted_clicks(_lines(spark, data_dir)))
 
 
 def click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

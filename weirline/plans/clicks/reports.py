@@ -1,17 +1,16 @@
 """Reports over stored clicks."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.folders import materialize
-from weirline.functions.time import DAY, HOUR, duration, interval, micros, window_start
+from weirline.functions.time import DAY, HOUR, duration, interval, window_start
 from weirline.operators.graph import page_rank
 from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import ARRIVAL, with_previous, with_run_number
-from weirline.operators.windows import watermarked, windowed, with_bounds
+from weirline.operators.windows import windowed, with_bounds
 from weirline.plans.clicks.parse import identified, parse_clicks, parse_lines
 from weirline.sinks.tables import SnapshotTable
 
@@ -44,27 +43,18 @@ def ingest(lines: DataFrame, folder: str) -> DataFrame:
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
-def metric_counts(
-    lines: DataFrame,
-    keyed_width: timedelta = KEYED_WINDOW,
-    total_width: timedelta = TOTAL_WINDOW,
-    tolerance: timedelta | None = None,
+def counted_clicks(
+    lines: DataFrame, keyed_width: timedelta = KEYED_WINDOW, total_width: timedelta = TOTAL_WINDOW
 ) -> DataFrame:
-    """Windowed click counts per user, per article and overall, from a table or a stream of raw lines.
-
-    Each click is parsed once and counted three times in a single aggregation. That is grouped by ``window``,
-    the shortest span that both widths divide, so on a stream the three metrics close together.
-    """
-    common_width = timedelta(microseconds=math.lcm(micros(keyed_width), micros(total_width)))
+    """Each click, parsed once, under the three metrics that count it: per user, per article and overall."""
     fan_out = f"""stack(3, 'user', user_id, keyed,
                            'article', article_id, keyed,
-                           'total', '{SITE_KEY}', total) AS (metric, key, span)"""
-    for name, width in (("keyed", keyed_width), ("total", total_width)):
-        lines = lines.withColumn(name, F.window("ts", duration(width)))
-    return (
-        with_bounds(parse_clicks(watermarked(lines, "ts", tolerance)).selectExpr("ts", fan_out), "span")
-        .groupBy(F.window("ts", duration(common_width)), "metric", "key", "window_start", "window_end")
-        .count()
+                           'total', '{SITE_KEY}', total) AS (metric, key, window)"""
+    return with_bounds(
+        parse_clicks(lines)
+        .withColumn("keyed", F.window("ts", duration(keyed_width)))
+        .withColumn("total", F.window("ts", duration(total_width)))
+        .selectExpr(fan_out)
     )
 
 
@@ -132,7 +122,8 @@ def transitions(clicks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
     )
     exits = pairs.groupBy("from_article").agg(F.sum("moves").alias("exits"))
-    return join_lookup(pairs, exits, ["from_article"]).selectExpr(*pairs.columns, "moves / exits AS share")
+    joined = join_lookup(pairs, exits, ["from_article"], spread_by=["to_article"])
+    return joined.selectExpr(*pairs.columns, "moves / exits AS share")
 
 
 def rank_by_flow(clicks: DataFrame, iterations: int = 20) -> DataFrame:

@@ -120,7 +120,7 @@ def alert_exposure(payments: DataFrame, rule: FraudRule = ANY_TIME, horizon: tim
     keys = ["account_id", "period", "forwards"]
     positive = without_copies(payments.where(is_finite(F.col("amount")) & (F.col("amount") > 0)))
     by_period = positive.withColumn("period", window_start("ts", horizon))
-    spent = join_lookup(by_period, probes.select(*keys).distinct(), ["account_id", "period"])
+    spent = join_lookup(by_period, probes.select(*keys).distinct(), ["account_id", "period"], spread_by=["seq"])
     # Inverting the bits of a number reverses its order. An alert's probe comes before its own payment.
     timeline = materialize(
         probes.unionByName(spent, allowMissingColumns=True)
@@ -162,9 +162,10 @@ def rings(payments: DataFrame, rule: FraudRule = ANY_TIME) -> DataFrame:
     alerts = alerts_among(paired(payments), rule).withColumn("day", F.col("ts").cast("date"))
     attacks = materialize(alerts.select("account_id", *signature).distinct())
     anchors = attacks.groupBy(*signature).agg(F.min("account_id").alias("dst"))
-    members = connected_components(join_lookup(attacks, anchors, signature).selectExpr("account_id AS src", "dst"))
+    links = join_lookup(attacks, anchors, signature, spread_by=["account_id"])
+    members = connected_components(links.selectExpr("account_id AS src", "dst"))
     sizes = members.groupBy("component").agg(F.count("*").alias("ring_size"))
-    sized = join_lookup(members, sizes, ["component"])
+    sized = join_lookup(members, sizes, ["component"], spread_by=["node"])
     return sized.selectExpr("node AS account_id", "component AS ring_id", "ring_size")
 
 
@@ -174,7 +175,7 @@ def payment_quantiles(
     """Quantiles of the finite amounts per customer segment, off in rank by about ``1 / accuracy`` at most."""
     finite = without_copies(payments.where(is_finite(F.col("amount"))))
     return (
-        join_lookup(finite, accounts.select("account_id", "segment"), ["account_id"], "left")
+        join_lookup(finite, accounts.select("account_id", "segment"), ["account_id"], "left", spread_by=["seq"])
         .groupBy("segment")
         .agg(F.count("*").alias("payments"), F.percentile_approx("amount", list(quantiles), accuracy).alias("amounts"))
         .select("segment", "payments", F.posexplode("amounts").alias("place", "amount"))

@@ -48,6 +48,7 @@ def merge_daily_loads(transactions: DataFrame, report: KeyedTable) -> list[date]
 
     A load is stored under its day's ordinal, so the change and the record of it are one atomic step. Loads
     that the report already has are skipped, which makes a second run continue where the first one stopped.
+    So a day should be passed in only once it is complete.
     """
     applied = [date.fromordinal(batch_id) for batch_id in report.batch_ids()]
     arrived = with_hour(transactions).withColumn("last_load", F.col("ts").cast("date"))

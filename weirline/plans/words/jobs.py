@@ -1,26 +1,31 @@
 """Live word counts."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.text import words
-from weirline.operators.windows import with_bounds
+from weirline.functions.text import tokens, words
+from weirline.functions.time import duration
+from weirline.operators.windows import watermarked, with_bounds
 from weirline.plans.words.gate import FORBIDDEN_WORD, screen
-from weirline.plans.words.reports import WINDOW, token_counts
+from weirline.plans.words.reports import WINDOW, windowed_tokens
 from weirline.sinks.output import Output
 from weirline.sinks.tables import BatchTable
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.windows import ARRIVAL_TOLERANCE, final_counts_job, upsert_job
+from weirline.streaming.windows import ARRIVAL_TOLERANCE, on_wall_clock, tally_job, upsert_job, watermarked_counts_job
+
+
+def _count_output(lines: DataFrame, folders: JobFolders) -> Output:
+    return Output(lines.sparkSession, folders.output, F.concat_ws(" : ", "word", "count"))
 
 
 def word_count(
     lines: DataFrame, folders: JobFolders, width: timedelta = WINDOW, tolerance: timedelta = ARRIVAL_TOLERANCE
 ) -> StreamJob:
     """Count the words of a text stream per window of arrival time and write each final ``word : count``."""
-    output = Output(lines.sparkSession, folders.output, F.concat_ws(" : ", "word", "count"))
-    return final_counts_job(token_counts(lines, width, tolerance), with_bounds, output, folders)
+    return tally_job(lines, partial(windowed_tokens, width=width), _count_output(lines, folders), folders, tolerance)
 
 
 def guarded_word_count(
@@ -40,6 +45,17 @@ def guarded_word_count(
     return word_count(clean, folders, width, tolerance).after(setting_aside)
 
 
+def wall_clock_word_count(lines: DataFrame, folders: JobFolders, width: timedelta = WINDOW) -> StreamJob:
+    """Count words in windows of the real clock, which close on time even while no line arrives."""
+    counts = (
+        watermarked(on_wall_clock(lines), "ts", timedelta(0))
+        .select("ts", F.explode(tokens(F.col("value"))).alias("word"))
+        .groupBy("word", F.window("ts", duration(width)))
+        .count()
+    )
+    return watermarked_counts_job(counts, with_bounds, _count_output(lines, folders), folders)
+
+
 def word_totals(lines: DataFrame, folders: JobFolders) -> StreamJob:
     """Keep an all-time table of words current: how often each was seen, and when first and last."""
     totals = (

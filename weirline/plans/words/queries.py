@@ -1,16 +1,14 @@
 """The word reports and jobs, run on the tables in ``data_dir``."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.folders import scratch
-from weirline.operators.windows import with_bounds
+from weirline.operators.windows import tally
 from weirline.plans.words import gate, jobs, reports
 from weirline.sources.replay import Replay
 from weirline.sources.tables import read_table
 from weirline.streaming.job import JobFolders, with_restarts
-from weirline.streaming.windows import await_wall_clock_windows, on_wall_clock
+from weirline.streaming.windows import await_wall_clock_windows
 
 _SECONDS_BETWEEN_DELIVERIES = 1
 
@@ -35,7 +33,7 @@ def word_count_recoverable_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def wall_clock_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines fed in live and counted in windows of the real clock. The last window closes while the feed idles."""
     replay = Replay(_lines(spark, data_dir))
-    job = jobs.word_count(on_wall_clock(replay.stream), JobFolders.scratch(spark), tolerance=timedelta(0))
+    job = jobs.wall_clock_word_count(replay.stream, JobFolders.scratch(spark))
     with job.running() as (query,):
         while replay.deliver():
             query.awaitTermination(_SECONDS_BETWEEN_DELIVERIES)
@@ -52,7 +50,7 @@ def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live word count's rows, rebuilt from the whole stored text at once."""
-    return with_bounds(reports.token_counts(_lines(spark, data_dir)))
+    return tally(reports.windowed_tokens(_lines(spark, data_dir)))
 
 
 def forbidden_token_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.text import tokens, words
-from weirline.functions.time import HOUR, duration, interval, window_start
+from weirline.functions.time import HOUR, interval, window_start
 from weirline.operators.ranking import top_per_group
-from weirline.operators.windows import watermarked
+from weirline.operators.windows import with_window
 
 WINDOW = timedelta(seconds=5)
 
@@ -17,14 +17,10 @@ WINDOW = timedelta(seconds=5)
 _MERGE_GROUPS = 64
 
 
-def token_counts(lines: DataFrame, width: timedelta = WINDOW, tolerance: timedelta | None = None) -> DataFrame:
-    """The ``count`` of each ``word`` per ``window`` of arrival time, on a table or a stream. Empty words count."""
-    return (
-        watermarked(lines, "ts", tolerance)
-        .select("ts", F.explode(tokens(F.col("value"))).alias("word"))
-        .groupBy("word", F.window("ts", duration(width)))
-        .count()
-    )
+def windowed_tokens(lines: DataFrame, width: timedelta = WINDOW) -> DataFrame:
+    """One row for each ``word`` of each line, empty words too, with the window in which the line arrived."""
+    word = F.explode(tokens(F.col("value"))).alias("word")
+    return with_window(lines, width).select(word, "window_start", "window_end")
 
 
 def _words_by_hour(lines: DataFrame, *, once_per_line: bool) -> DataFrame:

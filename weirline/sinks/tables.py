@@ -93,7 +93,7 @@ class SnapshotTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or the newest."""
-        return self._versions.read(self.versions()[-1] if version is None else version)
+        return self._versions.read(max(self.versions(), default=0) if version is None else version)
 
 
 class KeyedTable:

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,13 +62,13 @@ class Batch:
         self._cleanup.callback(folder.discard)
         return folder
 
-    def has_passed(self, lifetime: timedelta | None) -> Column:
-        """Whether the stream's time, the batch's greatest ``ts``, is ``lifetime`` or more past a row's own ``ts``.
+    def has_passed(self, lifetime: timedelta | None, time: str = "ts") -> Column:
+        """Whether the stream's time, the batch's greatest ``ts``, is ``lifetime`` or more past a row's ``time``.
 
         It is false for every row if there is no lifetime, or if the batch is empty.
         """
         now = self.span[1] if lifetime is not None else None
-        return F.lit(False) if now is None else F.col("ts") <= moment(now) - interval(lifetime)
+        return F.lit(False) if now is None else F.col(time) <= moment(now) - interval(lifetime)
 
     @cached_property
     def span(self) -> tuple[datetime | None, datetime | None]:
@@ -79,16 +79,14 @@ class Batch:
 Step = Callable[[Batch], tuple[DataFrame, DataFrame]]
 
 
-def _carried_rows(spark: SparkSession, folders: JobFolders) -> SnapshotTable:
-    return SnapshotTable(spark, f"{folders.state}/carried")
-
-
-def ordered_job(stream: DataFrame, step: Step, output: Output, folders: JobFolders) -> StreamJob:
+def ordered_job(
+    stream: DataFrame, step: Step, output: Output, folders: JobFolders, *, emit_carried_at_end: bool = False
+) -> StreamJob:
     """A job whose ``step`` turns each batch into the rows to emit and the rows to carry into the next.
 
     The carried rows are stored under the batch's id, so a retried batch starts from the same state.
     """
-    state = _carried_rows(stream.sparkSession, folders)
+    state = SnapshotTable(stream.sparkSession, f"{folders.state}/carried")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
@@ -97,7 +95,11 @@ def ordered_job(stream: DataFrame, step: Step, output: Output, folders: JobFolde
             output.write(emitted, batch_id)
             state.replace(carry, batch_id)
 
-    return StreamJob(stream, on_batch, output.read, folders)
+    def on_end() -> None:
+        if state.versions():
+            output.write(state.read(), FINAL_BATCH)
+
+    return StreamJob(stream, on_batch, output.read, folders, on_end=on_end if emit_carried_at_end else None)
 
 
 def emitted_rows(job: StreamJob, schema: T.StructType | str) -> DataFrame:
@@ -110,18 +112,12 @@ def reordering_job(stream: DataFrame, wait: timedelta, folders: JobFolders) -> S
 
     Each row is held until the feed's time is that far past it, or the input ends. None is ever dropped.
     """
-    output = Output(stream.sparkSession, folders.output)
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
         rows, due = batch.behind_carried(batch.rows), batch.has_passed(wait)
         return rows.where(due), rows.where(~due)
 
-    def release_the_rest() -> None:
-        held = _carried_rows(stream.sparkSession, folders)
-        if held.versions():
-            output.write(held.read(), FINAL_BATCH)
-
-    return replace(ordered_job(stream, step, output, folders), on_end=release_the_rest)
+    return ordered_job(stream, step, Output(stream.sparkSession, folders.output), folders, emit_carried_at_end=True)
 
 
 def running_sum_step(

@@ -1,21 +1,47 @@
-"""Jobs over Spark's own streaming aggregates: windows appended when they close, and totals kept current."""
+"""Aggregating jobs: windows that are appended when they close, and totals that are kept current."""
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline.functions.time import arrival_time
 from weirline.sinks.output import Output
 from weirline.sinks.tables import KeyedTable
 from weirline.streaming.job import FINAL_BATCH, JobFolders, StreamJob
+from weirline.streaming.ordered import Batch, ordered_job
 
 # How long a window of arrival times stays open past its end, for rows that were stamped but not yet stored.
 ARRIVAL_TOLERANCE = timedelta(seconds=1)
 
 
-def final_counts_job(
+def tally_job(
+    stream: DataFrame,
+    occurrences: Callable[[DataFrame], DataFrame],
+    output: Output,
+    folders: JobFolders,
+    tolerance: timedelta = ARRIVAL_TOLERANCE,
+) -> StreamJob:
+    """Count equal ``occurrences``, and append each count once the stream is ``tolerance`` past its ``window_end``.
+
+    This is for short windows that must lose nothing. A watermark would drop a late row, whereas here it gives
+    a further row for its window. And only the open windows are saved: the state store would write, read and
+    delete each of the many that open and close within one batch, at several times the cost of counting them.
+    """
+
+    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
+        fresh = occurrences(batch.rows)
+        counted = batch.behind_carried(fresh.withColumn("count", F.lit(1)))
+        counts = counted.groupBy(fresh.columns).agg(F.sum("count").alias("count"))
+        closed = batch.has_passed(tolerance, "window_end")
+        return counts.where(closed), counts.where(~closed)
+
+    return ordered_job(stream, step, output, folders, emit_carried_at_end=True)
+
+
+def watermarked_counts_job(
     counts: DataFrame, present: Callable[[DataFrame], DataFrame], output: Output, folders: JobFolders
 ) -> StreamJob:
     """Append each row of a watermarked ``groupBy(...).count()`` once, when its window or session has closed.
@@ -53,11 +79,14 @@ def on_wall_clock(stream: DataFrame) -> DataFrame:
 
 
 def await_wall_clock_windows(query: StreamingQuery, width: timedelta) -> None:
-    """Wait until a query on the wall clock has emitted the windows of all the input that is there now."""
+    """Wait until a watermarked query on the wall clock has emitted the windows of all the input that is there now."""
 
     def await_batch(reached: Callable[[datetime, datetime], bool]) -> datetime:
         while not query.awaitTermination(0.05):
-            times = query.lastProgress.eventTime if query.lastProgress else {}
+            progress = query.lastProgress
+            times = progress.eventTime if progress else {}
+            if progress and progress.numInputRows and not times:
+                raise ValueError("the query has no watermark to wait for")
             if "max" in times:
                 stamp, watermark = (datetime.fromisoformat(times[name]) for name in ("max", "watermark"))
                 if reached(stamp, watermark):
