@@ -72,7 +72,8 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition)
         for portion in (portion for batch in batches for portion in portions(batch, _PORTION_BYTES)):
-            ids, bounds = encoder.encode(portion["text"])
+            encoded = encoder.encode(portion["text"])
+            ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
             ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             pieces = -(-doc_tokens // capacity)
             rows, starts = owners(pieces), ranges(np.zeros_like(pieces), pieces) * capacity

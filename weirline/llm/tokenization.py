@@ -1,15 +1,17 @@
-"""Token ids by a ``tokenizers`` file, computed once for each different word of a portion where that is exact."""
+"""Token ids by a ``tokenizers`` file, computed only once for each different word where that gives the same ids."""
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from weirline.llm.arrays import binary_column, bounds_of
 
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 1024
+_MAX_REMEMBERED_BYTES = 16 << 20
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -17,25 +19,40 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _splits_at_blanks(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer is plain byte-level BPE, whose pattern never joins a character to a blank after it."""
-    splitter = tokenizer.pre_tokenizer
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer is plain byte-level BPE; otherwise None."""
+    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
     added = tokenizer.get_added_tokens_decoder().values()
-    return (
+    if not (
         tokenizer.normalizer is None
+        and isinstance(tokenizer.model, models.BPE)
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
-    )
+        and vocabulary.keys() >= set(splitter.alphabet())
+        and all(re.fullmatch(r"<[\w|/]+>", token.content, re.ASCII) for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
+    ):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space or line feed that follows visible ASCII, and each text's first chunk."""
+    """The texts cut where the byte-level pattern is sure to cut, and the number of each text's first chunk.
+
+    That is before a blank that follows visible ASCII, before a space that precedes a letter, and before a comma
+    or full stop that follows a letter.
+    """
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
+    space, visible = data == ord(" "), (data > ord(" ")) & (data <= ord("~"))
+    letter = (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+    blank, stop = space | (data == ord("\n")), (data == ord(",")) | (data == ord("."))
     text_bounds = bounds_of(pc.binary_length(texts).to_numpy())
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)
+    is_cut[1:-1] = visible[:-1] & blank[1:] | letter[:-1] & stop[1:]
+    is_cut[:-2] |= space[:-1] & letter[1:]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_column(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
@@ -48,24 +65,28 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._token_sizes = _token_sizes(self._tokenizer)
+        self._known_chunks = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the bounds of each text's ids in it."""
-        if not _splits_at_blanks(self._tokenizer):
-            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.concatenate([[], *encoded]).astype(np.uint32), bounds_of([len(ids) for ids in encoded])
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        if self._token_sizes is None:
+            encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            return pa.array((encoding.ids for encoding in encodings), self._known_ids.type)
         chunks, first_chunks = _chunks(texts)
-        encoded = chunks.dictionary_encode()
-        ids, lengths = self._encode_chunks(encoded.dictionary)
-        numbers = encoded.indices.to_numpy()
-        in_order = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), ids).take(numbers)
-        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[first_chunks].astype(np.int64)
-
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks.slice(first, _CHUNKS_PER_CALL).to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(lengths)
+        encoded = pa.concat_arrays([self._known_chunks, chunks]).dictionary_encode()
+        known, different = len(self._known_chunks), encoded.dictionary
+        fresh = (different.slice(at, _CHUNKS_PER_CALL) for at in range(known, len(different), _CHUNKS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_chunks, fresh)])
+        if different.nbytes <= _MAX_REMEMBERED_BYTES:
+            self._known_chunks, self._known_ids = different, ids
+        in_order = ids.take(encoded.indices[known:])
+        return pa.ListArray.from_arrays(in_order.offsets.take(first_chunks), in_order.values)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        words = chunks.to_numpy(zero_copy_only=False).tolist()
+        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        chunk_bytes = bounds_of(pc.binary_length(chunks).to_numpy())
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_sizes[ids]), chunk_bytes), ids)
