@@ -1,6 +1,7 @@
 """NumPy idioms for ragged data and 64-bit hashes."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -40,7 +41,7 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of each different key's first occurrence, and for every key which of those it equals."""
-    numbers = pa.array(keys).dictionary_encode().indices.to_numpy()
+    numbers, _ = pd.factorize(keys)
     return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1)), numbers
 
 
