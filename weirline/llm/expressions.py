@@ -19,8 +19,11 @@ def total(numbers: Column, kind: str = "long") -> Column:
 
 
 def split_words(text: Column, separators: str = BLANK) -> Column:
-    """The runs of characters outside the character class ``separators``."""
-    return F.array_remove(F.split(text, f"[{separators}]+"), "")
+    """The runs of characters outside the class ``separators``, which includes the space.
+
+    The few other separators become spaces first, because Java splits at a single character without a pattern.
+    """
+    return F.array_remove(F.split(F.regexp_replace(text, f"[{separators}&&[^ ]]", " "), " "), "")
 
 
 def single_spaced(text: Column) -> Column:

@@ -5,6 +5,7 @@ the Jensen-Shannon distance. The references come from the whole corpus. Document
 only counts are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¡
 _PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SYMBOLS = r"#*$%&|<>"
 _REPEAT_WORDS = 5
+_START_BITS = 31
 
 _REPORT = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
@@ -44,8 +46,8 @@ class Limit:
 class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
-    characters: Limit = Limit(distance=0.2, noise=12.0, min_items=100)
-    words: Limit = Limit(distance=0.3, noise=8.0, min_items=50)
+    characters: Limit = Limit(distance=0.2, noise=25.0, min_items=100)
+    words: Limit = Limit(distance=0.3, noise=4.0, min_items=30)
     common_words: int = 16
     min_reference_docs: int = 10
 
@@ -72,26 +74,36 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))).cast("long")
 
 
+def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries that are ``alike`` a neighbour once all are sorted."""
+
+    def with_twin(in_order: Column) -> Column:
+        return F.filter(in_order, lambda own, at: alike(own, F.get(in_order, at - 1)) | alike(own, F.get(in_order, at + 1)))
+
+    return let(F.sort_array(entries), with_twin)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text holds twice. Sorting the windows makes equal ones neighbours."""
+    """How many words lie in a window that the text holds twice.
 
-    def starts_of_repeats(in_order: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(in_order, place - 1)["window"], F.get(in_order, place + 1)["window"])
+    Numbers that pack a window's hash with its start find the suspects cheaply; only those are compared word by word.
+    """
 
-        return F.sort_array(F.filter(in_order, has_twin)["start"])
+    def packed(word: Column, start: Column) -> Column:
+        following = (F.get(words, start + shift) for shift in range(1, _REPEAT_WORDS))
+        return F.shiftleft(F.xxhash64(word, *following), _START_BITS).bitwiseOR(start)
 
-    def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(_REPEAT_WORDS))))
+    def unpacked(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WORDS)).alias("window"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(numbered), starts_of_repeats), covered)).otherwise(0)
+    def covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WORDS))))
 
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _REPEAT_WORDS)))
-    return F.when(F.size(words) > _REPEAT_WORDS, let(windows, count)).otherwise(0)
+    # The last four windows are cut short, each to a length of its own, so none of them has a twin.
+    suspects = _twins(F.transform(words, packed), lambda own, other: F.shiftright(own.bitwiseXOR(other), _START_BITS) == 0)
+    repeats = _twins(F.transform(suspects, unpacked), lambda own, other: own["window"] == other["window"])
+    return let(F.sort_array(repeats["start"]), covered)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
