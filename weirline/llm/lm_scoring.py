@@ -94,11 +94,12 @@ def _amounts(grams: Records, layout: LogFrequencyFilter) -> dict:
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The model's ``order``, and how many training ``tokens`` and different ones, ``types``, there were."""
+    """The model's ``order``, the numbers of training ``tokens`` and ``types``, and what the unigrams have ``kept``."""
 
     order: int
     tokens: int
     types: int
+    kept: int
 
     def log10_probabilities(self, text: Words, lookup: Lookup) -> np.ndarray:
         """One for each token. An n-gram is looked up only if both its shorter parts are present."""
@@ -109,8 +110,9 @@ class Smoothing:
 
         grams = _grams(text, self.order)
         _, contexts, followers = next(grams)
-        excess = np.minimum(counts(combine(contexts, followers)), self.tokens - self.types)
-        probabilities = (excess + max(self.types, 1) / (self.types + 1)) / max(self.tokens, 1)
+        excess = np.minimum(counts(combine(contexts, followers)), self.kept)
+        spare = max(self.types, 1)
+        probabilities = (excess + spare / (self.types + 1)) / (self.kept + spare)
         for ends, contexts, followers in grams:
             ends = ends[excess[ends - 1] > 0]
             kept = counts(combine(contexts[ends], _AS_CONTEXT))
@@ -140,7 +142,8 @@ class LanguageModel:
         layout = LogFrequencyFilter(shards, base, bits_per_entry)
 
         def as_words(grams: Records) -> dict:
-            return {"word": grams["follower"].view(np.int64), "count": grams["count"]}
+            counts = grams["count"]
+            return {"word": grams["follower"].view(np.int64), "count": counts, "excess": layout.quantised(counts - 1)}
 
         def word_amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -148,15 +151,15 @@ class LanguageModel:
                 grams = {"context": np.zeros_like(words), "follower": words, "count": batch["count"].to_numpy()}
                 yield pa.record_batch(_amounts(grams, layout))
 
-        vocabulary = store(_count(docs, 1, shards, as_words, "word BIGINT, count BIGINT"))
+        vocabulary = store(_count(docs, 1, shards, as_words, "word BIGINT, count BIGINT, excess BIGINT"))
         parcels = vocabulary.where("count > 1").mapInArrow(word_amounts, layout.exchange.schema)
         with Workspace() as work:
             for width in range(order, 1, -1):
                 counted = _count(docs, width, shards, lambda grams: _amounts(grams, layout), layout.exchange.schema)
                 parcels = parcels.union(work.store(counted))
             contents = store(layout.build(parcels))
-        tokens, types = vocabulary.agg(F.sum("count"), F.count("*")).first()
-        return cls(Smoothing(order, tokens or 0, types), layout, contents, vocabulary)
+        tokens, types, kept = vocabulary.agg(F.sum("count"), F.count("*"), F.sum("excess")).first()
+        return cls(Smoothing(order, tokens or 0, types, kept or 0), layout, contents, vocabulary.drop("excess"))
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """For each row its ``identity`` (id and text hash), ``n_tokens`` and ``score``, the text's log10 probability.
