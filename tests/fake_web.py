@@ -2,6 +2,7 @@
 
 import json
 import sys
+import time
 
 from pyspark import TaskContext, cloudpickle
 
@@ -30,6 +31,19 @@ class Mirror(Transport):
         return Response(200, json.dumps(request._asdict()))
 
 
+class StallsOnce(Mirror):
+    """Takes its time over the first poll of one url."""
+
+    def __init__(self, url: str, seconds: float):
+        self.url = url
+        self.seconds = seconds
+
+    def send(self, request: Request) -> Response:
+        if (request.url, request.poll_no) == (self.url, 1):
+            time.sleep(self.seconds)
+        return super().send(request)
+
+
 class Wiretap(SpoolTransport):
     """Spools the whole request as JSON, not only its body."""
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import types as T
 
-from tests.fake_web import LosesFirstAnswer, Mirror, Scripted, Wiretap
+from tests.fake_web import LosesFirstAnswer, Mirror, Scripted, StallsOnce, Wiretap
 from tests.support import bag, frame, sql_rows
 from weirline.plans.accounts.queries import http_json_export
 from weirline.sinks.http import HttpSink, StandInReceiver
@@ -76,6 +76,26 @@ def test_a_table_of_endpoints_is_read_as_one_typed_table(spark, folders, tmp_pat
     assert bag(typed, "url", "request_body", "timeout") == bag(expected)
 
 
+def test_a_slow_endpoint_does_not_hold_up_the_others(spark, folders):
+    options = {"url": " ".join(["slow", *map(str, range(30))]), "pause": "0", "polls": "3"}
+    landed = HttpSource(spark, options, StallsOnce("slow", seconds=6)).land_all(folders).collect()
+    assert len(landed) == 93
+    assert [row.url for row in sorted(landed, key=lambda row: row.fetched_at)[-3:]] == ["slow"] * 3
+
+
+def test_more_polls_than_can_be_numbered_are_an_error(spark, folders, monkeypatch):
+    monkeypatch.setattr("weirline.sources.http._POLLS_PER_TICK", 3)
+    with pytest.raises(PySparkException, match="too many polls"):
+        HttpSource(spark, {"url": "a", "pause": "0", "polls": "3"}, Mirror()).land_all(folders)
+
+
+def test_one_partition_is_posted_by_several_tasks(spark):
+    receiver = StandInReceiver(spark)
+    HttpSink({"url": "a", "parallelism": "5"}, receiver.transport).post(spark.range(0, 50, numPartitions=1))
+    per_task = spark.read.text(receiver.transport.folder).groupBy("_metadata.file_name").count()
+    assert bag(per_task, "count") == bag([(10,)] * 5)
+
+
 def test_an_endless_source_cannot_be_read_to_its_end(spark, folders):
     with pytest.raises(ValueError, match="never end"):
         HttpSource(spark, {"url": "a"}, Mirror()).land_all(folders)
@@ -91,7 +111,7 @@ def test_the_sink_sends_one_json_post_per_row(spark):
 
 def test_a_retried_task_delivers_at_least_once(spark):
     receiver = StandInReceiver(spark)
-    HttpSink({"url": "a"}, LosesFirstAnswer(receiver.transport.folder)).post(spark.range(0, 6, numPartitions=2))
+    HttpSink({"url": "a", "parallelism": "2"}, LosesFirstAnswer(receiver.transport.folder)).post(spark.range(6))
     assert (receiver.received().count(), receiver.received().distinct().count()) == (8, 6)
 
 

@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 class HttpSink:
-    """Sends one POST per row, with the row as a JSON object. Partitions post in parallel.
+    """Sends one POST per row, with the row as a JSON object. The rows are dealt evenly to tasks that post at once.
 
     Delivery is at least once: a request without a 2xx answer fails its task, and Spark's retry starts that
     partition again. Receivers should upsert by key.
@@ -40,7 +40,8 @@ class HttpSink:
                             raise TransportError(f"the receiver answered with status {answer.status}")
                     yield pa.record_batch({"posted": [batch.num_rows]})
 
-        payloads = rows.select(encode_object(rows.schema).alias("payload"))
+        tasks = options.parallelism or rows.sparkSession.sparkContext.defaultParallelism
+        payloads = rows.select(encode_object(rows.schema).alias("payload")).repartition(tasks)
         return payloads.mapInArrow(post_partition, "posted BIGINT").agg(F.sum("posted")).first()[0] or 0
 
     def post_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -4,8 +4,10 @@ import math
 import time
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import islice
+from queue import SimpleQueue
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,22 +32,34 @@ _ROWS_PER_ARROW_BATCH = 2048
 
 
 def _poll(orders: list[dict], options: HttpOptions, transport: Transport, made: Counter) -> Iterator[tuple]:
-    """Sweep over the endpoints again and again, until each has had its polls from ``first`` to ``last``."""
-    sweep = 0
-    while orders := [order for order in orders if order["first"] + sweep <= order["last"]]:
-        for order in orders:
-            url, body, poll_no = order["url"], order["request_body"], order["first"] + sweep
-            try:
-                request = Request(options.method, url, options.headers, body, options.timeout, poll_no)
-                outcome = (*transport.send(request), None)
-            except TransportError as error:
-                outcome = (None, None, str(error))
+    """Give each endpoint its polls from ``first`` to ``last``, one after another, but several endpoints at once."""
+    answered: SimpleQueue[Future] = SimpleQueue()
+
+    def ask(order: dict, poll_no: int, not_before: float) -> tuple:
+        if (rest := not_before - time.monotonic()) > 0:
+            time.sleep(rest)
+        url, body = order["url"], order["request_body"]
+        try:
+            outcome = (*transport.send(Request(options.method, url, options.headers, body, options.timeout, poll_no)), None)
+        except TransportError as error:
+            outcome = (None, None, str(error))
+        return order, datetime.now(UTC).replace(tzinfo=None), url, options.method, body, *outcome, poll_no
+
+    with ThreadPoolExecutor(options.connections) as pool:
+
+        def begin(order: dict, poll_no: int, not_before: float = 0) -> bool:
+            if poll_no <= order["last"]:
+                pool.submit(ask, order, poll_no, not_before).add_done_callback(answered.put)
+            return poll_no <= order["last"]
+
+        under_way = sum(begin(order, order["first"]) for order in orders)
+        while under_way:
+            order, *response = answered.get().result()
             made[order["tick"]] += 1
-            poll_seq = order["tick"] * _POLLS_PER_TICK + made[order["tick"]]
-            yield poll_seq, datetime.now(UTC).replace(tzinfo=None), url, options.method, body, *outcome, poll_no
-        sweep += 1
-        if options.pause:
-            time.sleep(options.pause)
+            if made[order["tick"]] >= _POLLS_PER_TICK:
+                raise ValueError("too many polls in one batch to number them: lower polls_per_batch")
+            under_way -= not begin(order, response[-1] + 1, time.monotonic() + options.pause)
+            yield order["tick"] * _POLLS_PER_TICK + made[order["tick"]], *response
 
 
 class HttpSource:

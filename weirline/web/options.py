@@ -9,9 +9,11 @@ from dataclasses import dataclass
 DEFAULT_TIMEOUT = 5.0
 DEFAULT_PAUSE = 1.0
 DEFAULT_POLLS_PER_BATCH = 10
+DEFAULT_CONNECTIONS = 16
 
-_SINK_OPTIONS = ("url", "type", "headers", "format", "timeout")
-_SOURCE_OPTIONS = (*_SINK_OPTIONS, "body", "endpoints", "pause", "polls", "polls_per_batch")
+_SHARED_OPTIONS = ("url", "type", "headers", "format", "timeout")
+_SINK_OPTIONS = (*_SHARED_OPTIONS, "parallelism")
+_SOURCE_OPTIONS = (*_SHARED_OPTIONS, "body", "connections", "endpoints", "pause", "polls", "polls_per_batch")
 
 
 def check_names(options: Mapping[str, str], known: Collection[str], required: Collection[str] = ()) -> None:
@@ -67,6 +69,10 @@ class HttpOptions:
         Seconds to wait for an answer (5) and between two polls of an endpoint (1).
     ``polls``, ``polls_per_batch``
         How often a source polls each endpoint in all (for ever) and in one micro-batch (10).
+    ``connections``
+        How many endpoints each task of a source polls at once (16).
+    ``parallelism``
+        How many tasks of a sink post at once (one for each core of the cluster).
     """
 
     urls: tuple[str, ...]
@@ -78,6 +84,8 @@ class HttpOptions:
     pause: float
     polls: int | None
     polls_per_batch: int
+    connections: int
+    parallelism: int | None
 
     @classmethod
     def for_source(cls, options: Mapping[str, str]) -> "HttpOptions":
@@ -110,4 +118,6 @@ class HttpOptions:
             pause=_number(options, "pause", float, DEFAULT_PAUSE, 0),
             polls=_number(options, "polls", int, None, 1),
             polls_per_batch=_number(options, "polls_per_batch", int, DEFAULT_POLLS_PER_BATCH, 1),
+            connections=_number(options, "connections", int, DEFAULT_CONNECTIONS, 1),
+            parallelism=_number(options, "parallelism", int, None, 1),
         )

@@ -1,6 +1,7 @@
 """Transports carry the requests of one task. They are pickled, and opened on the executor with ``with``."""
 
 import http.client
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -37,7 +38,7 @@ class Transport(ABC):
 
     @abstractmethod
     def send(self, request: Request) -> Response:
-        """Return the answer, whatever its status, or raise ``TransportError``."""
+        """Return the answer, whatever its status, or raise ``TransportError``. A source calls it from many threads."""
 
 
 class NetworkTransport(Transport):
@@ -47,12 +48,18 @@ class NetworkTransport(Transport):
     max_idle = 64
 
     def __enter__(self) -> Self:
-        self._idle: dict[tuple[str, str], http.client.HTTPConnection] = {}
+        self._idle: list[tuple[tuple[str, str], http.client.HTTPConnection]] = []
+        self._lock = threading.Lock()
         return self
 
     def __exit__(self, *failure) -> None:
         while self._idle:
-            self._idle.popitem()[1].close()
+            self._idle.pop()[1].close()
+
+    def _take_idle(self, host: tuple[str, str]) -> http.client.HTTPConnection | None:
+        with self._lock:
+            places = [place for place, (other, _) in enumerate(self._idle) if other == host]
+            return self._idle.pop(places[-1])[1] if places else None
 
     def send(self, request: Request) -> Response:
         try:
@@ -61,9 +68,9 @@ class NetworkTransport(Transport):
                 raise ValueError("not an HTTP address")
             host = (address.scheme, address.netloc)
             target = (address.path or "/") + (f"?{address.query}" if address.query else "")
-            if host in self._idle:
+            if connection := self._take_idle(host):
                 try:
-                    return self._exchange(host, self._idle.pop(host), target, request)
+                    return self._exchange(host, connection, target, request)
                 except ConnectionError:
                     # The other side may have hung up while the connection was idle.
                     return self.send(request)
@@ -83,9 +90,10 @@ class NetworkTransport(Transport):
         except Exception:
             connection.close()
             raise
-        self._idle[host] = connection
-        if len(self._idle) > self.max_idle:
-            self._idle.pop(next(iter(self._idle))).close()
+        with self._lock:
+            self._idle.append((host, connection))
+            if len(self._idle) > self.max_idle:
+                self._idle.pop(0)[1].close()
         try:
             return Response(answer.status, content.decode(answer.headers.get_content_charset("utf-8"), "replace"))
         except LookupError:
