@@ -154,3 +154,17 @@ def test_no_slice_is_large_although_a_third_of_the_rows_share_one_key_and_one_ti
 def test_keys_of_ordinary_size_are_not_cut(spark):
     rows = spark.range(1_000_000).selectExpr("id AS seq", "id AS ts", "id % 10000 AS key")
     assert not Slices(rows, ["key"], ARRIVAL).cuts
+
+
+def test_a_busy_key_of_any_length_is_cut_with_few_bytes(spark, tiny_slices):
+    rows = spark.range(600).selectExpr("id AS seq", "id AS ts", "concat(repeat('k', 20000), id % 2) AS key")
+    cuts = Slices(rows, ["key"], ARRIVAL).cuts
+    assert len(cuts) > 10 and max(len(str(cut)) for cut in cuts.elements) < 200
+    numbered = with_running(rows, ["key"], sums={"number": F.lit(1)})
+    assert bag(numbered, "seq", "number") == bag((seq, seq // 2 + 1) for seq in range(600))
+
+
+def test_running_maxima_of_unknown_size_are_not_forced_into_a_broadcast(spark, tiny_slices, no_broadcasts, capsys):
+    rows = spark.range(100).selectExpr("id AS seq", "id AS ts", "string(id) AS text")
+    with_running(rows, [], maxima={"greatest": F.col("text")}).explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -20,6 +20,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weirline.operators.search import SortedConstants
 from weirline.session import shuffle_partitions
@@ -31,14 +32,29 @@ DEFAULT_MIN_SLICE_ROWS = 2048
 MAX_CUTS = 32_768
 _SLICES_PER_PARTITION = 16
 _DRAWS_PER_SLICE = 8
+# A key of this length or more is known by its SHA-256, and a row whose position is still too long is never a cut.
+_DIGEST_BYTES = 64
+_MAX_POSITION_BYTES = 512
 
 SLICE = "_slice"
 LEAD_IN = "_lead_in"
 CONTINUED = "_continued"
 
 
-def _same_key(left: Column | DataFrame, right: Column | DataFrame, keys: Sequence[str]) -> Column:
-    """Whether two structs or rows agree on ``keys``, null being a value like any other."""
+def _is_fixed_size(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_is_fixed_size(field.dataType) for field in kind)
+    return not isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.VariantType))
+
+
+def _shortened(key: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
+        return F.when(F.octet_length(key) >= _DIGEST_BYTES, F.sha2(key, 256)).otherwise(key)
+    return key
+
+
+def _same_key(left: Column, right: Column, keys: Sequence[str]) -> Column:
+    """Whether two structs agree on ``keys``, null being a value like any other."""
     return reduce(and_, (left[key].eqNullSafe(right[key]) for key in keys), F.lit(True))
 
 
@@ -52,7 +68,8 @@ class Slices:
         self.keys = list(keys)
         self.order = list(order)
         self._rows = rows
-        self._position = F.struct(*keys, *order)
+        self._short_keys = [_shortened(F.col(key), rows.schema[key].dataType).alias(key) for key in keys]
+        self._position = F.struct(*self._short_keys, *order)
         self.cuts = self._choose_cuts(rows if cut_at is None else rows.where(cut_at))
         self.group = self.keys if keys and not self.cuts else [*keys, SLICE]
 
@@ -66,7 +83,8 @@ class Slices:
         thinned = candidates.where(F.shiftrightunsigned(F.xxhash64(*self.order), 2) < 2**62 * draws // min_rows)
         # Hashing skips nulls, so without the constant a null key's ticket would repeat its thinning hash.
         ticket = F.xxhash64(F.lit(1), *self.keys, *self.order)
-        winners = thinned.groupBy(F.pmod(ticket, slots))
+        short = thinned.where(F.octet_length(F.to_json(self._position)) <= _MAX_POSITION_BYTES)
+        winners = short.groupBy(F.pmod(ticket, slots))
         drawn = winners.agg(F.min_by(self._position, ticket).alias("drawn")).select("drawn.*")
         sample = SortedConstants.fetch(drawn, slots)
         by_key = groupby(sample.elements, lambda position: [position.get(key) for key in self.keys])
@@ -113,17 +131,18 @@ class Slices:
         cut = self.cuts.at(SLICE)
         by_slice = Window.partitionBy(*self.keys).orderBy(SLICE)
         handed_on = (
-            rows.where(cut.isNotNull() & _same_key(cut, rows, self.keys))
-            .groupBy(*self.group)
+            rows.where(cut.isNotNull() & _same_key(cut, self._position, self.keys))
+            .groupBy(*self._short_keys, SLICE)
             .agg(*(fold(values[name]).alias(name) for name, fold in folds.items()))
             .withColumns({name: fold(name).over(by_slice) for name, fold in folds.items()})
             .select(F.struct("*").alias("_before"))
         )
         before = F.col("_before")
-        follows = (F.col(SLICE) == before[SLICE] + 1) & _same_key(before, local, self.keys)
-        # There is one row per cut, so the broadcast never exceeds MAX_CUTS rows.
+        follows = (F.col(SLICE) == before[SLICE] + 1) & _same_key(before, self._position, self.keys)
+        # There is one row for each cut, whose key is short. So only values of varying size leave the total unknown.
+        is_bounded = _is_fixed_size(local.select(*folds).schema)
         return (
-            local.join(F.broadcast(handed_on), follows, "left")
+            local.join(F.broadcast(handed_on) if is_bounded else handed_on, follows, "left")
             .withColumns({name: F.col(name) + F.coalesce(before[name], F.lit(0)) for name in sums})
             .withColumns({name: F.greatest(name, before[name]) for name in maxima})
             .drop("_before")
