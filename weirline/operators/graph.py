@@ -8,6 +8,7 @@ from weirline.operators.lookup import join_lookup
 from weirline.session import shuffle_partitions
 
 EDGES_PER_LANE = 100_000
+SWEEPS = 3
 
 
 class _Iterations:
@@ -50,6 +51,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = small_stars.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 
+def bipartite_communities(edges: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+    """Each ``src`` of stored edges ``(src, dst, weight)`` with its community's ``label``, the name of some ``dst``.
+
+    This is label propagation that raises modularity (Barber, 2007). Every ``dst`` starts with a label of its own.
+    Then the two sides take turns, each node choosing the label to which it is linked most beyond chance.
+    """
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    labels = edges.selectExpr("dst", "dst AS label").distinct()
+    counted, chosen = _Iterations(edges.sparkSession), _Iterations(edges.sparkSession)
+    for turn in range(2 * sweeps - 1):
+        side, other = ("dst", "src") if turn % 2 else ("src", "dst")
+        offers = join_lookup(edges, labels, [other], spread_by=[side])
+        votes = counted.store(offers.groupBy(side, "label").agg(F.sum("weight").alias("weight")))
+        volumes = votes.groupBy("label").agg((F.sum("weight") / total).alias("share"))
+        degrees = votes.groupBy(side).agg(F.sum("weight").alias("degree"))
+        weighed = votes.join(volumes, "label").join(degrees, side)
+        best = F.max_by("label", F.struct(F.expr("weight - degree * share"), "label")).alias("label")
+        # Grouping by a struct needs a shuffle of its own, which leaves Spark free to split a hub's part of the join.
+        labels = chosen.store(weighed.groupBy(F.struct(side).alias("node")).agg(best).select("node.*", "label"))
+    return labels
+
+
 def page_rank(
     edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_lane: int = EDGES_PER_LANE
 ) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from weirline.folders import materialize
 from weirline.functions.time import HOUR, window_start
+from weirline.operators.graph import SWEEPS, bipartite_communities
 from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import with_running
 from weirline.operators.ranking import top_per_group
 from weirline.plans.clicks.parse import identified
 from weirline.session import shuffle_partitions
 
-TASTES = 64
-
 # The taste that every user shares. No article has an empty id, so it is no other taste's name.
 _EVERYONE = ""
 _PLACES_PER_BLOCK = 4096
@@ -47,46 +46,21 @@ def forecast_volume(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _user_tastes(reads: DataFrame, articles: DataFrame, users: int, tastes: int) -> DataFrame:
-    """Give users a ``taste``, named after one of the most read articles.
-
-    An article belongs to the taste whose readers it shares most beyond chance. A user has the taste that
-    most of their clicks went to, where an article that nearly everyone reads says little.
-    """
-    namesakes = articles.orderBy(F.desc("readers"), "article_id").limit(tastes).toDF("taste", "fans")
-    # The broadcast holds at most ``tastes`` rows, and so a read meets at most that many rows of ``fans``.
-    fans = materialize(reads.join(F.broadcast(namesakes), F.expr("article_id = taste")).drop("article_id", "clicks"))
-    article_tastes = materialize(
-        join_lookup(reads, fans, ["user_id"], spread_by=["article_id"])
-        .groupBy("article_id", "taste", "fans")
-        .agg(F.count("*").alias("shared"))
-        .join(articles, "article_id")
-        .withColumn("affinity", F.expr(f"(shared - readers * (fans / {users})) / sqrt(fans)"))
-        .groupBy("article_id", "readers")
-        .agg(F.max_by("taste", F.struct("affinity", "taste")).alias("taste"))
-    )
-    return (
-        join_lookup(reads, article_tastes, ["article_id"], spread_by=["user_id"])
-        .groupBy("user_id", "taste")
-        .agg(F.expr(f"sum(clicks * CAST(ln({users} / readers) AS DECIMAL(8,6))) AS weight"))
-        .groupBy("user_id")
-        .agg(F.max_by("taste", F.struct("weight", "taste")).alias("taste"))
-    )
-
-
-def recommend(history: DataFrame, count: int = 5, tastes: int = TASTES) -> DataFrame:
+def recommend(history: DataFrame, count: int = 5, sweeps: int = SWEEPS) -> DataFrame:
     """For each user, the ``count`` unread articles that most users of the same taste have read.
 
-    If those run out, the chart of all users follows. A user who has read n articles must find enough unread
-    ones in the first n + ``count`` places of a chart, so only those are looked up. The result is the same
-    as from scoring every article for every user, at a cost that is linear in the history.
+    Tastes are the communities of the graph of all reads, however many there are. If a taste's articles run
+    out, the chart of all users follows. A user who has read n articles must find enough unread ones in the
+    first n + ``count`` places of a chart, so only those are looked up. The result is the same as from scoring
+    every article for every user, at a cost that is linear in the history.
     """
     reads = materialize(identified(history).groupBy("user_id", "article_id").agg(F.count("*").alias("clicks")))
     articles = materialize(reads.groupBy("article_id").agg(F.count("*").alias("readers")))
     depths = reads.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    members = materialize(depths.join(_user_tastes(reads, articles, depths.count(), tastes), "user_id", "left"))
+    tastes = bipartite_communities(reads.toDF("src", "dst", "weight"), sweeps).toDF("user_id", "taste")
+    members = materialize(depths.join(tastes, "user_id"))
 
-    reads_by_taste = join_lookup(reads, members.dropna(), ["user_id"], spread_by=["article_id"])
+    reads_by_taste = join_lookup(reads, members, ["user_id"], spread_by=["article_id"])
     within_taste = reads_by_taste.groupBy("taste", "article_id").count()
     entries = materialize(
         within_taste.unionByName(articles.selectExpr(f"'{_EVERYONE}' AS taste", "article_id", "readers AS count"))
@@ -97,7 +71,7 @@ def recommend(history: DataFrame, count: int = 5, tastes: int = TASTES) -> DataF
     charts = materialize(ranked.select("taste", "place", "article_id"))
 
     places = (
-        members.withColumn("taste", F.explode(F.array_compact(F.array("taste", F.lit(_EVERYONE)))))
+        members.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
         .withColumn("block", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_BLOCK}))"))
         .repartition(shuffle_partitions(history.sparkSession), "user_id", "block")
         .withColumn("place", F.expr(f"explode(sequence(block, least(block + {_PLACES_PER_BLOCK} - 1, depth)))"))
