@@ -15,6 +15,8 @@ _TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _NUMBER = r"\A[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 _TRUTH = r"\A(true|false|1|0)\z"
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER_TOKEN = r"(-?\d[\d.eE+-]*+)"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -80,4 +82,31 @@ def decode_member(body: Column, text: Column, field: T.StructField, *, strict: b
     integral = isinstance(kind, T.IntegralType)
     fits = text.rlike(_INTEGER if integral else _NUMBER if isinstance(kind, T.NumericType) else _TRUTH)
     value = F.when(fits & ~quoted if strict else fits, text.try_cast(kind))
-    return value.when(text.rlike(_NUMBER) & ~quoted, exact.try_cast(kind)) if integral and not strict else value
+    if strict or not integral:
+        return value
+    value = value.when(~text.rlike(_NUMBER) | quoted, None)
+    value = value.when(F.schema_of_variant(exact) != "DOUBLE", exact.try_cast(kind))
+    # A number with an exponent is parsed as a double, which has too few digits. Its own text has them all.
+    magnitude = F.abs(text.try_cast("double"))
+    all_quoted = F.regexp_replace(body, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
+    digits = F.from_json(all_quoted, T.StructType().add(field.name, T.StringType()), _STANDARD_JSON)[field.name]
+    return value.when(magnitude < 1, 0).when(magnitude < 1e19, digits.try_cast("decimal(38,19)").try_cast(kind)).cast(kind)
+
+
+def member_types(body: Column) -> Column:
+    """``(member, json_type)`` for each top-level name of a body that is one JSON object; a repeated one's last counts."""
+    # A mark at the start of every string tells it from other values, once all are read as text.
+    members = F.from_json(F.regexp_replace(body, _STRING_TOKEN, '"s$1"'), "MAP<STRING, STRING>", _STANDARD_JSON)
+
+    def described(entry: Column) -> Column:
+        kinds = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+        kind = F.when(entry["value"].isNull(), "null")
+        for first, name in kinds.items():
+            kind = kind.when(entry["value"].startswith(first), name)
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("member"), kind.otherwise("number").alias("json_type"))
+
+    def last_of_each(backwards: Column) -> Column:
+        names = backwards["key"]
+        return F.transform(F.array_distinct(names), lambda name: described(backwards[F.array_position(names, name) - 1]))
+
+    return F.transform(F.array(F.reverse(F.map_entries(members))), last_of_each)[0]

@@ -32,3 +32,8 @@ def poll_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three bad polls of one endpoint."""
     return reports.outages(_polls(spark, data_dir))
+
+
+def poll_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON members and types that each endpoint really sends, beside those that are declared."""
+    return reports.schema_drift(_polls(spark, data_dir))

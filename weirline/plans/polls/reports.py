@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirline.folders import materialize, scratch
+from weirline.functions.json import member_types, parse_sealed, unseal
 from weirline.functions.time import HOUR, window_start
 from weirline.operators.decode import decode_json
+from weirline.operators.lookup import join_lookup
 from weirline.operators.streaks import streaks
 from weirline.plans.spend.reports import TRANSACTION
 from weirline.sinks.tables import SnapshotTable
@@ -71,3 +73,30 @@ def outages(polls: DataFrame, min_polls: int = 3) -> DataFrame:
         "length AS polls",
         "ended_by.fetched_at AS recovered_at",
     )
+
+
+def schema_drift(polls: DataFrame, declared: str = TRANSACTION) -> DataFrame:
+    """For each url, the top-level members and JSON types of its objects: how often, since when and until when.
+
+    ``share`` is of all the url's answers that are one object, and ``declared`` says whether the schema has the member.
+    """
+    body = F.col("body")
+    parsed = polls.withColumn("parsed", F.explode(F.array(parse_sealed(body, []))))
+    # The null entry, which every object has once, counts the objects in the same pass.
+    profile = materialize(
+        parsed.where(unseal(F.col("parsed"), body).isNotNull())
+        .select("url", "fetched_at", F.explode(F.array_append(member_types(body), None)).alias("found"))
+        .groupBy("url", "found.member", "found.json_type")
+        .agg(F.count("*").alias("polls"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    )
+    objects = profile.where("member IS NULL").selectExpr("url", "polls AS objects")
+    return join_lookup(profile.where("member IS NOT NULL"), objects, ["url"], spread_by=["member"]).select(
+        "url",
+        "member",
+        "json_type",
+        F.col("member").isin(T.StructType.fromDDL(declared).names).alias("declared"),
+        "polls",
+        F.expr("polls / objects AS share"),
+        "first_seen",
+        "last_seen",
+    )

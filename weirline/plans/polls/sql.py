@@ -90,3 +90,23 @@ FROM spend_polls
 WHERE status BETWEEN 200 AND 299 AND body <> ''
 QUALIFY body IS DISTINCT FROM lag(body) OVER (PARTITION BY url, request_body ORDER BY fetched_at, poll_seq)
 """
+
+SCHEMA_DRIFT = """
+WITH objects AS (
+    SELECT poll_seq, url, fetched_at, body, count(*) OVER (PARTITION BY url) AS taken
+    FROM spend_polls
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+members AS (
+    SELECT poll_seq, url, fetched_at, taken, found.key AS member, arg_max(found.type, found.id) AS kind
+    FROM objects, json_each(body) AS found
+    GROUP BY ALL
+)
+SELECT url, member,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(kind) END AS json_type,
+       member IN ('account_id', 'amount', 'transaction_time') AS declared,
+       count(*) AS polls, count(*) / max(taken) AS share, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM members
+GROUP BY ALL
+"""
