@@ -89,6 +89,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (*stamp, pick(MARKERS)) for stamp in _arrivals(random, 400, [0, 0, 0, 0.0006, 600, 1800, 7200, 14400])
         ],
         "number_feed": [(seq, pick([1, -7, 2**31 - 1, -(2**31), None])) for seq, _ in _arrivals(random, 200, [0])],
+        "payment_deliveries": [
+            (number, payment[1] + timedelta(seconds=pick([0, 0, 0, 1, 60, 4000, 100_000])), *payment)
+            for number, payment in zip(random.sample(range(9000), len(payments)), payments)
+        ],
     }
 
 

@@ -3,14 +3,14 @@
 from datetime import timedelta
 from math import nan
 
+import pytest
+
 from tests.support import Feed, bag, sql_rows, stamped
 from weirline.plans.markers.attempts import LeasedAttempts
 from weirline.plans.markers.parse import parse_markers
-from weirline.plans.markers.queries import custom_keyed_process
+from weirline.plans.markers.queries import custom_keyed_process, custom_keyed_process_stream
 from weirline.plans.markers.sql import MARKERS
-from weirline.sinks.output import Output
-from weirline.streaming.job import StreamJob
-from weirline.streaming.keyed import KeyedLogic, process_keyed
+from weirline.streaming.keyed import KeyedLogic, keyed_job
 
 LEASE = timedelta(minutes=30)
 
@@ -33,26 +33,22 @@ def markers_in(data_dir: str) -> list[tuple]:
     return sql_rows(data_dir, f"WITH {MARKERS} SELECT * FROM markers ORDER BY ts, seq")
 
 
-def job_for(rows, folders) -> StreamJob:
-    output = Output(rows.sparkSession, folders.output)
-    return StreamJob(rows, output.write, output.read, folders)
-
-
 def test_history(spark, data_dir):
     assert bag(custom_keyed_process(spark, data_dir)) == bag(attempts_by_a_plain_loop(markers_in(data_dir)))
 
 
-def test_history_in_tiny_slices(spark, awkward_dir, tiny_slices):
+@pytest.mark.parametrize("query", [custom_keyed_process, custom_keyed_process_stream])
+def test_a_busy_key_in_tiny_slices(spark, awkward_dir, tiny_slices, query):
     expected = attempts_by_a_plain_loop(markers_in(awkward_dir))
     assert {attempt[-1] for attempt in expected} == {"finished", "restarted", "lost"}
-    assert bag(custom_keyed_process(spark, awkward_dir)) == bag(expected)
+    assert bag(query(spark, awkward_dir)) == bag(expected)
 
 
 def test_stream_across_a_restart(spark, awkward_dir, tmp_path, folders):
     lines = sql_rows(awkward_dir, "SELECT * FROM marker_lines ORDER BY ts, seq")
     much_later = (0, lines[-1][1] + 2 * LEASE)
     feed = Feed(spark, tmp_path, "marker_lines")
-    job = job_for(process_keyed(parse_markers(feed.stream), ["key"], LeasedAttempts()), folders)
+    job = keyed_job(parse_markers(feed.stream), ["key"], LeasedAttempts(), folders)
     feed.play(job, lines[:150][::-1])
     attempts = feed.play(job, lines[150:151], [*lines[151:], (*much_later, "z,PING")])
     assert bag(attempts) == bag(attempts_by_a_plain_loop([*markers_in(awkward_dir), (*much_later, "z", "PING")]))
@@ -67,7 +63,7 @@ def test_a_stream_hands_the_logic_exact_values(spark, tmp_path, folders):
 
     big = 2**62 + 1
     feed = Feed(spark, tmp_path, "card_payments")
-    job = job_for(process_keyed(feed.stream, ["account_id"], Describe()), folders)
+    job = keyed_job(feed.stream, ["account_id"], Describe(), folders)
     seen = feed.play(job, stamped((0, big, 0.1), (1, big, nan), (2, None, None)))
     expected = [(big, f"({big},) 0.1 datetime"), (big, f"({big},) nan datetime"), (None, "(None,) None datetime")]
     assert bag(seen) == bag(expected)

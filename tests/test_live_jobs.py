@@ -1,7 +1,9 @@
 """The live jobs on hand-made cases, cut into batches at the most awkward places."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from math import nan
 
 import pytest
@@ -9,6 +11,8 @@ import pytest
 from tests.fake_web import Scripted
 from tests.support import Feed, at, bag, drain, sql_rows, stamped, text_lines
 from weirline.plans.clicks import jobs as clicks
+from weirline.plans.clicks.queries import wall_clock_click_counts
+from weirline.plans.clicks.sql import CLICKS
 from weirline.plans.feeds.jobs import running_total
 from weirline.plans.fraud import jobs as fraud
 from weirline.plans.fraud.rule import ANY_TIME, WITHIN_A_MINUTE
@@ -22,8 +26,9 @@ from weirline.plans.words.queries import wall_clock_window_counts
 from weirline.plans.words.sql import WINDOW_COUNTS
 from weirline.sinks.http import StandInReceiver
 from weirline.sinks.tables import KeyedTable, SnapshotTable
-from weirline.streaming.ordered import emitted_rows, reordering_job
-from weirline.streaming.windows import on_wall_clock
+from weirline.streaming import ordered
+from weirline.streaming.ordered import KeyedState, emitted_rows
+from weirline.streaming.reorder import reordering_job
 
 HOUR, DAY = 3600, 86400
 
@@ -72,11 +77,8 @@ def test_the_spend_report_polls_its_endpoint_itself(spark, tmp_path, folders):
     assert bag(KeyedTable(spark, sink["path"], ["account_id", "log_ts"]).read()) == bag(REPORT)
 
 
-@pytest.mark.parametrize(
-    ("rule", "alerted", "remembered"),
-    [(ANY_TIME, [1, 5, 6, 7, 8, 8], [6, 11]), (WITHIN_A_MINUTE, [1, 6, 7, 8, 8], [6])],
-)
-def test_fraud_alerts(spark, tmp_path, folders, rule, alerted, remembered):
+@pytest.mark.parametrize(("rule", "alerted"), [(ANY_TIME, [1, 5, 6, 7, 8, 8]), (WITHIN_A_MINUTE, [1, 6, 7, 8, 8])])
+def test_fraud_alerts(spark, tmp_path, folders, rule, alerted):
     histories = {
         1: {0: 0.5, 10: 600},
         2: {0: 0.5, 5: 20, 10: 600},
@@ -96,7 +98,8 @@ def test_fraud_alerts(spark, tmp_path, folders, rule, alerted, remembered):
     alerts = feed.play(fraud.alerts(feed.stream, folders, rule, receiver.sink()), rows[:9], [], rows[:17], rows)
     assert sorted(row.account_id for row in alerts.collect()) == alerted
     assert sorted(alert["account_id"] for alert in posted(receiver)) == alerted
-    assert bag(carried(spark, folders), "account_id") == bag(zip(remembered))
+    last_payments = [(account, at(max(paid))) for account, paid in histories.items()]
+    assert bag(KeyedState(spark, folders, ["account_id"]).table.read(), "account_id", "ts") == bag(last_payments)
 
 
 def test_held_back_notifications_do_not_extend_the_quiet_hour(spark, tmp_path, folders):
@@ -112,17 +115,17 @@ def test_held_back_notifications_do_not_extend_the_quiet_hour(spark, tmp_path, f
 def test_spend_is_flagged_for_a_day_even_if_the_payments_run_ahead(spark, tmp_path, folders):
     payments, spending = Feed(spark, tmp_path, "card_payments"), Feed(spark, tmp_path, "spend_transactions")
     job = fraud.spend_after_alerts(payments.stream, spending.stream, folders)
-    payments.play(job, stamped((0, 1, 0.5), (10, 1, 600), (3 * DAY, 1, 0.5), (3 * DAY, 1, 600)))
+    payments.play(job, stamped((0, 1, 0.5), (10, 1, 600), (3 * DAY, 1, 0.5), (3 * DAY, 1, 600), (4 * DAY, 2, 1)))
     spent = stamped(*((second, 1, 2**62 + 1, None) for second in [9, 10, DAY + 9, DAY + 10, 3 * DAY]))
     flagged = spending.play(job, spent[:2], spent[2:])
     assert bag(flagged, "seq", "alert_seq", "amount") == bag([(2, 2, 2**62 + 1), (3, 2, 2**62 + 1), (5, 4, 2**62 + 1)])
-    assert bag(carried(spark, folders).where("alert IS NOT NULL"), "alert.seq") == bag([(4,)])
+    assert bag(carried(spark, folders).where("own IS NOT NULL"), "own.seq") == bag([(4,)])
 
 
 def test_word_counts_appear_when_their_window_closes_or_the_input_ends(spark, tmp_path, folders):
     lines = stamped((0, "a b a"), (1, "a  b "), (2, " A"), (3, ""), (4, "  "), (4, None), (6, "a"))
     feed = Feed(spark, tmp_path, "text_lines")
-    job = word_count(feed.stream, folders)
+    job = word_count(feed.stream, folders, tolerance=timedelta(seconds=1))
     assert feed.play(job, lines[:2]).isEmpty()
     assert bag(feed.play(job, lines[2:]), "word", "count") == bag({"a": 3, "b": 2, "A": 1, "": 3}.items())
     job.finish()
@@ -132,7 +135,7 @@ def test_word_counts_appear_when_their_window_closes_or_the_input_ends(spark, tm
 def test_no_line_is_lost_from_a_feed_that_is_stored_out_of_order(spark, tmp_path, folders):
     feed = Feed(spark, tmp_path, "text_lines")
     reordering = reordering_job(feed.stream, timedelta(seconds=60), folders.stage("reorder"))
-    job = word_count(emitted_rows(reordering, feed.stream.schema), folders).after(reordering)
+    job = word_count(emitted_rows(reordering, feed.stream.schema), folders, tolerance=timedelta(0)).after(reordering)
     batches = [stamped((0, "a"), (30, "b")), stamped((59, "c")), stamped((1, "a"), (100, "d"))]
     assert bag(feed.play(job, *batches), "word", "count") == bag([("a", 2)])
     job.finish()
@@ -168,16 +171,18 @@ def test_click_metrics_are_written_as_lines_for_each_metric(spark, tmp_path, fol
     assert written == bag((metric, line) for metric, lines in expected.items() for line in lines)
 
 
-def test_click_windows_on_the_wall_clock_close_without_further_clicks(spark, tmp_path, folders):
-    feed, second = Feed(spark, tmp_path, "click_lines"), timedelta(seconds=1)
-    job = clicks.metrics(on_wall_clock(feed.stream), folders, second, second, tolerance=timedelta(0))
-    feed.deliver(CLICK_LINES[:1])
-    with job.running() as (query,):
-        for _ in range(60):
-            query.awaitTermination(1)
-            if query.lastProgress and not job.result().isEmpty():
-                break
-    assert bag(job.result(), "key", "count") == bag([("u1", 1), ("a1", 1), ("全部", 1)])
+def test_a_steady_feed_fills_consecutive_wall_clock_windows_with_unbroken_stretches_of_clicks(spark, data_dir):
+    counts = wall_clock_click_counts(spark, data_dir).collect()
+    remaining, expected = sql_rows(data_dir, f"WITH {CLICKS} SELECT * FROM clicks ORDER BY ts, seq"), Counter()
+    starts = sorted({row.window_start for row in counts if row.metric == "user"})
+    for start in starts:
+        size = sum(row["count"] for row in counts if (row.metric, row.window_start) == ("user", start))
+        stretch, remaining = remaining[:size], remaining[size:]
+        expected.update(entry for *_, user, article in stretch for entry in [("user", user, start), ("article", article, start)])
+        expected["total", "全部", start - timedelta(seconds=start.second % 10)] += size
+    assert bag((row[:3], row["count"]) for row in counts) == bag(expected.items())
+    assert not remaining
+    assert len(starts) >= 4 and starts[-1] - starts[0] == timedelta(seconds=5 * len(starts) - 5)
 
 
 def test_a_burst_stays_open_for_a_click_exactly_one_gap_later(spark, tmp_path, folders):
@@ -201,17 +206,17 @@ def test_the_keyword_watch_takes_up_updates_while_it_runs(spark, tmp_path, folde
     lines, updates = Feed(spark, tmp_path, "text_lines"), Feed(spark, tmp_path, "keyword_updates")
     text = stamped((1, "javascript"), (2, "Java"), (9, "spark"), (10, "pyspark"), (11, "java"), (21, "100%s"))
     with keyword_watch(lines.stream, updates.stream, folders).running() as queries:
-        keywords = stamped((10, "java"), (10, "spark"), (10, None), (20, ""))
+        keywords = stamped((10, "java"), (10, "spark"), (10, None), (20, ""), (22, None))
         for feed, rows in [(lines, text[:2]), (updates, keywords), (lines, text[2:4]), (lines, text[4:])]:
             feed.deliver(rows)
             drain(queries)
     messages = ["触发短句:100%s, 关键字：", "触发短句:javascript, 关键字：java", "触发短句:pyspark, 关键字：spark"]
     assert text_lines(f"{folders.output}/lines") == messages
-    assert bag(carried(spark, folders), "update.keyword") == bag([("",)])
+    assert bag(carried(spark, folders), "own.keyword") == bag([("",)])
 
 
-@pytest.mark.parametrize(("limit", "long_pair", "pending"), [(None, ["(f,14400000)"], 1), (TIME_LIMIT, [], 0)])
-def test_durations(spark, tmp_path, folders, limit, long_pair, pending):
+@pytest.mark.parametrize(("limit", "long_pair"), [(None, ["(f,14400000)"]), (TIME_LIMIT, [])])
+def test_durations(spark, tmp_path, folders, limit, long_pair):
     # Made-up lines, the malformed ones included.
     starts = [(0, line) for line in "a,START b,START c,END c,START d,START e,start START f,START".split()]
     middle = [(1, ","), (1, "d,PING"), (1, "e,END"), (2, "b,START"), (2, "d,END")]
@@ -219,7 +224,16 @@ def test_durations(spark, tmp_path, folders, limit, long_pair, pending):
     feed = Feed(spark, tmp_path, "marker_lines")
     feed.play(markers.durations(feed.stream, folders, limit), rows[:8], rows[8:13], rows[13:])
     assert text_lines(f"{folders.output}/lines") == ["(-1,4000)", "(a,3000)", "(b,1000)", "(d,2000)", *long_pair]
-    assert carried(spark, folders).count() == pending
+    assert bag(KeyedState(spark, folders, ["key"]).table.read().where("marker = 'START'"), "key") == bag([("c",)])
+
+
+def test_compaction_forgets_finished_and_expired_tasks(spark, tmp_path, folders, monkeypatch):
+    monkeypatch.setattr(ordered, "KeyedTable", partial(KeyedTable, snapshot_every=2))
+    rows = stamped((0, "old,START"), (1, "done,START"), (9, "done,END"), (14400, "new,START"), (14401, "new,END"))
+    feed = Feed(spark, tmp_path, "marker_lines")
+    pairs = feed.play(markers.durations(feed.stream, folders, TIME_LIMIT), rows[:2], rows[2:4], rows[4:])
+    assert bag(SnapshotTable(spark, f"{folders.state}/keyed/snapshots").read(), "key") == bag([("new",)])
+    assert bag(pairs, "key") == bag([("done",), ("new",)])
 
 
 def test_a_timeout_is_reported_once_when_any_line_reaches_its_deadline(spark, tmp_path, folders):

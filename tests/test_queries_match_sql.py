@@ -1,6 +1,7 @@
 """Every query with an exact result against its statement in plain SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql
 from weirline.plans.clicks import queries as clicks
@@ -19,6 +20,7 @@ from weirline.plans.spend import queries as spend
 from weirline.plans.spend import sql as spend_sql
 from weirline.plans.words import queries as words
 from weirline.plans.words import sql as words_sql
+from weirline.sources import replay
 
 STATEMENTS = {
     spend.spend_report_job: spend_sql.CLOSED_HOURS_FROM_POLLS,
@@ -58,6 +60,7 @@ STATEMENTS = {
     clicks.article_traffic_rollup: clicks_sql.TRAFFIC_ROLLUP,
     clicks.click_flood_users: clicks_sql.FLOOD_USERS,
     clicks.article_transitions: clicks_sql.TRANSITIONS,
+    clicks.reader_retention: clicks_sql.RETENTION,
     words.word_count_job: words_sql.WINDOW_COUNTS,
     words.word_count_recoverable_job: words_sql.CLEAN_WINDOW_COUNTS,
     words.word_totals_stream: words_sql.WORD_TOTALS,
@@ -82,10 +85,37 @@ STATEMENTS = {
     polls.poll_decode_quarantine: polls_sql.STRICT_OUTCOMES,
     polls.poll_feed_health: polls_sql.FEED_HEALTH,
     polls.poll_outages: polls_sql.OUTAGES,
+    polls.poll_schema_drift: polls_sql.SCHEMA_DRIFT,
     feeds.running_total_job: feeds_sql.DOUBLED_RUNNING_TOTAL,
     feeds.feed_silences: feeds_sql.SILENCES,
 }
 
+# The live jobs whose results do not depend on the order of their feed, and those that rely on it.
+IN_ANY_ORDER = [
+    spend.spend_report_updating,
+    spend.segment_spend_stream,
+    fraud.payments_landing_stream,
+    clicks.click_metrics_job,
+    clicks.top_articles_stream,
+    words.word_count_job,
+    words.word_count_recoverable_job,
+    words.word_totals_stream,
+]
+IN_ORDER = [
+    spend.spend_report_job,
+    spend.account_running_total_stream,
+    fraud.fraud_alert_job,
+    fraud.fraud_alerts_within_minute,
+    fraud.fraud_notifications_stream,
+    fraud.alerted_account_spend_stream,
+    clicks.click_sessions_stream,
+    keywords.keyword_watch_job,
+    markers.start_end_duration_expiring,
+    markers.start_timeouts_stream,
+    polls.poll_changes_stream,
+    feeds.running_total_job,
+]
+
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
@@ -97,3 +127,19 @@ def test_on_the_sample_tables(spark, data_dir, query):
 @every_query
 def test_on_awkward_tables_planned_like_large_ones(spark, awkward_dir, tiny_slices, no_broadcasts, query):
     assert assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query]) > 0
+
+
+@pytest.mark.parametrize("query", IN_ORDER, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("deliveries", [1, 7])
+def test_with_other_cuts_between_batches(spark, awkward_dir, monkeypatch, query, deliveries):
+    monkeypatch.setattr(replay, "MIN_DELIVERIES", deliveries)
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize("query", IN_ANY_ORDER, ids=lambda query: query.__name__)
+def test_with_rows_dealt_to_batches_at_random(spark, awkward_dir, monkeypatch, query):
+    def at_random(table, clock, deliveries):
+        return table.withColumn("delivery", F.floor(F.rand(1) * deliveries))
+
+    monkeypatch.setattr(replay, "_by_quantile", at_random)
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])

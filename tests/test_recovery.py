@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Feed, at, bag, stamped, text_lines
-from weirline.plans.clicks.jobs import bursts
+from weirline.cli import main
 from weirline.plans.feeds.jobs import running_total
 from weirline.plans.fraud.jobs import landing
+from weirline.plans.spend.jobs import account_totals
 from weirline.plans.words.jobs import guarded_word_count, word_count, word_totals
+from weirline.sinks.output import Output
 from weirline.sinks.tables import BatchTable, SnapshotTable
 from weirline.streaming import job as job_module
 from weirline.streaming.job import StreamJob, with_restarts
@@ -66,11 +68,11 @@ def test_landing_recognises_copies_from_any_earlier_batch(spark, tmp_path, folde
 def test_a_crash_between_the_output_and_the_carried_state_is_harmless(spark, tmp_path, folders, monkeypatch):
     save, crashed = SnapshotTable.replace, set()
 
-    def crash_first(table, rows, version):
+    def crash_first(table, rows, version, notes):
         if version not in crashed:
             crashed.add(version)
             raise OSError("made-up crash")
-        save(table, rows, version)
+        save(table, rows, version, notes)
 
     monkeypatch.setattr(SnapshotTable, "replace", crash_first)
     feed = Feed(spark, tmp_path, "number_feed")
@@ -93,20 +95,30 @@ def test_a_job_restarts_twice_ten_seconds_apart_and_then_gives_up(spark, tmp_pat
     assert (attempts, pauses) == ([0, 0, 0], [10, 10])
 
 
-def test_a_late_line_is_counted_in_a_further_row_for_its_window(spark, tmp_path, folders):
-    feed = Feed(spark, tmp_path, "text_lines")
-    job = word_count(feed.stream, folders)
-    survive(feed, job, stamped((0, "a a"), (60, "b")), stamped((1, "a")))
-    expected = [("a", at(0), 2), ("a", at(0), 1), ("b", at(60), 1)]
-    assert bag(job.result(), "word", "window_start", "count") == bag(expected)
+def test_keyed_state_survives_retries_and_a_batch_writes_only_its_own_keys(spark, tmp_path, folders):
+    feed = Feed(spark, tmp_path, "spend_transactions")
+    rows = stamped(*((0, account, 5, None) for account in [*range(500), None]), (1, None, 2, None), (2, 7, None, None))
+    job = failing_after_each_batch_once(account_totals(feed.stream, folders))
+    survive(feed, job, rows[:-2], rows[-2:])
+    assert bag(job.result().where("seq > 501"), "account_id", "total") == bag([(None, 7), (7, 5)])
+    assert bag(BatchTable(spark, f"{folders.state}/keyed/changes").read(1)) == bag([(None, 7), (7, 5)])
 
 
-def test_rows_behind_the_watermark_are_not_dropped_in_silence(spark, tmp_path, folders, caplog):
-    feed = Feed(spark, tmp_path, "click_lines")
-    for second in (60, 0):
-        feed.deliver(stamped((second, "u,a")))
-        bursts(feed.stream, folders).catch_up()
-    assert caplog.text.count("dropped late rows") == 1
+@pytest.mark.parametrize("restarts", [0, 1])
+def test_a_crash_while_the_last_windows_close_is_repaired_by_a_restart_or_a_rerun(spark, tmp_path, monkeypatch, restarts):
+    def crash_once(*_):
+        monkeypatch.undo()
+        raise OSError("made-up crash")
+
+    feed = Feed(spark, tmp_path, "text_lines")
+    feed.deliver(stamped((0, "a a")))
+    command = f"guarded-word-count --source {feed.folder} --output {tmp_path}/out --until end --restart-delay 0".split()
+    monkeypatch.setattr(Output, "write", crash_once)
+    if not restarts:
+        with pytest.raises(OSError, match="made-up crash"):
+            main([*command, "--restarts=0"])
+    main([*command, f"--restarts={restarts}"])
+    assert text_lines(f"{tmp_path}/out/lines") == ["a : 2"]
 
 
 def test_a_new_run_refuses_the_output_folder_of_another(spark, tmp_path, folders):

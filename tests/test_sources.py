@@ -15,8 +15,8 @@ from weirline.streaming.job import StreamJob
 def test_text_lines_are_stored_once_in_file_order_across_a_restart(spark, tmp_path, folders, tiny_slices):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    # Made-up lines with the characters that other readers would take for a line's end.
-    files = {"z": ["a\r", "", "b\rc", "名\x85\u2028"], "y": [f"line {n}" for n in range(300)], "x": ["", "a\r"]}
+    # Made-up lines with the characters that other readers would take for a line's end or an encoding signature.
+    files = {"z": ["a\r", "", "b\rc", "名\x85\u2028"], "y": [f"\ufeff{n}" for n in range(300)], "x": ["\ufeff", "a\r"]}
     written_at = {"z": 1e9, "y": 1e9 + 1, "x": 1e9 - 1e8}
     started = datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=1)
 

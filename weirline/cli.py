@@ -5,6 +5,7 @@ import logging
 from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from weirline.plans.feeds import jobs as feeds
 from weirline.plans.feeds import queries as feed_queries
 from weirline.plans.fraud import jobs as fraud
 from weirline.plans.fraud import queries as fraud_queries
+from weirline.plans.fraud.revisions import revised_alerts
 from weirline.plans.fraud.rule import FraudRule
 from weirline.plans.keywords import jobs as keywords
 from weirline.plans.keywords import queries as keyword_queries
@@ -35,8 +37,9 @@ from weirline.sources.catalog import register_catalog, snapshot_table
 from weirline.sources.lines import ingest_text_job
 from weirline.sources.tables import LINES, SCHEMAS, read_feed
 from weirline.streaming.job import RESTART_DELAY, RESTARTS, SAVE_INTERVAL, JobFolders, StreamJob, with_restarts
-from weirline.streaming.ordered import emitted_rows, reordering_job
-from weirline.streaming.windows import on_wall_clock
+from weirline.streaming.ordered import emitted_rows
+from weirline.streaming.reorder import reordering_job, sequencing_job
+from weirline.streaming.wall_clock import on_wall_clock
 
 _QUERY_MODULES = (
     spend_queries,
@@ -90,13 +93,17 @@ PARAMETERS = {
     "horizon": {**_SPAN, "help": "how long after an alert spending is flagged"},
     "initial": {"metavar": "KEYWORD", "help": "the keyword in force before the first update"},
     "large_above": {"type": float, "metavar": "AMOUNT", "help": "payments above this are large"},
+    "lease": {**_SPAN, "help": "how long an attempt lasts without a marker"},
     "limit": {**_SPAN, "help": "how long a START stays pending"},
+    "max_lag": {**_SPAN, "help": "with --within, how far an account may lag behind the feed"},
+    "patience": {**_SPAN, "help": "how long a feed may deliver nothing before the other stops waiting for it"},
     "quiet": {**_SPAN, "help": "the least time between two notifications for an account"},
     "sink": {**_OPTIONS, "help": "the HTTP receiver's options, at least url"},
     "sink_options": {**_OPTIONS, "help": "the sink's options, such as connector=http url=..."},
     "small_below": {"type": float, "metavar": "AMOUNT", "help": "payments below this are tiny"},
     "source_options": {**_OPTIONS, "help": "the source's options, such as url=... type=GET"},
     "tolerance": {**_SPAN, "help": "how far time must pass a window's end before it closes"},
+    "wait": {**_SPAN, "help": "how long a row is held for earlier ones"},
     "wall_clock": {"action": "store_true", "help": "go by the real time, so that windows close while the feed idles"},
     "width": {**_SPAN, "help": "the length of a window"},
     "within": {**_SPAN, "help": "alert only if the two payments are closer than this"},
@@ -114,6 +121,7 @@ class JobCommand(NamedTuple):
 
 
 _PAYMENTS, _SPENDING = {"source": "card_payments"}, {"source": "spend_transactions"}
+_DELIVERIES = {"source": "payment_deliveries"}
 _CLICKS, _TEXT, _MARKERS = {"source": "click_lines"}, {"source": "text_lines"}, {"source": "marker_lines"}
 
 JOBS = {
@@ -121,23 +129,28 @@ JOBS = {
     "spend-upserts": JobCommand(spend.updating_report, _SPENDING),
     "segment-spend": JobCommand(spend.segment_spend, _SPENDING, ["accounts"]),
     "account-totals": JobCommand(spend.account_totals, _SPENDING),
-    "fraud-alerts": JobCommand(fraud.alerts, _PAYMENTS, [*_RULE, "sink"]),
+    "fraud-alerts": JobCommand(fraud.alerts, _PAYMENTS, [*_RULE, "sink", "max_lag"]),
+    "fraud-revisions": JobCommand(revised_alerts, _DELIVERIES, [*_RULE, "sink"]),
     "fraud-notifications": JobCommand(fraud.notifications, _PAYMENTS, [*_RULE, "sink", "quiet"]),
     "spend-after-alerts": JobCommand(
-        fraud.spend_after_alerts, {**_PAYMENTS, "transactions": "spend_transactions"}, [*_RULE, "horizon"]
+        fraud.spend_after_alerts, {**_PAYMENTS, "transactions": "spend_transactions"}, [*_RULE, "horizon", "patience"]
     ),
     "land-payments": JobCommand(fraud.landing, _PAYMENTS),
+    "reorder": JobCommand(sequencing_job, _DELIVERIES, ["wait"]),
     "click-metrics": JobCommand(clicks.metrics, _CLICKS, ["tolerance", "wall_clock"]),
     "click-bursts": JobCommand(clicks.bursts, _CLICKS, ["gap", "tolerance", "wall_clock"]),
-    "leaderboard": JobCommand(clicks.leaderboard, _CLICKS, ["count", "width", "tolerance"]),
+    "leaderboard": JobCommand(clicks.leaderboard, _CLICKS, ["count", "width"]),
     "active-users": JobCommand(clicks.active_users, _CLICKS, ["tolerance"]),
     "word-count": JobCommand(words.word_count, _TEXT, ["width", "tolerance"]),
     "wall-clock-word-count": JobCommand(words.wall_clock_word_count, _TEXT, ["width"]),
     "guarded-word-count": JobCommand(words.guarded_word_count, _TEXT, ["forbidden", "width", "tolerance"]),
     "word-totals": JobCommand(words.word_totals, _TEXT),
-    "keyword-watch": JobCommand(keywords.keyword_watch, {**_TEXT, "updates": "keyword_updates"}, ["initial"]),
+    "keyword-watch": JobCommand(
+        keywords.keyword_watch, {**_TEXT, "updates": "keyword_updates"}, ["initial", "patience"]
+    ),
     "durations": JobCommand(markers.durations, _MARKERS, ["limit"]),
     "timeouts": JobCommand(markers.timeouts, _MARKERS, ["limit"]),
+    "attempts": JobCommand(markers.attempts, _MARKERS, ["lease"]),
     "running-total": JobCommand(feeds.running_total, {"source": "number_feed"}, ["factor"], until="end"),
     "poll": JobCommand(polls.landing, {}, ["source_options"]),
     "poll-changes": JobCommand(polls.changes, {"source": "spend_polls"}),
@@ -165,7 +178,7 @@ def _build_job(spark: SparkSession, command: JobCommand, folders: JobFolders, **
     text, reorder, wall_clock = (given.pop(name, None) for name in ("text", "reorder", "wall_clock"))
     for argument, feed in command.inputs.items():
         stream, preparing = _open_feed(spark, given.pop(argument), feed, folders.stage(argument), text, reorder)
-        streams.append(on_wall_clock(stream) if wall_clock else stream)
+        streams.append(stream)
         stages += preparing
     given = {name: dict(value) if isinstance(value, list) else value for name, value in given.items()}
     if rule := {name: given.pop(name) for name in _RULE if name in given}:
@@ -174,7 +187,12 @@ def _build_job(spark: SparkSession, command: JobCommand, folders: JobFolders, **
         given["sink"] = HttpSink(given["sink"])
     if "accounts" in given:
         given["accounts"] = spark.read.parquet(given["accounts"])
-    return command.build(*(streams or [spark]), folders=folders, **given).after(*stages)
+    if (text or wall_clock or reorder) and "tolerance" in command.parameters:
+        # Stamping or reordering leaves the feed in order, so windows can close as soon as its time passes them.
+        given.setdefault("tolerance", timedelta(0))
+    build = partial(command.build, folders=folders, **given)
+    job = on_wall_clock(streams[0], build, folders) if wall_clock else build(*(streams or [spark]))
+    return job.after(*stages)
 
 
 def run_job(
@@ -189,9 +207,8 @@ def run_job(
     **given,
 ) -> None:
     job = _build_job(spark, command, JobFolders(output, state or f"{output}/_state"), **given)
-    with_restarts((lambda: job.run(interval)) if until == "stopped" else job.catch_up, restarts, restart_delay)
-    if until == "end":
-        job.finish()
+    runs = {"stopped": partial(job.run, interval), "caught-up": job.catch_up, "end": job.run_to_end}
+    with_restarts(runs[until], restarts, restart_delay)
 
 
 def run_query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -225,7 +242,7 @@ def _add_job_arguments(parser: ArgumentParser, command: JobCommand) -> None:
     inputs = list(command.inputs.values())
     if inputs and all(feed in _LINE_COLUMNS for feed in inputs):
         parser.add_argument("--text", action="store_true", help="read text files or socket://HOST:PORT, stamping lines")
-    if len(inputs) == 1 and " ts " in SCHEMAS[inputs[0]]:
+    if inputs and all(SCHEMAS[feed].startswith("seq BIGINT, ts ") for feed in inputs):
         parser.add_argument("--reorder", **_SPAN, help="how long to wait for stamped rows that are stored out of order")
     signature = inspect.signature(command.build).parameters
     for name in command.parameters:

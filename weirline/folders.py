@@ -3,6 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,6 +44,17 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.rpartition("/")[2] for entry in listing.split("\0") if entry]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    files, location = _locate(spark, path)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.write(files, location, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     files, location = _locate(spark, source)
     if not files.rename(location, _locate(spark, target)[1]):
@@ -85,14 +98,16 @@ def follow(spark: SparkSession, path: str, schema: T.StructType | str, file_form
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names. A local session that names none gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weirline-"))
+    temporary = OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "weirline")
+    temporary.discard_at_exit()
+    context.setCheckpointDir(temporary.path)
     return context.getCheckpointDir()
 
 

@@ -1,12 +1,12 @@
 """Aggregates over fixed time windows and sessions, on tables and on streams."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.functions.time import duration, from_instant, interval, to_instant, window_start
+from weirline.functions.time import duration, from_instant, interval, moment, to_instant, window_start
 
 # How many gaps' worth of one key's activity a single task merges before sessions are stitched together.
 _GAPS_PER_BLOCK = 360
@@ -57,9 +57,9 @@ def windowed(
 
 
 def _merge_touching(spans: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Merge the spans of a group that overlap or touch. No span may lie inside another."""
+    """Merge the spans of a group that overlap or touch."""
     in_time = Window.partitionBy(*group).orderBy("session_start")
-    apart = F.col("session_start") > F.lag("session_end").over(in_time)
+    apart = F.col("session_start") > F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("_apart", apart)
         .withColumn("_session", F.count_if("_apart").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
@@ -88,3 +88,10 @@ def session_counts(rows: DataFrame, keys: Sequence[str], gap: timedelta, time: s
     complete = (start >= block_start + reach) & (end < block_start + interval(block))
     stitched = _merge_touching(in_blocks.withColumn("_complete", F.when(complete, start)), [*keys, "_complete"])
     return stitched.select(*keys, "session_start", "session_end", "count")
+
+
+def extend_sessions(earlier: DataFrame, sessions: DataFrame, keys: Sequence[str], latest_end: datetime) -> DataFrame:
+    """Merge two results of ``session_counts``. Sessions that start after the ``earlier`` ones' ``latest_end`` meet none."""
+    start = F.col("session_start")
+    both = sessions.unionByName(earlier).withColumn("_alone", F.when(start > moment(latest_end), start))
+    return _merge_touching(both, [*keys, "_alone"]).select(*sessions.columns)

@@ -1,5 +1,6 @@
 """Live jobs on a stream of raw click lines. Malformed lines are dropped without stopping anything."""
 
+import math
 from datetime import timedelta
 from functools import partial
 
@@ -7,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.functions.text import pair_line
-from weirline.functions.time import HOUR, duration
+from weirline.functions.time import HOUR, MINUTE, micros
 from weirline.operators.ranking import top_per_group
-from weirline.operators.windows import watermarked, windowed, with_bounds
+from weirline.operators.windows import windowed
 from weirline.plans.clicks.parse import identified, parse_clicks
 from weirline.plans.clicks.reports import BURST_GAP, KEYED_WINDOW, SITE_KEY, SKETCH_BITS, TOTAL_WINDOW, counted_clicks
 from weirline.sinks.output import Output
-from weirline.sinks.tables import KeyedTable
+from weirline.sinks.tables import HourlyTable, KeyedTable
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.windows import ARRIVAL_TOLERANCE, tally_job, upsert_job, watermarked_counts_job
+from weirline.streaming.ordered import behind
+from weirline.streaming.wall_clock import on_wall_clock
+from weirline.streaming.windows import session_job, tally_job, upsert_job
 
 LEADERBOARD_STEP = timedelta(minutes=15)
 
@@ -25,62 +28,64 @@ def metrics(
     folders: JobFolders,
     keyed_width: timedelta = KEYED_WINDOW,
     total_width: timedelta = TOTAL_WINDOW,
-    tolerance: timedelta = ARRIVAL_TOLERANCE,
+    tolerance: timedelta | None = None,
 ) -> StreamJob:
-    """Publish final click counts per user, per article and overall, also as ``(key,count)`` lines per metric."""
+    """Publish final click counts per user, per article and overall, also as ``(key,count)`` lines per metric.
+
+    Counts are final at the end of the input or, with a ``tolerance``, once the stream is that far past their window.
+    """
     occurrences = partial(counted_clicks, keyed_width=keyed_width, total_width=total_width)
     output = Output(lines.sparkSession, folders.output, pair_line("key", "count"), lines_by=["metric"])
     return tally_job(lines, occurrences, output, folders, tolerance)
 
 
-def bursts(
-    lines: DataFrame, folders: JobFolders, gap: timedelta = BURST_GAP, tolerance: timedelta = ARRIVAL_TOLERANCE
+def wall_clock_metrics(
+    lines: DataFrame, folders: JobFolders, keyed_width: timedelta = KEYED_WINDOW, total_width: timedelta = TOTAL_WINDOW
 ) -> StreamJob:
-    """Append each burst of clicks, per article and for the whole site, once more than ``gap`` has ended it."""
-    fan_out = f"stack(2, 'article', article_id, 'site', '{SITE_KEY}') AS (scope, key)"
-    # A click at a session's very end still joins it, so the watermark must stay strictly behind.
-    clicks = parse_clicks(watermarked(lines, "ts", max(tolerance, timedelta(milliseconds=1))))
-    counts = clicks.selectExpr("ts", fan_out).groupBy("scope", "key", F.session_window("ts", duration(gap))).count()
-    present = partial(with_bounds, window="session_window", prefix="session")
-    return watermarked_counts_job(counts, present, Output(lines.sparkSession, folders.output), folders)
+    """Publish the click counts in windows of the real clock, which close on time even while no line arrives."""
+    return on_wall_clock(lines, lambda stamped: metrics(stamped, folders, keyed_width, total_width, timedelta(0)), folders)
+
+
+def bursts(lines: DataFrame, folders: JobFolders, gap: timedelta = BURST_GAP, tolerance: timedelta = MINUTE) -> StreamJob:
+    """Append each burst of clicks, per article and for the whole site, once more than ``gap`` has ended it.
+
+    Clicks may be stored up to ``tolerance`` out of order. Lines that are later still go to the table ``late``.
+    """
+
+    def scoped(rows: DataFrame) -> DataFrame:
+        return parse_clicks(rows).selectExpr("ts", f"stack(2, 'article', article_id, 'site', '{SITE_KEY}') AS (scope, key)")
+
+    return session_job(lines, scoped, gap, Output(lines.sparkSession, folders.output), folders, tolerance)
 
 
 def leaderboard(
-    lines: DataFrame,
-    folders: JobFolders,
-    count: int = 10,
-    width: timedelta = HOUR,
-    slide: timedelta = LEADERBOARD_STEP,
-    tolerance: timedelta | None = None,
+    lines: DataFrame, folders: JobFolders, count: int = 10, width: timedelta = HOUR, slide: timedelta = LEADERBOARD_STEP
 ) -> StreamJob:
     """Keep the most clicked articles of every sliding window current in a stored table.
 
-    Counts only grow, so a window's new leaders are among its old ones and the articles that the batch changed.
-    With a ``tolerance``, older windows are frozen and their counts forgotten.
+    A click is counted once, in its pane: the stretch between two window edges. Panes are filed by hour, and a batch
+    reads and ranks only the windows that it changes. No line is too late.
     """
     board = KeyedTable(lines.sparkSession, folders.output, ["window_start", "rank"])
+    panes = HourlyTable(lines.sparkSession, f"{folders.state}/panes")
+    pane, reach = timedelta(microseconds=math.gcd(micros(width), micros(slide))), math.ceil(width / HOUR)
     window = ["window_start", "window_end"]
-    clicks = F.count("*").alias("clicks")
-    counts = windowed(parse_clicks(lines), ["article_id"], width, clicks, slide=slide, tolerance=tolerance)
-
-    def leaders(candidates: DataFrame) -> DataFrame:
-        ranked = top_per_group(candidates, window, [F.desc("clicks"), "article_id"], count)
-        return ranked.select(*window, "rank", "article_id", "clicks")
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        candidates = leaders(changed).withColumn("changed", F.lit(True))
-        if batch_id:
-            candidates = candidates.unionByName(board.read(), allowMissingColumns=True)
-        touched = (
-            candidates.repartition(*window)
-            .groupBy(*window, "article_id")
-            .agg(F.max("clicks").alias("clicks"), F.max("changed").alias("changed"))
-            .withColumn("changed", F.expr("max(changed) OVER (PARTITION BY window_start, window_end)"))
-            .where("changed")
-        )
-        board.upsert(leaders(touched), batch_id)
-
-    return StreamJob(counts, on_batch, board.read, folders, mode="update")
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        counted = windowed(parse_clicks(rows), ["article_id"], pane, F.count("*").alias("clicks"))
+        fresh = counted.selectExpr("window_start AS ts", "article_id", "clicks").persist()
+        try:
+            near = {hour + shift for hour in panes.hours_of(fresh, F.col("ts")) for shift in range(-reach, reach + 1)}
+            known = behind(panes.read(near, before=batch_id), fresh)
+            changed = windowed(fresh, [], width, F.count("*"), slide=slide)
+            sums = windowed(known, ["article_id"], width, F.sum("clicks").alias("clicks"), slide=slide)
+            ranked = top_per_group(sums, window, [F.desc("clicks"), "article_id"], count)
+            board.upsert(ranked.join(changed, window, "left_semi").select(*window, "rank", "article_id", "clicks"), batch_id)
+            panes.append(fresh, F.col("ts"), batch_id)
+        finally:
+            fresh.unpersist()
+
+    return StreamJob(lines, on_batch, board.read, folders)
 
 
 def active_users(lines: DataFrame, folders: JobFolders, tolerance: timedelta | None = None) -> StreamJob:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.folders import materialize, scratch
+from weirline.functions.time import SECOND
 from weirline.operators.windows import session_counts, tally
 from weirline.plans.clicks import jobs, models, reports
 from weirline.plans.clicks.parse import identified, parse_clicks
@@ -10,6 +11,8 @@ from weirline.sources.replay import Replay
 from weirline.sources.tables import read_table
 from weirline.streaming.job import JobFolders
 
+_LIVE_SECONDS = 21
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "click_lines")
@@ -25,6 +28,13 @@ def click_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.through(jobs.metrics(replay.stream, JobFolders.scratch(spark)))
 
 
+def wall_clock_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines fed in live and counted in windows of the real clock. The last windows close while the feed idles."""
+    replay = Replay(_lines(spark, data_dir), deliveries=_LIVE_SECONDS + 1)
+    job = jobs.wall_clock_metrics(replay.stream, JobFolders.scratch(spark))
+    return replay.live(job, _LIVE_SECONDS * SECOND, reports.TOTAL_WINDOW)
+
+
 def click_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of clicks per article and for the site, emitted by the stream as they end."""
     replay = Replay(_lines(spark, data_dir))
@@ -78,6 +88,11 @@ def click_flood_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flood_users(_clicks(spark, data_dir))
 
 
+def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day's new readers, how many click again on each later day."""
+    return reports.retention(_clicks(spark, data_dir))
+
+
 def article_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where readers go next from each article."""
     return reports.transitions(_clicks(spark, data_dir))

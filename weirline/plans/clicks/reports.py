@@ -148,3 +148,22 @@ def estimate_readers(sketches: DataFrame) -> DataFrame:
     )
     both = sketches.unionByName(overall, allowMissingColumns=True)
     return both.select("article_id", "day", "clicks", F.hll_sketch_estimate("sketch").alias("readers"))
+
+
+def retention(clicks: DataFrame) -> DataFrame:
+    """For the users who first clicked on each day, how many were active on it and on every day up to the newest."""
+    days = identified(clicks).groupBy("user_id").agg(F.collect_set(F.col("ts").cast("date")).alias("days"))
+    active = materialize(days.selectExpr("array_min(days) AS cohort_day", "explode(days) AS day").groupBy("cohort_day", "day").count())
+    newest = F.lit(active.agg(F.max("day")).first()[0]).cast("date")
+    return (
+        active.where("day = cohort_day")
+        .select("cohort_day", F.col("count").alias("cohort_users"), F.explode(F.sequence("day", newest)).alias("day"))
+        .join(active, ["cohort_day", "day"], "left")
+        .selectExpr(
+            "cohort_day",
+            "datediff(day, cohort_day) AS days_since",
+            "cohort_users",
+            "coalesce(count, 0) AS active_users",
+            "coalesce(count, 0) / cohort_users AS retention",
+        )
+    )

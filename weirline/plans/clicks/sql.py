@@ -106,3 +106,15 @@ SELECT from_article, to_article, count(*) AS moves, count(DISTINCT user_id) AS u
 FROM moves
 GROUP BY from_article, to_article
 """
+
+RETENTION = f"""
+WITH {CLICKS},
+active AS (SELECT DISTINCT user_id, ts::DATE AS day FROM clicks WHERE user_id <> ''),
+readers AS (SELECT user_id, min(day) AS cohort_day FROM active GROUP BY ALL),
+chances AS (
+    SELECT *, unnest(range((SELECT max(day) FROM active) - cohort_day + 1))::INT AS days_since FROM readers
+)
+SELECT cohort_day, days_since, count(*) AS cohort_users, count(day) AS active_users, count(day) / count(*) AS retention
+FROM chances LEFT JOIN active ON active.user_id = chances.user_id AND day = cohort_day + days_since
+GROUP BY ALL
+"""

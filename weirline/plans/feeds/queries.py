@@ -6,6 +6,7 @@ from weirline.plans.feeds import jobs, reports
 from weirline.sources.replay import Replay
 from weirline.sources.tables import read_table
 from weirline.streaming.job import JobFolders
+from weirline.streaming.reorder import sequencing_job
 
 MONITORED_FEEDS = ("card_payments", "spend_transactions", "click_lines", "text_lines", "marker_lines")
 
@@ -16,6 +17,13 @@ def running_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.through(jobs.running_total(replay.stream, JobFolders.scratch(spark)))
 
 
+def feed_reorder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment deliveries put back into arrival order with a minute's wait, across a stop and a restart."""
+    replay, folders = Replay(read_table(spark, data_dir, "payment_deliveries"), "stored_at"), JobFolders.scratch(spark)
+    replay.play(sequencing_job(replay.stream, folders), share=0.5)
+    return replay.through(sequencing_job(replay.stream, folders))
+
+
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of over a minute in which an input feed delivered nothing."""
     return reports.silences({name: read_table(spark, data_dir, name) for name in MONITORED_FEEDS})

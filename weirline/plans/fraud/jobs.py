@@ -1,79 +1,76 @@
 """Live jobs on the payment feed."""
 
-import logging
-from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline.functions.numbers import is_finite
-from weirline.functions.time import DAY, HOUR, interval, moment
+from weirline.functions.time import DAY, HOUR, interval
 from weirline.operators.as_of import join_as_of
-from weirline.operators.bundles import bundle
+from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import ARRIVAL
+from weirline.operators.throttle import throttled
 from weirline.plans.fraud.rule import ANY_TIME, FraudRule, alerts_among, paired, without_copies
 from weirline.sinks.http import HttpSink
 from weirline.sinks.output import Output
-from weirline.sinks.tables import BatchTable
+from weirline.sinks.tables import BatchTable, HourlyTable
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.keyed import KeyContext, KeyedLogic, process_keyed
-from weirline.streaming.ordered import Batch, emitted_rows, ordered_job
+from weirline.streaming.ordered import Batch, KeyedState, behind, emitted_rows, is_past, ordered_job
+from weirline.streaming.two_feeds import PATIENCE, Turn, in_step_job
 
 PAYMENT_COLUMNS = ("seq", "ts", "account_id", "amount")
 
-log = logging.getLogger(__name__)
+# Under a rule with a time limit, how far an account may lag behind the newest payment of the whole feed.
+MAX_LAG = DAY
 
 
-def _detect(batch: Batch, rule: FraudRule) -> tuple[DataFrame, DataFrame]:
-    """The alerts in a batch of payments, and the payments to carry into the next batch.
+class _Detector:
+    """Pairs each account's payments across batches, remembering its last one."""
 
-    Carried are the tiny payments that may still lead to an alert, and the feed's newest ones. Those mark how
-    far the feed has come, and as it keeps arrival order, whatever comes again at or before them is a copy.
-    """
-    payments = batch.rows
-    if batch.carried is not None and (reached := batch.carried.agg(F.max(F.struct(*ARRIVAL))).first()[0]):
-        position = F.struct(moment(reached.ts).alias("ts"), F.lit(reached.seq).cast("bigint").alias("seq"))
-        payments = payments.where(F.struct(*ARRIVAL) > position)
-        if (earliest := batch.span[0]) and earliest < reached.ts:
-            log.warning("payments from %s on are skipped as copies, as the feed had reached %s", earliest, reached.ts)
+    def __init__(self, spark: SparkSession, folders: JobFolders, output: Output, rule: FraudRule, max_lag: timedelta):
+        self._last_payments = KeyedState(spark, folders, ["account_id"])
+        self._output = output
+        self._rule = rule
+        self._max_lag = max_lag
+
+    def alerts_in(self, batch: Batch) -> DataFrame:
+        rule, last = self._rule, self._last_payments.touched_by(batch, batch.rows)
+        payments = self._in_order(batch, last) if batch.lags() else batch.rows
+        pairs = batch.cache(paired(behind(last, payments)).where(rule.is_alert() | F.col("is_last")))
+        forgettable = batch.has_passed(None if rule.within is None else rule.within + self._max_lag)
+        self._last_payments.update(batch, pairs.where("is_last").select(*PAYMENT_COLUMNS), forgettable)
+        return alerts_among(pairs, rule)
 
-    waiting = rule.is_small("amount") & ~batch.has_passed(rule.within)
-    newest = ~batch.has_passed(timedelta.resolution)
-    carried = F.col("is_last") & (waiting | newest)
-    pairs = batch.cache(paired(batch.behind_carried(payments)).where(rule.is_alert() | carried))
-    return alerts_among(pairs, rule), pairs.where(carried).select(*PAYMENT_COLUMNS)
+    def _in_order(self, batch: Batch, last: DataFrame) -> DataFrame:
+        """The payments that follow their own account's last one. The others, but for copies of that one, are late."""
+        lagging, own, known = is_past(batch.reached, timedelta(0)), F.struct(*ARRIVAL), F.col("known")
+        positions = last.select("account_id", own.alias("known"))
+        compared = batch.cache(join_lookup(batch.rows.where(lagging), positions, ["account_id"], "left", spread_by=["seq"]))
+        late = F.coalesce(own < known, F.lit(False))
+        if self._rule.within is not None:
+            late |= is_past(batch.reached, self._max_lag)
+        self._output.set_aside(without_copies(compared.where(late).select(*PAYMENT_COLUMNS)), batch.id)
+        return batch.rows.where(~lagging).unionByName(compared.where(~late).drop("known"))
 
 
 def alerts(
-    payments: DataFrame, folders: JobFolders, rule: FraudRule = ANY_TIME, sink: HttpSink | None = None
+    payments: DataFrame,
+    folders: JobFolders,
+    rule: FraudRule = ANY_TIME,
+    sink: HttpSink | None = None,
+    max_lag: timedelta = MAX_LAG,
 ) -> StreamJob:
     """Raise an alert whenever a tiny payment is directly followed by a large one on the same account.
 
-    Each alert is appended once to the job's table, and posted to ``sink`` if there is one. An account has
-    state only while its last payment was tiny, and under a rule with a time limit only until that has passed.
+    Each alert is appended once to the job's table, and posted to ``sink`` if there is one. Only each account's own
+    payments need to keep their order. One that comes behind its account's last, be it late or an old copy, goes to
+    the table ``late``. Under a rule with a time limit, so does one that is ``max_lag`` behind the whole feed,
+    which allows idle accounts to be forgotten.
     """
     output = Output(payments.sparkSession, folders.output, forward=sink and sink.post_batch)
-    return ordered_job(payments.select(*PAYMENT_COLUMNS), partial(_detect, rule=rule), output, folders)
-
-
-class Throttle(KeyedLogic):
-    """Lets an account's alert through only if its last one that got through is at least ``quiet`` ago."""
-
-    output_schema = "seq BIGINT, account_id BIGINT, ts TIMESTAMP_NTZ, amount DOUBLE, held_back BIGINT"
-
-    def __init__(self, quiet: timedelta):
-        self.quiet = quiet
-
-    def on_row(self, row: Any, context: KeyContext) -> Iterator[tuple]:
-        last_sent, held_back = context.state or (None, 0)
-        if last_sent is None or row.ts - last_sent >= self.quiet:
-            context.state = (row.ts, 0)
-            yield row.seq, row.account_id, row.ts, row.large_amount, held_back
-        else:
-            context.state = (last_sent, held_back + 1)
+    detector = _Detector(payments.sparkSession, folders, output, rule, max_lag)
+    return ordered_job(payments.select(*PAYMENT_COLUMNS), lambda batch: (detector.alerts_in(batch), None), output, folders)
 
 
 def notifications(
@@ -81,14 +78,27 @@ def notifications(
 ) -> StreamJob:
     """Post alerts to ``sink``, but at most one per account within ``quiet``; each says how many were held back.
 
-    Whether an alert is sent depends on which one was sent before, so this part is sequential per account.
-    It is a second stage that sees only the alerts, while the payments are paired in parallel by the first.
+    This is a second stage that sees only the alerts, which the first appends to ``alerts`` in the output folder.
+    An account's state is the time and number of its last notification, and its number of alerts.
     """
-    detection = alerts(payments, folders.stage("alerts"), rule)
+    detection = alerts(payments, JobFolders(f"{folders.output}/alerts", folders.stage("alerts").state), rule)
     raised = emitted_rows(detection, "seq BIGINT, account_id BIGINT, ts TIMESTAMP_NTZ, large_amount DOUBLE")
+    accounts = KeyedState(detection.spark, folders, ["account_id"])
+
+    def step(batch: Batch) -> tuple[DataFrame, None]:
+        fresh = batch.rows.selectExpr("*", "1L AS alerts", "CAST(NULL AS BIGINT) AS sent_number")
+        rows = behind(accounts.touched_by(batch, fresh), fresh)
+        passed = throttled(rows, "account_id", quiet, F.col("alerts"))
+        passed = batch.cache(passed.withColumn("sent_number", F.coalesce("sent_number", "number")))
+        newest = passed.groupBy("account_id").agg(F.max("ts").alias("ts"), F.max("sent_number").alias("sent_number"))
+        accounts.update(batch, newest.join(rows.groupBy("account_id").agg(F.sum("alerts").alias("alerts")), "account_id"))
+
+        sent_before = F.lag("sent_number", default=0).over(Window.partitionBy("account_id").orderBy("number"))
+        sent = passed.withColumn("held_back", F.col("sent_number") - sent_before - 1).where("seq IS NOT NULL")
+        return sent.selectExpr("seq", "account_id", "ts", "large_amount AS amount", "held_back"), None
+
     output = Output(detection.spark, folders.output, forward=sink.post_batch)
-    sent = process_keyed(raised, ["account_id"], Throttle(quiet))
-    return StreamJob(sent, output.write, output.read, folders).after(detection)
+    return ordered_job(raised, step, output, folders).after(detection)
 
 
 def spend_after_alerts(
@@ -97,45 +107,49 @@ def spend_after_alerts(
     folders: JobFolders,
     rule: FraudRule = ANY_TIME,
     horizon: timedelta = DAY,
+    patience: timedelta = PATIENCE,
 ) -> StreamJob:
     """Flag the transactions that arrive less than ``horizon`` after an alert on their account.
 
-    The payments may run ahead of the transactions, but not behind them. The state is that of ``alerts``,
-    and the alerts whose horizon the transactions have not yet passed.
+    Either feed may run behind: a transaction waits until the payments have passed it or have been idle for
+    ``patience``. The state is that of ``alerts``, and the alerts whose horizon the transactions have not yet passed.
     """
+    output = Output(payments.sparkSession, folders.output)
+    detector = _Detector(payments.sparkSession, folders, output, rule, MAX_LAG)
 
-    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        raised, waiting = _detect(batch.part("payment"), rule)
-        known = batch.part("alert").behind_carried(raised.select("seq", "ts", "account_id"))
-        spending = batch.part("transaction")
+    def step(turn: Turn) -> tuple[DataFrame, DataFrame]:
+        known = turn.leader.behind_carried(detector.alerts_in(turn.leader).select("seq", "ts", "account_id"))
         flagged = (
-            join_as_of(spending.rows, known, "alert", ["account_id"])
+            join_as_of(turn.ready, known, "alert", ["account_id"])
             .where(F.col("ts") < F.col("alert.ts") + interval(horizon))
             .selectExpr(*PAYMENT_COLUMNS, "alert.seq AS alert_seq", "alert.ts AS alert_ts")
         )
-        return flagged, bundle(payment=waiting, alert=known.where(~spending.has_passed(horizon)))
+        return flagged, known.where(~is_past(turn.frontier, horizon))
 
-    both = bundle(payment=payments.select(*PAYMENT_COLUMNS), transaction=transactions.select(*PAYMENT_COLUMNS))
-    return ordered_job(both, step, Output(payments.sparkSession, folders.output), folders)
+    feeds = (feed.select(*PAYMENT_COLUMNS) for feed in (payments, transactions))
+    return in_step_job(*feeds, step, output, folders, patience)
 
 
 def landing(payments: DataFrame, folders: JobFolders) -> StreamJob:
     """Store each payment exactly once: in ``payments`` if its amount is finite, otherwise in ``quarantine``.
 
-    The tables themselves are the memory of what has been seen, so a copy is recognised however late it
-    comes and no state grows. The lookup reads only the row groups that overlap the batch's range of ``seq``.
+    The numbers seen so far are filed by the hour of their ``ts``, which a copy shares. So a copy is recognised
+    however late it comes, and a batch reads only the hours that it touches.
     """
-    landed = BatchTable(payments.sparkSession, f"{folders.output}/payments")
-    quarantine = BatchTable(payments.sparkSession, f"{folders.output}/quarantine")
-    usable = is_finite(F.col("amount"))
+    spark = payments.sparkSession
+    landed, quarantine = (BatchTable(spark, f"{folders.output}/{name}") for name in ("payments", "quarantine"))
+    seen, usable = HourlyTable(spark, f"{folders.state}/seen"), is_finite(F.col("amount"))
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-        for table, belongs in ((landed, usable), (quarantine, ~usable)):
-            fresh = without_copies(rows.where(belongs))
-            if batch_id:
-                stored = table.read().select("seq").where(F.col("seq").between(lowest, highest))
-                fresh = fresh.join(stored, "seq", "left_anti")
-            table.append(fresh, batch_id)
+        fresh = without_copies(rows)
+        if (known := seen.read(seen.hours_of(rows, F.col("ts")), before=batch_id)) is not None:
+            fresh = fresh.join(known, "seq", "left_anti")
+        fresh.persist()
+        try:
+            landed.append(fresh.where(usable), batch_id)
+            quarantine.append(fresh.where(~usable), batch_id)
+            seen.append(fresh.select("seq", "ts"), F.col("ts"), batch_id)
+        finally:
+            fresh.unpersist()
 
     return StreamJob(payments.select(*PAYMENT_COLUMNS), on_batch, landed.read, folders)

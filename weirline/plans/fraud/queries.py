@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.folders import scratch
-from weirline.plans.fraud import jobs, model, reports
+from weirline.plans.fraud import jobs, model, reports, revisions
 from weirline.plans.fraud.rule import WITHIN_A_MINUTE
 from weirline.sinks.http import StandInReceiver
 from weirline.sources.replay import Replay
@@ -27,6 +27,13 @@ def fraud_alerts_within_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.through(jobs.alerts(replay.stream, JobFolders.scratch(spark), WITHIN_A_MINUTE))
 
 
+def fraud_alert_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of alerts that late payments raise or withdraw, across a stop and a restart."""
+    replay, folders = Replay(read_table(spark, data_dir, "payment_deliveries"), "stored_at"), JobFolders.scratch(spark)
+    replay.play(revisions.revised_alerts(replay.stream, folders), share=0.5)
+    return replay.through(revisions.revised_alerts(replay.stream, folders))
+
+
 def fraud_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that are posted to a stand-in receiver: at most one per account within an hour."""
     replay = Replay(_payments(spark, data_dir))

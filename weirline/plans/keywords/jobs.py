@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.operators.bundles import bundle
 from weirline.plans.keywords.reports import INITIAL_KEYWORD, MatchRule, substring, watch
 from weirline.sinks.output import Output
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.ordered import Batch, ordered_job
+from weirline.streaming.ordered import is_past
+from weirline.streaming.two_feeds import PATIENCE, Turn, in_step_job
 
 # How a match is reported: "triggering phrase", the line, "keyword", the keyword.
 MESSAGE = "触发短句:%s, 关键字：%s"
@@ -21,22 +21,23 @@ def keyword_watch(
     folders: JobFolders,
     rule: MatchRule = substring,
     initial: str = INITIAL_KEYWORD,
+    patience: timedelta = PATIENCE,
 ) -> StreamJob:
     """Write a message for every line that matches the keyword in force, which ``updates`` keeps replacing.
 
-    Updates may run ahead of the lines. One that is delivered behind them takes effect from then on, and does
-    not revise what was already written. The state is the update in force and those still in the lines' future.
+    Either feed may run behind: a line waits until the updates have passed it or have been idle for ``patience``.
+    An update that comes after that takes effect from then on. The state is the waiting lines, the update in
+    force and those still in the lines' future.
     """
 
-    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        arrived, changes = batch.part("line"), batch.part("update")
-        known = batch.cache(changes.behind_carried(changes.rows))
+    def step(turn: Turn) -> tuple[DataFrame, DataFrame]:
+        known = turn.leader.cache(turn.leader.behind_carried(turn.leader.rows.dropna()))
         message = F.format_string(MESSAGE, "value", "keyword").alias("message")
-        matches = watch(arrived.rows, known, rule, initial).select("seq", "ts", "keyword", message)
+        matches = watch(turn.ready, known, rule, initial).select("seq", "ts", "keyword", message)
 
-        reached = arrived.has_passed(timedelta(0))
+        reached = is_past(turn.frontier, timedelta(0))
         in_force = known.where(reached).agg(F.max(F.struct("ts", "seq", "keyword")).alias("last")).select("last.*")
-        return matches, bundle(update=known.where(~reached).unionByName(in_force.dropna()))
+        return matches, known.where(~reached).unionByName(in_force.dropna())
 
-    both = bundle(line=lines.select("seq", "ts", "value"), update=updates.select("seq", "ts", "keyword").dropna())
-    return ordered_job(both, step, Output(lines.sparkSession, folders.output, F.col("message")), folders)
+    feeds = updates.select("seq", "ts", "keyword"), lines.select("seq", "ts", "value")
+    return in_step_job(*feeds, step, Output(lines.sparkSession, folders.output, F.col("message")), folders, patience)

@@ -7,6 +7,8 @@ from typing import Any
 from weirline.plans.markers.parse import END, START
 from weirline.streaming.keyed import KeyContext, KeyedLogic
 
+LEASE = timedelta(minutes=30)
+
 
 class LeasedAttempts(KeyedLogic):
     """Follows each attempt at a task from its START to its outcome.
@@ -20,7 +22,7 @@ class LeasedAttempts(KeyedLogic):
     )
     restarts_when = f"marker IN ('{START}', '{END}')"
 
-    def __init__(self, lease: timedelta = timedelta(minutes=30)):
+    def __init__(self, lease: timedelta = LEASE):
         self.lease = lease
 
     def on_row(self, row: Any, context: KeyContext) -> Iterator[tuple]:

@@ -7,40 +7,48 @@ from pyspark.sql import functions as F
 
 from weirline.functions.text import pair_line
 from weirline.functions.time import interval
-from weirline.plans.markers.parse import TIME_LIMIT, completed, followed_starts, parse_markers
+from weirline.operators.ordered import with_next
+from weirline.plans.markers.attempts import LEASE, LeasedAttempts
+from weirline.plans.markers.parse import START, TIME_LIMIT, completed, followed_starts, parse_markers, starts_and_ends
 from weirline.sinks.output import Output
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.ordered import Batch, ordered_job
-
-
-def _follow(batch: Batch, limit: timedelta | None) -> tuple[DataFrame, DataFrame]:
-    """The carried and the new starts with what followed them, and those of them that stay pending."""
-    starts = batch.cache(followed_starts(batch.behind_carried(parse_markers(batch.rows))))
-    return starts, starts.where(F.isnull("next") & ~batch.has_passed(limit)).drop("next")
+from weirline.streaming.keyed import keyed_job
+from weirline.streaming.ordered import Batch, KeyedState, behind, ordered_job
 
 
 def durations(lines: DataFrame, folders: JobFolders, limit: timedelta | None = None) -> StreamJob:
     """Append each START with its END, also as a line ``(key,duration_ms)``.
 
-    With a ``limit``, a start that has been pending for that long is silently forgotten.
+    A batch takes up only its own keys. With a ``limit``, a start that has been pending for that long is forgotten.
     """
-
-    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        starts, pending = _follow(batch, limit)
-        pairs = completed(starts).drop("start_seq")
+    last_markers = KeyedState(lines.sparkSession, folders, ["key"])
+    is_start = F.col("marker") == START
+
+    def step(batch: Batch) -> tuple[DataFrame, None]:
+        markers = batch.cache(starts_and_ends(parse_markers(batch.rows)))
+        known = behind(last_markers.touched_by(batch, markers), markers)
+        followed = batch.cache(with_next(known, ["key"], ["seq", "ts", "marker"]).where(is_start | F.isnull("next")))
+        last_markers.update(batch, followed.where("next IS NULL").drop("next"), ~is_start | batch.has_passed(limit))
+        pairs = completed(followed).drop("start_seq")
         if limit is not None:
             pairs = pairs.where(F.col("duration_ms") < limit // timedelta(milliseconds=1))
-        return pairs, pending
+        return pairs, None
 
     output = Output(lines.sparkSession, folders.output, pair_line("key", "duration_ms"))
     return ordered_job(lines, step, output, folders)
 
 
+def attempts(lines: DataFrame, folders: JobFolders, lease: timedelta = LEASE) -> StreamJob:
+    """Append each attempt at a task once it is finished, is restarted or has lost its ``lease``."""
+    return keyed_job(parse_markers(lines), ["key"], LeasedAttempts(lease), folders)
+
+
 def timeouts(lines: DataFrame, folders: JobFolders, limit: timedelta = TIME_LIMIT) -> StreamJob:
     """Append each stuck task once: a START that nothing follows before the stream's time reaches its deadline."""
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        starts, pending = _follow(batch, limit)
+        starts = batch.cache(followed_starts(batch.behind_carried(parse_markers(batch.rows))))
+        pending = starts.where(F.isnull("next") & ~batch.has_passed(limit)).drop("next")
         stuck = (
             starts.withColumn("deadline", F.col("ts") + interval(limit))
             .where(F.coalesce(F.expr("next.ts >= deadline"), batch.has_passed(limit)))

@@ -42,6 +42,13 @@ def custom_keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_keyed(_markers(spark, data_dir), ["key"], LeasedAttempts())
 
 
+def custom_keyed_process_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same attempts from the live stream, with state and timers kept across a stop and a restart."""
+    replay, folders = Replay(_lines(spark, data_dir)), JobFolders.scratch(spark)
+    replay.play(jobs.attempts(replay.stream, folders), share=0.5)
+    return replay.through(jobs.attempts(replay.stream, folders))
+
+
 def start_end_duration_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every START paired with its END over the stored history."""
     return reports.durations(_markers(spark, data_dir))

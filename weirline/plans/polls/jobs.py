@@ -10,7 +10,7 @@ from weirline.plans.polls.reports import POLL_ORDER, succeeded
 from weirline.sinks.output import Output
 from weirline.sources.http import HttpSource
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.ordered import Batch, ordered_job
+from weirline.streaming.ordered import Batch, KeyedState, behind, ordered_job
 
 FEED = ("url", "request_body")
 
@@ -23,13 +23,16 @@ def landing(spark: SparkSession, source_options: Mapping[str, str], folders: Job
 def changes(polls: DataFrame, folders: JobFolders) -> StreamJob:
     """Pass on a successful, non-empty answer only if it differs from its feed's last one, which is the state."""
     answers = polls.where(succeeded() & (F.col("body") != "")).select("poll_seq", "fetched_at", *FEED, "body")
+    last_answers = KeyedState(polls.sparkSession, folders, FEED)
 
-    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
+    def step(batch: Batch) -> tuple[DataFrame, None]:
+        known = behind(last_answers.touched_by(batch, batch.rows), batch.rows)
         compared = batch.cache(
-            with_previous(batch.behind_carried(batch.rows), FEED, ["body"], POLL_ORDER)
+            with_previous(known, FEED, ["body"], POLL_ORDER)
             .withColumn("changed", F.expr("poll_seq IS NOT NULL AND body IS DISTINCT FROM previous.body"))
             .drop("previous")
         )
-        return compared.where("changed").select(*answers.columns), compared.where("is_last").select(*FEED, "body")
+        last_answers.update(batch, compared.where("is_last").select(*FEED, "body"))
+        return compared.where("changed").select(*answers.columns), None
 
     return ordered_job(answers, step, Output(polls.sparkSession, folders.output), folders)

@@ -13,7 +13,7 @@ from weirline.sinks.output import Output
 from weirline.sinks.tables import KeyedTable
 from weirline.sources.declared import DeclaredTables
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.ordered import Batch, ordered_job, running_sum_step
+from weirline.streaming.ordered import Batch, KeyedState, ordered_job, running_sum_step
 from weirline.streaming.windows import upsert_job
 from weirline.web.transport import Transport
 
@@ -78,5 +78,6 @@ def segment_spend(transactions: DataFrame, accounts: DataFrame, folders: JobFold
 
 def account_totals(transactions: DataFrame, folders: JobFolders) -> StreamJob:
     """Append each account's cumulative spend after every transaction, in arrival order."""
-    step = running_sum_step(F.col("amount"), ["seq", "ts", "account_id", "total"], ["account_id"])
+    totals = KeyedState(transactions.sparkSession, folders, ["account_id"])
+    step = running_sum_step(F.col("amount"), ["seq", "ts", "account_id", "total"], totals)
     return ordered_job(transactions, step, Output(transactions.sparkSession, folders.output), folders)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.folders import scratch
+from weirline.functions.time import DAY
 from weirline.plans.spend import clusters, jobs, reports
 from weirline.sinks.http import StandInReceiver
 from weirline.sinks.tables import KeyedTable, SnapshotTable
@@ -26,6 +27,11 @@ WINDOWED_SPEND = """
     FROM streamed_transactions
     GROUP BY account_id, window(transaction_time, '1 hour')
 """
+WINDOWED_COUNTS = """
+    SELECT account_id, window.start AS log_ts, count(*) AS transactions, sum(amount) AS amount
+    FROM streamed_transactions
+    GROUP BY account_id, window(transaction_time, '1 hour')
+"""
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +97,9 @@ def declared_tables_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read()
 
 
-def spend_report_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed hours of the report as a continuous SQL insert under a watermark, fed in event-time order."""
-    replay, folders = Replay(_transactions(spark, data_dir), "transaction_time"), JobFolders.scratch(spark)
+def _continuous_insert(replay: Replay, sql: str, sink_schema: str) -> DataFrame:
+    spark = replay.stream.sparkSession
+    folders = JobFolders.scratch(spark)
     tables = DeclaredTables(spark, folders)
     tables.declare_source(
         "streamed_transactions",
@@ -102,8 +108,20 @@ def spend_report_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         event_time="transaction_time",
         tolerance=reports.TOLERANCE,
     )
-    tables.declare_sink("spend_report", reports.REPORT, {"connector": "parquet", "path": folders.output})
-    return replay.through(tables.insert_job("spend_report", WINDOWED_SPEND))
+    sink = {"connector": "parquet", "path": folders.output}
+    tables.declare_sink("spend_report", sink_schema, sink, key=reports.REPORT_KEY)
+    return replay.through(tables.insert_job("spend_report", sql))
+
+
+def spend_report_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed hours of the report as a continuous SQL insert under a watermark, fed in event-time order."""
+    return _continuous_insert(Replay(_transactions(spark, data_dir), "transaction_time"), WINDOWED_SPEND, reports.REPORT)
+
+
+def continuous_sql_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A continuous SQL insert that is fed half a day of arrivals at a time, so that its watermark drops late rows."""
+    columns = "account_id BIGINT, log_ts TIMESTAMP_NTZ, transactions BIGINT, amount BIGINT"
+    return _continuous_insert(Replay(_transactions(spark, data_dir), deliveries=DAY / 2), WINDOWED_COUNTS, columns)
 
 
 def spend_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,17 @@ class ForbiddenWordError(ValueError):
     """A load was stopped because one of its lines holds the forbidden word."""
 
 
+def check_word(word: str) -> None:
+    if not word or set(word) & set(WHITE_SPACE):
+        raise ValueError(f"{word!r} is not a single word")
+
+
 def screen(lines: DataFrame, word: str = FORBIDDEN_WORD) -> tuple[DataFrame, DataFrame]:
     """Split a table or stream into its clean lines and its offending ones.
 
     An offending line gets ``token``, its first forbidden word as written, and ``hits``, their number.
     """
-    if not word or set(word) & set(WHITE_SPACE):
-        raise ValueError(f"{word!r} is not a single word")
+    check_word(word)
     found = whole_word_matches(F.col("value"), F.lit(word))
     offending = lines.where(F.size(found) > 0).withColumns({"token": F.get(found, 0), "hits": F.size(found)})
     return lines.where(F.size(found) == 0), offending

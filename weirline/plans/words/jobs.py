@@ -1,31 +1,31 @@
 """Live word counts."""
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.text import tokens, words
-from weirline.functions.time import duration
-from weirline.operators.windows import watermarked, with_bounds
-from weirline.plans.words.gate import FORBIDDEN_WORD, screen
+from weirline.functions.text import words
+from weirline.plans.words.gate import FORBIDDEN_WORD, check_word, screen
 from weirline.plans.words.reports import WINDOW, windowed_tokens
 from weirline.sinks.output import Output
 from weirline.sinks.tables import BatchTable
 from weirline.streaming.job import JobFolders, StreamJob
-from weirline.streaming.windows import ARRIVAL_TOLERANCE, on_wall_clock, tally_job, upsert_job, watermarked_counts_job
-
-
-def _count_output(lines: DataFrame, folders: JobFolders) -> Output:
-    return Output(lines.sparkSession, folders.output, F.concat_ws(" : ", "word", "count"))
+from weirline.streaming.wall_clock import on_wall_clock
+from weirline.streaming.windows import tally_job, upsert_job
 
 
 def word_count(
-    lines: DataFrame, folders: JobFolders, width: timedelta = WINDOW, tolerance: timedelta = ARRIVAL_TOLERANCE
+    lines: DataFrame, folders: JobFolders, width: timedelta = WINDOW, tolerance: timedelta | None = None
 ) -> StreamJob:
-    """Count the words of a text stream per window of arrival time and write each final ``word : count``."""
-    return tally_job(lines, partial(windowed_tokens, width=width), _count_output(lines, folders), folders, tolerance)
+    """Count the words of a text stream per window of arrival time and write each final ``word : count``.
+
+    Counts are final at the end of the input or, with a ``tolerance``, once the stream is that far past their window.
+    """
+    output = Output(lines.sparkSession, folders.output, F.concat_ws(" : ", "word", "count"))
+    return tally_job(lines, partial(windowed_tokens, width=width), output, folders, tolerance)
 
 
 def guarded_word_count(
@@ -33,27 +33,30 @@ def guarded_word_count(
     folders: JobFolders,
     forbidden: str = FORBIDDEN_WORD,
     width: timedelta = WINDOW,
-    tolerance: timedelta = ARRIVAL_TOLERANCE,
+    tolerance: timedelta | None = None,
 ) -> StreamJob:
     """As ``word_count``, but lines with the forbidden word go whole to the table ``quarantine`` instead.
 
     Failing on such a line would not help: a restart replays its batch and would fail again.
     """
-    clean, offending = screen(lines, forbidden)
+    check_word(forbidden)
+    counting = word_count(lines, folders, width, tolerance)
     quarantine = BatchTable(lines.sparkSession, f"{folders.output}/quarantine")
-    setting_aside = StreamJob(offending, quarantine.append, quarantine.read, folders.stage("quarantine"))
-    return word_count(clean, folders, width, tolerance).after(setting_aside)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        clean, offending = screen(rows.persist(), forbidden)
+        try:
+            quarantine.append(offending, batch_id)
+            counting.on_batch(clean, batch_id)
+        finally:
+            rows.unpersist()
+
+    return replace(counting, on_batch=on_batch)
 
 
 def wall_clock_word_count(lines: DataFrame, folders: JobFolders, width: timedelta = WINDOW) -> StreamJob:
     """Count words in windows of the real clock, which close on time even while no line arrives."""
-    counts = (
-        watermarked(on_wall_clock(lines), "ts", timedelta(0))
-        .select("ts", F.explode(tokens(F.col("value"))).alias("word"))
-        .groupBy("word", F.window("ts", duration(width)))
-        .count()
-    )
-    return watermarked_counts_job(counts, with_bounds, _count_output(lines, folders), folders)
+    return on_wall_clock(lines, partial(word_count, folders=folders, width=width, tolerance=timedelta(0)), folders)
 
 
 def word_totals(lines: DataFrame, folders: JobFolders) -> StreamJob:

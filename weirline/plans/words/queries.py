@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.folders import scratch
+from weirline.functions.time import SECOND
 from weirline.operators.windows import tally
 from weirline.plans.words import gate, jobs, reports
 from weirline.sources.replay import Replay
 from weirline.sources.tables import read_table
 from weirline.streaming.job import JobFolders, with_restarts
-from weirline.streaming.windows import await_wall_clock_windows
 
-_SECONDS_BETWEEN_DELIVERIES = 1
+_LIVE_SECONDS = 7
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +32,9 @@ def word_count_recoverable_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wall_clock_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines fed in live and counted in windows of the real clock. The last window closes while the feed idles."""
-    replay = Replay(_lines(spark, data_dir))
+    replay = Replay(_lines(spark, data_dir), deliveries=_LIVE_SECONDS + 1)
     job = jobs.wall_clock_word_count(replay.stream, JobFolders.scratch(spark))
-    with job.running() as (query,):
-        while replay.deliver():
-            query.awaitTermination(_SECONDS_BETWEEN_DELIVERIES)
-        await_wall_clock_windows(query, reports.WINDOW)
-    replay.discard()
-    return job.result()
+    return replay.live(job, _LIVE_SECONDS * SECOND, reports.WINDOW)
 
 
 def word_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The output folder of a job that appends its results."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from weirline.sinks.tables import BatchTable
 
+log = logging.getLogger(__name__)
+
 
 class Output:
     """Stores each batch once in ``<folder>/rows``, and passes on what was stored.
@@ -25,6 +28,7 @@ class Output:
     ):
         self.rows = BatchTable(spark, f"{folder}/rows")
         self.lines = BatchTable(spark, f"{folder}/lines", "text")
+        self.late = BatchTable(spark, f"{folder}/late")
         self._line = line
         self._lines_by = lines_by
         self._forward = forward
@@ -37,5 +41,11 @@ class Output:
         if self._forward:
             self._forward(self.rows.read(batch_id), batch_id)
 
+    def set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        """Store in ``<folder>/late`` the rows, if any, that came too late to count."""
+        if not rows.isEmpty():
+            self.late.append(rows, batch_id)
+            log.warning("batch %d has late rows, which are stored in %s", batch_id, self.late.path)
+
     def read(self) -> DataFrame:
         return self.rows.read()

@@ -5,16 +5,22 @@ not published again. So readers never see half a batch, and a batch that is retr
 stored once. Like Spark's streaming checkpoints, this needs a file system that renames folders atomically.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from bisect import bisect_right
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weirline import folders
 from weirline.folders import OwnFolder
+from weirline.functions.time import to_instant
 
 BATCH = "batch"
+_DAY, _HOUR = "day", "hour"
+_NOTES = "_notes.json"
 
 
 class BatchTable:
@@ -36,24 +42,32 @@ class BatchTable:
         names = folders.names_in(self.spark, self.path)
         return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
 
-    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> OwnFolder | None:
-        """Store ``rows`` as a batch and return its folder, or return None if the id is taken.
+    def append(
+        self, rows: DataFrame | None, batch_id: int, partition_by: Sequence[str] = (), notes: Mapping | None = None
+    ) -> OwnFolder | None:
+        """Store ``rows``, ``notes`` or both as a batch and return its folder, or return None if the id is taken.
 
         The rows are computed either way, because a stateful stream saves its state only while they are.
         """
         pending = OwnFolder(self.spark, self.path, "_pending")
         try:
-            rows.write.save(pending.path, self._format, "append", list(partition_by) or None)
+            if rows is not None:
+                rows.write.save(pending.path, self._format, "append", list(partition_by) or None)
+                self._schema = rows.schema
+            if notes is not None:
+                folders.write_text(self.spark, f"{pending.path}/{_NOTES}", json.dumps(notes))
         except Exception:
             pending.discard()
             raise
-        self._schema = rows.schema
         if self.has(batch_id):
             pending.discard()
             return None
         pending.publish_as(self._folder(batch_id))
         return pending
 
+    def notes(self, batch_id: int) -> dict:
+        return json.loads(folders.read_text(self.spark, f"{self._folder(batch_id)}/{_NOTES}"))
+
     def read_numbered(self, batch_ids: Sequence[int] = ()) -> DataFrame:
         """The rows of the given batches, or of all, each with its batch's id."""
         reader = self.spark.read.format(self._format).options(basePath=self.path, lineSep="\n")
@@ -69,6 +83,69 @@ class BatchTable:
         return folders.follow(self.spark, folders.make(self.spark, self.path), schema, self._format)
 
 
+class HourlyTable:
+    """A table that only grows, filed by a time, so that a lookup reads only the hours that it needs.
+
+    Hours and days are counted from the epoch. A batch has a folder under each day that it touches, whose name
+    ends in a bit mask of its hours there. A retry of a batch adds the days that are missing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @staticmethod
+    def _hour(time: Column) -> Column:
+        return F.floor(F.unix_seconds(to_instant(time)) / 3600).alias(_HOUR)
+
+    def _days_in(self, folder: str) -> list[int]:
+        names = folders.names_in(self.spark, folder)
+        return sorted(int(name.removeprefix(f"{_DAY}=")) for name in names if name.startswith(f"{_DAY}="))
+
+    def _filed(self, days: Collection[int]) -> Iterator[tuple[str, int, set[int]]]:
+        """The path, batch id and hours of each folder of these days."""
+        for day in days:
+            for name in folders.names_in(self.spark, f"{self.path}/{_DAY}={day}"):
+                batch_id, mask = name.split("-")
+                hours = {24 * day + hour for hour in range(24) if int(mask, 16) >> hour & 1}
+                yield f"{self.path}/{_DAY}={day}/{name}", int(batch_id), hours
+
+    def hours_of(self, rows: DataFrame, time: Column) -> list[int]:
+        """The different hours in which the ``time`` of ``rows`` falls."""
+        return [hour for (hour,) in rows.select(self._hour(time)).distinct().collect()]
+
+    def next_after(self, hours: Collection[int]) -> set[int]:
+        """For each of ``hours``, the next one that has rows, if there is any."""
+        days = {hour // 24 for hour in hours}
+        near = self._filed(days | _successors(days, self._days_in(self.path)))
+        return _successors(hours, sorted({hour for *_, filled in near for hour in filled}))
+
+    def append(self, rows: DataFrame, time: Column, batch_id: int) -> None:
+        pending, written = OwnFolder(self.spark, self.path, "_pending"), Observation()
+        filed = rows.select("*", self._hour(time)).withColumn(_DAY, F.floor(F.col(_HOUR) / 24))
+        try:
+            filed.observe(written, F.collect_set(_HOUR).alias("hours")).write.parquet(pending.path, "append", _DAY)
+            for day in self._days_in(pending.path):
+                mask = sum(1 << hour % 24 for hour in written.get["hours"] if hour // 24 == day)
+                target = f"{folders.make(self.spark, f'{self.path}/{_DAY}={day}')}/{batch_id}-{mask:06x}"
+                if not folders.exists(self.spark, target):
+                    folders.rename(self.spark, f"{pending.path}/{_DAY}={day}", target)
+        finally:
+            pending.discard()
+
+    def read(self, hours: Collection[int], before: int) -> DataFrame | None:
+        """What the batches ``before`` one have stored in ``hours``; None if there is nothing."""
+        filed = self._filed({hour // 24 for hour in hours})
+        wanted = [path for path, batch_id, filled in filed if batch_id < before and not filled.isdisjoint(hours)]
+        if not wanted:
+            return None
+        return self.spark.read.parquet(*wanted, recursiveFileLookup=True).where(F.col(_HOUR).isin(*hours)).drop(_HOUR)
+
+
+def _successors(values: Collection[int], in_order: list[int]) -> set[int]:
+    return {in_order[place] for value in values if (place := bisect_right(in_order, value)) < len(in_order)}
+
+
 class SnapshotTable:
     """A table whose every version replaces the one before."""
 
@@ -79,18 +156,21 @@ class SnapshotTable:
     def versions(self) -> list[int]:
         return self._versions.batch_ids()
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame | None, version: int | None = None, notes: Mapping | None = None) -> None:
         """Store a new version. Of those written through this object, the last two are kept.
 
         The one before the newest serves readers that are under way, and a retry of the newest.
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        if folder := self._versions.append(rows, version):
+        if folder := self._versions.append(rows, version, notes=notes):
             self._written.append(folder)
         if len(self._written) > 2:
             self._written.pop(0).discard()
 
+    def notes(self, version: int) -> dict:
+        return self._versions.notes(version)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The given version, or the newest."""
         return self._versions.read(max(self.versions(), default=0) if version is None else version)
@@ -115,33 +195,39 @@ class KeyedTable:
         """The batches applied so far."""
         return self._changes.batch_ids()
 
-    def _unsettled(self) -> tuple[int | None, list[int]]:
+    def _unsettled(self, before: float = math.inf) -> tuple[int | None, list[int]]:
         """The last snapshot's version, and the batches applied since."""
-        snapshot = max(self._snapshots.versions(), default=None)
-        return snapshot, [batch_id for batch_id in self.batch_ids() if snapshot is None or batch_id > snapshot]
+        snapshot = max((version for version in self._snapshots.versions() if version < before), default=None)
+        since = -math.inf if snapshot is None else snapshot
+        return snapshot, [batch_id for batch_id in self.batch_ids() if since < batch_id < before]
 
-    def _history(self) -> DataFrame:
-        snapshot, recent = self._unsettled()
+    def _history(self, before: float = math.inf) -> DataFrame:
+        snapshot, recent = self._unsettled(before)
         if snapshot is None:
             return self._changes.read_numbered(recent)
         settled = self._snapshots.read(snapshot).withColumn(BATCH, F.lit(snapshot))
         return settled.unionByName(self._changes.read_numbered(recent)) if recent else settled
 
-    def read(self) -> DataFrame:
-        history = self._history()
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows as they are, or as they were ``before`` the newest batch, given by its id."""
+        history = self._history(before)
         columns = [column for column in history.columns if column != BATCH]
         newest = [F.max_by(column, BATCH).alias(column) for column in columns if column not in self.key]
         return history.groupBy(*self.key).agg(F.max(BATCH), *newest).select(*columns)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace or insert ``rows``, which hold each key once. A batch that comes again changes nothing."""
+    def upsert(self, rows: DataFrame, batch_id: int, obsolete: Column | None = None) -> None:
+        """Replace or insert ``rows``, which hold each key once. A batch that comes again changes nothing.
+
+        If a snapshot is due, it leaves out the rows that are ``obsolete``.
+        """
         applied = self.batch_ids()
         if applied and batch_id < applied[-1] and batch_id not in applied:
             raise ValueError(f"batch {batch_id} cannot be applied after batch {applied[-1]}")
         if folder := self._changes.append(rows, batch_id):
             self._written.append(folder)
         if len(self._unsettled()[1]) >= self._snapshot_every:
-            self._snapshots.replace(self.read(), self.batch_ids()[-1])
+            current = self.read() if obsolete is None else self.read().where(~obsolete)
+            self._snapshots.replace(current, self.batch_ids()[-1])
         if len(self._written) > 2 * self._snapshot_every:
             self._written.pop(0).discard_contents()
 

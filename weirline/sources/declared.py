@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from weirline.folders import follow
 from weirline.functions.json import check_supported
-from weirline.functions.time import from_instant
+from weirline.functions.time import arrival_time, from_instant
 from weirline.operators.decode import decodable_rows
 from weirline.operators.windows import watermarked
 from weirline.sinks.http import HttpSink
@@ -35,7 +35,10 @@ _ARRIVAL_FIELDS = (T.StructField("ts", T.TimestampNTZType()), T.StructField("seq
 
 @dataclass(frozen=True)
 class SourceTable:
-    """``rows`` has the declared columns, and the arrival stamps ``ts`` and ``seq`` (null if the data has none)."""
+    """``rows`` has the declared columns, and the arrival stamps ``ts`` and ``seq``.
+
+    Where the data has no stamps, ``ts`` is the time of the batch that read the row, and ``seq`` is null.
+    """
 
     rows: DataFrame
     event_time: str | None
@@ -132,6 +135,8 @@ class DeclaredTables:
         stamps = [field for field in _ARRIVAL_FIELDS if field.name not in fields.names]
         if connector == "parquet":
             rows = self._read_files(rest["path"], T.StructType([*fields, *stamps]))
+            if "ts" not in fields.names:
+                rows = rows.withColumn("ts", F.coalesce("ts", arrival_time()))
         else:
             responses = self._poll(name, rest) if connector == "http" else self._read_files(rest["path"], RESPONSES)
             bodies = responses.selectExpr("fetched_at AS ts", "poll_seq AS seq", "body AS _body").drop(*fields.names)

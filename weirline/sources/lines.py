@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.folders import follow
+from weirline.folders import follow, materialize
 from weirline.functions.time import arrival_time
 from weirline.sinks.output import Output
-from weirline.streaming.job import JobFolders, StreamJob
+from weirline.streaming.job import STAMP_INTERVAL, JobFolders, StreamJob
 from weirline.streaming.ordered import Batch, ordered_job, running_sum_step
 
 _SOCKET = "socket://"
+_SIGNATURE = "\ufeff"
 
 
 def _arriving_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -22,14 +23,28 @@ def _arriving_lines(spark: SparkSession, source: str) -> DataFrame:
             raise ValueError(f"{source} is not of the form {_SOCKET}HOST:PORT")
         return spark.readStream.format("socket").options(host=host, port=port, numPartitions=1).load()
     place = ("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
-    return follow(spark, source, "value STRING", "text").select(*place, "value")
+    return follow(spark, source, "value STRING", "text").select(*place, "_metadata.file_size", "value")
+
+
+def _with_signatures(lines: DataFrame, batch: Batch) -> DataFrame:
+    """Give back the U+FEFF that Spark's reader takes from the start of a file.
+
+    It shows as three bytes that the file's lines do not account for, or two if the last line has no LF.
+    """
+    missing = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    first_line = F.min(F.when(F.col("file_block_start") == 0, F.col("line")))
+    files = lines.groupBy("file_path").agg(missing.isin(2, 3).alias("signed"), first_line.alias("line"))
+    plain = ~F.col("file_path").rlike(r"\.(bz2|deflate|gz|lz4|snappy|zst)$")
+    signed = materialize(files.where(F.col("signed") & plain).select("line", "signed"), batch.scratch())
+    value = F.when(F.col("signed"), F.concat(F.lit(_SIGNATURE), "value")).otherwise(F.col("value"))
+    return lines.join(signed, "line", "left").withColumn("value", value).drop("signed")
 
 
 def ingest_text_job(spark: SparkSession, source: str, folders: JobFolders) -> StreamJob:
     """Follow a growing folder of UTF-8 files, and store each line once with its arrival time and number.
 
-    Only LF ends a line. Lines are numbered from 1 without gaps, older files first. The stamps are made here
-    and stored, which is what lets every later job be repeated with the same result.
+    Only LF ends a line. Lines are numbered from 1 without gaps, older files first. The stamps are made here,
+    every second, and stored, which is what lets every later job be repeated with the same result.
 
     To try a job by hand, ``source`` may be ``socket://HOST:PORT``. Lines from there cannot be read again.
     """
@@ -39,6 +54,8 @@ def ingest_text_job(spark: SparkSession, source: str, folders: JobFolders) -> St
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
         # Within one block, this id rises with the lines on every read.
-        return number(replace(batch, rows=batch.rows.withColumn("line", F.monotonically_increasing_id())))
+        lines = batch.rows.withColumn("line", F.monotonically_increasing_id())
+        return number(replace(batch, rows=lines if source.startswith(_SOCKET) else _with_signatures(lines, batch)))
 
-    return ordered_job(arriving.withColumn("ts", arrival_time()), step, Output(spark, folders.output), folders)
+    job = ordered_job(arriving.withColumn("ts", arrival_time()), step, Output(spark, folders.output), folders)
+    return replace(job, pace=STAMP_INTERVAL)

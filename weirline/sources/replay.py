@@ -1,15 +1,18 @@
 """Stored history as a finite stream, to run a live job over the past."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline import folders
+from weirline.functions.time import to_instant, window_start
 from weirline.operators.bundles import bundle, unbundle
 from weirline.operators.search import SortedConstants
 from weirline.session import default_settings
-from weirline.streaming.job import StreamJob
+from weirline.streaming.job import SAVE_INTERVAL, StreamJob, wait_on
+from weirline.streaming.wall_clock import await_windows
 
 MIN_DELIVERIES = 3
 MAX_DELIVERIES = 10_000
@@ -18,22 +21,27 @@ _MIN_ROWS_PER_FILE = 30_000
 
 # A delivery turns over most of the state, so a snapshot of it is cheaper than a log of the changes.
 _SNAPSHOTS_ONLY = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}
-# For a job that closes its windows at the end of the input, batches without data would only add work.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-def _stage(table: DataFrame, clock: str, deliveries: int | None, folder: str) -> None:
-    """Write ``table`` to the subfolders ``delivery=0``, ``delivery=1`` and so on, each with a file per core."""
+def _by_quantile(table: DataFrame, clock: str, deliveries: int) -> DataFrame:
+    quantiles = F.percentile_approx(clock, [(index + 1) / deliveries for index in range(deliveries)], 10 * deliveries)
+    ends = SortedConstants.fetch(table.select(F.explode(quantiles).alias("end")), deliveries)
+    return ends.with_count(table, "delivery", lambda earlier: earlier["end"] < F.col(clock))
+
+
+def _stage(table: DataFrame, clock: str, deliveries: int | timedelta | None, folder: str) -> None:
+    """Write ``table`` to subfolders ``delivery=<number>``, each with up to a file per core."""
     rows, cores = table.count(), table.sparkSession.sparkContext.defaultParallelism
     if not rows:
         table.write.parquet(f"{folder}/delivery=0")
         return
-    if deliveries is None:
-        deliveries = min(max(math.ceil(rows / (cores * _ROWS_PER_CORE)), MIN_DELIVERIES), MAX_DELIVERIES)
-    quantiles = F.percentile_approx(clock, [(index + 1) / deliveries for index in range(deliveries)], 10 * deliveries)
-    ends = SortedConstants.fetch(table.select(F.explode(quantiles).alias("end")), deliveries)
-    numbered = ends.with_count(table, "delivery", lambda earlier: earlier["end"] < F.col(clock))
-    rows_per_file = max(math.ceil(rows / (deliveries * cores)), _MIN_ROWS_PER_FILE)
+    parts = min(max(math.ceil(rows / (cores * _ROWS_PER_CORE)), MIN_DELIVERIES), MAX_DELIVERIES)
+    if isinstance(deliveries, timedelta):
+        numbered = table.withColumn("delivery", F.unix_micros(to_instant(window_start(clock, deliveries))))
+    else:
+        parts = deliveries or parts
+        numbered = _by_quantile(table, clock, parts)
+    rows_per_file = max(math.ceil(rows / (parts * cores)), _MIN_ROWS_PER_FILE)
     numbered.write.option("maxRecordsPerFile", rows_per_file).partitionBy("delivery").parquet(folder)
 
 
@@ -42,10 +50,11 @@ class Replay:
 
     The table is split at quantiles of its clock by one parallel write, without a shuffle or a global sort.
     A delivery is any number of files that appear together in ``inbox``, the folder that ``stream`` watches.
-    Unless it is given, the number of deliveries grows with the table, which keeps micro-batches at a steady size.
+    ``deliveries`` is their number, or the epoch-aligned period of time that each covers. Unless it is given, their
+    number grows with the table, which keeps micro-batches at a steady size.
     """
 
-    def __init__(self, table: DataFrame, clock: str = "ts", deliveries: int | None = None):
+    def __init__(self, table: DataFrame, clock: str = "ts", deliveries: int | timedelta | None = None):
         self._spark = spark = table.sparkSession
         self._folder = folders.scratch(spark, "replay")
         self._staged = f"{self._folder.path}/staged"
@@ -74,8 +83,7 @@ class Replay:
     def play(self, job: StreamJob, share: float = 1.0) -> None:
         """Start or resume ``job``, feed it that share of the remaining deliveries one by one, and stop it."""
         held_back = math.floor(len(self._waiting) * (1 - share))
-        settings = _SNAPSHOTS_ONLY | (_NO_EMPTY_BATCHES if job.on_end else {})
-        with default_settings(self._spark, settings), job.running() as queries:
+        with default_settings(self._spark, _SNAPSHOTS_ONLY), job.running() as queries:
             while True:
                 for query in queries:
                     query.processAllAvailable()
@@ -85,11 +93,22 @@ class Replay:
 
     def through(self, job: StreamJob) -> DataFrame:
         """Play all that is left, tell the job that its input has ended, and return the job's result."""
-        self.play(job)
+        if not job.is_finishing:
+            self.play(job)
         job.finish()
         self.discard()
         return job.result()
 
+    def live(self, job: StreamJob, span: timedelta, width: timedelta) -> DataFrame:
+        """Feed a job on the wall clock steadily over ``span``, then idle until its windows of ``width`` have closed."""
+        pause = span / max(len(self._waiting) - 1, 1)
+        with job.running(SAVE_INTERVAL) as queries:
+            while self.deliver() and self._waiting:
+                wait_on(queries, pause)
+            await_windows(job, queries, width)
+        self.discard()
+        return job.result()
+
     def discard(self) -> None:
         """Remove the replay's own copy of the table."""
         self._folder.discard()

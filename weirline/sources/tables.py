@@ -21,6 +21,9 @@ SCHEMAS = {
     "keyword_updates": "seq BIGINT, ts TIMESTAMP_NTZ, keyword STRING",
     "marker_lines": LINES,
     "number_feed": "seq BIGINT, value INT",
+    "payment_deliveries": (
+        "delivery_no BIGINT, stored_at TIMESTAMP_NTZ, seq BIGINT, ts TIMESTAMP_NTZ, account_id BIGINT, amount DOUBLE"
+    ),
     "payment_labels": "payment_seq BIGINT, reviewed_at TIMESTAMP_NTZ, is_fraud BOOLEAN",
     "spend_polls": (
         "poll_seq BIGINT, fetched_at TIMESTAMP_NTZ, url STRING, method STRING, request_body STRING, "

@@ -8,7 +8,8 @@ from datetime import timedelta
 from time import sleep
 from typing import TypeVar
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +22,9 @@ SAVE_INTERVAL = timedelta(seconds=10)
 RESTARTS = 2
 RESTART_DELAY = timedelta(seconds=10)
 
+# How often rows are stamped with their arrival time. All rows of a batch get one stamp, so this is their precision.
+STAMP_INTERVAL = timedelta(seconds=1)
+
 # The id under which a job stores what it emits at the end of its input.
 FINAL_BATCH = 2**63 - 1
 
@@ -31,12 +35,12 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A busy key's rows are merged into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.numRecentProgressUpdates": "20",
 }
 
+_ENDING, _ENDED = "ending", "ended"
+
 Result = TypeVar("Result")
 
 log = logging.getLogger(__name__)
@@ -73,7 +77,8 @@ class StreamJob:
 
     Starting a job on folders that were used before resumes it. The last batch may then come again under
     the same id, so ``on_batch`` must be idempotent. ``result`` reads what has been produced so far.
-    ``on_end`` emits what only the end of the input can close. ``upstream`` jobs write what this one reads.
+    ``on_end``, idempotent too, emits what only the end of the input can close. ``upstream`` jobs write what this
+    one reads. A job that goes by the real time has a ``pace``, which overrides any longer interval between batches.
     """
 
     rows: DataFrame
@@ -83,14 +88,27 @@ class StreamJob:
     mode: str = "append"
     on_end: Callable[[], None] | None = None
     upstream: tuple["StreamJob", ...] = ()
+    pace: timedelta = timedelta.max
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
     @property
-    def _end_mark(self) -> str:
-        return f"{self.folders.state}/ended"
+    def _settings(self) -> dict[str, str]:
+        return _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+
+    def _is(self, mark: str) -> bool:
+        return folders.exists(self.spark, f"{self.folders.state}/{mark}")
+
+    def _mark(self, mark: str) -> None:
+        folders.make(self.spark, f"{self.folders.state}/{mark}")
+
+    @property
+    def is_finishing(self) -> bool:
+        """Whether ``finish`` was begun and did not complete. All that such a job can do is to finish."""
+        begun = self._is(_ENDING) or any(job.is_finishing or job._is(_ENDED) for job in self.upstream)
+        return begun and not self._is(_ENDED)
 
     def after(self, *upstream: "StreamJob") -> "StreamJob":
         """This job, run together with those that feed it."""
@@ -99,7 +117,9 @@ class StreamJob:
     def _claim_folders(self) -> None:
         """Make sure, before any stage writes, that the folders are new or belong to a run that can resume."""
         output, state = self.folders.output, self.folders.state
-        if folders.exists(self.spark, self._end_mark):
+        if self.is_finishing:
+            raise ValueError(f"the job in {state} was interrupted while it ended, and can only be run to its end")
+        if self._is(_ENDED):
             raise ValueError(f"the job in {state} has closed its last windows and cannot resume")
         if not folders.exists(self.spark, self.folders.checkpoint):
             # A new run numbers its batches from 0, and would take those of an earlier run for its own.
@@ -111,9 +131,8 @@ class StreamJob:
     @contextmanager
     def _query(self, **trigger) -> Iterator[StreamingQuery]:
         writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger).foreachBatch(self.on_batch)
-        settings = _STREAM_SETTINGS | {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
         # A query copies the session's settings when it starts.
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, self._settings):
             query = writer.option("checkpointLocation", self.folders.checkpoint).start()
         try:
             yield query
@@ -126,7 +145,7 @@ class StreamJob:
         self._claim_folders()
         with ExitStack() as stack:
             queries = [query for job in self.upstream for query in stack.enter_context(job.running(interval))]
-            yield [*queries, stack.enter_context(self._query(processingTime=duration(interval)))]
+            yield [*queries, stack.enter_context(self._query(processingTime=duration(min(interval, self.pace))))]
 
     def run(self, interval: timedelta = SAVE_INTERVAL) -> None:
         """Run until one of the job's queries fails or is stopped."""
@@ -147,23 +166,37 @@ class StreamJob:
     def finish(self) -> bool:
         """Declare that the stopped job's input has ended, and emit what was still open or held back.
 
-        Returns whether the job has anything of that kind to emit.
+        After a failure it can be called again. Returns whether the job has anything of that kind to emit.
         """
         more_input = any([job.finish() for job in self.upstream])
-        if more_input and not folders.exists(self.spark, self._end_mark):
+        if not more_input and not self.on_end:
+            return False
+        if more_input and not self._is(_ENDING):
             self._process_available()
-        if self.on_end:
-            folders.make(self.spark, self._end_mark)
-            with default_settings(self.spark, _STREAM_SETTINGS):
+        self._mark(_ENDING)
+        if self.on_end and not self._is(_ENDED):
+            with default_settings(self.spark, self._settings):
                 self.on_end()
-        return more_input or self.on_end is not None
+        self._mark(_ENDED)
+        return True
+
+    def run_to_end(self) -> None:
+        """Process the input that is there now and finish, or complete a ``finish`` that was interrupted."""
+        if not self.is_finishing:
+            self.catch_up()
+        self.finish()
+
+
+def wait_on(queries: Sequence[StreamingQuery], span: timedelta) -> bool:
+    """Wait for ``span``, and return whether a query has ended. If one has failed, raise its error."""
+    return any(query.awaitTermination(max(span.total_seconds() / len(queries), 0.001)) for query in queries)
 
 
 def _watch(queries: Sequence[StreamingQuery]) -> None:
     """Wait until one of the queries ends. Meanwhile log each batch, with a warning if it dropped late rows."""
     logged = [-1] * len(queries)
     while True:
-        ended = any(query.awaitTermination(1) for query in queries)
+        ended = wait_on(queries, timedelta(seconds=1))
         for stage, query in enumerate(queries):
             for batch in query.recentProgress:
                 if batch.batchId > logged[stage] and "addBatch" in batch.durationMs:
@@ -176,11 +209,13 @@ def _watch(queries: Sequence[StreamingQuery]) -> None:
 
 
 def with_restarts(run: Callable[[], Result], restarts: int = RESTARTS, delay: timedelta = RESTART_DELAY) -> Result:
-    """Call ``run``, and again after ``delay`` if its stream fails. The failure after the last restart is final."""
+    """Call ``run``, and again after ``delay`` if Spark or the storage fails. The last failure is final."""
     for attempt in range(1, restarts + 1):
         try:
             return run()
-        except StreamingQueryException as failure:
+        except AnalysisException:
+            raise
+        except (PySparkException, Py4JJavaError, OSError) as failure:
             log.warning("restart %d of %d in %s after: %s", attempt, restarts, delay, failure)
             sleep(delay.total_seconds())
     return run()

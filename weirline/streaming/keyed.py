@@ -11,22 +11,20 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import groupby, islice
-from operator import attrgetter
 from typing import Any
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from weirline.functions.time import duration, to_instant
+from weirline.operators.bundles import unbundle
 from weirline.operators.ordered import ARRIVAL, CONTINUED, LEAD_IN, SLICE, Slices
-from weirline.streaming.windows import ARRIVAL_TOLERANCE
+from weirline.sinks.output import Output
+from weirline.streaming.job import JobFolders, StreamJob
+from weirline.streaming.ordered import Batch, KeyedState, behind, is_past, ordered_job
 
-_EPOCH = datetime(1970, 1, 1)
 _ROWS_PER_ARROW_BATCH = 8192
 
 
@@ -38,6 +36,9 @@ class KeyContext:
     state: Any = None
     timers: set[datetime] = field(default_factory=set)
 
+    def pickled(self) -> bytes | None:
+        return None if self.state is None and not self.timers else pickle.dumps((self.state, self.timers))
+
 
 class KeyedLogic(ABC):
     """Sees a key's rows in arrival order and yields tuples that fit ``output_schema``.
@@ -71,85 +72,68 @@ def _take_row(logic: KeyedLogic, context: KeyContext, row: Any) -> list[tuple]:
     return [*_fire_timers(logic, context, row.ts), *logic.on_row(row, context)]
 
 
-def process_keyed(
-    rows: DataFrame, keys: Sequence[str], logic: KeyedLogic, tolerance: timedelta = ARRIVAL_TOLERANCE
-) -> DataFrame:
-    """Run ``logic`` for each key. On a stream, an idle key's timers wait for rows up to ``tolerance`` late."""
-    return _on_stream(rows, keys, logic, tolerance) if rows.isStreaming else _on_history(rows, keys, logic)
-
+def _run(rows: DataFrame, keys: Sequence[str], logic: KeyedLogic, until: datetime | None, *, save: bool) -> DataFrame:
+    """A bundle of the ``emitted`` rows and, if asked to ``save``, of each key's ``context`` after them.
 
-def _on_history(rows: DataFrame, keys: Sequence[str], logic: KeyedLogic) -> DataFrame:
-    """Spark sorts the slices, and each task passes over its own once, holding one key's state at a time."""
-    record = namedtuple("Record", rows.columns)
-    arrow_schema = to_arrow_schema(T.StructType.fromDDL(logic.output_schema))
-    end_of_feed = rows.agg(F.max("ts")).first()[0]
-    key_places = [rows.columns.index(key) for key in keys]
+    A row whose last column, ``_saved``, is not null restores its key's context. Spark sorts the slices, and each
+    task passes over its own once, holding one key's context at a time.
+    """
+    record = namedtuple("Record", rows.columns[:-1])
+    context_type = rows.selectExpr(*keys, "_saved", "ts AS _due").schema
+    schema = T.StructType().add("emitted", T.StructType.fromDDL(logic.output_schema)).add("context", context_type)
+    schema = schema.toNullable()
+    arrow_schema, key_places = to_arrow_schema(schema), [rows.columns.index(key) for key in keys]
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         entries = (entry for batch in batches for entry in zip(*(column.to_pylist() for column in batch.columns)))
         for (*key, _), stretch in groupby(entries, lambda entry: [entry[place] for place in (*key_places, -1)]):
             context, continued = KeyContext(tuple(key)), False
-            for *values, lead_in, continued, _ in stretch:
-                emitted = _take_row(logic, context, record(*values))
-                if not lead_in:
-                    yield from emitted
+            for *values, saved, lead_in, continued, _ in stretch:
+                if saved:
+                    context.state, context.timers = pickle.loads(saved)
+                else:
+                    yield from ((row, None) for row in _take_row(logic, context, record(*values)) if not lead_in)
             if not continued:
-                yield from _fire_timers(logic, context, end_of_feed)
+                yield from ((row, None) for row in _fire_timers(logic, context, until))
+                if save:
+                    yield None, (*key, context.pickled(), min(context.timers, default=None))
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        emitted = results(batches)
-        while chunk := list(islice(emitted, _ROWS_PER_ARROW_BATCH)):
+        produced = results(batches)
+        while chunk := list(islice(produced, _ROWS_PER_ARROW_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    slices = Slices(rows, keys, ARRIVAL, cut_at=F.expr(logic.restarts_when))
+    slices = Slices(rows, keys, ARRIVAL, cut_at=F.isnull("_saved") & F.expr(logic.restarts_when))
     in_order = slices.overlapping().sortWithinPartitions(*slices.group, *ARRIVAL)
-    return in_order.select(*rows.columns, LEAD_IN, CONTINUED, SLICE).mapInArrow(run_partition, logic.output_schema)
-
-
-def _on_stream(rows: DataFrame, keys: Sequence[str], logic: KeyedLogic, tolerance: timedelta) -> DataFrame:
-    """State and timers live in Spark's state store. A key's rows of one micro-batch are sorted in memory."""
-    record = namedtuple("Record", rows.columns)
-    output_columns = T.StructType.fromDDL(logic.output_schema).names
-    timed = type(logic).on_timer is not KeyedLogic.on_timer
-    # Numbers travel as text, because pandas would turn null into NaN and, beside a null, 64-bit integers into floats.
-    numbers = {
-        column.name: int if isinstance(column.dataType, T.IntegralType) else float
-        for column in rows.schema
-        if isinstance(column.dataType, (T.IntegralType, T.FloatType, T.DoubleType))
-    }
-
-    def restore(name: str, value: Any) -> Any:
-        if value is None or value is pd.NaT:
-            return None
-        if isinstance(value, pd.Timestamp):
-            return value.to_pydatetime()
-        return numbers[name](value) if name in numbers else value
-
-    def records(frame: pd.DataFrame) -> Iterator[Any]:
-        return map(record, *([restore(name, value) for value in frame[name].tolist()] for name in record._fields))
-
-    def run_key(_: tuple, frames: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = sorted((row for frame in frames for row in records(frame)), key=attrgetter(*ARRIVAL))
-        if saved.exists:
-            context = KeyContext(*pickle.loads(saved.get[0]))
-        else:
-            context = KeyContext(tuple(getattr(arrived[0], key) for key in keys))
-        emitted = [result for row in arrived for result in _take_row(logic, context, row)]
-        if timed:
-            emitted += _fire_timers(logic, context, _EPOCH + timedelta(milliseconds=saved.getCurrentWatermarkMs()))
-
-        if context.state is None and not context.timers:
-            saved.remove()
-        else:
-            saved.update((pickle.dumps((context.key, context.state, context.timers)),))
-        if timed and context.timers:
-            just_before = min(context.timers) - timedelta(microseconds=1)
-            saved.setTimeoutTimestamp((just_before - _EPOCH) // timedelta(milliseconds=1))
-        if emitted:
-            yield pd.DataFrame(emitted, columns=output_columns, dtype=object)
-
-    source = rows.withColumns({name: F.col(name).cast("string") for name in numbers})
-    if timed:
-        source = source.withColumn("_clock", to_instant(F.col("ts"))).withWatermark("_clock", duration(tolerance))
-    timeout = GroupStateTimeout.EventTimeTimeout if timed else GroupStateTimeout.NoTimeout
-    return source.groupBy(*keys).applyInPandasWithState(run_key, logic.output_schema, "kept BINARY", "append", timeout)
+    return in_order.select(*rows.columns, LEAD_IN, CONTINUED, SLICE).mapInArrow(run_partition, schema)
+
+
+def _unsaved(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_saved", F.lit(None).cast("binary"))
+
+
+def process_keyed(rows: DataFrame, keys: Sequence[str], logic: KeyedLogic) -> DataFrame:
+    """Run ``logic`` for each key of a stored history."""
+    return unbundle(_run(_unsaved(rows), keys, logic, rows.agg(F.max("ts")).first()[0], save=False), "emitted")
+
+
+def keyed_job(
+    stream: DataFrame, keys: Sequence[str], logic: KeyedLogic, folders: JobFolders, tolerance: timedelta = timedelta(0)
+) -> StreamJob:
+    """Run ``logic`` for each key of a stream. An idle key's timers wait for rows that are up to ``tolerance`` late.
+
+    A batch is divided like a history, and takes up only the keys that have a row in it or a timer due.
+    """
+    contexts = KeyedState(stream.sparkSession, folders, keys)
+
+    def step(batch: Batch) -> tuple[DataFrame, None]:
+        now, rows = batch.advance_clock(), _unsaved(batch.rows)
+        until = now and (now if batch.is_final else now - tolerance)
+        if (stored := contexts.before(batch)) is not None:
+            wanted = rows.select(*keys).union(stored.where(is_past(until, timedelta(0), "_due")).select(*keys))
+            rows = behind(contexts.touched_by(batch, wanted).where("_saved IS NOT NULL").drop("_due"), rows)
+        results = batch.cache(_run(rows, keys, logic, until, save=True))
+        contexts.update(batch, unbundle(results, "context"), obsolete=F.isnull("_saved"))
+        return unbundle(results, "emitted"), None
+
+    return ordered_job(stream, step, Output(stream.sparkSession, folders.output), folders, final_step=bool(tolerance))

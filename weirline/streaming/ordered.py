@@ -1,21 +1,21 @@
 """Order-dependent rules on streams, with the same operators that run on stored history.
 
 Spark's per-key state API sends all of a key's rows through one Python call, so a busy account would set the
-pace of the whole job, and a rule without a key would run on one core. Here the state is a small table
-instead, such as each account's last payment. Every micro-batch is put behind that table, goes through the
-ordinary sliced operators, and leaves the next version of it.
+pace of the whole job, and a rule without a key would run on one core. Here the state is a table instead, such
+as each account's last payment. Every micro-batch is put behind its part of that table and goes through the
+ordinary sliced operators.
 
-Rows may come in any order within a micro-batch. Between micro-batches the feed must keep arrival order;
-``reordering_job`` restores it for a feed that does not.
+State that turns over quickly, such as open windows, is *carried* whole from batch to batch. State with a row
+for every key is a ``KeyedState``, of which a batch writes only the keys that it changes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,18 +26,40 @@ from weirline.operators.bundles import unbundle
 from weirline.operators.ordered import ARRIVAL
 from weirline.operators.totals import running_sum
 from weirline.sinks.output import Output
-from weirline.sinks.tables import SnapshotTable
+from weirline.sinks.tables import KeyedTable, SnapshotTable
 from weirline.streaming.job import FINAL_BATCH, JobFolders, StreamJob
 
 
+def is_past(now: datetime | None, lifetime: timedelta, time: str = "ts") -> Column:
+    """Whether ``now`` is ``lifetime`` or more after a row's ``time``; false if there is no ``now``."""
+    return F.lit(False) if now is None else F.col(time) <= moment(now) - interval(lifetime)
+
+
+def behind(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """``rows`` and the ``earlier`` ones, if any, in one. Columns that those lack are null, which sorts first."""
+    return rows if earlier is None else rows.unionByName(earlier, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch's ``rows``, and the rows ``carried`` over from the one before; None for the first."""
+    """A micro-batch's ``rows``, and the rows ``carried`` over from the one before; None if there are none.
+
+    ``notes`` are a few JSON values that a step may set for the batches after it, which find them in ``noted``.
+    """
 
+    id: int
     rows: DataFrame
     carried: DataFrame | None
+    noted: Mapping
+    notes: dict
     _state_folder: str
     _cleanup: ExitStack
+    _clock_note: str = "clock"
+
+    @property
+    def is_final(self) -> bool:
+        """Whether this is the empty batch that follows the end of the input."""
+        return self.id == FINAL_BATCH
 
     def part(self, name: str) -> "Batch":
         """One part of a batch whose rows and carried rows are bundles. Where they lack the part, it is None."""
@@ -45,11 +67,10 @@ class Batch:
             unbundle(side, name) if side is not None and name in side.columns else None
             for side in (self.rows, self.carried)
         )
-        return replace(self, rows=rows, carried=carried)
+        return replace(self, rows=rows, carried=carried, _clock_note=f"{name} clock")
 
     def behind_carried(self, rows: DataFrame) -> DataFrame:
-        """``rows`` and the carried rows in one. Columns that were not carried are null, which sorts first."""
-        return rows if self.carried is None else rows.unionByName(self.carried, allowMissingColumns=True)
+        return behind(self.carried, rows)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` cached until the batch is done."""
@@ -62,44 +83,102 @@ class Batch:
         self._cleanup.callback(folder.discard)
         return folder
 
-    def has_passed(self, lifetime: timedelta | None, time: str = "ts") -> Column:
-        """Whether the stream's time, the batch's greatest ``ts``, is ``lifetime`` or more past a row's ``time``.
-
-        It is false for every row if there is no lifetime, or if the batch is empty.
-        """
-        now = self.span[1] if lifetime is not None else None
-        return F.lit(False) if now is None else F.col(time) <= moment(now) - interval(lifetime)
-
     @cached_property
     def span(self) -> tuple[datetime | None, datetime | None]:
         """The batch's least and greatest ``ts``."""
         return self.rows.agg(F.min("ts"), F.max("ts")).first()
 
+    @property
+    def reached(self) -> datetime | None:
+        """The stream's time before this batch."""
+        return _noted_time(self.noted, self._clock_note)
+
+    def advance_clock(self) -> datetime | None:
+        """The stream's time, the greatest ``ts`` so far, which is noted for the next batch."""
+        now = max(filter(None, (self.reached, self.span[1])), default=None)
+        self.notes[self._clock_note] = now and now.isoformat()
+        return now
+
+    def has_passed(self, lifetime: timedelta | None, time: str = "ts") -> Column:
+        """Whether the stream's time is ``lifetime`` or more past a row's ``time``, or the input has ended.
+
+        It is false for every row if there is no lifetime.
+        """
+        if lifetime is None or self.is_final:
+            return F.lit(lifetime is not None)
+        return is_past(self.advance_clock(), lifetime, time)
+
+    def lags(self, tolerance: timedelta = timedelta(0)) -> bool:
+        """Whether any row's ``ts`` is ``tolerance`` or more behind what earlier batches had reached."""
+        self.advance_clock()
+        return bool(self.reached and self.span[0] and self.reached - self.span[0] >= tolerance)
+
+
+def _noted_time(notes: Mapping, name: str) -> datetime | None:
+    return datetime.fromisoformat(notes[name]) if notes.get(name) else None
+
 
-Step = Callable[[Batch], tuple[DataFrame, DataFrame]]
+class KeyedState:
+    """One row for each key. A batch sees the rows as they were before it, also when it is retried."""
+
+    def __init__(self, spark: SparkSession, folders: JobFolders, key: Sequence[str]):
+        self.table = KeyedTable(spark, f"{folders.state}/keyed", key)
+
+    def before(self, batch: Batch) -> DataFrame | None:
+        return self.table.read(before=batch.id) if batch.id else None
+
+    def touched_by(self, batch: Batch, rows: DataFrame) -> DataFrame | None:
+        """The state of the keys in ``rows``. If those are few, Spark applies them to the scan and shuffles no other."""
+        if (stored := self.before(batch)) is None:
+            return None
+        keys = rows.select(F.struct(*self.table.key).alias("_key")).distinct()
+        return batch.cache(stored.join(keys, F.struct(*self.table.key) == F.col("_key"), "left_semi"))
+
+    def update(self, batch: Batch, changes: DataFrame, obsolete: Column | None = None) -> None:
+        """Store the rows of changed keys. Rows that are ``obsolete`` are left out when the state is next compacted."""
+        self.table.upsert(changes, batch.id, obsolete)
+
+
+Step = Callable[[Batch], tuple[DataFrame, DataFrame | None]]
+
+
+def _carried_table(spark: SparkSession, folders: JobFolders) -> SnapshotTable:
+    return SnapshotTable(spark, f"{folders.state}/carried")
 
 
 def ordered_job(
-    stream: DataFrame, step: Step, output: Output, folders: JobFolders, *, emit_carried_at_end: bool = False
+    stream: DataFrame, step: Step, output: Output, folders: JobFolders, *, final_step: bool = False
 ) -> StreamJob:
-    """A job whose ``step`` turns each batch into the rows to emit and the rows to carry into the next.
+    """A job whose ``step`` turns each batch into the rows to emit and the rows, if any, to carry into the next.
 
-    The carried rows are stored under the batch's id, so a retried batch starts from the same state.
+    What is carried is stored under the batch's id, so a retried batch starts from the same state. With
+    ``final_step``, the end of the input is one more batch, without rows.
     """
-    state = SnapshotTable(stream.sparkSession, f"{folders.state}/carried")
+    spark, state = stream.sparkSession, _carried_table(stream.sparkSession, folders)
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
+    def advance(rows: DataFrame, batch_id: int, previous: int) -> None:
+        noted = state.notes(previous) if previous >= 0 else {}
         with ExitStack() as cleanup:
-            carried = state.read(batch_id - 1) if batch_id else None
-            emitted, carry = step(Batch(rows, carried, folders.state, cleanup))
+            carried = state.read(previous) if noted.get("carries") else None
+            batch = Batch(batch_id, rows, carried, noted, dict(noted), folders.state, cleanup)
+            emitted, carry = step(batch)
             output.write(emitted, batch_id)
-            state.replace(carry, batch_id)
+            state.replace(carry, batch_id, batch.notes | {"carries": carry is not None})
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        advance(rows, batch_id, batch_id - 1)
 
     def on_end() -> None:
-        if state.versions():
-            output.write(state.read(), FINAL_BATCH)
+        if done := [version for version in state.versions() if version != FINAL_BATCH]:
+            advance(spark.createDataFrame([], stream.schema).limit(0), FINAL_BATCH, done[-1])
+
+    return StreamJob(stream, on_batch, output.read, folders, on_end=on_end if final_step else None)
+
 
-    return StreamJob(stream, on_batch, output.read, folders, on_end=on_end if emit_carried_at_end else None)
+def time_reached(job: StreamJob) -> datetime | None:
+    """The stream's time after the last batch that an ``ordered_job`` has completed."""
+    state = _carried_table(job.spark, job.folders)
+    return _noted_time(state.notes(done[-1]), Batch._clock_note) if (done := state.versions()) else None
 
 
 def emitted_rows(job: StreamJob, schema: T.StructType | str) -> DataFrame:
@@ -107,32 +186,24 @@ def emitted_rows(job: StreamJob, schema: T.StructType | str) -> DataFrame:
     return Output(job.spark, job.folders.output).rows.read_stream(schema)
 
 
-def reordering_job(stream: DataFrame, wait: timedelta, folders: JobFolders) -> StreamJob:
-    """Put a feed back into arrival order whose rows may be stored up to ``wait`` late.
-
-    Each row is held until the feed's time is that far past it, or the input ends. None is ever dropped.
-    """
-
-    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        rows, due = batch.behind_carried(batch.rows), batch.has_passed(wait)
-        return rows.where(due), rows.where(~due)
-
-    return ordered_job(stream, step, Output(stream.sparkSession, folders.output), folders, emit_carried_at_end=True)
-
-
 def running_sum_step(
     value: Column,
     columns: Sequence[str],
-    keys: Sequence[str] = (),
+    per_key: KeyedState | None = None,
     order: Sequence[str] = ARRIVAL,
     name: str = "total",
 ) -> Step:
-    """A step that emits ``columns`` for every row, among them its key's total so far, and carries the totals."""
+    """A step that emits ``columns`` for every row, among them the total so far: its key's, or the whole feed's."""
+    keys, addend = per_key.table.key if per_key else [], F.col("_addend")
 
-    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        rows = batch.behind_carried(batch.rows.withColumns({"_addend": value.cast("bigint"), "_new": F.lit(True)}))
-        addend = F.col("_addend")
+    def step(batch: Batch) -> tuple[DataFrame, DataFrame | None]:
+        fresh = batch.cache(batch.rows.withColumns({"_addend": value.cast("bigint"), "_new": F.lit(True)}))
+        rows = behind(per_key.touched_by(batch, fresh) if per_key else batch.carried, fresh)
         emitted = running_sum(rows, addend, keys, order, name).where("_new").select(*columns)
-        return emitted, rows.groupBy(*keys).agg(narrowed(widened(F.sum(widened(addend)))).alias("_addend"))
+        totals = rows.groupBy(*keys).agg(narrowed(widened(F.sum(widened(addend)))).alias("_addend"))
+        if not per_key:
+            return emitted, totals
+        per_key.update(batch, totals)
+        return emitted, None
 
     return step

@@ -1,101 +1,89 @@
-"""Aggregating jobs: windows that are appended when they close, and totals that are kept current."""
+"""Aggregating jobs: counts per window or session that are appended once, and totals that are kept current."""
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from weirline.functions.time import arrival_time
+from weirline.operators.windows import extend_sessions, session_counts, tally
 from weirline.sinks.output import Output
-from weirline.sinks.tables import KeyedTable
+from weirline.sinks.tables import BatchTable, KeyedTable
 from weirline.streaming.job import FINAL_BATCH, JobFolders, StreamJob
-from weirline.streaming.ordered import Batch, ordered_job
+from weirline.streaming.ordered import Batch, is_past, ordered_job
 
-# How long a window of arrival times stays open past its end, for rows that were stamped but not yet stored.
-ARRIVAL_TOLERANCE = timedelta(seconds=1)
+Occurrences = Callable[[DataFrame], DataFrame]
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
 def tally_job(
-    stream: DataFrame,
-    occurrences: Callable[[DataFrame], DataFrame],
-    output: Output,
-    folders: JobFolders,
-    tolerance: timedelta = ARRIVAL_TOLERANCE,
+    stream: DataFrame, occurrences: Occurrences, output: Output, folders: JobFolders, tolerance: timedelta | None = None
 ) -> StreamJob:
-    """Count equal ``occurrences``, and append each count once the stream is ``tolerance`` past its ``window_end``.
+    """Count equal ``occurrences``, and append each count exactly once, when it is final.
 
-    This is for short windows that must lose nothing. A watermark would drop a late row, whereas here it gives
-    a further row for its window. And only the open windows are saved: the state store would write, read and
-    delete each of the many that open and close within one batch, at several times the cost of counting them.
+    Without a ``tolerance`` rows may come in any order, so counts are final only when the input ends; until then
+    the job's ``result`` gives them as they stand. With one, a window closes once the stream is that far past its
+    ``window_end``, and what comes for it afterwards is counted in the table ``late``.
     """
+    if tolerance is None:
+        return _tally_to_the_end(stream, occurrences, output, folders)
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        fresh = occurrences(batch.rows)
-        counted = batch.behind_carried(fresh.withColumn("count", F.lit(1)))
-        counts = counted.groupBy(fresh.columns).agg(F.sum("count").alias("count"))
-        closed = batch.has_passed(tolerance, "window_end")
-        return counts.where(closed), counts.where(~closed)
+        counts = batch.cache(_summed(batch.behind_carried(occurrences(batch.rows).withColumn("count", F.lit(1)))))
+        late, closed = is_past(batch.reached, tolerance, "window_end"), batch.has_passed(tolerance, "window_end")
+        if batch.lags(tolerance):
+            output.set_aside(counts.where(late), batch.id)
+        return counts.where(closed & ~late), counts.where(~closed)
+
+    return ordered_job(stream, step, output, folders, final_step=True)
+
+
+def _tally_to_the_end(stream: DataFrame, occurrences: Occurrences, output: Output, folders: JobFolders) -> StreamJob:
+    partial = BatchTable(stream.sparkSession, f"{folders.output}/partial")
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        partial.append(tally(occurrences(rows)), batch_id)
+
+    def on_end() -> None:
+        if partial.has(0):
+            output.write(_summed(partial.read()), FINAL_BATCH)
 
-    return ordered_job(stream, step, output, folders, emit_carried_at_end=True)
+    def result() -> DataFrame:
+        return output.read() if output.rows.has(FINAL_BATCH) else _summed(partial.read())
 
+    return StreamJob(stream, on_batch, result, folders, on_end=on_end)
 
-def watermarked_counts_job(
-    counts: DataFrame, present: Callable[[DataFrame], DataFrame], output: Output, folders: JobFolders
+
+def session_job(
+    stream: DataFrame, events: Occurrences, gap: timedelta, output: Output, folders: JobFolders, tolerance: timedelta
 ) -> StreamJob:
-    """Append each row of a watermarked ``groupBy(...).count()`` once, when its window or session has closed.
+    """Count ``events``, a ``ts`` and key columns, per session, and append each once it is over by more than ``tolerance``.
 
-    ``present`` gives the rows their published form. A watermark never passes the last windows of a finite
-    input, so ``finish`` takes those from the saved state.
+    Rows up to ``tolerance`` behind the stream's time still find their session, in whatever order they come. Later
+    ones could belong to a session that has been written, and go to the table ``late``. Events are summed up before
+    any shuffle, so one key may have them all.
     """
+    beyond = tolerance + timedelta.resolution
 
-    def on_batch(closed: DataFrame, batch_id: int) -> None:
-        output.write(present(closed), batch_id)
-
-    def on_end() -> None:
-        if output.rows.has(0):
-            saved = counts.sparkSession.read.format("statestore").load(folders.checkpoint)
-            values = saved.schema["value"].dataType.names
-            columns = [saved["value" if name in values else "key"][name].alias(name) for name in counts.columns]
-            on_batch(saved.select(*columns), FINAL_BATCH)
+    def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
+        late = is_past(batch.reached, beyond)
+        if batch.lags(beyond):
+            output.set_aside(batch.rows.where(late), batch.id)
+        fresh = events(batch.rows.where(~late))
+        keys = fresh.drop("ts").columns
+        sessions = session_counts(fresh, keys, gap)
+        if batch.reached:
+            sessions = extend_sessions(batch.carried, sessions, keys, batch.reached + gap)
+        sessions, closed = batch.cache(sessions), batch.has_passed(beyond, "session_end")
+        return sessions.where(closed), sessions.where(~closed)
 
-    return StreamJob(counts, on_batch, output.read, folders, on_end=on_end)
+    return ordered_job(stream, step, output, folders, final_step=True)
 
 
 def upsert_job(totals: DataFrame, key: Sequence[str], folders: JobFolders) -> StreamJob:
     """After each batch, upsert the rows of a streaming aggregate that the batch has changed."""
     table = KeyedTable(totals.sparkSession, folders.output, key)
     return StreamJob(totals, table.upsert, table.read, folders, mode="update")
-
-
-def on_wall_clock(stream: DataFrame) -> DataFrame:
-    """Set ``ts`` to the real time, and keep that time moving while the feed is idle.
-
-    A watermark only moves with rows, so a tick is mixed in every second. All its other columns are null.
-    """
-    ticks = stream.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load().select()
-    return stream.unionByName(ticks, allowMissingColumns=True).withColumn("ts", arrival_time())
-
-
-def await_wall_clock_windows(query: StreamingQuery, width: timedelta) -> None:
-    """Wait until a watermarked query on the wall clock has emitted the windows of all the input that is there now."""
-
-    def await_batch(reached: Callable[[datetime, datetime], bool]) -> datetime:
-        while not query.awaitTermination(0.05):
-            progress = query.lastProgress
-            times = progress.eventTime if progress else {}
-            if progress and progress.numInputRows and not times:
-                raise ValueError("the query has no watermark to wait for")
-            if "max" in times:
-                stamp, watermark = (datetime.fromisoformat(times[name]) for name in ("max", "watermark"))
-                if reached(stamp, watermark):
-                    return stamp
-        raise RuntimeError("the query was stopped before its windows had closed")
-
-    # A batch lists its input just before it is stamped, so only the second one from now is sure to have it all.
-    now = datetime.now(UTC)
-    under_way = await_batch(lambda stamp, _: stamp > now)
-    all_read = await_batch(lambda stamp, _: stamp > under_way)
-    window_end = all_read + width - (all_read - datetime.fromtimestamp(0, UTC)) % width
-    await_batch(lambda _, watermark: watermark >= window_end)
