@@ -1,14 +1,15 @@
 """Hierarchical language identification: first the family, then the language within it.
 
-Both steps are votes of one-versus-one linear support vector machines on hashed character n-grams. A machine
-for two related languages sees only their examples, so it learns what tells them apart rather than what they
-share, and the number of machines grows with the size of a family rather than with all languages squared.
+Both steps use linear support vector machines on hashed character n-grams: each family against the rest, and
+then a one-versus-one vote within the family. A machine for two related languages sees only their examples, so it
+learns what tells them apart rather than what they share, and pairs are formed within families alone.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ _COST = 10.0
 _TOLERANCE = 0.01
 _MAX_EPOCHS = 30
 _LOGIT_AT_MARGIN = 4.0
+_MAX_MODEL_BYTES = 256 << 20
 
 
 def _letter_words(batch: pa.Array) -> Words:
@@ -48,11 +50,14 @@ def _letter_words(batch: pa.Array) -> Words:
 FEATURES = Subwords(_letter_words, char_widths=(1, 2, 3, 4), buckets=1 << 16)
 
 
-def _separate(bags: Sequence[Bag], signs: Sequence[int], buckets: int) -> np.ndarray:
+def _separate(positive: list[Bag], negative: list[Bag], buckets: int) -> np.ndarray:
     """A linear SVM with hinge loss on bags scaled to unit length, by dual coordinate descent (Hsieh et al., 2008).
 
     The weights come back scaled so that they give the margin of a bag of typical length.
     """
+    if not negative:
+        return np.zeros(buckets, np.float32)
+    bags, signs = positive + negative, [1] * len(positive) + [-1] * len(negative)
     norms = [np.linalg.norm(bag.shares) for bag in bags]
     rows = [sign * bag.shares / norm for bag, sign, norm in zip(bags, signs, norms)]
     weights, duals, random = np.zeros(buckets, np.float32), np.zeros(len(bags)), np.random.default_rng(0)
@@ -69,6 +74,10 @@ def _separate(bags: Sequence[Bag], signs: Sequence[int], buckets: int) -> np.nda
     return weights / np.median(norms)
 
 
+def _confidence(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(_LOGIT_AT_MARGIN * margin / 2)) / 2
+
+
 @dataclass(frozen=True)
 class Tournament:
     """A vote among ``names``. The machines of all their pairs lie one after another, from ``first_machine`` on."""
@@ -84,19 +93,18 @@ class Tournament:
             for name, margin in zip(pair, (margins[:, machine], -margins[:, machine])):
                 wins[:, name] += margin > 0
                 worst[:, name] = np.minimum(worst[:, name], margin)
-        confidence = (1 + np.tanh(_LOGIT_AT_MARGIN * worst / 2)) / 2
+        confidence = _confidence(worst)
         winners = np.argmax(2 * wins + confidence, axis=1)
         return winners, confidence[np.arange(len(margins)), winners]
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``families`` picks one of the tournaments in ``languages``. ``machines`` has a row of weights for each duel."""
+    """``machines`` has a row of weights for each of the ``families``, and then for each duel of their tournaments."""
 
     features: Subwords
     machines: np.ndarray
-    families: Tournament
-    languages: tuple[Tournament, ...]
+    families: dict[str, Tournament]
 
     @classmethod
     def fit(
@@ -119,17 +127,20 @@ class LanguageIdentifier:
             if len(bag.buckets):
                 tree[family_of.get(language, language)][language].append(bag)
         tree = tree or {UNDETERMINED: {UNDETERMINED: []}}
-        machines: list[np.ndarray] = []
-
-        def train(examples: Mapping[str, list[Bag]]) -> Tournament:
-            tournament = Tournament(tuple(sorted(examples)), len(machines))
-            for one, other in combinations((examples[name] for name in tournament.names), 2):
-                machines.append(_separate(one + other, [1] * len(one) + [-1] * len(other), features.buckets))
-            return tournament
-
-        top = train({family: [bag for bags in members.values() for bag in bags] for family, members in tree.items()})
-        within = tuple(train(tree[family]) for family in top.names)
-        return cls(features, np.array(machines), top, within)
+        size = 4 * features.buckets * sum(1 + comb(len(members), 2) for members in tree.values())
+        if size > _MAX_MODEL_BYTES:
+            raise ValueError(f"a model of {size} bytes is too large to broadcast: use fewer buckets")
+
+        pooled = {family: [bag for bags in members.values() for bag in bags] for family, members in tree.items()}
+        machines = [
+            _separate(own, [bag for bags in pooled.values() if bags is not own for bag in bags], features.buckets)
+            for own in pooled.values()
+        ]
+        tournaments = {}
+        for family, members in tree.items():
+            tournaments[family] = Tournament(tuple(members), len(machines))
+            machines += [_separate(*pair, features.buckets) for pair in combinations(members.values(), 2)]
+        return cls(features, np.array(machines), tournaments)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred``, a confidence ``score`` and the ``family``.
@@ -137,17 +148,19 @@ class LanguageIdentifier:
         A text without a letter is ``und``, with score 0.
         """
         machines = docs.sparkSession.sparkContext.broadcast(self.machines)
-        features, families, languages = self.features, self.families, self.languages
+        features, families = self.features, self.families
 
         def work(batch: pa.RecordBatch) -> dict:
             margins = features.average(batch["text"], machines.value)
             has_letter = pc.match_substring_regex(batch["text"], r"\pL").to_numpy(zero_copy_only=False)
-            chosen, score = families.decide(margins)
+            by_family = np.column_stack((margins[:, : len(families)], np.full(len(batch), -np.inf)))
+            runner_up, best = np.sort(by_family)[:, -2:].T
+            chosen, score = by_family.argmax(axis=1), _confidence((best - runner_up) / 2)
             family, language = (np.full(len(batch), UNDETERMINED, object) for _ in range(2))
-            for number, tournament in enumerate(languages):
+            for number, (name, tournament) in enumerate(families.items()):
                 rows = has_letter & (chosen == number)
                 winners, confidence = tournament.decide(margins[rows])
-                family[rows], language[rows] = families.names[number], np.array(tournament.names, object)[winners]
+                family[rows], language[rows] = name, np.array(tournament.names, object)[winners]
                 score[rows] *= confidence
             score[language == UNDETERMINED] = 0
             return {"doc_id": batch["doc_id"], "lang_pred": language, "score": score, "family": family}
