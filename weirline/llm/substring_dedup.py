@@ -46,8 +46,8 @@ def _owner() -> Column:
 
 
 def _spans() -> Column:
-    """The ``(start, length)`` rows of one text as an array, which is never longer than the text."""
-    return F.collect_list(F.struct("start", "length")).alias("spans")
+    """The different ``(start, length)`` of one text as an array, which the text's length bounds."""
+    return F.collect_set(F.struct("start", "length")).alias("spans")
 
 
 def _unnest(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
