@@ -28,7 +28,8 @@ def test_scoring_sees_the_same_features_as_training(features):
 
 
 def test_a_sample_keeps_its_bounds_and_finds_a_rare_label(spark):
-    docs = documents(spark, [(number, f"{number:010}") for number in range(200)] + [(200, "too long" * 50), (201, None)])
+    rows = [(number, f"{number:010}") for number in range(200)]
+    docs = documents(spark, [*rows, (200, "too long" * 50), (201, None)])
     labels = frame(spark, [(number, int(number > 196)) for number in range(202)], "doc_id BIGINT, label INT")
     texts, marks = labelled_sample(docs, labels, max_examples=40, max_bytes=305, balanced=True)
     assert (len(texts), sum(marks)) == (30, 3)

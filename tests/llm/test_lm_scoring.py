@@ -23,7 +23,8 @@ def tokens_of(text: str | None) -> list[str]:
 def baseline_of(text: str | None, counts: Counter, size: int) -> tuple[int, float]:
     scale = size + 0.1 * (len(counts) + 1)
     tokens = tokens_of(text)
-    return sum(token in counts for token in tokens), pytest.approx(sum(log10((counts[t] + 0.1) / scale) for t in tokens))
+    score = sum(log10((counts[token] + 0.1) / scale) for token in tokens)
+    return sum(token in counts for token in tokens), pytest.approx(score)
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +98,7 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, model):
     assert bag(model.score(docs, max_broadcast_bytes=0)) == scores
 
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
-    found = model.unigram_baseline(docs, max_broadcast_words=5).select("identity.doc_id", "n_known", "base_score").collect()
+    baseline = model.unigram_baseline(docs, max_broadcast_words=5)
+    found = baseline.select("identity.doc_id", "n_known", "base_score").collect()
     assert len(found) == len(set(rows))
     assert all((doc_id, *baseline_of(text, counts, counts.total())) in found for doc_id, text in rows)

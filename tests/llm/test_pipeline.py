@@ -37,7 +37,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     ]
 
     folder = write_corpus(tmp_path, benchmark=[(0, item), (1, None)])
-    docs = documents(spark, [(*row, "xa") for row in survivors[0] + junk]).selectExpr("*", "bigint(len(text)) AS n_chars")
+    docs = documents(spark, [(*row, "xa") for row in survivors[0] + junk])
+    docs = docs.selectExpr("*", "bigint(len(text)) AS n_chars")
     columns = docs.dtypes
     for (_, stage), expected in zip(corpus_pipeline.STAGES, survivors):
         docs = store(stage(spark, docs, folder))

@@ -36,7 +36,8 @@ def test_counts_are_exact_and_verdicts_agree_with_the_labels(spark, data_dir, tm
 
 def test_the_distance(spark):
     pairs = [([2, 6], [1, 3]), ([5, 0], [0, 1]), ([1, 1], [1, 0]), ([0, 0], [1, 1]), ([1, 1], None)]
-    distances = spark.range(1).select(*(jensen_shannon_distance(*(F.lit(side).cast("array<int>") for side in pair)) for pair in pairs))
+    histograms = ([F.lit(side).cast("array<int>") for side in pair] for pair in pairs)
+    distances = spark.range(1).select(*(jensen_shannon_distance(*pair) for pair in histograms))
     half = sqrt((0.5 * log2(0.5 / 0.75) + 0.5 * log2(0.5 / 0.25) + log2(1 / 0.75)) / 2)
     assert list(distances.first()) == [0, 1, pytest.approx(half), None, None]
 
@@ -44,7 +45,8 @@ def test_the_distance(spark):
 def test_each_language_has_its_own_reference_and_short_texts_are_spared(spark, no_broadcasts):
     clean = [(number, prose(number, 200), "xa") for number in range(30)]
     clean += [(number, prose(number, 200, "KLMOU"), "xb") for number in range(30, 42)]
-    spared = [(50, prose(50, 12, "klmou"), "xa"), (51, prose(51, 200, "bdf"), "rare"), *[(None, prose(52, 200, "gh"), None)] * 2]
+    spared = [(50, prose(50, 12, "klmou"), "xa"), (51, prose(51, 200, "bdf"), "rare")]
+    spared += [(None, prose(52, 200, "gh"), None)] * 2
     rejected = [
         (60, prose(60, 200, "KLMOU"), "xa"),
         (61, prose(61, 200, "klmou"), "xa"),

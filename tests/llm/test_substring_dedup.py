@@ -43,7 +43,8 @@ def test_colliding_edge_hashes_remove_nothing_that_is_not_a_repeat(spark, monkey
         return true_walks(stretches, k).withColumns(squeezed)
 
     monkeypatch.setattr(substring_dedup, "_walks", colliding)
-    assert_like_brute_force(spark, [f"{prose(n, 30)} {prose(100 + n % 4, 15 + n)} {prose(-n - 1, 30)}" for n in range(20)], 20)
+    texts = [f"{prose(seed, 30)} {prose(100 + seed % 4, 15 + seed)} {prose(-seed - 1, 30)}" for seed in range(20)]
+    assert_like_brute_force(spark, texts, 20)
 
 
 def test_a_passage_that_never_branches_is_one_span(spark):

@@ -99,7 +99,7 @@ class LogFrequencyFilter:
         return values[levels]
 
     def estimate_in_place(self, keys: DataFrame, contents: DataFrame) -> DataFrame:
-        """``key`` and ``count`` for those different keys that are present. The keys go to the shards, which stay apart."""
+        """``key`` and ``count`` for each different key that is present. The keys go to where the shards are."""
 
         def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
             signed = asked["key"].to_numpy()
@@ -108,6 +108,7 @@ class LogFrequencyFilter:
             return pa.table({"key": signed[counts > 0], "count": counts[counts > 0]})
 
         # The remainder of the key read as an unsigned number.
-        shard = (F.pmod("key", F.lit(self.shards)) + F.when(F.col("key") < 0, 2**64 % self.shards).otherwise(0)) % self.shards
+        wrapped = F.when(F.col("key") < 0, 2**64 % self.shards).otherwise(0)
+        shard = (F.pmod("key", F.lit(self.shards)) + wrapped) % self.shards
         asked = keys.select("key").distinct().withColumn("shard", shard)
         return asked.groupBy("shard").cogroup(contents.groupBy("shard")).applyInArrow(probe, "key BIGINT, count BIGINT")

@@ -74,12 +74,13 @@ def _terms(batch: pa.Array) -> Words:
 def _hashed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = {name: _terms(batch[name]) for name in ("question", "answer")}
-        lists = {name: pa.ListArray.from_arrays(part.bounds, part.hashes().view(np.int64)) for name, part in parts.items()}
+        hashes = {name: part.hashes().view(np.int64) for name, part in parts.items()}
+        lists = {name: pa.ListArray.from_arrays(parts[name].bounds, hashes[name]) for name in parts}
         yield pa.record_batch({"item_id": batch["item_id"], **lists})
 
 
 def _weighted_items(items: DataFrame, search: Search, work: Workspace) -> DataFrame:
-    """The items with their BM25 ``postings``, the ``stride`` of the passages that can hold them, and their ``shard``."""
+    """The items with their BM25 ``postings``, the ``stride`` of passages that can hold them, and their ``shard``."""
     hashed = (
         items.select(F.col("item_id").cast("long"), "question", "answer")
         .distinct()
@@ -101,7 +102,8 @@ def _weighted_items(items: DataFrame, search: Search, work: Workspace) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("postings"))
     )
     doublings = F.greatest(F.ceil(F.log2(F.col("length") / search.min_stride)), F.lit(0))
-    sized = work.store(known.join(postings, "item").withColumn("stride", (search.min_stride * 2**doublings).cast("long")))
+    stride = (search.min_stride * 2**doublings).cast("long")
+    sized = work.store(known.join(postings, "item").withColumn("stride", stride))
     filled = with_running(sized, ["stride"], ["item"], sums={"words": F.col("length")})
     return work.store(filled.withColumn("shard", F.expr(f"(words - length) div {search.shard_words}")))
 
@@ -181,6 +183,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    leaking = store(find_leaks(docs, items, search).select(F.struct("doc_id", "text_hash").alias("identity")).distinct())
+    leaks = find_leaks(docs, items, search)
+    leaking = store(leaks.select(F.struct("doc_id", "text_hash").alias("identity")).distinct())
     rows = docs.select(identity().alias("identity"), F.struct("*").alias("document"))
     return rows.join(leaking, "identity", "left_anti").select("document.*")

@@ -45,11 +45,12 @@ Lookup = Callable[[np.ndarray], np.ndarray]
 def _tokens(batch: pa.Array) -> Words:
     words = Words.of(pc.ascii_lower(batch))
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)])
-    return Words(vocabulary, np.insert(words.ids, words.bounds[1:], len(words.vocabulary)), bounds_of(words.lengths + 1))
+    ids = np.insert(words.ids, words.bounds[1:], len(words.vocabulary))
+    return Words(vocabulary, ids, bounds_of(words.lengths + 1))
 
 
 def _grams(tokens: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For n from 1 to ``order``: where n-grams end, and at each token the key of the n - 1 before it and its own number.
+    """For each n up to ``order``: where n-grams end, and each token's context (the n - 1 before it) and own number.
 
     An n-gram's key combines those two. A word alone is known by 64 bits, and as a follower by 32 of them.
     """
@@ -67,7 +68,8 @@ def _tally(grams: Records) -> Records:
 
 def _count(docs: DataFrame, width: int, buckets: int, finish: Callable[[Records], dict], schema: str) -> DataFrame:
     """Count all n-grams of one width, and turn each bucket's ``context``, ``follower`` and ``count`` into rows."""
-    exchange = Parcels({"context": np.uint64, "follower": np.uint32 if width > 1 else np.uint64, "count": np.uint32}, buckets)
+    follower = np.uint32 if width > 1 else np.uint64
+    exchange = Parcels({"context": np.uint64, "follower": follower, "count": np.uint32}, buckets)
 
     def count_portion(batch: pa.RecordBatch) -> dict:
         *_, (ends, contexts, followers) = _grams(_tokens(batch["text"]), width)
@@ -88,7 +90,8 @@ def _amounts(grams: Records, layout: LogFrequencyFilter) -> dict:
     grams = pick(grams, grams["count"] > 1)
     excess = layout.quantised(grams["count"] - 1)
     firsts, numbers = distinct(grams["context"])
-    keys = np.concatenate((combine(grams["context"], grams["follower"]), combine(grams["context"][firsts], _AS_CONTEXT)))
+    as_contexts = combine(grams["context"][firsts], _AS_CONTEXT)
+    keys = np.concatenate((combine(grams["context"], grams["follower"]), as_contexts))
     return layout.exchange.pack(keys, {"key": keys, "amount": np.concatenate((excess, np.bincount(numbers, excess)))})
 
 
@@ -126,7 +129,7 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: the filter's ``contents``, and the exact ``count`` of each ``word``, by its hash, in ``vocabulary``."""
+    """A fitted model: the filter's ``contents``, and a ``vocabulary`` of each ``word`` hash's exact ``count``."""
 
     smoothing: Smoothing
     layout: LogFrequencyFilter
@@ -193,7 +196,8 @@ class LanguageModel:
             keys = [combine(contexts, followers) for _, contexts, followers in _grams(tokens, order)]
             keys += [combine(shorter, _AS_CONTEXT) for shorter in keys[:-1]]
             by_token = np.column_stack(keys).ravel().view(np.int64)
-            return {"identity": batch["identity"], "keys": pa.ListArray.from_arrays(tokens.bounds * len(keys), by_token)}
+            by_text = pa.ListArray.from_arrays(tokens.bounds * len(keys), by_token)
+            return {"identity": batch["identity"], "keys": by_text}
 
         asked = map_texts(rows, ask, f"identity {IDENTITY_TYPE}, keys ARRAY<BIGINT>")
         probes = asked.select("identity", F.explode(F.array_distinct("keys")).alias("key"))
@@ -209,7 +213,8 @@ class LanguageModel:
         Counts are exact. The most frequent words, up to ``max_broadcast_words``, are broadcast; the others, none of
         which can be a busy key, are joined.
         """
-        frequent = self.vocabulary.where(F.col("count") > self._count_beyond(max_broadcast_words)).toArrow().sort_by("word")
+        is_frequent = F.col("count") > self._count_beyond(max_broadcast_words)
+        frequent = self.vocabulary.where(is_frequent).toArrow().sort_by("word")
         head = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
 
         def work(batch: pa.RecordBatch) -> dict:

@@ -107,7 +107,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     else:
         offered = join_lookup(store(ranked), store(slots), ["length"], spread_by=["number"])
     pack = F.col("number") - 1 - F.col("first_rank")
-    placed = F.col("piece").withField("sequence_id", F.col("first_sequence") + pack).withField("offset", F.col("offset"))
+    sequence = F.col("first_sequence") + pack
+    placed = F.col("piece").withField("sequence_id", sequence).withField("offset", F.col("offset"))
     return offered.where((pack >= 0) & (pack < F.col("packs"))).select(placed.alias("piece")).select("piece.*")
 
 

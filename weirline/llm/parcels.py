@@ -45,7 +45,8 @@ class Parcels:
         targets = targets[order].astype(np.int64)
         firsts = np.flatnonzero(np.diff(targets, prepend=-1))
         bounds = np.append(firsts, len(targets))
-        contents = {name: binary_column(records[name].astype(kind)[order], bounds) for name, kind in self.fields.items()}
+        in_order = {name: records[name].astype(kind)[order] for name, kind in self.fields.items()}
+        contents = {name: binary_column(values, bounds) for name, values in in_order.items()}
         return {"bucket": targets[firsts], **contents}
 
     def _unpack(self, batches: list[pa.RecordBatch]) -> Records:

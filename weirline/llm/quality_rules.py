@@ -78,7 +78,10 @@ def _twins(entries: Column, alike: Callable[[Column, Column], Column]) -> Column
     """The entries that are ``alike`` a neighbour once all are sorted."""
 
     def with_twin(in_order: Column) -> Column:
-        return F.filter(in_order, lambda own, at: alike(own, F.get(in_order, at - 1)) | alike(own, F.get(in_order, at + 1)))
+        def has_twin(own: Column, place: Column) -> Column:
+            return alike(own, F.get(in_order, place - 1)) | alike(own, F.get(in_order, place + 1))
+
+        return F.filter(in_order, has_twin)
 
     return let(F.sort_array(entries), with_twin)
 
@@ -95,13 +98,16 @@ def _repeated_words(words: Column) -> Column:
 
     def unpacked(number: Column) -> Column:
         start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WORDS)).alias("window"), start.alias("start"))
+        window = F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WORDS))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WORDS))))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WORDS)))
+        return total(gains)
 
     # The last four windows are cut short, each to a length of its own, so none of them has a twin.
-    suspects = _twins(F.transform(words, packed), lambda own, other: F.shiftright(own.bitwiseXOR(other), _START_BITS) == 0)
+    numbers = F.transform(words, packed)
+    suspects = _twins(numbers, lambda own, other: F.shiftright(own.bitwiseXOR(other), _START_BITS) == 0)
     repeats = _twins(F.transform(suspects, unpacked), lambda own, other: own["window"] == other["window"])
     return let(F.sort_array(repeats["start"]), covered)
 
@@ -127,7 +133,8 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     """Between two histograms with the same bins: 0 if proportional, 1 if disjoint, null if one is null or empty."""
 
     def divergence(own: Column, other: Column) -> Column:
-        return sum(F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (own + other))) for share in (own, other))
+        middle = (own + other) / 2
+        return sum(F.when(share == 0, 0.0).otherwise(share * F.log2(share / middle)) for share in (own, other))
 
     return F.sqrt(F.abs(total(F.zip_with(_shares(counts), _shares(reference), divergence), "double") / 2))
 
@@ -169,14 +176,17 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         )
         .where(F.expr("pooled = 1 OR lang IS NOT NULL") & (F.col("n_docs") >= rules.min_reference_docs))
     )
-    counts = spread(docs).select("lang", F.explode(split_words(whole_text())).alias("word")).groupBy("lang", "word").count()
+    words = spread(docs).select("lang", F.explode(split_words(whole_text())).alias("word"))
+    counts = words.groupBy("lang", "word").count()
     leaders = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.common_words)
     common = leaders.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     with Workspace() as work:
         references = work.store(classes).join(work.store(common), "lang", "left")
         histogram = F.array_append("top.count", F.col("n_words") - total(F.col("top.count")))
         return store(
-            references.select("lang", "class_shares", F.col("top.word").alias("common"), histogram.alias("common_counts"))
+            references.select(
+                "lang", "class_shares", F.col("top.word").alias("common"), histogram.alias("common_counts")
+            )
         )
 
 

@@ -143,7 +143,7 @@ def _spanning_forest(buckets: pa.RecordBatch, max_distance: int) -> pa.RecordBat
 
 
 def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Each ``fingerprint`` that is within ``max_distance`` bits of another, and its ``group``: the smallest reachable."""
+    """Each ``fingerprint`` within ``max_distance`` bits of another, and its ``group``: the smallest it can reach."""
     if not 0 <= max_distance < 32 or max_bucket < 2**max_distance:
         raise ValueError("need a distance from 0 to 31, and buckets of at least 2 ** distance fingerprints")
 
@@ -177,7 +177,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each component: the smallest id, null last, and among equal ids the smallest text hash."""
+    """Keep exactly one row of each component: the smallest id, null last, and then the smallest text hash."""
     rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
     first = F.min_by(F.struct("doc_id", "text_hash"), rank).alias("identity")
     kept = store(_grouped(docs, shingle_words, max_distance).groupBy("group").agg(first).select("identity"))

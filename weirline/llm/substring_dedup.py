@@ -174,7 +174,7 @@ def _path_ends(edges: DataFrame) -> DataFrame:
 
 
 def _paths(ends: DataFrame) -> DataFrame:
-    """Each path's first ``edge`` and its ``length`` in edges. Its first walk is unbroken, so its ends are neighbours."""
+    """Each path's first ``edge`` and ``length`` in edges. Its first walk is unbroken, so its ends are neighbours."""
     heads = with_next(ends, [], ["address"], ["address", "is_tail"]).where("NOT is_tail")
     return heads.selectExpr("edge", "int(next.address - address + 1) AS length")
 

@@ -106,16 +106,19 @@ def labelled_sample(
     the same number of examples, as far as it has them.
     """
     ticket = F.xxhash64(whole_text()).alias("ticket")
-    sized = docs.select("doc_id", ticket, F.octet_length("text").alias("size")).where(F.col("size").between(1, max_bytes))
+    size = F.octet_length("text")
+    sized = docs.where(size.between(1, max_bytes)).select("doc_id", ticket, size.alias("size"))
     with Workspace() as work:
         examples = work.store(sized.join(labels.select("doc_id", "label").dropna(), "doc_id").drop("doc_id").distinct())
         priority = F.shiftrightunsigned("ticket", 11).cast("double")
         if balanced:
-            examples = join_lookup(examples, work.store(examples.groupBy("label").count()), ["label"], spread_by=["ticket"])
+            per_label = work.store(examples.groupBy("label").count())
+            examples = join_lookup(examples, per_label, ["label"], spread_by=["ticket"])
             priority *= F.col("count")
         drawn = examples.orderBy(priority, "ticket", "label").take(max_examples)
     drawn = [row for row, size in zip(drawn, accumulate(row.size for row in drawn)) if size <= max_bytes]
-    wanted = docs.sparkSession.createDataFrame(pa.table({"ticket": pa.array([row.ticket for row in drawn], pa.int64())}))
+    tickets = pa.array([row.ticket for row in drawn], pa.int64())
+    wanted = docs.sparkSession.createDataFrame(pa.table({"ticket": tickets}))
     found = docs.select(ticket, "text").join(F.broadcast(wanted), "ticket", "left_semi").dropDuplicates(["ticket"])
     by_ticket = dict(found.collect())
     return pa.array([by_ticket[row.ticket] for row in drawn], pa.string()), [row.label for row in drawn]

@@ -46,10 +46,11 @@ class BlockMaxIndex(NamedTuple):
         run_bounds = np.searchsorted(keys[firsts], np.arange(len(terms) + 1) * span)
         blocks, maxima = keys[firsts] % span // BLOCK_ITEMS, np.maximum.reduceat(weights, firsts)
         # A last posting that belongs to no term lets every cursor step past the end of its run.
-        return cls(terms, span, np.append(keys, len(terms) * span), np.append(weights, 0), run_bounds, firsts, blocks, maxima)
+        keys, weights = np.append(keys, len(terms) * span), np.append(weights, 0)
+        return cls(terms, span, keys, weights, run_bounds, firsts, blocks, maxima)
 
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every ``(query, item, score)`` whose weights, over the query's different terms, sum to the threshold or more."""
+        """Every ``(query, item, score)`` whose weights over the query's different terms reach the threshold."""
         queries, terms = np.divmod(np.sort(queries * len(self.terms) + terms), len(self.terms))
         fresh = (np.diff(queries, prepend=-1) | np.diff(terms, prepend=-1)) != 0
         queries, terms = queries[fresh], terms[fresh]
@@ -60,7 +61,7 @@ class BlockMaxIndex(NamedTuple):
             hits = self._search_step(queries[first:end] - queries[first], terms[first:end], threshold - _ROUNDING)
             yield from ((query + queries[first], item, score) for query, item, score in hits)
 
-    def _search_step(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+    def _search_step(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple]:
         n_blocks, n_runs = self.span // BLOCK_ITEMS, self.run_bounds[terms + 1] - self.run_bounds[terms]
         runs = ranges(self.run_bounds[terms], n_runs)
         cells = np.repeat(queries * n_blocks, n_runs) + self.run_blocks[runs]
