@@ -36,7 +36,8 @@ def late_rows(spark, folders):
 
 def alerts_among(payments: list[tuple]) -> set[tuple]:
     """Of one account's ``(ts, seq, amount)`` in order."""
-    return {own for before, own in pairwise(payments) if None not in (before[2], own[2]) and before[2] < 1 and own[2] > 500}
+    known = (pair for pair in pairwise(payments) if all(amount is not None for *_, amount in pair))
+    return {own for before, own in known if before[2] < 1 and own[2] > 500}
 
 
 @pytest.mark.parametrize("rule", [ANY_TIME, WITHIN_A_MINUTE])
@@ -50,7 +51,8 @@ def test_an_account_may_lag_behind_the_others(spark, tmp_path, folders, rule):
 
 def test_every_payment_in_stored_order_is_paired_or_found_in_the_late_table(spark, awkward_dir, tmp_path, folders):
     stored = [(seq, ts, account, amount) for _, ts, seq, account, amount in sql_rows(awkward_dir, DELIVERIES)]
-    batches, paired, late = [stored[start : start + 200] for start in range(0, len(stored), 200)], defaultdict(list), set()
+    batches = [stored[start : start + 200] for start in range(0, len(stored), 200)]
+    paired, late = defaultdict(list), set()
     for batch in batches:
         for seq, ts, account, amount in sorted(batch, key=lambda row: (row[1], row[0])):
             if not paired[account] or (ts, seq) > paired[account][-1][:2]:
@@ -152,7 +154,8 @@ def test_a_late_click_joins_its_bursts_or_is_found_in_the_late_table(spark, tmp_
     job = bursts(feed.stream, folders)
     feed.play(job, lines[:3], lines[3:])
     job.finish()
-    assert bag(job.result(), "session_start", "session_end", "count") == bag([(at(100), at(130), 4), (at(150), at(160), 1)] * 2)
+    expected = [(at(100), at(130), 4), (at(150), at(160), 1)]
+    assert bag(job.result(), "session_start", "session_end", "count") == bag(expected * 2)
     assert bag(late_rows(spark, folders)) == bag(lines[-1:])
 
 
@@ -164,7 +167,8 @@ def test_a_source_without_stamps_never_emits_an_hour_twice(spark, tmp_path, fold
         table = arrow_table(rows, "account_id BIGINT, amount BIGINT, transaction_time TIMESTAMP_NTZ")
         pq.write_table(table, tmp_path / "in" / f"{number}.parquet")
         job.catch_up()
-    assert bag(job.result()) == bag(KeyedTable(spark, sink["path"], ["account_id", "log_ts"]).read()) == bag([(1, at(0), 100)])
+    report = KeyedTable(spark, sink["path"], ["account_id", "log_ts"])
+    assert bag(job.result()) == bag(report.read()) == bag([(1, at(0), 100)])
 
 
 def test_an_old_copy_makes_the_landing_read_only_its_own_hour(spark, tmp_path, folders, monkeypatch):

@@ -178,7 +178,8 @@ def test_a_steady_feed_fills_consecutive_wall_clock_windows_with_unbroken_stretc
     for start in starts:
         size = sum(row["count"] for row in counts if (row.metric, row.window_start) == ("user", start))
         stretch, remaining = remaining[:size], remaining[size:]
-        expected.update(entry for *_, user, article in stretch for entry in [("user", user, start), ("article", article, start)])
+        for *_, user, article in stretch:
+            expected.update([("user", user, start), ("article", article, start)])
         expected["total", "全部", start - timedelta(seconds=start.second % 10)] += size
     assert bag((row[:3], row["count"]) for row in counts) == bag(expected.items())
     assert not remaining

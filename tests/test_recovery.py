@@ -105,7 +105,7 @@ def test_keyed_state_survives_retries_and_a_batch_writes_only_its_own_keys(spark
 
 
 @pytest.mark.parametrize("restarts", [0, 1])
-def test_a_crash_while_the_last_windows_close_is_repaired_by_a_restart_or_a_rerun(spark, tmp_path, monkeypatch, restarts):
+def test_a_crash_while_finishing_is_repaired_by_a_restart_or_a_rerun(spark, tmp_path, monkeypatch, restarts):
     def crash_once(*_):
         monkeypatch.undo()
         raise OSError("made-up crash")

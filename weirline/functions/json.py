@@ -90,11 +90,12 @@ def decode_member(body: Column, text: Column, field: T.StructField, *, strict: b
     magnitude = F.abs(text.try_cast("double"))
     all_quoted = F.regexp_replace(body, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$1$2"')
     digits = F.from_json(all_quoted, T.StructType().add(field.name, T.StringType()), _STANDARD_JSON)[field.name]
-    return value.when(magnitude < 1, 0).when(magnitude < 1e19, digits.try_cast("decimal(38,19)").try_cast(kind)).cast(kind)
+    whole = digits.try_cast("decimal(38,19)").try_cast(kind)
+    return value.when(magnitude < 1, F.lit(0).cast(kind)).when(magnitude < 1e19, whole)
 
 
 def member_types(body: Column) -> Column:
-    """``(member, json_type)`` for each top-level name of a body that is one JSON object; a repeated one's last counts."""
+    """``(member, json_type)`` for each top-level name of a JSON object. Of a repeated name the last value counts."""
     # A mark at the start of every string tells it from other values, once all are read as text.
     members = F.from_json(F.regexp_replace(body, _STRING_TOKEN, '"s$1"'), "MAP<STRING, STRING>", _STANDARD_JSON)
 
@@ -107,6 +108,7 @@ def member_types(body: Column) -> Column:
 
     def last_of_each(backwards: Column) -> Column:
         names = backwards["key"]
-        return F.transform(F.array_distinct(names), lambda name: described(backwards[F.array_position(names, name) - 1]))
+        latest = F.transform(F.array_distinct(names), lambda name: backwards[F.array_position(names, name) - 1])
+        return F.transform(latest, described)
 
     return F.transform(F.array(F.reverse(F.map_entries(members))), last_of_each)[0]

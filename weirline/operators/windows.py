@@ -91,7 +91,7 @@ def session_counts(rows: DataFrame, keys: Sequence[str], gap: timedelta, time: s
 
 
 def extend_sessions(earlier: DataFrame, sessions: DataFrame, keys: Sequence[str], latest_end: datetime) -> DataFrame:
-    """Merge two results of ``session_counts``. Sessions that start after the ``earlier`` ones' ``latest_end`` meet none."""
+    """Merge two results of ``session_counts``, where none of the ``earlier`` ones ends after ``latest_end``."""
     start = F.col("session_start")
     both = sessions.unionByName(earlier).withColumn("_alone", F.when(start > moment(latest_end), start))
     return _merge_touching(both, [*keys, "_alone"]).select(*sessions.columns)

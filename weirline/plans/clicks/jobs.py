@@ -43,17 +43,21 @@ def wall_clock_metrics(
     lines: DataFrame, folders: JobFolders, keyed_width: timedelta = KEYED_WINDOW, total_width: timedelta = TOTAL_WINDOW
 ) -> StreamJob:
     """Publish the click counts in windows of the real clock, which close on time even while no line arrives."""
-    return on_wall_clock(lines, lambda stamped: metrics(stamped, folders, keyed_width, total_width, timedelta(0)), folders)
+    settings = {"keyed_width": keyed_width, "total_width": total_width, "tolerance": timedelta(0)}
+    return on_wall_clock(lines, partial(metrics, folders=folders, **settings), folders)
 
 
-def bursts(lines: DataFrame, folders: JobFolders, gap: timedelta = BURST_GAP, tolerance: timedelta = MINUTE) -> StreamJob:
+def bursts(
+    lines: DataFrame, folders: JobFolders, gap: timedelta = BURST_GAP, tolerance: timedelta = MINUTE
+) -> StreamJob:
     """Append each burst of clicks, per article and for the whole site, once more than ``gap`` has ended it.
 
     Clicks may be stored up to ``tolerance`` out of order. Lines that are later still go to the table ``late``.
     """
 
     def scoped(rows: DataFrame) -> DataFrame:
-        return parse_clicks(rows).selectExpr("ts", f"stack(2, 'article', article_id, 'site', '{SITE_KEY}') AS (scope, key)")
+        fan_out = f"stack(2, 'article', article_id, 'site', '{SITE_KEY}') AS (scope, key)"
+        return parse_clicks(rows).selectExpr("ts", fan_out)
 
     return session_job(lines, scoped, gap, Output(lines.sparkSession, folders.output), folders, tolerance)
 
@@ -80,7 +84,8 @@ def leaderboard(
             changed = windowed(fresh, [], width, F.count("*"), slide=slide)
             sums = windowed(known, ["article_id"], width, F.sum("clicks").alias("clicks"), slide=slide)
             ranked = top_per_group(sums, window, [F.desc("clicks"), "article_id"], count)
-            board.upsert(ranked.join(changed, window, "left_semi").select(*window, "rank", "article_id", "clicks"), batch_id)
+            renewed = ranked.join(changed, window, "left_semi")
+            board.upsert(renewed.select(*window, "rank", "article_id", "clicks"), batch_id)
             panes.append(fresh, F.col("ts"), batch_id)
         finally:
             fresh.unpersist()

@@ -153,7 +153,8 @@ def estimate_readers(sketches: DataFrame) -> DataFrame:
 def retention(clicks: DataFrame) -> DataFrame:
     """For the users who first clicked on each day, how many were active on it and on every day up to the newest."""
     days = identified(clicks).groupBy("user_id").agg(F.collect_set(F.col("ts").cast("date")).alias("days"))
-    active = materialize(days.selectExpr("array_min(days) AS cohort_day", "explode(days) AS day").groupBy("cohort_day", "day").count())
+    in_cohorts = days.selectExpr("array_min(days) AS cohort_day", "explode(days) AS day")
+    active = materialize(in_cohorts.groupBy("cohort_day", "day").count())
     newest = F.lit(active.agg(F.max("day")).first()[0]).cast("date")
     return (
         active.where("day = cohort_day")

@@ -46,7 +46,8 @@ class _Detector:
         """The payments that follow their own account's last one. The others, but for copies of that one, are late."""
         lagging, own, known = is_past(batch.reached, timedelta(0)), F.struct(*ARRIVAL), F.col("known")
         positions = last.select("account_id", own.alias("known"))
-        compared = batch.cache(join_lookup(batch.rows.where(lagging), positions, ["account_id"], "left", spread_by=["seq"]))
+        suspects = batch.rows.where(lagging)
+        compared = batch.cache(join_lookup(suspects, positions, ["account_id"], "left", spread_by=["seq"]))
         late = F.coalesce(own < known, F.lit(False))
         if self._rule.within is not None:
             late |= is_past(batch.reached, self._max_lag)
@@ -70,7 +71,8 @@ def alerts(
     """
     output = Output(payments.sparkSession, folders.output, forward=sink and sink.post_batch)
     detector = _Detector(payments.sparkSession, folders, output, rule, max_lag)
-    return ordered_job(payments.select(*PAYMENT_COLUMNS), lambda batch: (detector.alerts_in(batch), None), output, folders)
+    stream = payments.select(*PAYMENT_COLUMNS)
+    return ordered_job(stream, lambda batch: (detector.alerts_in(batch), None), output, folders)
 
 
 def notifications(
@@ -91,7 +93,8 @@ def notifications(
         passed = throttled(rows, "account_id", quiet, F.col("alerts"))
         passed = batch.cache(passed.withColumn("sent_number", F.coalesce("sent_number", "number")))
         newest = passed.groupBy("account_id").agg(F.max("ts").alias("ts"), F.max("sent_number").alias("sent_number"))
-        accounts.update(batch, newest.join(rows.groupBy("account_id").agg(F.sum("alerts").alias("alerts")), "account_id"))
+        totals = rows.groupBy("account_id").agg(F.sum("alerts").alias("alerts"))
+        accounts.update(batch, newest.join(totals, "account_id"))
 
         sent_before = F.lag("sent_number", default=0).over(Window.partitionBy("account_id").orderBy("number"))
         sent = passed.withColumn("held_back", F.col("sent_number") - sent_before - 1).where("seq IS NOT NULL")

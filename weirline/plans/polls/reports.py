@@ -87,7 +87,7 @@ def schema_drift(polls: DataFrame, declared: str = TRANSACTION) -> DataFrame:
         parsed.where(unseal(F.col("parsed"), body).isNotNull())
         .select("url", "fetched_at", F.explode(F.array_append(member_types(body), None)).alias("found"))
         .groupBy("url", "found.member", "found.json_type")
-        .agg(F.count("*").alias("polls"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .agg(*map(F.expr, ("count(*) AS polls", "min(fetched_at) AS first_seen", "max(fetched_at) AS last_seen")))
     )
     objects = profile.where("member IS NULL").selectExpr("url", "polls AS objects")
     return join_lookup(profile.where("member IS NOT NULL"), objects, ["url"], spread_by=["member"]).select(

@@ -115,7 +115,8 @@ def _continuous_insert(replay: Replay, sql: str, sink_schema: str) -> DataFrame:
 
 def spend_report_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed hours of the report as a continuous SQL insert under a watermark, fed in event-time order."""
-    return _continuous_insert(Replay(_transactions(spark, data_dir), "transaction_time"), WINDOWED_SPEND, reports.REPORT)
+    replay = Replay(_transactions(spark, data_dir), "transaction_time")
+    return _continuous_insert(replay, WINDOWED_SPEND, reports.REPORT)
 
 
 def continuous_sql_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def in_step_job(
         if batch.is_final or now and now - heard >= patience:
             is_ready, frontier = F.lit(True), followed_to
         else:
-            is_ready, frontier = is_past(led_to, timedelta.resolution), led_to and followed_to and min(led_to, followed_to)
+            is_ready = is_past(led_to, timedelta.resolution)
+            frontier = led_to and followed_to and min(led_to, followed_to)
         following = batch.part("follower")
         waiting = following.behind_carried(following.rows)
         leading = replace(batch.part("leader"), carried=batch.part("own").carried)

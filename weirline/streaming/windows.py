@@ -60,7 +60,7 @@ def _tally_to_the_end(stream: DataFrame, occurrences: Occurrences, output: Outpu
 def session_job(
     stream: DataFrame, events: Occurrences, gap: timedelta, output: Output, folders: JobFolders, tolerance: timedelta
 ) -> StreamJob:
-    """Count ``events``, a ``ts`` and key columns, per session, and append each once it is over by more than ``tolerance``.
+    """Count ``events``, a ``ts`` and key columns, per session, and append each ``tolerance`` after its end.
 
     Rows up to ``tolerance`` behind the stream's time still find their session, in whatever order they come. Later
     ones could belong to a session that has been written, and go to the table ``late``. Events are summed up before
