@@ -4,22 +4,9 @@ import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, write_corpus
 from tests.support import bag
 from weirline.llm import queries
+from weirline.llm.__main__ import main
 from weirline.llm.corpus import store
 
-QUERIES = [
-    queries.quality_scores,
-    queries.packed_pieces,
-    queries.removed_repeats,
-    queries.benchmark_leaks,
-    queries.quality_verdicts,
-    queries.shard_contents,
-    queries.near_duplicate_components,
-    queries.license_findings,
-    queries.language_model_scores,
-    queries.language_predictions,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     passage, item = prose(100, 60), prose(101, 30, vocabulary=5000)
@@ -48,7 +35,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert bag(pieces.where("start = 0"), "doc_id") == bag(row[:1] for row in survivors[-1])
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     result = query(spark, write_corpus(tmp_path))
     assert result.dtypes[0] == ("doc_id", "bigint")
@@ -59,3 +46,9 @@ def test_models_without_examples_still_answer(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(1, "some words")])
     assert bag(queries.quality_scores(spark, folder), "score", "predicted") == bag([(0.5, 0)])
     assert bag(queries.language_predictions(spark, folder), "lang_pred", "score") == bag([("und", 0.0)])
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, "Released under the MIT License.")])
+    main(["license_findings", "--tables", folder, "--output", f"{folder}/found"])
+    assert bag(spark.read.parquet(f"{folder}/found"), "doc_id", "labels") == bag([(1, "mit")])

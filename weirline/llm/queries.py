@@ -108,3 +108,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir), _held_out(4, 2)
     predictions = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
     return predictions.select("doc_id", held_out, "lang_pred", "score", "family")
+
+
+QUERIES = (
+    quality_scores,
+    packed_pieces,
+    removed_repeats,
+    benchmark_leaks,
+    quality_verdicts,
+    shard_contents,
+    near_duplicate_components,
+    license_findings,
+    language_model_scores,
+    language_predictions,
+)
