@@ -143,6 +143,13 @@ def test_recommendations_are_unread_and_get_twice_the_hits_of_the_most_read(spar
     assert len(given & held_out) > 2 * len(most_read & held_out)
 
 
+def test_every_group_of_readers_gets_its_own_articles_however_many_groups_there_are(spark):
+    pairs = [(group, reader, article) for group in range(100) for reader in range(8) for article in range(8)]
+    reads = [(0, f"u{group}-{reader}", f"a{group}-{article}") for group, reader, article in pairs if reader != article]
+    first_choices = recommend(frame(spark, stamped(*reads), CLICK), count=1).collect()
+    assert [row.article_id[1:] == row.user_id[1:] for row in first_choices] == [True] * 800
+
+
 def test_recommendations_run_short_only_when_the_unread_articles_do(spark):
     articles = [f"a{index:04}" for index in range(5000)]
     reads = {"all": articles, "nearly": articles[:-2], "one": articles[:1], "": ["unseen"]}

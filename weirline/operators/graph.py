@@ -1,5 +1,7 @@
 """Iterative graph algorithms on edge tables. Each iteration is stored in shared scratch space."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,18 +60,18 @@ def bipartite_communities(edges: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     Then the two sides take turns, each node choosing the label to which it is linked most beyond chance.
     """
     total = edges.agg(F.sum("weight")).first()[0] or 1
+    degrees = {side: materialize(edges.groupBy(side).agg(F.sum("weight").alias("degree"))) for side in ("src", "dst")}
     labels = edges.selectExpr("dst", "dst AS label").distinct()
-    counted, chosen = _Iterations(edges.sparkSession), _Iterations(edges.sparkSession)
+    tables: dict[str, _Iterations] = defaultdict(lambda: _Iterations(edges.sparkSession))
     for turn in range(2 * sweeps - 1):
         side, other = ("dst", "src") if turn % 2 else ("src", "dst")
         offers = join_lookup(edges, labels, [other], spread_by=[side])
-        votes = counted.store(offers.groupBy(side, "label").agg(F.sum("weight").alias("weight")))
-        volumes = votes.groupBy("label").agg((F.sum("weight") / total).alias("share"))
-        degrees = votes.groupBy(side).agg(F.sum("weight").alias("degree"))
-        weighed = votes.join(volumes, "label").join(degrees, side)
+        votes = tables["votes"].store(offers.groupBy(side, "label").agg(F.sum("weight").alias("weight")))
+        shares = tables["shares"].store(votes.groupBy("label").agg((F.sum("weight") / total).alias("share")))
+        weighed = join_lookup(votes, shares, ["label"], spread_by=[side])
+        weighed = join_lookup(weighed, degrees[side], [side], spread_by=["label"])
         best = F.max_by("label", F.struct(F.expr("weight - degree * share"), "label")).alias("label")
-        # Grouping by a struct needs a shuffle of its own, which leaves Spark free to split a hub's part of the join.
-        labels = chosen.store(weighed.groupBy(F.struct(side).alias("node")).agg(best).select("node.*", "label"))
+        labels = tables["labels"].store(weighed.groupBy(side).agg(best))
     return labels
 
 
