@@ -50,7 +50,7 @@ class _Detector:
         compared = batch.cache(join_lookup(suspects, positions, ["account_id"], "left", spread_by=["seq"]))
         late = F.coalesce(own < known, F.lit(False))
         if self._rule.within is not None:
-            late |= is_past(batch.reached, self._max_lag)
+            late |= is_past(batch.reached, self._max_lag + timedelta.resolution)
         self._output.set_aside(without_copies(compared.where(late).select(*PAYMENT_COLUMNS)), batch.id)
         return batch.rows.where(~lagging).unionByName(compared.where(~late).drop("known"))
 
@@ -66,8 +66,8 @@ def alerts(
 
     Each alert is appended once to the job's table, and posted to ``sink`` if there is one. Only each account's own
     payments need to keep their order. One that comes behind its account's last, be it late or an old copy, goes to
-    the table ``late``. Under a rule with a time limit, so does one that is ``max_lag`` behind the whole feed,
-    which allows idle accounts to be forgotten.
+    the table ``late``. Under a rule with a time limit, so does one that is over ``max_lag`` behind the whole feed,
+    and an account is forgotten once the limit and that lag have passed.
     """
     output = Output(payments.sparkSession, folders.output, forward=sink and sink.post_batch)
     detector = _Detector(payments.sparkSession, folders, output, rule, max_lag)

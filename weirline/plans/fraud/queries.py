@@ -1,5 +1,7 @@
 """The fraud reports and jobs, run on the tables in ``data_dir``."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline.folders import scratch
@@ -22,9 +24,9 @@ def fraud_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_alerts_within_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts from the payment stream whose two payments lie within a minute."""
+    """Alerts from the ordered payment stream whose two payments lie within a minute, after which state is forgotten."""
     replay = Replay(_payments(spark, data_dir))
-    return replay.through(jobs.alerts(replay.stream, JobFolders.scratch(spark), WITHIN_A_MINUTE))
+    return replay.through(jobs.alerts(replay.stream, JobFolders.scratch(spark), WITHIN_A_MINUTE, max_lag=timedelta(0)))
 
 
 def fraud_alert_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
