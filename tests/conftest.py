@@ -18,11 +18,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(root / "shared"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        # Without Hadoop's native library, checksum files and the default checkpoint writer each start processes.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
         # No result may depend on the session's zone, so this one has a half-hour offset and daylight saving.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
