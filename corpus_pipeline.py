@@ -8,9 +8,9 @@ rows and empty tables are treated as the operators describe.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.llm import decontamination, quality_rules, simhash, substring_dedup
+from weirline.llm import decontamination, packing, quality_rules, simhash, substring_dedup
 from weirline.llm.corpus import Workspace, read_corpus_table, store
-from weirline.llm.queries import pieces_of
+from weirline.llm.queries import checksummed_pieces
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every row a place in a sequence; one row for each piece."""
-    return pieces_of(docs)
+    """Give every token of every row a place in a sequence; one row for each piece, with its token ``ids``."""
+    return packing.place_pieces(checksummed_pieces(docs))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from tests.support import bag
 from weirline.llm import queries
 from weirline.llm.__main__ import main
 from weirline.llm.corpus import store
+from weirline.llm.packing import assemble_sequences
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -33,6 +34,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         assert bag(docs, "doc_id", "text", "n_chars") == bag((*row, len(row[1])) for row in expected)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert bag(pieces.where("start = 0"), "doc_id") == bag(row[:1] for row in survivors[-1])
+    sequences = assemble_sequences(pieces).collect()
+    assert sum(row.n_tokens for row in sequences) == sum(row.length for row in pieces.collect())
 
 
 @pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)

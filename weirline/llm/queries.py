@@ -27,15 +27,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityClassifier.fit(docs, labels).score(docs).select("doc_id", held_out, "score", predicted)
 
 
-def pieces_of(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in the packed sequences, with a checksum in place of its ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs``, each with its ``ids`` and their checksum."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file())
-    return packing.place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens, piece by piece."""
-    return pieces_of(read_corpus_table(spark, data_dir))
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return packing.place_pieces(checksummed_pieces(read_corpus_table(spark, data_dir)).drop("ids"))
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
