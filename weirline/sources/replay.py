@@ -103,6 +103,8 @@ class Replay:
         """Feed a job on the wall clock steadily over ``span``, then idle until its windows of ``width`` have closed."""
         pause = span / max(len(self._waiting) - 1, 1)
         with job.running(SAVE_INTERVAL) as queries:
+            # The first batches are slow, so feeding starts once the job has caught up with the clock.
+            await_windows(job, queries, timedelta.resolution)
             while self.deliver() and self._waiting:
                 wait_on(queries, pause)
             await_windows(job, queries, width)
