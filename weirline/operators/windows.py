@@ -19,11 +19,11 @@ def watermarked(rows: DataFrame, time: str, tolerance: timedelta | None) -> Data
     return rows.withColumn(time, to_instant(F.col(time))).withWatermark(time, duration(tolerance))
 
 
-def with_bounds(grouped: DataFrame, window: str = "window", prefix: str = "window") -> DataFrame:
-    """Replace a window struct by ``<prefix>_start`` and ``<prefix>_end``, as UTC times without a zone."""
+def with_bounds(grouped: DataFrame, window: str = "window") -> DataFrame:
+    """Replace a window struct by ``window_start`` and ``window_end``, as UTC times without a zone."""
     zoned = grouped.schema[window].dataType["start"].dataType.typeName() == "timestamp"
     edges = {edge: F.col(window)[edge] for edge in ("start", "end")}
-    bounds = [(from_instant(time) if zoned else time).alias(f"{prefix}_{edge}") for edge, time in edges.items()]
+    bounds = [(from_instant(time) if zoned else time).alias(f"window_{edge}") for edge, time in edges.items()]
     place = grouped.columns.index(window)
     return grouped.select(*grouped.columns[:place], *bounds, *grouped.columns[place + 1 :])
 
