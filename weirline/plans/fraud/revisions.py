@@ -66,9 +66,9 @@ def _changes(payments: DataFrame, rule: FraudRule, batch: Batch) -> DataFrame:
     position = F.struct(*ARRIVAL)
     marks = {"on_time": position == F.col("newest"), "small": rule.is_small("amount"), "large": rule.is_large("amount")}
     marked = with_running(payments, ["account_id"], DELIVERY, maxima={"newest": position}).withColumns(marks)
-    neighboured = with_next(batch.cache(marked.drop("newest")), ["account_id"], ["on_time", "large"])
+    neighboured = with_next(batch.store(marked.drop("newest")), ["account_id"], ["on_time", "large"])
     relevant = neighboured.where("large OR next.large OR NOT on_time OR NOT next.on_time").drop("next")
-    return process_keyed(batch.cache(relevant), ["account_id"], _Revisions(rule))
+    return process_keyed(batch.store(relevant), ["account_id"], _Revisions(rule))
 
 
 def _surroundings(fresh: DataFrame, stored: DataFrame, batch: Batch) -> DataFrame:
@@ -112,7 +112,7 @@ def revised_alerts(
             fresh = batch.cache(fresh.join(overlapping, "seq", "left_anti").select(*_COLUMNS))
             around = _surroundings(fresh, stored, batch)
         history.append(fresh, batch.id)
-        return _changes(batch.cache(behind(around, fresh.withColumn("fresh", F.lit(True)))), rule, batch), None
+        return _changes(batch.store(behind(around, fresh.withColumn("fresh", F.lit(True)))), rule, batch), None
 
     def publish(changes: DataFrame, batch_id: int) -> None:
         # A payment's changes alternate, so an equal number of both kinds leaves it as it was.

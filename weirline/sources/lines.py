@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.folders import follow, materialize
+from weirline.folders import follow
 from weirline.functions.time import arrival_time
 from weirline.sinks.output import Output
 from weirline.streaming.job import STAMP_INTERVAL, JobFolders, StreamJob
@@ -35,7 +35,7 @@ def _with_signatures(lines: DataFrame, batch: Batch) -> DataFrame:
     first_line = F.min(F.when(F.col("file_block_start") == 0, F.col("line")))
     files = lines.groupBy("file_path").agg(missing.isin(2, 3).alias("signed"), first_line.alias("line"))
     plain = ~F.col("file_path").rlike(r"\.(bz2|deflate|gz|lz4|snappy|zst)$")
-    signed = materialize(files.where(F.col("signed") & plain).select("line", "signed"), batch.scratch())
+    signed = batch.store(files.where(F.col("signed") & plain).select("line", "signed"))
     value = F.when(F.col("signed"), F.concat(F.lit(_SIGNATURE), "value")).otherwise(F.col("value"))
     return lines.join(signed, "line", "left").withColumn("value", value).drop("signed")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirline.folders import OwnFolder
+from weirline.folders import OwnFolder, materialize
 from weirline.functions.numbers import narrowed, widened
 from weirline.functions.time import interval, moment
 from weirline.operators.bundles import unbundle
@@ -83,6 +83,10 @@ class Batch:
         self._cleanup.callback(folder.discard)
         return folder
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` as a table until the batch is done. Unlike caching, this keeps later plans short."""
+        return materialize(rows, self.scratch())
+
     @cached_property
     def span(self) -> tuple[datetime | None, datetime | None]:
         """The batch's least and greatest ``ts``."""

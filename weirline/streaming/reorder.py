@@ -58,13 +58,13 @@ def sequencing_job(deliveries: DataFrame, folders: JobFolders, wait: timedelta =
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
         rows, released = batch.behind_carried(batch.cache(batch.rows)), batch.has_passed(wait)
-        advances = batch.cache(_advances(batch))
+        advances = batch.store(_advances(batch))
         history.append(advances, F.col("ts"), batch.id)
         if batch.lags(wait):
             missed = history.hours_of(batch.rows.where(is_past(batch.reached, wait)), due)
             advances = behind(history.read({*missed, *history.next_after(missed)}, before=batch.id), advances)
 
-        passing = batch.cache(_with_releasers(rows.where(released), due, advances))
+        passing = batch.store(_with_releasers(rows.where(released), due, advances))
         moment = F.when(releaser.isNotNull(), F.greatest(own, releaser))
         order = ["_moment", *ARRIVAL, "delivery_no"]
         numbered = with_running(passing.withColumn("_moment", moment), [], order, sums={"position": F.lit(1)})
