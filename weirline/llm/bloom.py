@@ -30,7 +30,7 @@ def _slots(keys: np.ndarray, levels: np.ndarray | int, sizes: np.ndarray) -> tup
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """The layout of a filter. Its contents are a table of ``(shard, bits)``, each shard sized for what it holds.
+    """The layout of a filter. Its contents are a table of ``(shard, size, bits)``, each sized for what it holds.
 
     At 12 ``bits_per_entry``, about one probe in a hundred is a false positive.
     """
@@ -72,16 +72,16 @@ class LogFrequencyFilter:
             words = np.zeros(levels.sum() * self.bits_per_entry // 64 + 1, "<u8")
             inserted = held["key"][owners(levels)], ranges(np.zeros_like(levels), levels)
             np.bitwise_or.at(words, *_slots(*inserted, np.uint64(len(words))))
-            yield {"shard": [shard], "bits": [words.tobytes()]}
+            yield {"shard": [shard], "size": [words.nbytes], "bits": [words.tobytes()]}
 
-        return self.exchange.per_bucket(parcels, fill, "shard BIGINT, bits BINARY")
+        return self.exchange.per_bucket(parcels, fill, "shard BIGINT, size BIGINT, bits BINARY")
 
     def gather(self, contents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All shards in one array of words, with each shard's start and size. Empty shards share the first word."""
         words = bytearray(8)
         starts, sizes = np.zeros(self.shards, np.int64), np.ones(self.shards, np.uint64)
-        for shard, bits in contents.toLocalIterator():
-            starts[shard], sizes[shard] = len(words) // 8, len(bits) // 8
+        for shard, size, bits in contents.toLocalIterator():
+            starts[shard], sizes[shard] = len(words) // 8, size // 8
             words += bits
         return np.frombuffer(words, "<u8"), starts, sizes
 

@@ -22,7 +22,13 @@ SCHEMAS = {
 IDENTITY_TYPE = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
 PORTION_BYTES = 2 << 20
 _SMALL_TABLE_BYTES = 24 << 20
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap by the executor and again by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A row may be a whole document or a shard of a filter, so the default of 4,096 can be a whole file.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -78,7 +84,7 @@ def map_texts(
 
 def store(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back. The shuffle files that made them are freed at once."""
-    with default_settings(rows.sparkSession, _DROP_FINISHED_SHUFFLES):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, folder)
 
 

@@ -170,22 +170,24 @@ class LanguageModel:
         The filter is broadcast if it is within ``max_broadcast_bytes``. A larger one stays in its shards and the
         probes travel instead, with the same result. An empty text is the end mark alone.
         """
-        smoothing, layout = self.smoothing, self.layout
-        rows = texts(docs, identity().alias("identity"))
-        if (self.contents.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_broadcast_bytes:
-            whole = docs.sparkSession.sparkContext.broadcast(layout.gather(self.contents))
-
-            def lookup_for(_batch: pa.RecordBatch) -> Lookup:
-                return lambda keys: layout.estimate(keys, *whole.value)
-        else:
-            rows, lookup_for = rows.join(self._answers(rows), "identity", "left"), _lookup_in_answers
+        rows, layout = texts(docs, identity().alias("identity")), self.layout
+        if (self.contents.agg(F.sum("size")).first()[0] or 0) > max_broadcast_bytes:
+            return self._scores(rows.join(self._answers(rows), "identity", "left"), _lookup_in_answers)
+        whole = docs.sparkSession.sparkContext.broadcast(layout.gather(self.contents))
+        try:
+            return self._scores(rows, lambda _batch: lambda keys: layout.estimate(keys, *whole.value))
+        finally:
+            whole.destroy()
+
+    def _scores(self, rows: DataFrame, lookup_for: Callable[[pa.RecordBatch], Lookup]) -> DataFrame:
+        smoothing = self.smoothing
 
         def work(batch: pa.RecordBatch) -> dict:
             tokens = _tokens(batch["text"])
             scores = np.add.reduceat(smoothing.log10_probabilities(tokens, lookup_for(batch)), tokens.bounds[:-1])
             return {"identity": batch["identity"], "n_tokens": tokens.lengths, "score": scores}
 
-        return map_texts(rows, work, f"identity {IDENTITY_TYPE}, n_tokens BIGINT, score DOUBLE")
+        return store(map_texts(rows, work, f"identity {IDENTITY_TYPE}, n_tokens BIGINT, score DOUBLE"))
 
     def _answers(self, rows: DataFrame) -> DataFrame:
         """Each document's ``answers``: the filter's counts for all keys that scoring it may ask for."""

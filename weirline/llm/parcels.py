@@ -70,5 +70,6 @@ class Parcels:
 
         def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from map(pa.record_batch, work(key[0].as_py(), self._chunks(batches)))
+            pa.default_memory_pool().release_unused()
 
         return parcels.groupBy("bucket").applyInArrow(run, schema)
