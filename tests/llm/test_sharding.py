@@ -49,3 +49,12 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_on_the_partitions(s
     assert (order(docs.repartition(7), seed=1) == shuffled).all()
     for unrelated in (np.arange(4000), np.roll(shuffled, 1), order(docs, seed=-2)):
         assert abs(np.corrcoef(shuffled, unrelated)[0, 1]) < 0.06
+
+
+def test_a_row_that_makes_up_a_third_of_the_table_is_scattered_like_the_others(spark, tiny_slices):
+    docs = documents(spark, [(None, "same")] * 800 + [(number, "text") for number in range(1600)])
+    rows = shuffle_into_shards(docs).select("shard", "slot", "document.doc_id").collect()
+    assert_even_and_gapless(rows, 8)
+    copies = np.bincount([row.shard for row in rows if row.doc_id is None], minlength=8)
+    assert copies.sum() == 800
+    assert 60 < copies.min() and copies.max() < 140

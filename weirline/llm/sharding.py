@@ -27,19 +27,37 @@ def _shards_and_slots(positions: np.ndarray, rows: int, shards: int) -> tuple[np
     return shard.astype(np.int32), positions - firsts[shard]
 
 
+def _redrawn(copies: DataFrame) -> DataFrame:
+    """Give rows that share a ticket a new one each, from their number among its rows."""
+    stored = store(copies.withColumn("row", F.monotonically_increasing_id()))
+    numbered = with_running(stored, ["ticket"], ["row"], sums={"copy": F.lit(1)})
+    return store(numbered.withColumn("ticket", F.xxhash64("ticket", "copy")).select(copies.columns))
+
+
+def _ticketed(docs: DataFrame, seed: int) -> list[DataFrame]:
+    """Each row's own ``ticket``, its ``size`` and the ``document``; and the same without a scan of the documents."""
+    size = (F.octet_length(whole_text()) + _BYTES_BESIDE_TEXT).alias("size")
+    ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
+    records = docs.select(ticket, size, F.struct("*").alias("document"))
+    tickets = store(records.drop("document"))
+    shared = store(tickets.groupBy("ticket").count().where("count > 1").select("ticket"))
+    if shared.isEmpty():
+        return [records, tickets]
+    copies = _redrawn(records.join(shared, "ticket", "left_semi"))
+    return [rows.join(shared, "ticket", "left_anti").union(copies.select(rows.columns)) for rows in (records, tickets)]
+
+
 def shuffle_into_shards(
     docs: DataFrame, shards: int = SHARDS, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """``shard``, ``slot`` (gapless from 0) and ``document``, a struct of the row's own columns, for every row.
 
     The order depends on the ids, the texts and the parameters, not on how the input is stored or divided.
-    Equal texts are scattered like any others; only rows that are equal in id too stay in one bucket, where each
-    gets a slot of its own.
+    Copies are scattered like any other rows, even if they are equal in id too, so no group can crowd a bucket.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
-    tickets = store(docs.select(ticket, (F.octet_length(whole_text()) + _BYTES_BESIDE_TEXT).alias("size")))
+    ticketed, tickets = _ticketed(docs, seed)
     rows, size = tickets.agg(F.count("*"), F.sum("size")).first()
     bucket = F.pmod("ticket", F.lit(max((size or 0) // bucket_bytes + 1, _MIN_BUCKETS)))
     counts = store(tickets.groupBy(bucket.alias("bucket")).count())
@@ -55,7 +73,7 @@ def shuffle_into_shards(
         shard, slot = _shards_and_slots(np.arange(place["end"] - len(records), place["end"]), rows, shards)
         return pa.table({"shard": shard, "slot": slot, "document": records["document"].take(order)})
 
-    scattered = docs.select(ticket, F.struct("*").alias("document")).withColumn("bucket", bucket)
+    scattered = ticketed.select("ticket", "document", bucket.alias("bucket"))
     schema = scattered.selectExpr("0 AS shard", "0L AS slot", "document").schema
     return scattered.groupBy("bucket").cogroup(ends.groupBy("bucket")).applyInArrow(shuffle, schema)
 
