@@ -16,6 +16,7 @@ from weirline.llm import packing
 from weirline.llm.packing import assemble_sequences, cut_into_pieces, place_pieces, plan_packs
 from weirline.llm.queries import packed_pieces
 from weirline.llm.tokenization import Encoder, tokenizer_file
+from weirline.session import default_settings
 
 FRAGMENTS = [*"aZ7é日 \n\t\r.,'!\xa0\x85\x1c", "  ", "'s", "'ll", "the", "...", "<|endoftext|>"]
 
@@ -89,3 +90,11 @@ def test_sequences_give_back_every_row_also_a_repeated_one(spark, tiny_slices, m
         for doc_id, first, end in zip(sequence.doc_ids, sequence.offsets, [*sequence.offsets[1:], size]):
             found[doc_id] += ids[first:end]
     assert found == {doc_id: [*ids_of(text), 1] * rows.count((doc_id, text)) for doc_id, text in rows}
+
+
+def test_equal_pieces_are_ranked_by_several_tasks(spark, tiny_slices):
+    pieces = spark.range(1000).selectExpr("7L AS doc_id", "512L AS length")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = place_pieces(pieces).selectExpr("sequence_id", "offset", "spark_partition_id() AS task").collect()
+    assert bag(row[:2] for row in placed) == bag((number // 4, number % 4 * 512) for number in range(1000))
+    assert max(Counter(row.task for row in placed).values()) < 500

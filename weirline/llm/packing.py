@@ -95,12 +95,14 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     length = F.col("length").cast("long")
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(F.lit("a piece fits no sequence")))
     whole = F.struct("*")
-    stored = store(pieces.select(checked.alias("length"), F.xxhash64(whole).alias("ticket"), whole.alias("piece")))
+    ticketed = pieces.select(checked.alias("length"), F.xxhash64(whole).alias("ticket"), whole.alias("piece"))
+    # Equal pieces can swap places, so any number may break their tie. It lets many tasks rank a large group of them.
+    stored = store(ticketed.withColumn("row", F.monotonically_increasing_id()))
     plan = plan_packs(dict(stored.groupBy("length").count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
     slots = spark.createDataFrame(pa.table(list(columns), Slots._fields))
 
-    ranked = with_running(stored, ["length"], ["ticket"], sums={"number": F.lit(1)})
+    ranked = with_running(stored, ["length"], ["ticket", "row"], sums={"number": F.lit(1)})
     if len(plan) <= _MAX_BROADCAST_SLOTS:
         offered = ranked.join(F.broadcast(slots), "length")
     else:
