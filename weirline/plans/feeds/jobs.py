@@ -15,4 +15,4 @@ def running_total(numbers: DataFrame, folders: JobFolders, factor: int = 2) -> S
     """
     step = running_sum_step(F.col("value").cast("bigint") * factor, ["seq", "total"], order=["seq"])
     output = Output(numbers.sparkSession, folders.output, F.col("total").cast("string"))
-    return ordered_job(numbers, step, output, folders)
+    return ordered_job(numbers, step, output, folders, clock="seq")

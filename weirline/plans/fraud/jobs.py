@@ -72,7 +72,7 @@ def alerts(
     output = Output(payments.sparkSession, folders.output, forward=sink and sink.post_batch)
     detector = _Detector(payments.sparkSession, folders, output, rule, max_lag)
     stream = payments.select(*PAYMENT_COLUMNS)
-    return ordered_job(stream, lambda batch: (detector.alerts_in(batch), None), output, folders)
+    return ordered_job(stream, lambda batch: (detector.alerts_in(batch), None), output, folders, clock="ts")
 
 
 def notifications(

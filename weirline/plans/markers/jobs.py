@@ -35,7 +35,7 @@ def durations(lines: DataFrame, folders: JobFolders, limit: timedelta | None = N
         return pairs, None
 
     output = Output(lines.sparkSession, folders.output, pair_line("key", "duration_ms"))
-    return ordered_job(lines, step, output, folders)
+    return ordered_job(lines, step, output, folders, clock="ts")
 
 
 def attempts(lines: DataFrame, folders: JobFolders, lease: timedelta = LEASE) -> StreamJob:
@@ -56,4 +56,4 @@ def timeouts(lines: DataFrame, folders: JobFolders, limit: timedelta = TIME_LIMI
         )
         return stuck, pending
 
-    return ordered_job(lines, step, Output(lines.sparkSession, folders.output), folders)
+    return ordered_job(lines, step, Output(lines.sparkSession, folders.output), folders, clock="ts")

@@ -35,4 +35,4 @@ def changes(polls: DataFrame, folders: JobFolders) -> StreamJob:
         last_answers.update(batch, compared.where("is_last").select(*FEED, "body"))
         return compared.where("changed").select(*answers.columns), None
 
-    return ordered_job(answers, step, Output(polls.sparkSession, folders.output), folders)
+    return ordered_job(answers, step, Output(polls.sparkSession, folders.output), folders, clock="fetched_at")

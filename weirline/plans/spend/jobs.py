@@ -50,7 +50,7 @@ def final_report(
         return sums.where("closed").select(*REPORT_KEY, "amount"), still_open
 
     output = Output(spark, folders.output, forward=sink.insert)
-    return ordered_job(source.rows, step, output, folders).after(*tables.pollers)
+    return ordered_job(source.rows, step, output, folders, clock="ts").after(*tables.pollers)
 
 
 def updating_report(transactions: DataFrame, folders: JobFolders) -> StreamJob:
@@ -80,4 +80,4 @@ def account_totals(transactions: DataFrame, folders: JobFolders) -> StreamJob:
     """Append each account's cumulative spend after every transaction, in arrival order."""
     totals = KeyedState(transactions.sparkSession, folders, ["account_id"])
     step = running_sum_step(F.col("amount"), ["seq", "ts", "account_id", "total"], totals)
-    return ordered_job(transactions, step, Output(transactions.sparkSession, folders.output), folders)
+    return ordered_job(transactions, step, Output(transactions.sparkSession, folders.output), folders, clock="ts")

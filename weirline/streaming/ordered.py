@@ -27,6 +27,7 @@ from weirline.operators.ordered import ARRIVAL
 from weirline.operators.totals import running_sum
 from weirline.sinks.output import Output
 from weirline.sinks.tables import KeyedTable, SnapshotTable
+from weirline.streaming.backlog import Backlog
 from weirline.streaming.job import FINAL_BATCH, JobFolders, StreamJob
 
 
@@ -151,14 +152,22 @@ def _carried_table(spark: SparkSession, folders: JobFolders) -> SnapshotTable:
 
 
 def ordered_job(
-    stream: DataFrame, step: Step, output: Output, folders: JobFolders, *, final_step: bool = False
+    stream: DataFrame,
+    step: Step,
+    output: Output,
+    folders: JobFolders,
+    *,
+    final_step: bool = False,
+    clock: str | None = None,
 ) -> StreamJob:
     """A job whose ``step`` turns each batch into the rows to emit and the rows, if any, to carry into the next.
 
     What is carried is stored under the batch's id, so a retried batch starts from the same state. With
-    ``final_step``, the end of the input is one more batch, without rows.
+    ``final_step``, the end of the input is one more batch, without rows. Given the ``clock`` column that orders
+    the stream, a large micro-batch becomes several batches; see ``Backlog``.
     """
     spark, state = stream.sparkSession, _carried_table(stream.sparkSession, folders)
+    backlog = Backlog(spark, folders.state, clock) if clock else None
 
     def advance(rows: DataFrame, batch_id: int, previous: int) -> None:
         noted = state.notes(previous) if previous >= 0 else {}
@@ -169,13 +178,17 @@ def ordered_job(
             output.write(emitted, batch_id)
             state.replace(carry, batch_id, batch.notes | {"carries": carry is not None})
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
+    def as_a_whole(rows: DataFrame, batch_id: int) -> None:
         advance(rows, batch_id, batch_id - 1)
 
+    def in_parts(rows: DataFrame, batch_id: int) -> None:
+        backlog.work_off(rows, batch_id, as_a_whole, lambda: max(state.versions(), default=-1))
+
     def on_end() -> None:
         if done := [version for version in state.versions() if version != FINAL_BATCH]:
             advance(spark.createDataFrame([], stream.schema).limit(0), FINAL_BATCH, done[-1])
 
+    on_batch = in_parts if backlog else as_a_whole
     return StreamJob(stream, on_batch, output.read, folders, on_end=on_end if final_step else None)
 
 
