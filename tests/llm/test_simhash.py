@@ -51,3 +51,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text") == bag([(4, text.upper()), (4, other), (7, None), (None, unnamed)])
+
+
+def test_a_bucket_that_holds_most_fingerprints_is_joined_in_lanes(spark, tiny_slices, no_broadcasts):
+    draw = random.Random(0)
+    prints = {draw.getrandbits(20) << 40 for _ in range(60)}
+    expected = [(member, min(group)) for group in close_groups(prints) if len(group) > 1 for member in group]
+    assert expected and bag(fingerprint_groups(frame(spark, zip(prints), "fingerprint BIGINT"))) == bag(expected)
+
+
+def test_repeated_rows_are_merged_before_they_are_shuffled(spark, no_broadcasts):
+    rows = [(1, prose(1, 50)), (2, prose(2, 50))]
+    kept = drop_near_duplicates(documents(spark, rows[:1] * 50 + rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("partial_first")
+    assert bag(kept, "doc_id", "text") == bag(rows)

@@ -99,7 +99,7 @@ def _buckets(prints: DataFrame, max_distance: int, max_bucket: int, work: Worksp
     while True:
         keyed = entries.withColumn("key", F.expr("fingerprint & mask"))
         sizes = work.store(keyed.groupBy(*_BUCKET).count().where("count > 1"))
-        members = work.store(keyed.join(sizes, _BUCKET))
+        members = work.store(join_lookup(keyed, sizes, _BUCKET, spread_by=["fingerprint"]))
         fits = F.col("count") <= max_bucket
         small = members.where(fits).groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
         found = found.union(small) if found else small
@@ -182,4 +182,5 @@ def drop_near_duplicates(
     first = F.min_by(F.struct("doc_id", "text_hash"), rank).alias("identity")
     kept = store(_grouped(docs, shingle_words, max_distance).groupBy("group").agg(first).select("identity"))
     rows = docs.select(identity().alias("identity"), F.struct("*").alias("document"))
-    return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("document.*")
+    # Repeated rows are merged before the shuffle, which the join shares. If it can broadcast, Spark joins first.
+    return rows.dropDuplicates(["identity"]).join(kept, "identity", "left_semi").select("document.*")
