@@ -53,6 +53,11 @@ def test_a_passage_that_never_branches_is_one_span(spark):
     assert {row.doc_id: row.spans for row in repeated_spans(docs).collect()} == dict.fromkeys(range(1, 40), [(1, 200)])
 
 
+def test_a_passage_of_most_documents_is_joined_in_lanes(spark, tiny_slices, no_broadcasts):
+    passage = prose(0, 21)
+    assert_like_brute_force(spark, [f"own{number} {passage}" for number in range(150)], 20)
+
+
 def test_layout_repeated_rows_null_ids_and_very_long_texts(spark):
     passage, long = prose(1, 20), " ".join(f"w{number}" for number in range(400_000))
     first, later = (None, f" {passage}\n"), (2**62, f"Title\n\nfirst  {passage}\tlast\nline")

@@ -27,6 +27,7 @@ from weirline.llm.arrays import combine, distinct, merged, owners, sliding
 from weirline.llm.corpus import Workspace, identity, map_texts, portions, spread, store, text_bytes, texts, whole_text
 from weirline.llm.parcels import Parcels, Records, joined, pick
 from weirline.llm.words import Words
+from weirline.operators.lookup import join_lookup
 from weirline.operators.ordered import with_next, with_running
 from weirline.session import shuffle_partitions
 
@@ -217,7 +218,8 @@ def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
         walks = _walks(stretches, k)
         with Workspace() as graph:
             paths = work.store(_paths(graph.store(_path_ends(graph.store(_repeated_edges(walks))))))
-        verified = work.store(_verified_walks(walks.join(paths, "edge"), stretches, k))
+        path_walks = join_lookup(walks, paths, ["edge"], spread_by=["stretch", "start"])
+        verified = work.store(_verified_walks(path_walks, stretches, k))
         originals = verified.groupBy("digest").agg(F.min("address").alias("address"))
         copies = verified.join(originals, "address", "left_anti")
         return store(copies.groupBy("doc_id", "text_hash").agg(_spans()))
