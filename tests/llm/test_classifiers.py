@@ -86,3 +86,19 @@ def test_close_languages_are_told_apart_within_their_family(spark):
     assert [by_id[doc_id].family for doc_id, _ in unseen] == ["germanic"] * 3 + ["slavic"] * 2 + ["ja"]
     undetermined = [(row.doc_id, row.score) for row in predicted if row.lang_pred == "und"]
     assert bag(undetermined) == bag((doc_id, 0.0) for doc_id in (0, 1, 2, 8, None, None))
+
+
+def test_rows_that_share_an_id_teach_only_their_own_language(spark):
+    alphabets = {"da": "aeinrst", "ru": "аеинрст", "ja": "あいうえお"}
+    training = [(7, prose(seed, 60, letters), lang) for lang, letters in alphabets.items() for seed in range(12)]
+    unseen = documents(spark, enumerate(prose(999, 60, letters) for letters in alphabets.values()))
+    predicted = sorted(LanguageIdentifier.fit(documents(spark, training)).predict(unseen).collect())
+    assert [row.lang_pred for row in predicted] == list(alphabets)
+    assert min(row.score for row in predicted) > 0.9
+
+
+def test_labels_of_a_busy_id_count_once(spark, tiny_slices, no_broadcasts):
+    docs = documents(spark, [(int(number > 0), f"text {number}") for number in range(100)])
+    labels = frame(spark, [(0, 0), (None, 0), (1, None), *[(1, 1)] * 100], "doc_id INT, label INT")
+    texts, marks = labelled_sample(docs, labels, max_examples=500, max_bytes=5000)
+    assert bag(zip(texts.to_pylist(), marks)) == bag((f"text {number}", int(number > 0)) for number in range(100))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weirline.llm.corpus import map_texts, texts
 from weirline.llm.subwords import Bag, Subwords, labelled_sample
@@ -117,10 +118,10 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn ``lang`` from at most ``max_examples`` texts of ``max_bytes`` together, shared evenly among languages.
 
-        Rows without an id, a language or a letter teach nothing. With no examples every text is undetermined.
+        Rows without a language or a letter teach nothing, and ids play no part. With no examples every text is
+        undetermined.
         """
-        labels = docs.selectExpr("doc_id", "lang AS label")
-        sample, marks = labelled_sample(docs, labels, max_examples, max_bytes, balanced=True)
+        sample, marks = labelled_sample(docs, F.col("lang"), max_examples, max_bytes, balanced=True)
         family_of = {language: family for family, members in families.items() for language in members}
         tree: dict[str, dict[str, list[Bag]]] = defaultdict(lambda: defaultdict(list))
         for bag, language in zip(features.bags(sample), marks):

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.arrays import bounds_of, combine, owners, ranges, sliding
@@ -96,20 +96,30 @@ def _run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _labelled(sized: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row with the different labels of its id, however often either side repeats that id."""
+    sized, labels = (rows.withColumn("doc_id", F.col("doc_id").cast("long")) for rows in (sized, labels))
+    return join_lookup(sized, labels.select("doc_id", "label").distinct(), ["doc_id"], spread_by=["ticket"])
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, *, balanced: bool = False
+    docs: DataFrame, labels: DataFrame | Column, max_examples: int, max_bytes: int, *, balanced: bool = False
 ) -> tuple[pa.Array, list]:
-    """Whole texts and their labels, from ``(doc_id, label)``: at most ``max_examples``, of ``max_bytes`` together.
+    """Whole texts and their labels: at most ``max_examples``, of ``max_bytes`` together.
 
+    ``labels`` is a column of ``docs``, or a table ``(doc_id, label)`` in which a null id matches nothing.
     The draw is by a hash of the text, so copies count once and the sample does not depend on the order of
-    rows. Rows with a null id or label and empty texts are not drawn. If ``balanced``, each label gets about
-    the same number of examples, as far as it has them.
+    rows. Null labels and empty texts are not drawn. If ``balanced``, each label gets about the same number
+    of examples, as far as it has them.
     """
-    ticket = F.xxhash64(whole_text()).alias("ticket")
-    size = F.octet_length("text")
-    sized = docs.where(size.between(1, max_bytes)).select("doc_id", ticket, size.alias("size"))
+    ticket, size = F.xxhash64(whole_text()).alias("ticket"), F.octet_length("text")
+    fitting = docs.where(size.between(1, max_bytes))
+    if isinstance(labels, Column):
+        labelled = fitting.select(ticket, size.alias("size"), labels.alias("label"))
+    else:
+        labelled = _labelled(fitting.select("doc_id", ticket, size.alias("size")), labels).drop("doc_id")
     with Workspace() as work:
-        examples = work.store(sized.join(labels.select("doc_id", "label").dropna(), "doc_id").drop("doc_id").distinct())
+        examples = work.store(labelled.dropna().distinct())
         priority = F.shiftrightunsigned("ticket", 11).cast("double")
         if balanced:
             per_label = work.store(examples.groupBy("label").count())
