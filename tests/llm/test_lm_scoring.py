@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from math import log10
 from zlib import crc32
 
@@ -12,6 +13,7 @@ from weirline.llm import lm_scoring
 from weirline.llm.bloom import LogFrequencyFilter
 from weirline.llm.lm_scoring import LanguageModel
 from weirline.llm.queries import language_model_scores
+from weirline.session import default_settings
 
 TRAINING = [f"{prose(number, 150, vocabulary=60)} rare{number} the cat sat" for number in range(40)] + ODD_TEXTS
 
@@ -102,3 +104,17 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, model):
     found = baseline.select("identity.doc_id", "n_known", "base_score").collect()
     assert len(found) == len(set(rows))
     assert all((doc_id, *baseline_of(text, counts, counts.total())) in found for doc_id, text in rows)
+
+
+def test_shards_answer_several_lots_of_copies_in_small_batches(spark, model):
+    copy, unknown = (None, " ".join(TRAINING[:40])), (1, "nothing here was ever seen")
+    expected = dict(model.score(documents(spark, [copy, unknown])).select("identity.doc_id", "score").collect())
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        scores = model.score(documents(spark, [copy] * 30 + [unknown]), max_broadcast_bytes=0)
+    assert bag(scores, "identity.doc_id", "score") == bag([(None, expected[None])] * 30 + [(1, expected[1])])
+
+
+def test_shards_with_no_documents_and_documents_with_no_shards(spark, model):
+    assert model.score(documents(spark, []), max_broadcast_bytes=0).collect() == []
+    blank, docs = replace(model, contents=model.contents.limit(0)), documents(spark, enumerate(ODD_TEXTS))
+    assert bag(blank.score(docs, max_broadcast_bytes=-1)) == bag(blank.score(docs))

@@ -7,6 +7,7 @@ one level. All bits of one probe lie in a single 64-bit word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.arrays import combine, distinct, owners, ranges
-from weirline.llm.parcels import Parcels, Records, joined
+from weirline.llm.parcels import Parcels, Records, joined, pick
+
+# How answers travel back. An asker is any number from 0 to 2 ** 63 - 1, and is its own bucket.
+ANSWERS = Parcels({"number": np.uint32, "level": np.uint16}, 2**63)
 
 _BITS_PER_PROBE = 5
 
@@ -44,6 +48,11 @@ class LogFrequencyFilter:
         """How amounts travel to their key's shard."""
         return Parcels({"key": np.uint64, "amount": np.int64}, self.shards)
 
+    @property
+    def questions(self) -> Parcels:
+        """How keys travel to their shard to be looked up, each with its asker and the number that the asker gave it."""
+        return Parcels({"key": np.uint64, "asker": np.uint64, "number": np.uint32}, self.shards)
+
     def _thresholds(self) -> np.ndarray:
         return np.unique(np.ceil(self.base ** np.arange(62 / np.log2(self.base))))
 
@@ -85,30 +94,50 @@ class LogFrequencyFilter:
             words += bits
         return np.frombuffer(words, "<u8"), starts, sizes
 
-    def estimate(self, keys: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Each key's count in the shards that ``gather`` has laid out; 0 if it is absent."""
+    def _probe(self, keys: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         shards = (keys % np.uint64(len(starts))).view(np.int64)
-        values, levels, climbing = self._values(), np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for level in range(len(values) - 1):
+        levels, climbing = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        for level in range(len(self._thresholds()) - 1):
             places, masks = _slots(keys[climbing], level, sizes[shards])
             present = np.flatnonzero(words[starts[shards] + places] & masks == masks)
             if not len(present):
                 break
             climbing, shards = climbing[present], shards[present]
             levels[climbing] = level + 1
-        return values[levels]
-
-    def estimate_in_place(self, keys: DataFrame, contents: DataFrame) -> DataFrame:
-        """``key`` and ``count`` for each different key that is present. The keys go to where the shards are."""
-
-        def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            signed = asked["key"].to_numpy()
-            words = np.frombuffer(b"".join(shard["bits"].to_pylist()) or bytes(8), "<u8")
-            counts = self.estimate(signed.view(np.uint64), words, np.zeros(1, np.int64), np.uint64([len(words)]))
-            return pa.table({"key": signed[counts > 0], "count": counts[counts > 0]})
-
-        # The remainder of the key read as an unsigned number.
-        wrapped = F.when(F.col("key") < 0, 2**64 % self.shards).otherwise(0)
-        shard = (F.pmod("key", F.lit(self.shards)) + wrapped) % self.shards
-        asked = keys.select("key").distinct().withColumn("shard", shard)
-        return asked.groupBy("shard").cogroup(contents.groupBy("shard")).applyInArrow(probe, "key BIGINT, count BIGINT")
+        return levels
+
+    def estimate(self, keys: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each key's count in the shards that ``gather`` has laid out; 0 if it is absent."""
+        return self._values()[self._probe(keys, words, starts, sizes)]
+
+    def answer(self, questions: DataFrame, contents: DataFrame) -> DataFrame:
+        """Parcels of ``ANSWERS`` to the ``questions`` whose keys are present, for a filter too large to gather.
+
+        Each shard is sorted in front of its questions, so a task holds one shard and one batch of them at a time.
+        """
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, words = None, None
+            for batch in batches:
+                found, shards = [], batch["bucket"].to_numpy()
+                for first, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(batch)]):
+                    shard, bits = shards[first], batch["bits"][first]
+                    if bits.is_valid:
+                        held, words, first = shard, np.frombuffer(bits.as_py(), "<u8"), first + 1
+                    if shard == held:
+                        asked = self.questions.unpack([batch.slice(first, end - first)])
+                        levels = self._probe(asked.pop("key"), words, np.zeros(1, np.int64), np.uint64([len(words)]))
+                        found.append(pick(asked | {"level": levels}, levels > 0))
+                if found:
+                    answers = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+                    yield pa.record_batch(ANSWERS.pack(answers["asker"], answers))
+
+        both = questions.unionByName(contents.selectExpr("shard AS bucket", "bits"), allowMissingColumns=True)
+        in_order = both.repartition("bucket").sortWithinPartitions("bucket", F.isnull("bits"))
+        return in_order.mapInArrow(probe, ANSWERS.schema)
+
+    def read_answers(self, answers: pa.Table, asked: int) -> np.ndarray:
+        """The counts for one asker's questions by their numbers, from all its parcels; 0 where there is no answer."""
+        found, counts = ANSWERS.unpack(answers.to_batches()), np.zeros(asked, np.int64)
+        counts[found["number"]] = self._values()[found["level"]]
+        return counts

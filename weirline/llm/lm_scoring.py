@@ -24,7 +24,7 @@ from weirline.llm.bloom import LogFrequencyFilter
 from weirline.llm.corpus import IDENTITY_TYPE, Workspace, identity, map_texts, store, text_bytes, texts
 from weirline.llm.parcels import Parcels, Records, joined, pick
 from weirline.llm.words import Words
-from weirline.operators.lookup import join_lookup
+from weirline.session import default_settings
 
 ORDER = 3
 MAX_BROADCAST_BYTES = 256 << 20
@@ -38,6 +38,9 @@ _TEXT_BYTES_PER_SHARD = 4 << 20
 _MIN_SHARDS = 16
 # ``spare`` is a difference of two quantised numbers, so it is not trusted to be a smaller share of ``kept`` than this.
 _MIN_SPARE = 0.2
+# A lot is one row of megabytes, and Parquet would otherwise read or buffer hundreds of rows together.
+_ONE_LOT_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1", "parquet.page.size.row.check.min": "1"}
+_SCORES = f"identity {IDENTITY_TYPE}, n_tokens BIGINT, score DOUBLE"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
@@ -61,6 +64,13 @@ def _grams(tokens: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         contexts, followers = np.roll(combine(contexts, followers), 1), followers.astype(np.uint32)
 
 
+def _wanted_keys(tokens: Words, order: int) -> np.ndarray:
+    """The different keys that scoring may ask for, sorted, so that the order of the texts does not matter."""
+    keys = [combine(contexts[ends], followers[ends]) for ends, contexts, followers in _grams(tokens, order)]
+    keys = np.sort(np.concatenate([*keys, *(combine(shorter, _AS_CONTEXT) for shorter in keys[:-1])]))
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
 def _tally(grams: Records) -> Records:
     firsts, numbers = distinct(combine(grams["context"], grams["follower"]))
     return pick(grams, firsts) | {"count": np.bincount(numbers, grams.get("count")).astype(np.int64)}
@@ -126,6 +136,11 @@ class Smoothing:
             probabilities[ends] = (excess[ends] + spare * probabilities[ends]) / (kept + spare)
         return np.log10(probabilities)
 
+    def scores(self, tokens: Words, lookup: Lookup) -> dict:
+        """Each text's ``n_tokens`` and ``score``."""
+        totals = np.add.reduceat(self.log10_probabilities(tokens, lookup), tokens.bounds[:-1])
+        return {"n_tokens": tokens.lengths, "score": totals}
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -170,42 +185,50 @@ class LanguageModel:
         The filter is broadcast if it is within ``max_broadcast_bytes``. A larger one stays in its shards and the
         probes travel instead, with the same result. An empty text is the end mark alone.
         """
-        rows, layout = texts(docs, identity().alias("identity")), self.layout
+        rows = texts(docs, identity().alias("identity")).drop("doc_id")
         if (self.contents.agg(F.sum("size")).first()[0] or 0) > max_broadcast_bytes:
-            return self._scores(rows.join(self._answers(rows), "identity", "left"), _lookup_in_answers)
+            return self._scores_from_shards(rows)
+        layout, smoothing = self.layout, self.smoothing
         whole = docs.sparkSession.sparkContext.broadcast(layout.gather(self.contents))
+
+        def work(batch: pa.RecordBatch) -> dict:
+            scores = smoothing.scores(_tokens(batch["text"]), lambda keys: layout.estimate(keys, *whole.value))
+            return {"identity": batch["identity"], **scores}
+
         try:
-            return self._scores(rows, lambda _batch: lambda keys: layout.estimate(keys, *whole.value))
+            return store(map_texts(rows, work, _SCORES))
         finally:
             whole.destroy()
 
-    def _scores(self, rows: DataFrame, lookup_for: Callable[[pa.RecordBatch], Lookup]) -> DataFrame:
-        smoothing = self.smoothing
+    def _scores_from_shards(self, rows: DataFrame) -> DataFrame:
+        """Each *lot*, a portion of neighbouring rows, asks the shards once for every key that it may need.
 
-        def work(batch: pa.RecordBatch) -> dict:
-            tokens = _tokens(batch["text"])
-            scores = np.add.reduceat(smoothing.log10_probabilities(tokens, lookup_for(batch)), tokens.bounds[:-1])
-            return {"identity": batch["identity"], "n_tokens": tokens.lengths, "score": scores}
-
-        return store(map_texts(rows, work, f"identity {IDENTITY_TYPE}, n_tokens BIGINT, score DOUBLE"))
-
-    def _answers(self, rows: DataFrame) -> DataFrame:
-        """Each document's ``answers``: the filter's counts for all keys that scoring it may ask for."""
-        order = self.smoothing.order
-
-        def ask(batch: pa.RecordBatch) -> dict:
-            tokens = _tokens(batch["text"])
-            keys = [combine(contexts, followers) for _, contexts, followers in _grams(tokens, order)]
-            keys += [combine(shorter, _AS_CONTEXT) for shorter in keys[:-1]]
-            by_token = np.column_stack(keys).ravel().view(np.int64)
-            by_text = pa.ListArray.from_arrays(tokens.bounds * len(keys), by_token)
-            return {"identity": batch["identity"], "keys": by_text}
-
-        asked = map_texts(rows, ask, f"identity {IDENTITY_TYPE}, keys ARRAY<BIGINT>")
-        probes = asked.select("identity", F.explode(F.array_distinct("keys")).alias("key"))
-        counts = store(self.layout.estimate_in_place(probes, self.contents))
-        answered = join_lookup(probes, counts, ["key"], spread_by=["identity"])
-        return answered.groupBy("identity").agg(F.collect_set(F.struct("key", "count")).alias("answers"))
+        Lots go by place, so no id or group of copies can crowd one. They are stored, so retries see the same ones.
+        """
+        layout, smoothing = self.layout, self.smoothing
+
+        def as_lot(batch: pa.RecordBatch) -> dict:
+            return {name: pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("identity", "text")}
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lot, text in (row for batch in batches for row in zip(batch["lot"], batch["text"])):
+                keys = _wanted_keys(_tokens(text.values), smoothing.order)
+                questions = {"key": keys, "asker": np.full(len(keys), lot.as_py()), "number": np.arange(len(keys))}
+                yield pa.record_batch(layout.questions.pack(keys, questions))
+
+        def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
+            tokens = _tokens(lot["text"][0].values)
+            keys = _wanted_keys(tokens, smoothing.order)
+            counts = layout.read_answers(answers, len(keys))
+            scores = smoothing.scores(tokens, lambda asked: counts[np.searchsorted(keys, asked)])
+            return pa.table({"identity": lot["identity"][0].values, **scores})
+
+        lots = map_texts(rows, as_lot, f"identity ARRAY<{IDENTITY_TYPE}>, text ARRAY<STRING>")
+        with Workspace() as work, default_settings(rows.sparkSession, _ONE_LOT_AT_A_TIME):
+            lots = work.store(lots.withColumn("lot", F.monotonically_increasing_id()))
+            questions = lots.select("lot", "text").mapInArrow(ask, layout.questions.schema)
+            answers = layout.answer(questions, self.contents)
+            return store(lots.groupBy("lot").cogroup(answers.groupBy("bucket")).applyInArrow(score, _SCORES))
 
     def unigram_baseline(
         self, docs: DataFrame, pseudo_count: float = 0.1, max_broadcast_words: int = MAX_BROADCAST_WORDS
@@ -254,10 +277,3 @@ class LanguageModel:
             if words < 0:
                 return count
         return 0
-
-
-def _lookup_in_answers(batch: pa.RecordBatch) -> Lookup:
-    keys, counts = (field.to_numpy() for field in batch["answers"].flatten().flatten())
-    keys, firsts = np.unique(keys.view(np.uint64), return_index=True)
-    counts = np.append(counts[firsts], 0)
-    return lambda asked: counts[find(keys, asked)]

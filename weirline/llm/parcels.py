@@ -49,19 +49,23 @@ class Parcels:
         contents = {name: binary_column(values, bounds) for name, values in in_order.items()}
         return {"bucket": targets[firsts], **contents}
 
-    def _unpack(self, batches: list[pa.RecordBatch]) -> Records:
-        table = pa.Table.from_batches(batches)
-        return {name: np.frombuffer(b"".join(table[name].to_numpy()), kind) for name, kind in self.fields.items()}
+    def unpack(self, batches: list[pa.RecordBatch]) -> Records:
+        """The records of all parcels in ``batches``."""
+
+        def contents(name: str) -> bytes:
+            return b"".join(b"".join(batch[name].to_numpy(zero_copy_only=False)) for batch in batches)
+
+        return {name: np.frombuffer(contents(name), kind) for name, kind in self.fields.items()}
 
     def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
             if sum(held.nbytes for held in waiting) >= _CHUNK_BYTES:
-                yield self._unpack(waiting)
+                yield self.unpack(waiting)
                 waiting = []
         if waiting:
-            yield self._unpack(waiting)
+            yield self.unpack(waiting)
 
     def per_bucket(
         self, parcels: DataFrame, work: Callable[[int, Iterator[Records]], Iterator[dict]], schema: str
