@@ -91,6 +91,27 @@ def test_revisions_leave_the_alerts_of_the_whole_history_standing(spark, awkward
     assert bag(standing_alerts(spark, folders), "ts", "seq", "amount") == bag(standing)
 
 
+def test_revisions_find_old_predecessors_without_reading_their_hours(spark, tmp_path, folders, monkeypatch):
+    read, hours_read = HourlyTable.read, defaultdict(set)
+
+    def watched(table, hours, before):
+        hours_read[before].update(hour - (at(0) - datetime(1970, 1, 1)) // HOUR for hour in hours)
+        return read(table, hours, before)
+
+    def delivery(number, seq, hour, account, amount):
+        return number, at(10**6 + number), seq, at(3600 * hour), account, amount
+
+    monkeypatch.setattr(HourlyTable, "read", watched)
+    history = [delivery(1, 10, 0, 1, 0.5), delivery(2, 20, 30, 2, 0.5), delivery(3, 50, 99, 1, 900.0)]
+    between, on_time = delivery(4, 30, 97, 1, 0.7), delivery(5, 60, 100, 2, 600.0)
+    between_again, repeat_with_another_time = delivery(6, 40, 98, 1, 700.0), delivery(7, 10, 101, 2, 0.5)
+    feed = Feed(spark, tmp_path, "payment_deliveries")
+    batches = [history, [between, on_time], [between_again], [repeat_with_another_time, delivery(8, 70, 102, 2, 800.0)]]
+    changes = bag(feed.play(revised_alerts(feed.stream, folders), *batches), "delivery_no", "seq", "change")
+    assert changes == bag([(3, 50, "raise"), (5, 60, "raise"), (6, 40, "raise"), (6, 50, "withdraw")])
+    assert hours_read == {0: set(), 1: {99}, 2: {99, 100}, 3: {0}}
+
+
 @pytest.mark.parametrize(("tables", "deliveries"), [("data_dir", 3), ("awkward_dir", 1), ("awkward_dir", 5)])
 def test_reordering_passes_rows_as_a_plain_loop_would(spark, request, monkeypatch, tables, deliveries):
     folder, held, passed, advances = request.getfixturevalue(tables), [], [], []

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.operators.lookup import join_lookup
-from weirline.operators.ordered import ARRIVAL, with_next, with_running
+from weirline.operators.ordered import ARRIVAL, with_next, with_previous, with_running
 from weirline.plans.fraud.rule import ANY_TIME, FraudRule
 from weirline.sinks.http import HttpSink
 from weirline.sinks.output import Output
-from weirline.sinks.tables import BatchTable, KeyedTable
+from weirline.sinks.tables import HourlyTable, KeyedTable
 from weirline.streaming.job import JobFolders, StreamJob
 from weirline.streaming.keyed import KeyContext, KeyedLogic, process_keyed
-from weirline.streaming.ordered import Batch, behind, ordered_job
+from weirline.streaming.ordered import Batch, KeyedState, behind, ordered_job
 from weirline.streaming.reorder import DELIVERY
 
 RAISE = "raise"
@@ -83,6 +83,52 @@ def _surroundings(fresh: DataFrame, stored: DataFrame, batch: Batch) -> DataFram
     )
 
 
+class _History:
+    """All payments so far, filed by their hour, so that a batch reads only as far back as its own rows reach.
+
+    A payment is filed with the one before it, and again whenever a late one comes between them. So a predecessor is
+    found however old it is: beside its successor or, if it has none, as its account's last payment. Each hour's
+    range of ``seq`` is noted, which tells where an earlier delivery can lie, whatever time a repeat claims.
+    """
+
+    def __init__(self, spark: SparkSession, folders: JobFolders):
+        self._filed = HourlyTable(spark, f"{folders.state}/payments")
+        self._last_payments = KeyedState(spark, folders, ["account_id"])
+
+    def _reach(self, batch: Batch) -> tuple[list[int], list[int]]:
+        """The hours that may hold the batch's numbers, and the hours from its oldest one on. Notes its own ranges."""
+        known = {hour: (low, high) for hour, low, high in batch.noted.get("ranges", [])}
+        own = batch.rows.groupBy(HourlyTable.hour(F.col("ts"))).agg(F.min("seq"), F.max("seq")).collect()
+        overlapping = [
+            hour for hour, (low, high) in known.items() if any(first <= high and low <= last for _, first, last in own)
+        ]
+        recent = [hour for hour in known if any(hour >= touched for touched, *_ in own)]
+        for hour, *ends in own:
+            ends += known.get(hour, ())
+            known[hour] = min(ends), max(ends)
+        batch.notes["ranges"] = [(hour, *ends) for hour, ends in known.items()]
+        return overlapping, recent
+
+    def around(self, batch: Batch, delivered: DataFrame) -> DataFrame:
+        """The ``fresh`` ones among different ``delivered`` payments, and the earlier payments that they can affect."""
+        overlapping, recent = self._reach(batch)
+        if (seen := self._filed.read(overlapping, before=batch.id)) is not None:
+            delivered = delivered.join(seen, "seq", "left_anti").select(*_COLUMNS)
+        fresh = batch.store(delivered.withColumn("fresh", F.lit(True)))
+        if (stored := self._last_payments.touched_by(batch, fresh)) is None:
+            return fresh
+        if (pairs := self._filed.read(recent, before=batch.id)) is not None:
+            stored = behind(stored, pairs.select(F.inline(F.array_compact(F.array(F.struct(*_COLUMNS), "previous")))))
+        return batch.store(behind(_surroundings(fresh, stored, batch), fresh))
+
+    def extend(self, batch: Batch, payments: DataFrame) -> None:
+        """File what is new among the ``payments`` that ``around`` gave."""
+        pairs = with_previous(payments, ["account_id"], [*_COLUMNS, "fresh"]).where("fresh OR previous.fresh")
+        pairs = batch.cache(pairs.withColumn("previous", F.col("previous").dropFields("fresh")))
+        self._filed.append(pairs.select(*_COLUMNS, "previous"), F.col("ts"), batch.id)
+        self._last_payments.update(batch, pairs.where("is_last").select(*_COLUMNS))
+
+
 def _standing(spark: SparkSession, folders: JobFolders) -> KeyedTable:
     return KeyedTable(spark, f"{folders.output}/standing", ["seq"])
 
@@ -97,22 +143,18 @@ def revised_alerts(
 ) -> StreamJob:
     """Log every delivery that raises or withdraws an alert, and keep the table of standing alerts current.
 
-    No payment is too late, so all are kept. A batch scans them, but pairs only its own accounts' payments since
-    their earliest new one. Only the first delivery of a ``seq`` counts. Changes are posted to ``sink`` if there is one.
+    No payment is too late, so all are kept. A batch reads them back to the hour of its oldest row, and pairs only its
+    own accounts' payments since their earliest new one. Only the first delivery of a ``seq`` counts. Changes are
+    posted to ``sink`` if there is one.
     """
     spark = deliveries.sparkSession
-    history, standing = BatchTable(spark, f"{folders.state}/payments"), _standing(spark, folders)
+    history, standing = _History(spark, folders), _standing(spark, folders)
 
     def step(batch: Batch) -> tuple[DataFrame, None]:
         first = F.min_by(F.struct(*_COLUMNS), F.struct(*DELIVERY)).alias("first")
-        fresh, around = batch.rows.groupBy("seq").agg(first).select("first.*"), None
-        if batch.id:
-            stored = history.read(*range(batch.id))
-            overlapping = stored.where(F.col("seq").between(*batch.rows.agg(F.min("seq"), F.max("seq")).first()))
-            fresh = batch.cache(fresh.join(overlapping, "seq", "left_anti").select(*_COLUMNS))
-            around = _surroundings(fresh, stored, batch)
-        history.append(fresh, batch.id)
-        return _changes(batch.store(behind(around, fresh.withColumn("fresh", F.lit(True)))), rule, batch), None
+        payments = history.around(batch, batch.rows.groupBy("seq").agg(first).select("first.*"))
+        history.extend(batch, payments)
+        return _changes(payments, rule, batch), None
 
     def publish(changes: DataFrame, batch_id: int) -> None:
         # A payment's changes alternate, so an equal number of both kinds leaves it as it was.
@@ -123,4 +165,4 @@ def revised_alerts(
         if sink:
             sink.post_batch(changes, batch_id)
 
-    return ordered_job(deliveries, step, Output(spark, folders.output, forward=publish), folders)
+    return ordered_job(deliveries, step, Output(spark, folders.output, forward=publish), folders, clock="stored_at")

@@ -95,7 +95,8 @@ class HourlyTable:
         self.path = path
 
     @staticmethod
-    def _hour(time: Column) -> Column:
+    def hour(time: Column) -> Column:
+        """The hour under which a ``time`` is filed."""
         return F.floor(F.unix_seconds(to_instant(time)) / 3600).alias(_HOUR)
 
     def _days_in(self, folder: str) -> list[int]:
@@ -112,7 +113,7 @@ class HourlyTable:
 
     def hours_of(self, rows: DataFrame, time: Column) -> list[int]:
         """The different hours in which the ``time`` of ``rows`` falls."""
-        return [hour for (hour,) in rows.select(self._hour(time)).distinct().collect()]
+        return [hour for (hour,) in rows.select(self.hour(time)).distinct().collect()]
 
     def next_after(self, hours: Collection[int]) -> set[int]:
         """For each of ``hours``, the next one that has rows, if there is any."""
@@ -122,7 +123,7 @@ class HourlyTable:
 
     def append(self, rows: DataFrame, time: Column, batch_id: int) -> None:
         pending, written = OwnFolder(self.spark, self.path, "_pending"), Observation()
-        filed = rows.select("*", self._hour(time)).withColumn(_DAY, F.floor(F.col(_HOUR) / 24))
+        filed = rows.select("*", self.hour(time)).withColumn(_DAY, F.floor(F.col(_HOUR) / 24))
         try:
             filed.observe(written, F.collect_set(_HOUR).alias("hours")).write.parquet(pending.path, "append", _DAY)
             for day in self._days_in(pending.path):
