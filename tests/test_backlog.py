@@ -4,21 +4,36 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import Feed, assert_matches_sql, bag, stamped
+from tests.support import Feed, assert_matches_sql, bag, stamped, text_lines
+from tests.test_keyed_logic import attempts_by_a_plain_loop, markers_in
+from tests.test_late_rows import revisions_by_a_plain_loop
 from tests.test_queries_match_sql import STATEMENTS
-from weirline.plans.feeds.queries import running_total_job
-from weirline.plans.fraud.queries import fraud_alert_job
-from weirline.plans.markers.queries import start_end_duration_expiring, start_timeouts_stream
+from weirline.plans.clicks.queries import click_sessions_stream
+from weirline.plans.feeds.queries import feed_reorder_stream, running_total_job
+from weirline.plans.fraud.queries import (
+    alerted_account_spend_stream,
+    fraud_alert_job,
+    fraud_alert_revisions_stream,
+    fraud_notifications_stream,
+)
+from weirline.plans.keywords.queries import keyword_watch_job
+from weirline.plans.markers.queries import (
+    custom_keyed_process_stream,
+    start_end_duration_expiring,
+    start_timeouts_stream,
+)
 from weirline.plans.polls.queries import poll_changes_stream
 from weirline.plans.spend.jobs import account_totals
 from weirline.plans.spend.queries import spend_report_job
+from weirline.plans.words.jobs import word_count
 from weirline.session import default_settings
 from weirline.sinks.output import Output
 from weirline.sinks.tables import SnapshotTable
 from weirline.sources import replay
 from weirline.streaming import backlog
-from weirline.streaming.job import with_restarts
-from weirline.streaming.ordered import ordered_job
+from weirline.streaming.job import FINAL_BATCH, with_restarts
+from weirline.streaming.ordered import emitted_rows, ordered_job
+from weirline.streaming.reorder import reordering_job
 
 CUT_JOBS = [
     spend_report_job,
@@ -27,6 +42,9 @@ CUT_JOBS = [
     start_timeouts_stream,
     poll_changes_stream,
     running_total_job,
+    click_sessions_stream,
+    keyword_watch_job,
+    alerted_account_spend_stream,
 ]
 
 
@@ -40,12 +58,13 @@ def three_parts(spark, monkeypatch):
 
 @pytest.fixture
 def written(monkeypatch) -> list[int]:
-    """The numbers of the batches that jobs write, in order."""
+    """The numbers of the batches that jobs write before their input ends, in order."""
     numbers, write = [], Output.write
 
     def recording(output, rows, batch_id):
         write(output, rows, batch_id)
-        numbers.append(batch_id)
+        if batch_id != FINAL_BATCH:
+            numbers.append(batch_id)
 
     monkeypatch.setattr(Output, "write", recording)
     return numbers
@@ -58,6 +77,54 @@ def test_a_whole_history_as_one_backlog(spark, awkward_dir, monkeypatch, three_p
     assert written == [0, 1, 2]
 
 
+@pytest.mark.parametrize(
+    ("query", "plain_loop"),
+    [
+        (custom_keyed_process_stream, lambda folder: attempts_by_a_plain_loop(markers_in(folder))),
+        (fraud_alert_revisions_stream, lambda folder: revisions_by_a_plain_loop(folder)[0]),
+    ],
+    ids=["keyed logic", "revisions"],
+)
+def test_a_backlog_against_a_plain_loop(spark, awkward_dir, monkeypatch, three_parts, written, query, plain_loop):
+    monkeypatch.setattr(replay, "MIN_DELIVERIES", 1)
+    assert bag(query(spark, awkward_dir)) == bag(plain_loop(awkward_dir))
+    assert written == [0, 1, 2]
+
+
+def test_a_second_stage_cuts_its_own_backlog(spark, awkward_dir, monkeypatch, three_parts, written):
+    monkeypatch.setattr(replay, "MIN_DELIVERIES", 1)
+    monkeypatch.setattr(backlog, "MAX_PARTS", 2)
+    sent = fraud_notifications_stream(spark, awkward_dir)
+    assert_matches_sql(sent, awkward_dir, STATEMENTS[fraud_notifications_stream])
+    assert written.count(1) == 2
+
+
+def test_a_backlog_is_reordered_like_one_batch(spark, awkward_dir, monkeypatch, request):
+    monkeypatch.setattr(replay, "MIN_DELIVERIES", 1)
+
+    def passed():
+        return bag(feed_reorder_stream(spark, awkward_dir).selectExpr("to_json(struct(*))"))
+
+    as_one_batch = passed()
+    _, written = map(request.getfixturevalue, ("three_parts", "written"))
+    assert passed() == as_one_batch
+    assert written == [0, 1, 2]
+
+
+def test_no_line_of_a_backlog_is_late_for_a_window_that_an_earlier_part_closed(spark, tmp_path, folders, three_parts):
+    feed = Feed(spark, tmp_path, "text_lines")
+    reordering = reordering_job(feed.stream, timedelta(seconds=1), folders.stage("reorder"))
+    job = word_count(emitted_rows(reordering, feed.stream.schema), folders, tolerance=timedelta(0)).after(reordering)
+    feed.deliver(stamped(*((second, "a") for second in reversed(range(20)))))
+    job.run_to_end()
+    assert text_lines(f"{folders.output}/lines") == ["a : 5"] * 4
+    assert all(Output(spark, stage.folders.output).rows.has(2) for stage in (reordering, job))
+
+
+def test_a_batch_of_unknown_size_stays_whole(spark):
+    assert backlog._parts_needed(spark.range(3).rdd.toDF("ts BIGINT")) == 1
+
+
 def test_small_batches_are_left_whole_and_old_cuts_are_forgotten(spark, tmp_path, folders, written):
     feed = Feed(spark, tmp_path, "spend_transactions")
     job = ordered_job(feed.stream, lambda batch: (batch.rows, None), Output(spark, folders.output), folders, clock="ts")

@@ -101,7 +101,7 @@ def notifications(
         return sent.selectExpr("seq", "account_id", "ts", "large_amount AS amount", "held_back"), None
 
     output = Output(detection.spark, folders.output, forward=sink.post_batch)
-    return ordered_job(raised, step, output, folders).after(detection)
+    return ordered_job(raised, step, output, folders, clock="ts").after(detection)
 
 
 def spend_after_alerts(

@@ -21,13 +21,16 @@ BYTES_PER_PARTITION = 128 << 20
 MAX_PARTS = 1000
 
 _PART = "_part"
+# Where a source reports no size, as a socket or a message queue does, Spark assumes exabytes.
+_UNKNOWN_FROM_BYTES = 1 << 56
 
 
 def _parts_needed(rows: DataFrame) -> int:
-    """Judged by the size that Spark knows from the batch's files, which costs no scan."""
+    """Judged by the size that Spark knows from the batch's files, which costs no scan. Other batches stay whole."""
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_BATCH_BYTES_SETTING, str(BYTES_PER_PARTITION * shuffle_partitions(spark))))
-    return min(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // limit + 1, MAX_PARTS)
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(size // limit + 1, MAX_PARTS) if size < _UNKNOWN_FROM_BYTES else 1
 
 
 class Backlog:

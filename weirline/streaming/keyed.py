@@ -136,4 +136,5 @@ def keyed_job(
         contexts.update(batch, unbundle(results, "context"), obsolete=F.isnull("_saved"))
         return unbundle(results, "emitted"), None
 
-    return ordered_job(stream, step, Output(stream.sparkSession, folders.output), folders, final_step=bool(tolerance))
+    output = Output(stream.sparkSession, folders.output)
+    return ordered_job(stream, step, output, folders, final_step=bool(tolerance), clock="ts")

@@ -22,7 +22,7 @@ def reordering_job(stream: DataFrame, wait: timedelta, folders: JobFolders) -> S
         rows, due = batch.behind_carried(batch.rows), batch.has_passed(wait)
         return rows.where(due), rows.where(~due)
 
-    return ordered_job(stream, step, Output(stream.sparkSession, folders.output), folders, final_step=True)
+    return ordered_job(stream, step, Output(stream.sparkSession, folders.output), folders, final_step=True, clock="ts")
 
 
 def _advances(batch: Batch) -> DataFrame:
@@ -79,4 +79,4 @@ def sequencing_job(deliveries: DataFrame, folders: JobFolders, wait: timedelta =
         )
         return emitted, rows.where(~released)
 
-    return ordered_job(deliveries, step, Output(spark, folders.output), folders, final_step=True)
+    return ordered_job(deliveries, step, Output(spark, folders.output), folders, final_step=True, clock="stored_at")

@@ -62,5 +62,6 @@ def in_step_job(
         emitted, carry = step(Turn(leading, waiting.where(is_ready), frontier))
         return emitted, bundle(own=carry, follower=waiting.where(~is_ready))
 
-    both = bundle(leader=leader, follower=follower).withColumn("now", arrival_time())
-    return ordered_job(both, hold_and_step, output, folders, final_step=bool(patience))
+    times = {"ts": F.coalesce("leader.ts", "follower.ts"), "now": arrival_time()}
+    both = bundle(leader=leader, follower=follower).withColumns(times)
+    return ordered_job(both, hold_and_step, output, folders, final_step=bool(patience), clock="ts")

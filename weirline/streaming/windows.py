@@ -38,7 +38,7 @@ def tally_job(
             output.set_aside(counts.where(late), batch.id)
         return counts.where(closed & ~late), counts.where(~closed)
 
-    return ordered_job(stream, step, output, folders, final_step=True)
+    return ordered_job(stream, step, output, folders, final_step=True, clock="ts")
 
 
 def _tally_to_the_end(stream: DataFrame, occurrences: Occurrences, output: Output, folders: JobFolders) -> StreamJob:
@@ -80,7 +80,7 @@ def session_job(
         sessions, closed = batch.cache(sessions), batch.has_passed(beyond, "session_end")
         return sessions.where(closed), sessions.where(~closed)
 
-    return ordered_job(stream, step, output, folders, final_step=True)
+    return ordered_job(stream, step, output, folders, final_step=True, clock="ts")
 
 
 def upsert_job(totals: DataFrame, key: Sequence[str], folders: JobFolders) -> StreamJob:
