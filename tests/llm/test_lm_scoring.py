@@ -11,6 +11,7 @@ from tests.llm.support import ODD_TEXTS, documents, lowered, prose, stored_rows,
 from tests.support import bag
 from weirline.llm import lm_scoring
 from weirline.llm.bloom import LogFrequencyFilter
+from weirline.llm.corpus import read_corpus_table
 from weirline.llm.lm_scoring import LanguageModel
 from weirline.llm.queries import language_model_scores
 from weirline.session import default_settings
@@ -118,3 +119,9 @@ def test_shards_with_no_documents_and_documents_with_no_shards(spark, model):
     assert model.score(documents(spark, []), max_broadcast_bytes=0).collect() == []
     blank, docs = replace(model, contents=model.contents.limit(0)), documents(spark, enumerate(ODD_TEXTS))
     assert bag(blank.score(docs, max_broadcast_bytes=-1)) == bag(blank.score(docs))
+
+
+def test_shards_score_the_sample_corpus_like_the_broadcast_filter(spark, data_dir):
+    docs = read_corpus_table(spark, data_dir)
+    fitted = LanguageModel.fit(docs.where("doc_id % 2 = 0"))
+    assert bag(fitted.score(docs, max_broadcast_bytes=0)) == bag(fitted.score(docs))

@@ -7,6 +7,7 @@ portion of text, and a bucket is read in bounded chunks, so only its different k
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ class Parcels:
         """The records of all parcels in ``batches``."""
 
         def contents(name: str) -> bytes:
-            return b"".join(b"".join(batch[name].to_numpy(zero_copy_only=False)) for batch in batches)
+            return b"".join(chain.from_iterable(batch[name].to_numpy(zero_copy_only=False) for batch in batches))
 
         return {name: np.frombuffer(contents(name), kind) for name, kind in self.fields.items()}
 
