@@ -60,9 +60,10 @@ def test_a_bucket_that_holds_most_fingerprints_is_joined_in_lanes(spark, tiny_sl
     assert expected and bag(fingerprint_groups(frame(spark, zip(prints), "fingerprint BIGINT"))) == bag(expected)
 
 
-def test_repeated_rows_are_merged_before_they_are_shuffled(spark, no_broadcasts):
+def test_repeated_rows_are_merged_before_the_one_shuffle_of_the_texts(spark, no_broadcasts):
     rows = [(1, prose(1, 50)), (2, prose(2, 50))]
     kept = drop_near_duplicates(documents(spark, rows[:1] * 50 + rows))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("partial_first")
+    assert plan.count("Exchange") == 2
     assert bag(kept, "doc_id", "text") == bag(rows)

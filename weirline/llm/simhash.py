@@ -178,9 +178,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep exactly one row of each component: the smallest id, null last, and then the smallest text hash."""
-    rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
-    first = F.min_by(F.struct("doc_id", "text_hash"), rank).alias("identity")
-    kept = store(_grouped(docs, shingle_words, max_distance).groupBy("group").agg(first).select("identity"))
-    rows = docs.select(identity().alias("identity"), F.struct("*").alias("document"))
-    # Repeated rows are merged before the shuffle, which the join shares. If it can broadcast, Spark joins first.
-    return rows.dropDuplicates(["identity"]).join(kept, "identity", "left_semi").select("document.*")
+    rank = [F.isnull("doc_id").alias("unnamed"), F.zeroifnull("doc_id").alias("number"), "text_hash"]
+    firsts = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(F.min(F.struct(*rank)).alias("first"))
+    kept = store(firsts.select("first.*"))
+    rows = docs.select(identity().alias("identity"), F.struct("*").alias("document")).select("identity.*", "document")
+    # Repeated rows are merged before the shuffle. The join shares it only if the keys are plain columns.
+    different = rows.select(*rank, "document").dropDuplicates(kept.columns)
+    return different.join(kept, kept.columns, "left_semi").select("document.*")
