@@ -89,3 +89,34 @@ def test_items_are_split_into_question_and_answer(spark):
     rows = enumerate(["Who? And why? For no reason", "a b c d e f g h", "Is it so?", None])
     expected = [(0, "Who? And why?", "For no reason"), (1, "a b c d e f", "g h"), (2, "Is it so?", "")]
     assert bag(split_items(frame(spark, rows, "item_id BIGINT, text STRING"))) == bag(expected)
+
+
+@pytest.mark.parametrize("shard_words", [10**6, 50])
+def test_a_part_of_an_item_is_a_leak_wherever_it_stands(spark, shard_words):
+    first, second = words_of(item_text(11, 60)), words_of(item_text(12, 200))
+    items = [(1, " ".join(first[:45]), " ".join(first[45:])), (2, " ".join(second[:8]), " ".join(second[8:]))]
+    items.append((3, item_text(13, 50), item_text(14, 8)))
+    cases = [
+        ("answer alone", 3, words_of(items[2][2])),
+        ("answer with a word changed", 1, [*first[45:52], "changed", *first[53:]]),
+        ("question of a long answer", 2, second[:8]),
+        ("half of the item", 1, first[:30]),
+        *((f"13 words from {start}", 1, first[start : start + 13]) for start in range(48)),
+        *((f"13 words from {start}", 2, second[start : start + 13]) for start in (0, 90, 187)),
+        ("12 words across the split", None, first[39:51]),
+        ("half of the item out of order", None, sorted(first[:30])),
+    ]
+    rows = [
+        (number, f"{prose(number, before)} {' '.join(words)} {prose(before, after)}")
+        for number, (*_, words) in enumerate(cases)
+        for before, after in [(0, 0), (58, 200), (122, 200), (250, 0)]
+    ]
+    leaks = find_leaks(documents(spark, rows), frame(spark, items, ITEMS), Search(shard_words=shard_words)).collect()
+    expected = [(name, item) for name, item, _ in cases if item] * 4
+    assert bag((cases[row.doc_id][0], row.item_id) for row in leaks) == bag(expected)
+
+
+def test_a_run_does_not_reach_from_one_document_into_the_next(spark):
+    words = words_of(item_text(11, 60))
+    docs = documents(spark, [(1, " ".join(words[:10])), (2, " ".join(words[10:20]))] * 50)
+    assert find_leaks(docs, frame(spark, [(1, " ".join(words), None)], ITEMS)).collect() == []

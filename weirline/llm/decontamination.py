@@ -1,8 +1,10 @@
 """Finding benchmark items in a training corpus by BM25 retrieval, and verifying what is retrieved.
 
-The items are indexed, and every passage of every document is a query. An item is retrieved if the passage
-earns a given share of the BM25 score that the item's own text would. The passage must then hold the words of
-the question or of the answer in their order. Case and punctuation are ignored throughout.
+Each item is indexed as a whole, by its question and by its answer, and every passage of every document is a query.
+An item is retrieved if the passage earns a given share of the BM25 score that one of these entries' own text would.
+The passage must then hold the words of the question or of the answer in their order. A long verbatim run from
+anywhere in an item is a leak however little it scores, so such runs are looked up by their hashes as well.
+Case and punctuation are ignored throughout.
 
 Passages overlap by half and are at least twice as long as the items, so an item always lies whole in one. The
 corpus is not shuffled. It is read once for each shard of the index, which is broadcast and of bounded size.
@@ -11,13 +13,15 @@ corpus is not shuffled. It is read once for each shard of the index, which is br
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import bounds_of, find, owners
+from weirline.llm.arrays import bounds_of, combine, find, owners, ranges, sliding
 from weirline.llm.corpus import Workspace, identity, map_texts, store, texts
 from weirline.llm.expressions import split_words
 from weirline.llm.wand import BlockMaxIndex
@@ -38,6 +42,7 @@ class Search:
 
     A question's or answer's *overlap* is the share of its words that lie in a run of ``run_words`` which the passage
     has too. The parts that reach ``min_overlap`` must have ``min_words`` words together, or be the whole item.
+    Any ``verbatim_words`` consecutive words of an item are a leak too, also where they span question and answer.
     A shard holds at most ``shard_words`` words, plus one item.
     """
 
@@ -49,6 +54,7 @@ class Search:
     b: float = 0.75
     min_stride: int = 64
     shard_words: int = 1_000_000
+    verbatim_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -108,46 +114,110 @@ def _weighted_items(items: DataFrame, search: Search, work: Workspace) -> DataFr
     return work.store(filled.withColumn("shard", F.expr(f"(words - length) div {search.shard_words}")))
 
 
+def _runs(words: list[int], width: int) -> Iterator[tuple]:
+    return zip(*(words[shift:] for shift in range(width)))
+
+
 def _overlap(part: list[int], passage: list[int], run_words: int) -> float:
     """NaN for a part without words."""
     if not part:
         return np.nan
     width = min(run_words, len(part))
-    held = set(zip(*(passage[shift:] for shift in range(width))))
-    runs = enumerate(zip(*(part[shift:] for shift in range(width))))
+    held, runs = set(_runs(passage, width)), enumerate(_runs(part, width))
     return len({start + shift for start, run in runs if run in held for shift in range(width)}) / len(part)
 
 
-def _retrieved(words: Words, index: BlockMaxIndex, stride: int, min_score: float) -> Iterator[tuple]:
-    """``(row, first_word, passage, item, score)`` for every passage and every item that it retrieves."""
-    hashes = words.vocabulary_hashes().view(np.int64)
-    terms = find(index.terms, hashes)[words.ids]
-    places = np.flatnonzero(terms >= 0)
-    rows, terms = words.text_numbers()[places], terms[places]
+def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    return sliding(combine, hashes.view(np.uint64), width)
+
+
+def _item(known: pa.RecordBatch, item: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The words of an item's question and answer, its different terms, and their BM25 weights."""
+    terms, weights = (field.to_numpy() for field in known["postings"][item].values.flatten())
+    return [known[name][item].values.to_numpy() for name in ("question", "answer")], terms, weights
+
+
+class _ItemIndex(NamedTuple):
+    """The BM25 ``entries`` of a shard and the sorted hashes of its verbatim ``runs``, with the item of each."""
+
+    entries: BlockMaxIndex
+    entry_items: np.ndarray
+    runs: np.ndarray
+    run_items: np.ndarray
+
+    @classmethod
+    def build(cls, known: pa.RecordBatch, search: Search) -> "_ItemIndex":
+        entries, runs = [], []
+        for item in range(len(known)):
+            parts, terms, weights = _item(known, item)
+            whole = np.concatenate(parts)
+            runs.append(np.unique(_run_hashes(whole, search.verbatim_words)))
+            # A part of fewer than ``min_words`` is no leak by itself.
+            for entry in (whole, *(part for part in parts if max(search.min_words, 1) <= len(part) < len(whole))):
+                own = np.unique(np.searchsorted(terms, entry))
+                entries.append((item, terms[own], weights[own] / weights[own].sum()))
+        # Entries of like size have like weights, which keeps the maxima of their blocks tight.
+        items, terms, shares = zip(*sorted(entries, key=lambda entry: len(entry[1])))
+        index = BlockMaxIndex.build(owners([*map(len, terms)]), np.concatenate(terms), np.concatenate(shares))
+        hashes = np.concatenate(runs)
+        order = np.argsort(hashes)
+        return cls(index, np.array(items), hashes[order], owners([*map(len, runs)])[order])
+
+
+def _retrieved(words: Words, index: _ItemIndex, stride: int, search: Search) -> Iterator[tuple]:
+    """``(row, first_word, passage, item)`` for every passage and every item that it retrieves."""
+    hashes, rows = words.vocabulary_hashes().view(np.int64), words.text_numbers()
     passages = bounds_of(np.maximum((words.lengths - 1) // stride, 1))
-    later = passages[rows] + (places - words.bounds[rows]) // stride
-    queries = np.concatenate((np.maximum(later - 1, passages[rows]), np.minimum(later, passages[rows + 1] - 1)))
-    for query, item, score in index.search(queries, np.tile(terms, 2), min_score):
+
+    def passages_at(places: np.ndarray) -> np.ndarray:
+        """The earlier passage that holds each of these words, followed by the later ones."""
+        own = rows[places]
+        later = passages[own] + (places - words.bounds[own]) // stride
+        return np.concatenate((np.maximum(later - 1, passages[own]), np.minimum(later, passages[own + 1] - 1)))
+
+    def by_score() -> Iterator[tuple[int, int]]:
+        terms = find(index.entries.terms, hashes)[words.ids]
+        places = np.flatnonzero(terms >= 0)
+        for query, entry, _ in index.entries.search(passages_at(places), np.tile(terms[places], 2), search.min_score):
+            yield query, index.entry_items[entry]
+
+    def by_run() -> Iterator[tuple[int, int]]:
+        starts = words.window_starts(search.verbatim_words)
+        runs = _run_hashes(hashes[words.ids], search.verbatim_words)[starts]
+        firsts = find(index.runs, runs)
+        held = np.flatnonzero(firsts >= 0)
+        sharing = np.searchsorted(index.runs, runs[held], "right") - firsts[held]
+        hits = sorted(zip(passages_at(starts[held]), np.tile(firsts[held], 2), np.tile(sharing, 2)))
+        for query, own in groupby(hits, lambda hit: hit[0]):
+            _, places, counts = np.array(list(own)).T
+            yield from ((query, item) for item in np.unique(index.run_items[ranges(places, counts)]))
+
+    for query, item in chain(by_score(), by_run()):
         row = np.searchsorted(passages, query, "right") - 1
         first_word = (query - passages[row]) * stride
         ids = words.ids[words.bounds[row] : words.bounds[row + 1]][first_word : first_word + 2 * stride]
-        yield row, first_word, hashes[ids].tolist(), item, score
+        yield row, first_word, hashes[ids].tolist(), item
+
+
+def _is_leak(parts: list[list[int]], overlaps: list[float], passage: list[int], search: Search) -> bool:
+    whole, width = list(chain(*parts)), search.verbatim_words
+    leaked = sum(len(part) for part, overlap in zip(parts, overlaps) if overlap >= search.min_overlap)
+    return leaked >= min(search.min_words, len(whole)) or not set(_runs(whole, width)).isdisjoint(_runs(passage, width))
 
 
 def _search_shard(rows: DataFrame, shard: pa.RecordBatch, stride: int, search: Search) -> DataFrame:
-    items = owners(shard["postings"].value_lengths().to_numpy())
-    hashes, weights = (field.to_numpy() for field in shard["postings"].flatten().flatten())
-    built = BlockMaxIndex.build(items, hashes, weights / np.bincount(items, weights)[items])
-    shared = rows.sparkSession.sparkContext.broadcast((tuple(built), shard.select(["item_id", "question", "answer"])))
+    items = shard.select(["item_id", "question", "answer", "postings"])
+    shared = rows.sparkSession.sparkContext.broadcast((_ItemIndex.build(items, search), items))
 
     def work(batch: pa.RecordBatch) -> dict:
-        index, known = BlockMaxIndex(*shared.value[0]), shared.value[1]
+        index, known = shared.value
         verified = []
-        for row, first_word, passage, item, score in _retrieved(_terms(batch["text"]), index, stride, search.min_score):
-            parts = [known[name][item].values.to_numpy().tolist() for name in ("question", "answer")]
+        for row, first_word, passage, item in _retrieved(_terms(batch["text"]), index, stride, search):
+            parts, terms, weights = _item(known, item)
+            parts = [part.tolist() for part in parts]
             overlaps = [_overlap(part, passage, search.run_words) for part in parts]
-            leaked = sum(len(part) for part, overlap in zip(parts, overlaps) if overlap >= search.min_overlap)
-            if leaked >= min(search.min_words, sum(map(len, parts))):
+            if _is_leak(parts, overlaps, passage, search):
+                score = weights[find(np.sort(passage), terms) >= 0].sum() / weights.sum()
                 verified.append((row, item, first_word, round(score, 9), *overlaps))
         found = np.array(verified, [("row", np.int64), ("item", np.int64), *_FINDINGS.items()])
         found = found[np.lexsort((found["first_word"], -found["score"]))]
@@ -166,8 +236,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: Search = Search()) ->
     """One row for each document and each of the ``(item_id, question, answer)`` that it leaks.
 
     Beside ``doc_id``, ``text_hash`` and ``item_id``, it describes the best passage, the earliest of equals: its
-    ``first_word``, BM25 ``score`` from 0 to 1, ``question_overlap`` and ``answer_overlap``. A null or empty part has
-    a null overlap, an item without words is never found, and repeated items count once.
+    ``first_word``, its share of the whole item's BM25 ``score``, ``question_overlap`` and ``answer_overlap``. A null
+    or empty part has a null overlap, an item without words is never found, and repeated items count once.
     """
     if not 0 < search.min_score <= 1:
         raise ValueError("the share of the score must be above 0 and at most 1")
