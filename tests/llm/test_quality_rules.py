@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, repeated_words, stored_rows, words_of, write_corpus
 from tests.support import bag
-from weirline.llm.quality_rules import jensen_shannon_distance, keep_good
+from weirline.llm.quality_rules import assess, jensen_shannon_distance, keep_good
 from weirline.llm.queries import quality_verdicts
 
 
@@ -46,14 +46,31 @@ def test_each_language_has_its_own_reference_and_short_texts_are_spared(spark, n
     clean = [(number, prose(number, 200), "xa") for number in range(30)]
     clean += [(number, prose(number, 200, "KLMOU"), "xb") for number in range(30, 42)]
     spared = [(50, prose(50, 12, "klmou"), "xa"), (51, prose(51, 200, "bdf"), "rare")]
-    spared += [(None, prose(52, 200, "gh"), None)] * 2
+    spared += [(None, prose(52, 200), None)] * 2
     rejected = [
         (60, prose(60, 200, "KLMOU"), "xa"),
         (61, prose(61, 200, "klmou"), "xa"),
         (62, prose(62, 200).replace(" ", "$$$ "), None),
         (63, None, "xa"),
+        *[(None, prose(52, 200, "gh"), None)] * 2,
     ]
     docs = documents(spark, clean + spared + rejected)
     kept = keep_good(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept, "doc_id", "text", "lang") == bag(clean + spared)
+
+
+def test_a_text_without_a_language_is_judged_by_the_nearest_one(spark):
+    clean = [(None, prose(number, 200), "xa") for number in range(12)]
+    clean += [(None, prose(number, 200, "klmou"), "xb") for number in range(12)]
+    # The last text is gibberish made up for the test: ordinary letters, but the words of neither language.
+    texts = [prose(20, 200), prose(21, 200, "klmou"), prose(22, 200, "bcdfg")]
+    rows = [(3 * at + own, text, lang) for at, text in enumerate(texts) for own, lang in enumerate([None, "xa", "xb"])]
+    verdicts = sorted(assess(documents(spark, clean + rows)).where("doc_id IS NOT NULL").collect())
+    distances = [row.word_distance for row in verdicts]
+    assert distances[::3] == list(map(min, distances[1::3], distances[2::3]))
+    assert [(row.base_failed, row.kept) for row in verdicts[::3]] == [(False, True), (False, True), (False, False)]
+
+
+def test_words_are_not_judged_where_no_language_has_a_reference(spark):
+    assert bag(assess(documents(spark, [(1, prose(1, 200), None)])), "word_distance", "kept") == bag([(None, True)])

@@ -190,12 +190,24 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         )
 
 
+def _nearest_word_distance(words: Column, references: DataFrame) -> Column:
+    """The smallest distance from the common words of any language; null if none has a reference."""
+    known = references.where("common IS NOT NULL").agg(F.collect_list(F.struct("common", "common_counts")).alias("all"))
+    languages = F.from_json(F.lit(known.select(F.to_json("all")).first()[0]), known.schema["all"].dataType)
+
+    def distance(language: Column) -> Column:
+        return jensen_shannon_distance(_common_word_counts(words, language["common"]), language["common_counts"])
+
+    return F.array_min(F.transform(languages, distance))
+
+
 def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> DataFrame:
     references = references or language_references(docs, rules)
     pooled = references.where("lang IS NULL").agg(F.first("class_shares")).first()[0]
     rows = _split(docs).withColumn("doc_id", F.col("document.doc_id"))
     words, n_words = F.col("words"), F.col("n_words")
     class_shares = F.coalesce("class_shares", F.lit(pooled).cast("array<double>"))
+    own_distance = jensen_shannon_distance(_common_word_counts(words, F.col("common")), F.col("common_counts"))
     measures = {
         "n_words": F.size(words).cast("long"),
         "n_chars": F.length("text"),
@@ -203,7 +215,7 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
         "n_dup_lines": _duplicate_lines(F.col("text")),
         "n_repeat_words": _repeated_words(words),
         "class_distance": jensen_shannon_distance(F.col("classes"), class_shares),
-        "word_distance": jensen_shannon_distance(_common_word_counts(words, F.col("common")), F.col("common_counts")),
+        "word_distance": F.when(F.isnull("lang"), _nearest_word_distance(words, references)).otherwise(own_distance),
     }
     measured = F.inline(F.array(F.struct(*(value.alias(name) for name, value in measures.items()))))
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -221,7 +233,8 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules(), references: Da
 
     ``base_failed`` marks texts that are too short, as empty ones are, or too repetitive. The others are kept unless
     a distance exceeds its limit. Where ``lang`` is null or has no reference, the character classes are compared
-    with the whole corpus and the words not at all. ``references`` defaults to those of ``docs`` themselves.
+    with the whole corpus. The words are compared with the nearest language where ``lang`` is null, and not at all
+    where it names a language without a reference. ``references`` defaults to those of ``docs`` themselves.
     """
     return _judged(docs, rules, references).select("doc_id", *_REPORT, "class_distance", "word_distance")
 
