@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, lowered, prose, stored_rows, windows, write_corpus
 from tests.support import bag
-from weirline.llm.licenses import CONTAINMENT, PHRASES, TEMPLATES, scan
+from weirline.llm.licenses import CLAUSE_WORDS, CONTAINMENT, PHRASES, TEMPLATES, scan
 from weirline.llm.queries import license_findings
 
 
@@ -15,10 +15,12 @@ def words_of(text: str | None) -> list[str]:
 
 def matches_of(text: str | None, templates=TEMPLATES, containment=CONTAINMENT) -> tuple[set[str], float]:
     """Every block against every template."""
-    words, stride = words_of(text), max(len(words_of(notice)) for _, notice in templates)
-    blocks = [set(words[start : start + 2 * stride]) for start in range(0, len(words), stride)]
-    wanted = [(label, set(words_of(notice))) for label, notice in templates]
-    shares = [(label, len(block & template) / len(template)) for label, template in wanted for block in blocks]
+    words, worded, shares = words_of(text), [(label, words_of(notice)) for label, notice in templates], []
+    for is_clause in {len(notice) <= CLAUSE_WORDS for _, notice in worded}:
+        group = [(label, notice) for label, notice in worded if (len(notice) <= CLAUSE_WORDS) == is_clause]
+        stride, wanted = max(len(notice) for _, notice in group), [(label, set(notice)) for label, notice in group]
+        blocks = [set(words[start : start + 2 * stride]) for start in range(0, len(words), stride)]
+        shares += [(label, len(block & template) / len(template)) for label, template in wanted for block in blocks]
     reached = [(label, share) for label, share in shares if share >= containment]
     return {label for label, _ in reached}, max((share for _, share in reached), default=0.0)
 
@@ -61,3 +63,26 @@ def test_the_filters_lose_no_match_among_similar_templates(spark, containment):
     assert bag((row.doc_id, row.score, *row.template_labels) for row in found) == bag(
         (doc_id, score, *sorted(labels)) for doc_id, labels, score in expected
     )
+
+
+def test_reworded_notices_get_their_own_labels_and_scattered_words_get_none(spark):
+    # These notices are made up for the test.
+    expected = {
+        "distributed under the terms of the Creative Commons Attribution License": ["cc-by"],
+        "Text is available under CC BY-SA 4.0": ["cc-by-sa"],
+        "a Creative Commons Attribution Non-Commercial No Derivatives licence": ["cc-by", "cc-by-nc", "cc-by-nd"],
+        "The data are released under CC0.": ["cc0"],
+        "The contents of this file are subject to the Mozilla Public License Version 1.1": ["mpl"],
+        "Use of this source code is governed by a BSD-style license": ["bsd"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+        "Released under the GNU GPL, version 2": ["gpl"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License": ["gpl"],
+        "Redistribution and use in source and object form, with or without changes, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code and binary must retain the above copyright "
+        "notice, this list of conditions and the following disclaimer.": ["bsd"],
+        f"all {prose(1, 20, 'xyz')} rights {prose(2, 20, 'xyz')} reserved": [],
+    }
+    texts = [f"{prose(at, 13 * at, 'xyz')} {notice} {prose(at, 90, 'xyz')}" for at, notice in enumerate(expected)]
+    found = sorted(scan(documents(spark, enumerate(texts))).collect())
+    assert dict(zip(expected, (row.template_labels for row in found))) == expected

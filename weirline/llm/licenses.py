@@ -1,7 +1,8 @@
 """Finding licence notices by an exact set-similarity join, in built-in functions alone.
 
-A text is cut into overlapping blocks of twice the longest template, so that any notice lies whole in one, however
-its lines are wrapped. A block matches a template if it contains enough of the template's different words.
+Templates are grouped by length. For each group, a text is cut into overlapping blocks of twice its longest template,
+so that any notice lies whole in one, however its lines are wrapped, while the words of a short title must still stand
+close together. A block matches a template if it contains enough of the template's different words.
 Words are ordered from the rarest in the corpus to the most frequent, and the prefix, length and positional
 filters of Xiao et al. (2008) then leave few pairs to count, without losing a match.
 """
@@ -9,6 +10,7 @@ filters of Xiao et al. (2008) then leave few pairs to count, without losing a ma
 import math
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -23,30 +25,127 @@ CONTAINMENT = 0.9
 # Phrases that name a licence outright, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# The customary wording of each licence's notice.
+# Each licence's title, the customary wording of its notice, and common variants. Where the notices of related licences
+# differ in a word or two, as within the GNU and Creative Commons families, the templates are the clauses that tell
+# them apart: a whole notice would be contained in its relatives' as well.
 TEMPLATES = (
     ("agpl", "GNU Affero General Public License"),
+    ("agpl", "GNU AGPL"),
+    ("agpl", "AGPLv3"),
+    ("agpl", "SPDX-License-Identifier: AGPL"),
     ("all-rights-reserved", "All rights reserved"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "Licensed under Apache 2.0"),
+    ("apache", "Under the Apache Software License"),
+    ("apache", "apache.org/licenses/LICENSE-2.0"),
+    ("apache", "SPDX-License-Identifier: Apache"),
+    (
+        "apache",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd", "Under the BSD License"),
+    ("bsd", "Governed by a BSD-style license"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met: Redistributions of source code must retain the above copyright "
+        "notice, this list of conditions and the following disclaimer.",
+    ),
     ("cc-by", "Licensed under a Creative Commons Attribution License"),
     ("cc-by", "Licensed under CC BY"),
+    ("cc-by", "Creative Commons Attribution License"),
+    ("cc-by", "Creative Commons Attribution Licence"),
+    ("cc-by", "Creative Commons Attribution 4.0 International"),
+    ("cc-by", "Creative Commons Attribution 3.0 Unported"),
+    ("cc-by", "creativecommons.org/licenses/by"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc", "Creative Commons Attribution Non-Commercial"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
+    ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-nc", "creativecommons.org/licenses/by-nc"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivs"),
+    ("cc-by-nd", "Creative Commons Attribution No Derivatives"),
+    ("cc-by-nd", "CC BY-ND"),
+    ("cc-by-nd", "creativecommons.org/licenses/by-nd"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-sa", "Creative Commons Attribution-Share Alike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
+    ("cc-by-sa", "CC BY-SA"),
+    ("cc-by-sa", "creativecommons.org/licenses/by-sa"),
     ("cc0", "CC0 Public Domain Dedication"),
+    ("cc0", "CC0 1.0"),
+    ("cc0", "Under CC0"),
+    ("cc0", "Creative Commons Public Domain Dedication"),
+    ("cc0", "creativecommons.org/publicdomain/zero"),
+    ("cc0", "Has waived all copyright and related or neighboring rights"),
+    (
+        "cc0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+        "rights to this software to the public domain worldwide. This software is distributed without any warranty.",
+    ),
     ("gpl", "Licensed under the GNU General Public License"),
     ("gpl", "You can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("gpl", "GNU General Public Licence"),
+    ("gpl", "Under the GNU GPL"),
+    ("gpl", "Licensed under GPL"),
+    ("gpl", "GPLv2"),
+    ("gpl", "GPLv3"),
+    ("gpl", "SPDX-License-Identifier: GPL"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    ("isc", "Under the ISC License"),
+    ("isc", "SPDX-License-Identifier: ISC"),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "GNU Lesser General Public Licence"),
+    ("lgpl", "GNU LGPL"),
+    ("lgpl", "LGPLv2"),
+    ("lgpl", "LGPLv3"),
+    ("lgpl", "SPDX-License-Identifier: LGPL"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("mit", "Under the MIT License"),
+    ("mit", "Under the MIT Licence"),
+    ("mit", "Governed by MIT-style license"),
+    ("mit", "opensource.org/licenses/MIT"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+    ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("mpl", "Mozilla Public License"),
+    ("mpl", "SPDX-License-Identifier: MPL"),
+    (
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("unlicense", "Under the Unlicense"),
+    ("unlicense", "SPDX-License-Identifier: Unlicense"),
+    (
+        "unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+        "binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
 )
 
+# Templates of up to so many words are titles and clauses; longer ones are whole notices, and get blocks of their own.
+CLAUSE_WORDS = 20
+
 # All of ASCII but digits and small letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 
@@ -75,8 +174,10 @@ def _places(words: Column, phrases: Mapping[str, str]) -> Column:
     return F.array_compact(F.flatten(F.transform(starts, found_at)))
 
 
-def _blocks(words: Column, vocabulary: Sequence[str], stride: int) -> Column:
-    """Each block as the set of its words from ``vocabulary``; no other word can add to an overlap."""
+def _blocks(words: Column, templates: Sequence[tuple[str, list[str]]]) -> Column:
+    """Each block as the set of its words that ``templates`` have too; no other word can add to an overlap."""
+    vocabulary = sorted({word for _, template in templates for word in template})
+    stride = max(len(template) for _, template in templates)
 
     def cut(known: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(known) - stride, F.lit(1)), F.lit(stride))
@@ -137,8 +238,9 @@ def scan(
     worded = [(label, _words(text)) for label, text in templates]
     if not (0 < containment <= 1 and worded and phrases and all(words for _, words in worded)):
         raise ValueError("need a containment above 0 and up to 1, a phrase, and templates that all have words")
-    vocabulary = sorted({word for _, words in worded for word in words})
-    stride = max(len(words) for _, words in worded)
+    groups: dict[str, list] = {}
+    for label, words in worded:
+        groups.setdefault("clauses" if len(words) <= CLAUSE_WORDS else "notices", []).append((label, words))
 
     words = F.col("words")
     split = texts(docs).select("doc_id", split_words(ascii_lower(F.col("text")), _SEPARATORS).alias("words"))
@@ -148,10 +250,14 @@ def scan(
             "doc_id",
             F.size(words).cast("long").alias("n_words"),
             _places(words, phrases).alias("places"),
-            _blocks(words, vocabulary, stride).alias("blocks"),
+            *(_blocks(words, group).alias(name) for name, group in groups.items()),
         )
     )
-    matches = containment_join(scanned.select("row", F.explode("blocks").alias("block")), worded, containment)
+    joins = (
+        containment_join(scanned.select("row", F.explode(name).alias("block")), group, containment)
+        for name, group in groups.items()
+    )
+    matches = reduce(lambda some, more: some.union(more), joins)
     found = matches.groupBy("row").agg(F.collect_set("label").alias("labels"), F.max("contained").alias("score"))
     return scanned.join(found, "row", "left").select(
         "doc_id",
