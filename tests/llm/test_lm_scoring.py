@@ -36,6 +36,12 @@ def model(spark):
     return LanguageModel.fit(documents(spark, enumerate(TRAINING)), bits_per_entry=2048)
 
 
+@pytest.fixture(scope="module")
+def sparse_model(spark):
+    texts = ["once", "e a c", "f a b", "g d"]
+    return LanguageModel.fit(documents(spark, enumerate(texts)), bits_per_entry=2048)
+
+
 def test_the_sample_corpus(spark, data_dir, tmp_path):
     rows = sorted([*(row[:2] for row in stored_rows(data_dir)), *enumerate(ODD_TEXTS, -100)])
     held_out = {doc_id for doc_id, _ in rows if crc32(str(doc_id).encode()) % 10 == 0}
@@ -64,17 +70,20 @@ def test_the_filter_never_counts_too_low_and_rarely_too_high(spark):
 
 def test_scores_follow_the_formula_on_exact_counts(spark, model):
     counts = Counter(gram for text in TRAINING for width in (1, 2, 3) for gram in windows(tokens_of(text), width))
-    excess, kept = Counter({gram: model.layout.quantised(count - 1) for gram, count in counts.items()}), Counter()
-    for gram, amount in excess.items():
-        kept[gram[:-1]] += amount
+    seen, kept = Counter({gram: model.layout.quantised(count) for gram, count in counts.items()}), Counter()
+    for gram, count in seen.items():
+        kept[gram[:-1]] += count - 1
     words = [count for gram, count in counts.items() if len(gram) == 1]
 
     def probability(gram):
         if len(gram) == 1:
-            return (excess[gram] + len(words) / (len(words) + 1)) / (kept[()] + len(words))
-        held = model.layout.quantised(kept[gram[:-1]])
-        spare = max(excess[gram[:-1]] + 1 - held, 0.2 * held, 1)
-        return (excess[gram] + spare * probability(gram[1:])) / (held + spare)
+            held, spare, shorter = kept[()], len(words), 1 / (len(words) + 1)
+        elif seen[gram[:-1]]:
+            held = model.layout.quantised(kept[gram[:-1]])
+            spare, shorter = max(seen[gram[:-1]] - held, 0.2 * held, 1), probability(gram[1:])
+        else:
+            return probability(gram[1:])
+        return (max(min(seen[gram], held + 1) - 0.75, 0) + 0.75 * spare * shorter) / (held + spare)
 
     texts = [*ODD_TEXTS, TRAINING[0], prose(99, 100, vocabulary=80), "THE cat sat", "sat cat the"]
     scores = dict(model.score(documents(spark, enumerate(texts))).select("identity.doc_id", "score").collect())
@@ -84,6 +93,19 @@ def test_scores_follow_the_formula_on_exact_counts(spark, model):
     assert scores[len(texts) - 2] > scores[len(texts) - 1] + 3
 
 
+@pytest.mark.parametrize(("once", "never"), [("once", "never"), ("a c", "a d"), ("e a c", "e a b")])
+def test_what_was_seen_once_is_likelier_than_what_was_never_seen(sparse_model, once, never):
+    whole, tokens = sparse_model.layout.gather(sparse_model.contents), lm_scoring._tokens(pa.array([once, never]))
+    scores = sparse_model.smoothing.log10_probabilities(tokens, lambda keys: sparse_model.layout.estimate(keys, *whole))
+    seen, unseen = scores[tokens.bounds[1:] - 2]
+    assert seen > unseen
+
+
+def test_a_model_of_no_documents_gives_probability_one():
+    empty = lm_scoring.Smoothing(order=3, tokens=0, types=0, kept=0)
+    assert empty.scores(lm_scoring._tokens(pa.array(["a b", ""])), np.zeros_like)["score"].tolist() == [0, 0]
+
+
 @pytest.mark.parametrize("context", ["", "the cat", "never seen", " ".join(words_of(TRAINING[0])[:2])])
 def test_probabilities_add_up_to_one_but_for_quantisation(model, context):
     followers = {word for text in TRAINING for word in words_of(lowered(text))} | {"unknown", ""}

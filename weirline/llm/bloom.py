@@ -68,6 +68,14 @@ class LogFrequencyFilter:
         """What the filter answers for these counts, barring false positives."""
         return self._values()[self._levels(counts)]
 
+    def bits(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
+        """One shard, from all its different ``keys`` and their ``counts``."""
+        levels = self._levels(counts)
+        words = np.zeros(levels.sum() * self.bits_per_entry // 64 + 1, "<u8")
+        inserted = keys[owners(levels)], ranges(np.zeros_like(levels), levels)
+        np.bitwise_or.at(words, *_slots(*inserted, np.uint64(len(words))))
+        return words.tobytes()
+
     def build(self, parcels: DataFrame) -> DataFrame:
         """The shards that hold each key's sum of the amounts in ``parcels``. Empty shards are left out."""
 
@@ -77,11 +85,8 @@ class LogFrequencyFilter:
                 entries = joined(held, chunk)
                 firsts, numbers = distinct(entries["key"])
                 held = {"key": entries["key"][firsts], "amount": np.bincount(numbers, entries["amount"])}
-            levels = self._levels(held["amount"])
-            words = np.zeros(levels.sum() * self.bits_per_entry // 64 + 1, "<u8")
-            inserted = held["key"][owners(levels)], ranges(np.zeros_like(levels), levels)
-            np.bitwise_or.at(words, *_slots(*inserted, np.uint64(len(words))))
-            yield {"shard": [shard], "size": [words.nbytes], "bits": [words.tobytes()]}
+            bits = self.bits(held["key"], held["amount"])
+            yield {"shard": [shard], "size": [len(bits)], "bits": [bits]}
 
         return self.exchange.per_bucket(parcels, fill, "shard BIGINT, size BIGINT, bits BINARY")
 

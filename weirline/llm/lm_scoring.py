@@ -1,21 +1,23 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words with A-Z lower-cased, followed by one end mark. All n-grams of the corpus are counted
-exactly. Smoothing is interpolated absolute discounting with a discount of one::
+exactly. Smoothing is interpolated absolute discounting with a discount ``D`` below one::
 
-    P(w | h) = (excess(h w) + spare(h) * P(w | shorter h)) / (kept(h) + spare(h))
+    P(w | h) = (max(count(h w) - D, 0) + D * spare(h) * P(w | shorter h)) / (kept(h) + spare(h))
 
-``excess`` is an n-gram's count less one, ``kept(h)`` the sum of the excesses after ``h``, and ``spare(h)`` what the
-discount took, the count of ``h`` less ``kept(h)``. The filter holds ``excess`` and ``kept``; an n-gram seen once has no
-excess and takes no room. Below the unigrams lies the uniform distribution over the vocabulary and one unknown word.
+An n-gram's ``excess`` is its count less one, ``kept(h)`` the sum of the excesses after ``h``, and ``spare(h)`` the
+number of different words after ``h``, which is its count less ``kept(h)``. The filter holds ``kept`` and the count of
+every n-gram, from 1 up. Below the unigrams lies the uniform distribution over the vocabulary and one unknown word.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from weirline.llm.words import Words
 from weirline.session import default_settings
 
 ORDER = 3
+DISCOUNT = 0.75
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_BROADCAST_WORDS = 500_000
 
@@ -36,6 +39,7 @@ _END = ""
 _AS_CONTEXT = 1 << 32
 _TEXT_BYTES_PER_SHARD = 4 << 20
 _MIN_SHARDS = 16
+_WAVES = 8
 # ``spare`` is a difference of two quantised numbers, so it is not trusted to be a smaller share of ``kept`` than this.
 _MIN_SPARE = 0.2
 # A lot is one row of megabytes, and Parquet would otherwise read or buffer hundreds of rows together.
@@ -64,10 +68,23 @@ def _grams(tokens: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         contexts, followers = np.roll(combine(contexts, followers), 1), followers.astype(np.uint32)
 
 
+def _keys(contexts: np.ndarray, followers: np.ndarray | int, width: int, order: int) -> np.ndarray:
+    """The filter's keys of n-grams of one ``width``, or of ``kept`` for width 0.
+
+    A key is its width modulo ``order + 1``, which divides the number of shards, so each width has shards of its own.
+    """
+    kinds = np.uint64(order + 1)
+    return (combine(contexts, followers) >> np.uint64(1)) // kinds * kinds + np.uint64(width)
+
+
 def _wanted_keys(tokens: Words, order: int) -> np.ndarray:
     """The different keys that scoring may ask for, sorted, so that the order of the texts does not matter."""
-    keys = [combine(contexts[ends], followers[ends]) for ends, contexts, followers in _grams(tokens, order)]
-    keys = np.sort(np.concatenate([*keys, *(combine(shorter, _AS_CONTEXT) for shorter in keys[:-1])]))
+    wanted = []
+    for width, (ends, contexts, followers) in enumerate(_grams(tokens, order), 1):
+        wanted.append(_keys(contexts[ends], followers[ends], width, order))
+        if width > 1:
+            wanted.append(_keys(contexts[ends], _AS_CONTEXT, 0, order))
+    keys = np.sort(np.concatenate(wanted))
     return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
@@ -76,7 +93,9 @@ def _tally(grams: Records) -> Records:
     return pick(grams, firsts) | {"count": np.bincount(numbers, grams.get("count")).astype(np.int64)}
 
 
-def _count(docs: DataFrame, width: int, buckets: int, finish: Callable[[Records], dict], schema: str) -> DataFrame:
+def _count(
+    docs: DataFrame, width: int, order: int, buckets: int, finish: Callable[[int, Records], Iterator[dict]], schema: str
+) -> DataFrame:
     """Count all n-grams of one width, and turn each bucket's ``context``, ``follower`` and ``count`` into rows."""
     follower = np.uint32 if width > 1 else np.uint64
     exchange = Parcels({"context": np.uint64, "follower": follower, "count": np.uint32}, buckets)
@@ -84,25 +103,34 @@ def _count(docs: DataFrame, width: int, buckets: int, finish: Callable[[Records]
     def count_portion(batch: pa.RecordBatch) -> dict:
         *_, (ends, contexts, followers) = _grams(_tokens(batch["text"]), width)
         grams = _tally({"context": contexts[ends], "follower": followers[ends]})
-        return exchange.pack(combine(grams["context"], grams["follower"]), grams)
+        return exchange.pack(_keys(grams["context"], grams["follower"], width, order), grams)
 
-    def count_bucket(_bucket: int, chunks: Iterator[Records]) -> Iterator[dict]:
+    def count_bucket(bucket: int, chunks: Iterator[Records]) -> Iterator[dict]:
         held = None
         for chunk in chunks:
             held = _tally(joined(held, chunk))
-        yield finish(held)
+        yield from finish(bucket, held)
 
     return exchange.per_bucket(map_texts(texts(docs), count_portion, exchange.schema), count_bucket, schema)
 
 
-def _amounts(grams: Records, layout: LogFrequencyFilter) -> dict:
-    """Parcels with each counted n-gram's excess, and with what it adds to its context's ``kept``."""
-    grams = pick(grams, grams["count"] > 1)
-    excess = layout.quantised(grams["count"] - 1)
-    firsts, numbers = distinct(grams["context"])
-    as_contexts = combine(grams["context"][firsts], _AS_CONTEXT)
-    keys = np.concatenate((combine(grams["context"], grams["follower"]), as_contexts))
-    return layout.exchange.pack(keys, {"key": keys, "amount": np.concatenate((excess, np.bincount(numbers, excess)))})
+def _filled(docs: DataFrame, width: int, order: int, layout: LogFrequencyFilter) -> DataFrame:
+    """Rows with the ``bits`` of each shard of one width, and parcels with what its n-grams add to ``kept``.
+
+    An n-gram is counted in the bucket that is its shard, so it enters the filter without travelling again.
+    """
+
+    def finish(shard: int, grams: Records) -> Iterator[dict]:
+        bits = layout.bits(_keys(grams["context"], grams["follower"], width, order), grams["count"])
+        yield {"bucket": [shard], **dict.fromkeys(layout.exchange.fields, pa.nulls(1, pa.binary())), "bits": [bits]}
+        repeated = pick(grams, grams["count"] > 1)
+        firsts, numbers = distinct(repeated["context"])
+        keys = _keys(repeated["context"][firsts], _AS_CONTEXT, 0, order)
+        kept = np.bincount(numbers, layout.quantised(repeated["count"]) - 1)
+        parcels = layout.exchange.pack(keys, {"key": keys, "amount": kept})
+        yield parcels | {"bits": pa.nulls(len(parcels["bucket"]), pa.binary())}
+
+    return _count(docs, width, order, layout.shards, finish, f"{layout.exchange.schema}, bits BINARY")
 
 
 @dataclass(frozen=True)
@@ -121,19 +149,24 @@ class Smoothing:
             firsts, numbers = distinct(keys)
             return lookup(keys[firsts])[numbers]
 
+        def interpolated(seen: np.ndarray, kept: ArrayLike, spare: ArrayLike, shorter: ArrayLike) -> np.ndarray:
+            discounted = np.maximum(np.minimum(seen, kept + 1) - DISCOUNT, 0)
+            return (discounted + DISCOUNT * spare * shorter) / (kept + spare)
+
+        if not self.types:
+            return np.zeros(len(text.ids))
         grams = _grams(text, self.order)
         _, contexts, followers = next(grams)
-        excess = np.minimum(counts(combine(contexts, followers)), self.kept)
-        spare = max(self.types, 1)
-        probabilities = (excess + spare / (self.types + 1)) / (self.kept + spare)
-        for ends, contexts, followers in grams:
-            ends = ends[excess[ends - 1] > 0]
-            kept = counts(combine(contexts[ends], _AS_CONTEXT))
-            spare = np.maximum(excess[ends - 1] + 1 - kept, np.maximum(_MIN_SPARE * kept, 1))
-            possible = (kept > 0) & (excess[ends] > 0)
-            asked, excess = ends[possible], np.zeros_like(excess)
-            excess[asked] = np.minimum(counts(combine(contexts[asked], followers[asked])), kept[possible])
-            probabilities[ends] = (excess[ends] + spare * probabilities[ends]) / (kept + spare)
+        seen = counts(_keys(contexts, followers, 1, self.order))
+        probabilities = interpolated(seen, self.kept, max(self.types, 1), 1 / (self.types + 1))
+        for width, (ends, contexts, followers) in enumerate(grams, 2):
+            ends = ends[seen[ends - 1] > 0]
+            kept = counts(_keys(contexts[ends], _AS_CONTEXT, 0, self.order))
+            spare = np.maximum(seen[ends - 1] - kept, np.maximum(_MIN_SPARE * kept, 1))
+            asked = ends[seen[ends] > 0]
+            most, seen = np.minimum(seen[asked - 1], seen[asked]), np.zeros_like(seen)
+            seen[asked] = np.minimum(counts(_keys(contexts[asked], followers[asked], width, self.order)), most)
+            probabilities[ends] = interpolated(seen[ends], kept, spare, probabilities[ends])
         return np.log10(probabilities)
 
     def scores(self, tokens: Words, lookup: Lookup) -> dict:
@@ -156,26 +189,27 @@ class LanguageModel:
         """Count all of ``docs``. A model of no documents gives every text probability 1."""
         if order < 1 or base <= 1:
             raise ValueError("the order must be at least 1 and the base above 1")
-        shards = max(text_bytes(docs) // _TEXT_BYTES_PER_SHARD, _MIN_SHARDS)
+        shards = max(text_bytes(docs) // _TEXT_BYTES_PER_SHARD, _MIN_SHARDS) * (order + 1)
         layout = LogFrequencyFilter(shards, base, bits_per_entry)
 
-        def as_words(grams: Records) -> dict:
+        def as_words(_bucket: int, grams: Records) -> Iterator[dict]:
             counts = grams["count"]
-            return {"word": grams["follower"].view(np.int64), "count": counts, "excess": layout.quantised(counts - 1)}
+            yield {"word": grams["follower"].view(np.int64), "count": counts, "excess": layout.quantised(counts) - 1}
 
         def word_amounts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 words = batch["word"].to_numpy().view(np.uint64)
-                grams = {"context": np.zeros_like(words), "follower": words, "count": batch["count"].to_numpy()}
-                yield pa.record_batch(_amounts(grams, layout))
+                keys = _keys(np.zeros_like(words), words, 1, order)
+                yield pa.record_batch(layout.exchange.pack(keys, {"key": keys, "amount": batch["count"].to_numpy()}))
 
-        vocabulary = store(_count(docs, 1, shards, as_words, "word BIGINT, count BIGINT, excess BIGINT"))
-        parcels = vocabulary.where("count > 1").mapInArrow(word_amounts, layout.exchange.schema)
+        vocabulary = store(_count(docs, 1, order, shards, as_words, "word BIGINT, count BIGINT, excess BIGINT"))
+        parcels, ready = vocabulary.mapInArrow(word_amounts, layout.exchange.schema), []
         with Workspace() as work:
             for width in range(order, 1, -1):
-                counted = _count(docs, width, shards, lambda grams: _amounts(grams, layout), layout.exchange.schema)
-                parcels = parcels.union(work.store(counted))
-            contents = store(layout.build(parcels))
+                filled = work.store(_filled(docs, width, order, layout))
+                parcels = parcels.union(filled.where("bits IS NULL").drop("bits"))
+                ready.append(filled.where("bits IS NOT NULL").select("bucket", F.length("bits"), "bits"))
+            contents = store(reduce(lambda some, more: some.union(more), ready, layout.build(parcels)))
         tokens, types, kept = vocabulary.agg(F.sum("count"), F.count("*"), F.sum("excess")).first()
         return cls(Smoothing(order, tokens or 0, types, kept or 0), layout, contents, vocabulary.drop("excess"))
 
@@ -204,6 +238,7 @@ class LanguageModel:
         """Each *lot*, a portion of neighbouring rows, asks the shards once for every key that it may need.
 
         Lots go by place, so no id or group of copies can crowd one. They are stored, so retries see the same ones.
+        Their questions are many times the size of the text, so they ask in waves, each of which frees its shuffle.
         """
         layout, smoothing = self.layout, self.smoothing
 
@@ -226,9 +261,14 @@ class LanguageModel:
         lots = map_texts(rows, as_lot, f"identity ARRAY<{IDENTITY_TYPE}>, text ARRAY<STRING>")
         with Workspace() as work, default_settings(rows.sparkSession, _ONE_LOT_AT_A_TIME):
             lots = work.store(lots.withColumn("lot", F.monotonically_increasing_id()))
-            questions = lots.select("lot", "text").mapInArrow(ask, layout.questions.schema)
-            answers = layout.answer(questions, self.contents)
-            return store(lots.groupBy("lot").cogroup(answers.groupBy("bucket")).applyInArrow(score, _SCORES))
+            # The high bits of a lot's number are its partition, and the low ones its place there.
+            wave, scores = (F.shiftright("lot", 33) + F.col("lot")) % _WAVES, []
+            for (number,) in lots.select(wave).distinct().collect():
+                own = lots.where(wave == number)
+                questions = own.select("lot", "text").mapInArrow(ask, layout.questions.schema)
+                answers = layout.answer(questions, self.contents).groupBy("bucket")
+                scores.append(store(own.groupBy("lot").cogroup(answers).applyInArrow(score, _SCORES)))
+        return reduce(lambda some, more: some.union(more), scores or [rows.sparkSession.createDataFrame([], _SCORES)])
 
     def unigram_baseline(
         self, docs: DataFrame, pseudo_count: float = 0.1, max_broadcast_words: int = MAX_BROADCAST_WORDS
