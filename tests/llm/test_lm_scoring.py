@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, lowered, prose, stored_rows, windows, words_of, write_corpus
-from tests.support import bag
+from tests.support import bag, shuffled_by
 from weirline.llm import lm_scoring
 from weirline.llm.bloom import LogFrequencyFilter
 from weirline.llm.corpus import read_corpus_table
@@ -147,3 +147,27 @@ def test_shards_score_the_sample_corpus_like_the_broadcast_filter(spark, data_di
     docs = read_corpus_table(spark, data_dir)
     fitted = LanguageModel.fit(docs.where("doc_id % 2 = 0"))
     assert bag(fitted.score(docs, max_broadcast_bytes=0)) == bag(fitted.score(docs))
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.99])
+def test_scores_are_the_same_whatever_share_of_the_filter_is_broadcast(spark, model, share):
+    docs = documents(spark, enumerate([*TRAINING, prose(99, 500, vocabulary=80)]))
+    size, tables = model.contents.groupBy().sum("size").first()[0], spark.catalog.listTables()
+    assert bag(model.score(docs, max_broadcast_bytes=int(share * size))) == bag(model.score(docs))
+    assert spark.catalog.listTables() == tables
+
+
+def test_several_shards_share_a_bucket_and_a_fine_scale_outgrows_a_byte(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_MIN_SHARDS", 25 * spark.sparkContext.defaultParallelism + 1)
+    docs = documents(spark, enumerate([*TRAINING[:3], "la " * 2000]))
+    fitted = LanguageModel.fit(docs, order=2, base=1.01)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert bag(fitted.score(docs, max_broadcast_bytes=0)) == bag(fitted.score(docs))
+
+
+def test_no_shard_is_shuffled_twice_and_no_text_at_all(spark, model, monkeypatch):
+    monkeypatch.setattr("weirline.llm.corpus.spread", lambda rows: rows)
+    # Each text is one long word of random digits, made up for the test so that it cannot be compressed.
+    docs = documents(spark, enumerate(np.random.default_rng(seed).bytes(200_000).hex() for seed in range(8)))
+    once = shuffled_by(spark, lambda: model.contents.repartition(4).collect()).bytes
+    assert shuffled_by(spark, lambda: model.score(docs, max_broadcast_bytes=0)).bytes < 1.2 * once

@@ -1,10 +1,12 @@
 """Building small inputs, feeding jobs batch by batch, and comparing results."""
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -126,3 +128,28 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
             floats = isinstance(value, float) and isinstance(target, float)
             assert math.isclose(value, target, rel_tol=1e-9) if floats else value == target, f"{row} is not {other}"
     return len(got)
+
+
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """How much Spark writes to shuffles while ``action`` runs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def stage_of_a_new_job() -> int:
+        tag = uuid.uuid4().hex
+        context.addJobTag(tag)
+        spark.range(1).collect()
+        context.removeJobTag(tag)
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(context.statusTracker().getJobIdsForTag(tag)[0]).stageIds[0]
+
+    first, stages = stage_of_a_new_job(), []
+    action()
+    for stage in range(first, stage_of_a_new_job()):
+        if tracker.getStageInfo(stage):
+            stages.append(context.statusStore().lastStageAttempt(stage))
+    return Shuffled(*map(sum, zip(*((stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages))))

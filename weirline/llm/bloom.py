@@ -5,33 +5,49 @@ Reading probes level after level until one is absent, so an error can only raise
 one level. All bits of one probe lie in a single 64-bit word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.llm.arrays import combine, distinct, owners, ranges
-from weirline.llm.parcels import Parcels, Records, joined, pick
+from weirline.llm.arrays import binary_column, bounds_of, combine, distinct, owners, ranges
+from weirline.llm.parcels import Parcels, Records, joined
 
-# How answers travel back. An asker is any number from 0 to 2 ** 63 - 1, and is its own bucket.
-ANSWERS = Parcels({"number": np.uint32, "level": np.uint16}, 2**63)
+ANSWERS = "asker BIGINT, bucket BIGINT, levels BINARY"
 
 _BITS_PER_PROBE = 5
+# Six bits of a hash choose one bit of a word. This holds the choices of twelve.
+_TWO_BITS = np.array([1 << (field & 63) | 1 << (field >> 6) for field in range(4096)], np.uint64)
+# So many keys are probed together that their arrays stay in the processor's cache.
+_BLOCK_KEYS = 1 << 14
 
 
 def _slots(keys: np.ndarray, levels: np.ndarray | int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word of its shard, and the bits there, that stand for each key at a level."""
     hashes = combine(keys, levels)
-    masks = np.zeros_like(hashes)
-    for field in range(_BITS_PER_PROBE):
-        masks |= np.uint64(1) << (hashes >> np.uint64(6 * field) & np.uint64(63))
+    fields = hashes.view(np.int64)
+    masks = _TWO_BITS.take(fields & 4095)
+    for field in range(_BITS_PER_PROBE - 2, 0, -2):
+        masks |= _TWO_BITS.take(fields >> 6 * field & 4095)
     return ((hashes >> np.uint64(32)) * sizes >> np.uint64(32)).view(np.int64), masks
 
 
+def _present(keys: np.ndarray, level: int, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which of the keys reach a level, given the start and size of each one's shard in ``words``."""
+    found = np.empty(len(keys), bool)
+    for first in range(0, len(keys), _BLOCK_KEYS):
+        block = slice(first, first + _BLOCK_KEYS)
+        places, masks = _slots(keys[block], level, sizes[block])
+        places += starts[block]
+        found[block] = words.take(places) & masks == masks
+    return np.flatnonzero(found)
+
+
 @dataclass(frozen=True)
 class LogFrequencyFilter:
     """The layout of a filter. Its contents are a table of ``(shard, size, bits)``, each sized for what it holds.
@@ -50,8 +66,12 @@ class LogFrequencyFilter:
 
     @property
     def questions(self) -> Parcels:
-        """How keys travel to their shard to be looked up, each with its asker and the number that the asker gave it."""
-        return Parcels({"key": np.uint64, "asker": np.uint64, "number": np.uint32}, self.shards)
+        """How keys travel to a bucket of shards to be looked up."""
+        return Parcels({"key": np.uint64}, self.shards)
+
+    @property
+    def _level_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self._thresholds()))
 
     def _thresholds(self) -> np.ndarray:
         return np.unique(np.ceil(self.base ** np.arange(62 / np.log2(self.base))))
@@ -90,59 +110,66 @@ class LogFrequencyFilter:
 
         return self.exchange.per_bucket(parcels, fill, "shard BIGINT, size BIGINT, bits BINARY")
 
-    def gather(self, contents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All shards in one array of words, with each shard's start and size. Empty shards share the first word."""
+    def _laid_out(self, shards: Iterable[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = bytearray(8)
         starts, sizes = np.zeros(self.shards, np.int64), np.ones(self.shards, np.uint64)
-        for shard, size, bits in contents.toLocalIterator():
-            starts[shard], sizes[shard] = len(words) // 8, size // 8
+        for shard, bits in shards:
+            starts[shard], sizes[shard] = len(words) // 8, len(bits) // 8
             words += bits
         return np.frombuffer(words, "<u8"), starts, sizes
 
-    def _probe(self, keys: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        shards = (keys % np.uint64(len(starts))).view(np.int64)
-        levels, climbing = np.zeros(len(keys), np.int64), np.arange(len(keys))
+    def gather(self, contents: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All shards in one array of words, with each shard's start and size. Empty shards share the first word."""
+        return self._laid_out(contents.select("shard", "bits").toLocalIterator())
+
+    def probe(self, keys: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each key's level in the shards that ``gather`` has laid out, in as few bytes as the scale allows.
+
+        Keys are taken shard by shard, because reading all over a large filter would mostly wait for memory.
+        """
+        shards = (keys % np.uint64(self.shards)).view(np.int64)
+        climbing = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
+        asked, levels = np.bincount(shards, minlength=self.shards), np.zeros(len(keys), self._level_type)
+        keys, starts, sizes = keys.take(climbing), starts.repeat(asked), sizes.repeat(asked)
         for level in range(len(self._thresholds()) - 1):
-            places, masks = _slots(keys[climbing], level, sizes[shards])
-            present = np.flatnonzero(words[starts[shards] + places] & masks == masks)
+            present = _present(keys, level, words, starts, sizes)
             if not len(present):
                 break
-            climbing, shards = climbing[present], shards[present]
+            climbing, keys, starts, sizes = (values.take(present) for values in (climbing, keys, starts, sizes))
             levels[climbing] = level + 1
         return levels
 
     def estimate(self, keys: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each key's count in the shards that ``gather`` has laid out; 0 if it is absent."""
-        return self._values()[self._probe(keys, words, starts, sizes)]
+        return self._values()[self.probe(keys, words, starts, sizes)]
+
+    def counts(self, levels: bytes) -> np.ndarray:
+        """The counts for the raw bytes of what ``probe`` has found."""
+        return self._values()[np.frombuffer(levels, self._level_type)]
 
     def answer(self, questions: DataFrame, contents: DataFrame) -> DataFrame:
-        """Parcels of ``ANSWERS`` to the ``questions`` whose keys are present, for a filter too large to gather.
+        """One row of ``ANSWERS`` for each parcel of ``questions`` and its ``asker``: the levels of its keys, in turn.
 
-        Each shard is sorted in front of its questions, so a task holds one shard and one batch of them at a time.
+        ``contents`` names the ``bucket`` of each shard. Shards are sorted in front of their questions, so a task holds
+        one bucket of shards and one batch of questions at a time.
         """
 
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, words = None, None
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bucket, shards, held = None, [], None
             for batch in batches:
-                found, shards = [], batch["bucket"].to_numpy()
-                for first, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(batch)]):
-                    shard, bits = shards[first], batch["bits"][first]
-                    if bits.is_valid:
-                        held, words, first = shard, np.frombuffer(bits.as_py(), "<u8"), first + 1
-                    if shard == held:
-                        asked = self.questions.unpack([batch.slice(first, end - first)])
-                        levels = self._probe(asked.pop("key"), words, np.zeros(1, np.int64), np.uint64([len(words)]))
-                        found.append(pick(asked | {"level": levels}, levels > 0))
-                if found:
-                    answers = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
-                    yield pa.record_batch(ANSWERS.pack(answers["asker"], answers))
-
-        both = questions.unionByName(contents.selectExpr("shard AS bucket", "bits"), allowMissingColumns=True)
-        in_order = both.repartition("bucket").sortWithinPartitions("bucket", F.isnull("bits"))
-        return in_order.mapInArrow(probe, ANSWERS.schema)
-
-    def read_answers(self, answers: pa.Table, asked: int) -> np.ndarray:
-        """The counts for one asker's questions by their numbers, from all its parcels; 0 where there is no answer."""
-        found, counts = ANSWERS.unpack(answers.to_batches()), np.zeros(asked, np.int64)
-        counts[found["number"]] = self._values()[found["level"]]
-        return counts
+                buckets = batch["bucket"].to_numpy()
+                for first, end in pairwise([*np.flatnonzero(np.diff(buckets, prepend=-1)), len(batch)]):
+                    if buckets[first] != bucket:
+                        bucket, shards, held = buckets[first], [], None
+                    asking = end - batch["bits"][first:end].null_count
+                    shards += zip(batch["shard"][first:asking].to_pylist(), batch["bits"][first:asking].to_pylist())
+                    if asking < end:
+                        held, parcels = held or self._laid_out(shards), batch[asking:end]
+                        keys = self.questions.unpack([parcels])["key"]
+                        bounds = bounds_of(pc.binary_length(parcels["key"]).to_numpy() // keys.itemsize)
+                        levels = binary_column(self.probe(keys, *held), bounds)
+                        yield pa.record_batch([parcels["asker"], parcels["bucket"], levels], names)
+
+        names = ["asker", "bucket", "levels"]
+        both = questions.unionByName(contents.select("bucket", "shard", "bits"), allowMissingColumns=True)
+        return both.repartition("bucket").sortWithinPartitions("bucket", F.isnull("bits")).mapInArrow(work, ANSWERS)

@@ -1,6 +1,8 @@
 """Reading documents, handing them to tasks in bounded portions, and storing intermediate tables."""
 
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from itertools import pairwise
 
 import numpy as np
@@ -92,15 +94,27 @@ class Workspace:
     """Stores tables that are needed only until the end of a ``with`` block."""
 
     def __init__(self) -> None:
-        self._folders: list[OwnFolder] = []
+        self._cleanup = ExitStack()
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *_: object) -> None:
-        for folder in self._folders:
-            folder.discard()
+        self._cleanup.close()
+
+    def _folder(self, spark: SparkSession) -> OwnFolder:
+        folder = scratch(spark, "step")
+        self._cleanup.callback(folder.discard)
+        return folder
 
     def store(self, rows: DataFrame) -> DataFrame:
-        self._folders.append(scratch(rows.sparkSession, "step"))
-        return store(rows, self._folders[-1])
+        return store(rows, self._folder(rows.sparkSession))
+
+    def store_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Store ``rows`` as a bucketed table, which can be grouped or joined by ``key`` without being shuffled."""
+        spark, name = rows.sparkSession, f"spark_catalog.default.weirline_step_{uuid.uuid4().hex}"
+        writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+        with default_settings(spark, _STEP_SETTINGS):
+            writer.saveAsTable(name, "parquet", path=self._folder(spark).path)
+        self._cleanup.callback(spark.sql, f"DROP TABLE {name}")
+        return spark.table(name)

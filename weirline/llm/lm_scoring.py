@@ -11,18 +11,23 @@ every n-gram, from 1 up. Below the unigrams lies the uniform distribution over t
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain, pairwise
+from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm.arrays import bounds_of, combine, distinct, find
-from weirline.llm.bloom import LogFrequencyFilter
+from weirline.llm.bloom import ANSWERS, LogFrequencyFilter
 from weirline.llm.corpus import IDENTITY_TYPE, Workspace, identity, map_texts, store, text_bytes, texts
 from weirline.llm.parcels import Parcels, Records, joined, pick
 from weirline.llm.words import Words
@@ -40,32 +45,53 @@ _AS_CONTEXT = 1 << 32
 _TEXT_BYTES_PER_SHARD = 4 << 20
 _MIN_SHARDS = 16
 _WAVES = 8
+_MAX_SHARDS_PER_BUCKET = 32
 # ``spare`` is a difference of two quantised numbers, so it is not trusted to be a smaller share of ``kept`` than this.
 _MIN_SPARE = 0.2
 # A lot is one row of megabytes, and Parquet would otherwise read or buffer hundreds of rows together.
 _ONE_LOT_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1", "parquet.page.size.row.check.min": "1"}
+_LOTS = f"identity ARRAY<{IDENTITY_TYPE}>, hashes BINARY, ids BINARY, bounds BINARY, levels BINARY"
 _SCORES = f"identity {IDENTITY_TYPE}, n_tokens BIGINT, score DOUBLE"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 
 
-def _tokens(batch: pa.Array) -> Words:
+class _Tokens(Words):
+    """Words whose vocabulary is held as hashes. Stored as one row, they need not be split and hashed again."""
+
+    def vocabulary_hashes(self) -> np.ndarray:
+        return self.vocabulary.to_numpy()
+
+    def as_row(self) -> dict:
+        arrays = {"hashes": self.vocabulary_hashes(), "ids": self.ids.astype(np.int32), "bounds": self.bounds}
+        return {name: [values.tobytes()] for name, values in arrays.items()}
+
+    @classmethod
+    def from_row(cls, lots: pa.RecordBatch | pa.Table, row: int) -> "_Tokens":
+        kinds = {"hashes": np.uint64, "ids": np.int32, "bounds": np.int64}
+        hashes, ids, bounds = (np.frombuffer(lots[name][row].as_py(), kind) for name, kind in kinds.items())
+        return cls(pa.array(hashes), ids, bounds)
+
+
+def _tokens(batch: pa.Array) -> _Tokens:
     words = Words.of(pc.ascii_lower(batch))
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)])
+    ended = replace(words, vocabulary=pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)]))
     ids = np.insert(words.ids, words.bounds[1:], len(words.vocabulary))
-    return Words(vocabulary, ids, bounds_of(words.lengths + 1))
+    return _Tokens(pa.array(ended.vocabulary_hashes()), ids, bounds_of(words.lengths + 1))
 
 
 def _grams(tokens: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each n up to ``order``: where n-grams end, and each token's context (the n - 1 before it) and own number.
+    """For n from 2 to ``order``: where n-grams end, and each token's context (the n - 1 before it) and own number.
 
     An n-gram's key combines those two. A word alone is known by 64 bits, and as a follower by 32 of them.
     """
     followers = tokens.hashes()
-    contexts = np.zeros_like(followers)
-    for width in range(1, order + 1):
-        yield tokens.window_starts(width) + width - 1, contexts, followers
+    contexts, ends = np.zeros_like(followers), np.ones(len(followers), bool)
+    for _ in range(2, order + 1):
         contexts, followers = np.roll(combine(contexts, followers), 1), followers.astype(np.uint32)
+        ends = np.roll(ends, 1)
+        ends[tokens.bounds[:-1]] = False
+        yield ends, contexts, followers
 
 
 def _keys(contexts: np.ndarray, followers: np.ndarray | int, width: int, order: int) -> np.ndarray:
@@ -77,15 +103,61 @@ def _keys(contexts: np.ndarray, followers: np.ndarray | int, width: int, order:
     return (combine(contexts, followers) >> np.uint64(1)) // kinds * kinds + np.uint64(width)
 
 
-def _wanted_keys(tokens: Words, order: int) -> np.ndarray:
-    """The different keys that scoring may ask for, sorted, so that the order of the texts does not matter."""
-    wanted = []
-    for width, (ends, contexts, followers) in enumerate(_grams(tokens, order), 1):
-        wanted.append(_keys(contexts[ends], followers[ends], width, order))
-        if width > 1:
-            wanted.append(_keys(contexts[ends], _AS_CONTEXT, 0, order))
-    keys = np.sort(np.concatenate(wanted))
-    return keys[np.append(True, keys[1:] != keys[:-1])]
+def _wanted_keys(tokens: Words, order: int, widths: range) -> Iterator[np.ndarray]:
+    """The keys of these ``widths`` that scoring needs: for each n those of the n-grams, then those of their ``kept``.
+
+    Words come as in the vocabulary, and longer n-grams as in the texts.
+    """
+    words = tokens.vocabulary_hashes()
+    longer = ((contexts[ends], followers[ends]) for ends, contexts, followers in _grams(tokens, order))
+    for width, (contexts, followers) in enumerate(chain([(np.zeros_like(words), words)], longer), 1):
+        if width in widths:
+            yield _keys(contexts, followers, width, order)
+        if width < order and 0 in widths:
+            yield _keys(combine(contexts, followers), _AS_CONTEXT, 0, order)
+
+
+@dataclass(frozen=True)
+class _Section:
+    """The shards at consecutive ``places`` when all are lined up by width, ``per_bucket`` of them to a bucket.
+
+    ``kept`` and the short n-grams come first: they answer the most questions for their size.
+    """
+
+    order: int
+    shards: int
+    per_bucket: int
+    places: range
+
+    def of(self, contents: DataFrame) -> DataFrame:
+        """Its shards, each with its ``place`` and ``bucket``."""
+        kinds = self.order + 1
+        placed = contents.selectExpr("*", f"shard % {kinds} * {self.shards // kinds} + shard DIV {kinds} AS place")
+        own = placed.where(F.col("place").between(self.places.start, self.places.stop - 1))
+        return own.selectExpr("*", f"place DIV {self.per_bucket} AS bucket")
+
+    def cut_at(self, places: list[int]) -> list["_Section"]:
+        return [replace(self, places=range(*ends)) for ends in pairwise([self.places.start, *places, self.places.stop])]
+
+    def waves(self) -> list["_Section"]:
+        """Runs of whole buckets, none much larger than an equal share of all shards."""
+        step = ceil(self.shards / _WAVES / self.per_bucket) * self.per_bucket
+        cuts = [place for place in range(0, self.shards, step) if place in self.places]
+        return [wave for wave in self.cut_at(cuts) if wave.places]
+
+    def places_of(self, keys: np.ndarray) -> np.ndarray:
+        places = np.arange(self.shards, dtype=np.min_scalar_type(self.shards)).reshape(self.order + 1, -1).T.ravel()
+        return places.take((keys % np.uint64(self.shards)).view(np.int64))
+
+    def holds(self, places: np.ndarray) -> np.ndarray:
+        return (places >= self.places.start) & (places < self.places.stop)
+
+    def wanted_keys(self, tokens: Words) -> np.ndarray:
+        """Those of the keys that ``Smoothing`` looks up which lie in this section, in the same order."""
+        per_width = self.shards // (self.order + 1)
+        widths = range(self.places.start // per_width, ceil(self.places.stop / per_width))
+        own = (keys.compress(self.holds(self.places_of(keys))) for keys in _wanted_keys(tokens, self.order, widths))
+        return np.concatenate([np.empty(0, np.uint64), *map(pd.unique, own)])
 
 
 def _tally(grams: Records) -> Records:
@@ -101,8 +173,13 @@ def _count(
     exchange = Parcels({"context": np.uint64, "follower": follower, "count": np.uint32}, buckets)
 
     def count_portion(batch: pa.RecordBatch) -> dict:
-        *_, (ends, contexts, followers) = _grams(_tokens(batch["text"]), width)
-        grams = _tally({"context": contexts[ends], "follower": followers[ends]})
+        tokens = _tokens(batch["text"])
+        if width == 1:
+            words, counts = tokens.vocabulary_hashes(), np.bincount(tokens.ids)
+            grams = pick({"context": np.zeros_like(words), "follower": words, "count": counts}, counts > 0)
+        else:
+            *_, (ends, contexts, followers) = _grams(tokens, width)
+            grams = _tally({"context": contexts[ends], "follower": followers[ends]})
         return exchange.pack(_keys(grams["context"], grams["follower"], width, order), grams)
 
     def count_bucket(bucket: int, chunks: Iterator[Records]) -> Iterator[dict]:
@@ -142,12 +219,14 @@ class Smoothing:
     types: int
     kept: int
 
-    def log10_probabilities(self, text: Words, lookup: Lookup) -> np.ndarray:
-        """One for each token. An n-gram is looked up only if both its shorter parts are present."""
+    def _counts(self, text: Words, lookup: Lookup) -> Iterator[np.ndarray]:
+        """The counts for each array of ``_wanted_keys``, by one lookup that leaves out the repeats within each."""
+        numbers, keys = zip(*map(pd.factorize, _wanted_keys(text, self.order, range(self.order + 1))))
+        found = np.split(lookup(np.concatenate(keys)), np.cumsum([len(some) for some in keys]))
+        return map(np.take, found, numbers)
 
-        def counts(keys: np.ndarray) -> np.ndarray:
-            firsts, numbers = distinct(keys)
-            return lookup(keys[firsts])[numbers]
+    def log10_probabilities(self, text: Words, lookup: Lookup) -> np.ndarray:
+        """One for each token. An n-gram counts no more than either of its shorter parts."""
 
         def interpolated(seen: np.ndarray, kept: ArrayLike, spare: ArrayLike, shorter: ArrayLike) -> np.ndarray:
             discounted = np.maximum(np.minimum(seen, kept + 1) - DISCOUNT, 0)
@@ -155,18 +234,19 @@ class Smoothing:
 
         if not self.types:
             return np.zeros(len(text.ids))
-        grams = _grams(text, self.order)
-        _, contexts, followers = next(grams)
-        seen = counts(_keys(contexts, followers, 1, self.order))
+        counts, numbers = self._counts(text, lookup), text.ids
+        seen = next(counts)[numbers]
         probabilities = interpolated(seen, self.kept, max(self.types, 1), 1 / (self.types + 1))
-        for width, (ends, contexts, followers) in enumerate(grams, 2):
-            ends = ends[seen[ends - 1] > 0]
-            kept = counts(_keys(contexts[ends], _AS_CONTEXT, 0, self.order))
-            spare = np.maximum(seen[ends - 1] - kept, np.maximum(_MIN_SPARE * kept, 1))
-            asked = ends[seen[ends] > 0]
-            most, seen = np.minimum(seen[asked - 1], seen[asked]), np.zeros_like(seen)
-            seen[asked] = np.minimum(counts(_keys(contexts[asked], followers[asked], width, self.order)), most)
-            probabilities[ends] = interpolated(seen[ends], kept, spare, probabilities[ends])
+        for width in range(2, self.order + 1):
+            all_ends = text.window_starts(width) + width - 1
+            known = np.flatnonzero(seen[all_ends - 1] > 0)
+            ends = all_ends[known]
+            context, kept = seen[ends - 1], next(counts)[numbers[ends - 1]]
+            spare = np.maximum(context - kept, np.maximum(_MIN_SPARE * kept, 1))
+            own = np.minimum(next(counts)[known], np.minimum(context, seen[ends]))
+            probabilities[ends] = interpolated(own, kept, spare, probabilities[ends])
+            seen, numbers = np.zeros_like(seen), np.zeros_like(numbers)
+            seen[ends], numbers[ends] = own, known
         return np.log10(probabilities)
 
     def scores(self, tokens: Words, lookup: Lookup) -> dict:
@@ -216,59 +296,92 @@ class LanguageModel:
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """For each row its ``identity`` (id and text hash), ``n_tokens`` and ``score``, the text's log10 probability.
 
-        The filter is broadcast if it is within ``max_broadcast_bytes``. A larger one stays in its shards and the
-        probes travel instead, with the same result. An empty text is the end mark alone.
+        Up to ``max_broadcast_bytes`` of the filter are broadcast. The rest stays in its shards and the probes travel
+        instead, with the same result. An empty text is the end mark alone.
         """
         rows = texts(docs, identity().alias("identity")).drop("doc_id")
         if (self.contents.agg(F.sum("size")).first()[0] or 0) > max_broadcast_bytes:
-            return self._scores_from_shards(rows)
+            return self._scores_from_shards(rows, max_broadcast_bytes)
         layout, smoothing = self.layout, self.smoothing
-        whole = docs.sparkSession.sparkContext.broadcast(layout.gather(self.contents))
 
         def work(batch: pa.RecordBatch) -> dict:
             scores = smoothing.scores(_tokens(batch["text"]), lambda keys: layout.estimate(keys, *whole.value))
             return {"identity": batch["identity"], **scores}
 
-        try:
+        with self._broadcast(self.contents) as whole:
             return store(map_texts(rows, work, _SCORES))
-        finally:
-            whole.destroy()
-
-    def _scores_from_shards(self, rows: DataFrame) -> DataFrame:
-        """Each *lot*, a portion of neighbouring rows, asks the shards once for every key that it may need.
 
-        Lots go by place, so no id or group of copies can crowd one. They are stored, so retries see the same ones.
-        Their questions are many times the size of the text, so they ask in waves, each of which frees its shuffle.
+    @contextmanager
+    def _broadcast(self, shards: DataFrame) -> Iterator[Broadcast]:
+        gathered = shards.sparkSession.sparkContext.broadcast(self.layout.gather(shards))
+        try:
+            yield gathered
+        finally:
+            gathered.destroy()
+
+    def _sections(self, max_broadcast_bytes: int) -> list[_Section]:
+        """Two sections that fill half of ``max_broadcast_bytes`` each, and the rest of the filter."""
+        shards, cores = self.layout.shards, self.contents.sparkSession.sparkContext.defaultParallelism
+        per_bucket = min(ceil(shards / (_WAVES * 4 * cores)), _MAX_SHARDS_PER_BUCKET)
+        whole, sizes = _Section(self.smoothing.order, shards, per_bucket, range(shards)), np.zeros(shards, np.int64)
+        for place, size in whole.of(self.contents).select("place", "size").collect():
+            sizes[place] = size
+        limits = [max_broadcast_bytes // 2, max_broadcast_bytes]
+        return whole.cut_at(np.searchsorted(np.cumsum(sizes), limits, "right").tolist())
+
+    def _scores_from_shards(self, rows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+        """Score *lots*, portions of neighbouring rows, by a filter that no task holds whole.
+
+        Lots go by place, so no id or group of copies can crowd one. They are stored in buckets, so retries see the
+        same ones and answers come to them. One section of the filter is broadcast while they are made and another
+        while they are scored, so a worker holds only one. The remaining shards are asked in waves, each of which
+        frees its shuffle. No text is shuffled, and no shard more than once.
         """
         layout, smoothing = self.layout, self.smoothing
+        late, early, remote = self._sections(max_broadcast_bytes)
 
         def as_lot(batch: pa.RecordBatch) -> dict:
-            return {name: pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("identity", "text")}
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for lot, text in (row for batch in batches for row in zip(batch["lot"], batch["text"])):
-                keys = _wanted_keys(_tokens(text.values), smoothing.order)
-                questions = {"key": keys, "asker": np.full(len(keys), lot.as_py()), "number": np.arange(len(keys))}
-                yield pa.record_batch(layout.questions.pack(keys, questions))
+            tokens = _tokens(batch["text"])
+            levels = layout.probe(early.wanted_keys(tokens), *early_shards.value)
+            identities = pa.ListArray.from_arrays([0, len(batch)], batch["identity"])
+            return {"identity": identities, **tokens.as_row(), "levels": [levels.tobytes()]}
 
         def score(lot: pa.Table, answers: pa.Table) -> pa.Table:
-            tokens = _tokens(lot["text"][0].values)
-            keys = _wanted_keys(tokens, smoothing.order)
-            counts = layout.read_answers(answers, len(keys))
-            scores = smoothing.scores(tokens, lambda asked: counts[np.searchsorted(keys, asked)])
+            def lookup(keys: np.ndarray) -> np.ndarray:
+                places, counts = late.places_of(keys), np.empty(len(keys), np.int64)
+                here, stored, asked = (np.flatnonzero(section.holds(places)) for section in (late, early, remote))
+                asked = asked[np.argsort(places[asked] // remote.per_bucket, kind="stable")]
+                counts[here] = layout.estimate(keys[here], *late_shards.value)
+                counts[stored] = layout.counts(lot["levels"][0].as_py())
+                counts[asked] = layout.counts(b"".join(answers.sort_by("bucket")["levels"].to_pylist()))
+                return counts
+
+            scores = smoothing.scores(_Tokens.from_row(lot, 0), lookup)
             return pa.table({"identity": lot["identity"][0].values, **scores})
 
-        lots = map_texts(rows, as_lot, f"identity ARRAY<{IDENTITY_TYPE}>, text ARRAY<STRING>")
         with Workspace() as work, default_settings(rows.sparkSession, _ONE_LOT_AT_A_TIME):
-            lots = work.store(lots.withColumn("lot", F.monotonically_increasing_id()))
-            # The high bits of a lot's number are its partition, and the low ones its place there.
-            wave, scores = (F.shiftright("lot", 33) + F.col("lot")) % _WAVES, []
-            for (number,) in lots.select(wave).distinct().collect():
-                own = lots.where(wave == number)
-                questions = own.select("lot", "text").mapInArrow(ask, layout.questions.schema)
-                answers = layout.answer(questions, self.contents).groupBy("bucket")
-                scores.append(store(own.groupBy("lot").cogroup(answers).applyInArrow(score, _SCORES)))
-        return reduce(lambda some, more: some.union(more), scores or [rows.sparkSession.createDataFrame([], _SCORES)])
+            with self._broadcast(early.of(self.contents)) as early_shards:
+                lots = map_texts(rows, as_lot, _LOTS).withColumn("lot", F.monotonically_increasing_id())
+                lots = work.store_bucketed(lots, "lot")
+            answers = rows.sparkSession.createDataFrame([], ANSWERS).limit(0)
+            for wave in remote.waves():
+                answers = answers.union(work.store(self._ask(lots, wave)))
+            with self._broadcast(late.of(self.contents)) as late_shards:
+                return store(lots.groupBy("lot").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORES))
+
+    def _ask(self, lots: DataFrame, section: _Section) -> DataFrame:
+        """A section's answers to all lots, each of which asks once for every key there that it may need."""
+        questions = self.layout.questions
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, lot in enumerate(batch["lot"].to_numpy()):
+                    keys = section.wanted_keys(_Tokens.from_row(batch, row))
+                    parcels = questions.pack(section.places_of(keys) // section.per_bucket, {"key": keys})
+                    yield pa.record_batch(parcels | {"asker": np.full(len(parcels["bucket"]), lot)})
+
+        parcels = lots.drop("identity", "levels").mapInArrow(ask, f"{questions.schema}, asker BIGINT")
+        return self.layout.answer(parcels, section.of(self.contents))
 
     def unigram_baseline(
         self, docs: DataFrame, pseudo_count: float = 0.1, max_broadcast_words: int = MAX_BROADCAST_WORDS
