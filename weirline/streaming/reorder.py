@@ -1,12 +1,12 @@
 """Putting a feed whose rows are stored late back into arrival order. No row is ever dropped."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.functions.time import MINUTE, interval, to_instant
-from weirline.operators.ordered import ARRIVAL, with_running
+from weirline.functions.time import MINUTE, interval, moment
+from weirline.operators.ordered import Store, with_running
 from weirline.sinks.output import Output
 from weirline.sinks.tables import HourlyTable
 from weirline.streaming.job import JobFolders, StreamJob
@@ -25,23 +25,53 @@ def reordering_job(stream: DataFrame, wait: timedelta, folders: JobFolders) -> S
     return ordered_job(stream, step, Output(stream.sparkSession, folders.output), folders, final_step=True, clock="ts")
 
 
-def _advances(batch: Batch) -> DataFrame:
-    """``ts`` and the delivery of each row that moves the feed's time on. No other row can release one."""
-    ahead = batch.rows.where(~is_past(batch.reached, timedelta(0))).select("ts", *DELIVERY)
-    clocked = with_running(ahead, [], DELIVERY, maxima={"clock": F.col("ts")})
-    return clocked.groupBy(F.col("clock").alias("ts")).agg(F.min(F.struct(*DELIVERY)).alias("delivery"))
+def _judged(batch: Batch, wait: timedelta) -> DataFrame:
+    """Add whether each row is ``_late`` or ``_advances`` the feed's time. ``_passed`` is the last ``ts`` released."""
+    rows = with_running(batch.rows, [], DELIVERY, maxima={"_clock": F.col("ts")}, inclusive=False)
+    clock = F.greatest("_clock", moment(batch.reached)) if batch.reached else F.col("_clock")
+    return (
+        rows.withColumn("_passed", clock - interval(wait))
+        .withColumn("_late", F.coalesce(F.col("ts") <= F.col("_passed"), F.lit(False)))
+        .withColumn("_advances", F.coalesce(F.col("ts") > clock, F.col("ts").isNotNull()))
+        .drop("_clock")
+    )
 
 
-def _with_releasers(rows: DataFrame, due: Column, advances: DataFrame) -> DataFrame:
-    """Add ``releaser``, the first advance to a row's ``due`` time or beyond, by going back along one timeline."""
+def _timeline(rows: DataFrame, released: Column, times: DataFrame, store: Store) -> DataFrame:
+    """Give the rows that pass their ``_number``, and those on time and the ``times`` their ``_releaser``, in one sort.
+
+    Rows that are ``released`` pass in arrival order, so they stand at their own ``ts``. Late rows and advances stand
+    where that order had got to when their turn came. So a late row is counted where it passes, and the last advance
+    in front of a time is the one that releases it. The ``times`` get no number.
+    """
+    passes, late = F.col("_passes"), F.col("_late")
+    turn = F.col("_passed").alias("_at"), F.struct(*DELIVERY).alias("_turn")
+    whole = *rows.drop("stored_at", "_passed", "_late", "_advances").columns, F.lit(True).alias("_passes")
+    on_time = rows.where(released & ~late.eqNullSafe(True)).select(*whole)
+    advances = rows.where("_advances").select(*turn, F.lit(False).alias("_passes"))
+    turns = behind(advances, rows.where(late).select(*whole, *turn))
+    running = with_running(
+        behind(turns, behind(times, on_time).withColumn("_at", F.col("ts"))),
+        [],
+        ["_at", "_turn", "seq", "delivery_no"],
+        sums={"_number": passes.cast("int")},
+        maxima={"_releaser": F.when(~passes, F.col("_turn"))},
+        store=store,
+    )
+    return running.withColumns({"_releaser": F.col("_releaser.delivery_no"), "_late": F.isnotnull("_turn")})
+
+
+def _earlier_releasers(times: DataFrame, due: Column, advances: DataFrame) -> DataFrame:
+    """Each ``ts`` with its ``_releaser``, the first of the stored ``advances`` to its ``due`` time or beyond."""
 
     def backwards(time: Column) -> Column:
-        return (-F.unix_micros(to_instant(time))).alias("_back")
+        return (moment(datetime(1970, 1, 1)) - time).alias("_back")
 
-    offers = advances.select(backwards(F.col("ts")), F.struct(backwards(F.col("ts")), "delivery").alias("_offer"))
-    timeline = behind(offers, rows.select("*", backwards(due)))
-    matched = with_running(timeline, [], ["_back", "delivery_no"], maxima={"_nearest": F.col("_offer")})
-    return matched.where("_offer IS NULL").select(*rows.columns, F.col("_nearest.delivery").alias("releaser"))
+    offers = advances.select(backwards(F.col("ts")), F.col("delivery.delivery_no"))
+    offers = offers.select("_back", F.struct("_back", "delivery_no").alias("_offer"))
+    timeline = behind(offers, times.select("ts", backwards(due)))
+    matched = with_running(timeline, [], ["_back", "ts"], maxima={"_nearest": F.col("_offer")})
+    return matched.where("_offer IS NULL").select("ts", F.col("_nearest.delivery_no").alias("_releaser"))
 
 
 def sequencing_job(deliveries: DataFrame, folders: JobFolders, wait: timedelta = MINUTE) -> StreamJob:
@@ -53,30 +83,32 @@ def sequencing_job(deliveries: DataFrame, folders: JobFolders, wait: timedelta =
     """
     spark, due = deliveries.sparkSession, F.col("ts") + interval(wait)
     history = HourlyTable(spark, f"{folders.state}/advances")
-    own, releaser = F.struct(*DELIVERY), F.col("releaser")
+    late = F.col("_late")
     payload = [column for column in deliveries.columns if column not in DELIVERY]
 
     def step(batch: Batch) -> tuple[DataFrame, DataFrame]:
-        rows, released = batch.behind_carried(batch.cache(batch.rows)), batch.has_passed(wait)
-        advances = batch.store(_advances(batch))
+        judged, released = batch.store(_judged(batch, wait)), batch.has_passed(wait)
+        advances = judged.where("_advances").select("ts", F.struct(*DELIVERY).alias("delivery"))
         history.append(advances, F.col("ts"), batch.id)
+        rows = batch.behind_carried(judged)
+        late_times, overdue = judged.where(late).select("ts").distinct(), is_past(batch.reached, wait)
+        timeline = _timeline(rows, released, late_times.where(~overdue), batch.store)
+
+        releasers = timeline.where("_passes IS NULL").select("ts", "_releaser")
         if batch.lags(wait):
-            missed = history.hours_of(batch.rows.where(is_past(batch.reached, wait)), due)
-            advances = behind(history.read({*missed, *history.next_after(missed)}, before=batch.id), advances)
-
-        passing = batch.store(_with_releasers(rows.where(released), due, advances))
-        moment = F.when(releaser.isNotNull(), F.greatest(own, releaser))
-        order = ["_moment", *ARRIVAL, "delivery_no"]
-        numbered = with_running(passing.withColumn("_moment", moment), [], order, sums={"position": F.lit(1)})
-        passed = batch.noted.get("passed", 0)
-        batch.notes["passed"] = passed + passing.count()
-        emitted = numbered.select(
+            missed = history.hours_of(judged.where(overdue), due)
+            earlier = history.read({*missed, *history.next_after(missed)}, before=batch.id)
+            releasers = releasers.union(_earlier_releasers(late_times.where(overdue), due, earlier))
+
+        passing, passed = timeline.where("_passes"), batch.noted.get("passed", 0)
+        batch.notes["passed"] = passed + rows.where(released).count()
+        emitted = behind(passing.where(late).drop("_releaser").join(releasers, "ts"), passing.where(~late)).select(
             "delivery_no",
-            (F.col("position") + passed).alias("position"),
+            (F.col("_number") + passed).alias("position"),
             *payload,
-            F.coalesce(releaser < own, F.lit(False)).alias("late"),
-            releaser["delivery_no"].alias("released_by"),
+            late.alias("late"),
+            F.col("_releaser").alias("released_by"),
         )
-        return emitted, rows.where(~released)
+        return emitted, rows.where(~released).select(*deliveries.columns)
 
     return ordered_job(deliveries, step, Output(spark, folders.output), folders, final_step=True, clock="stored_at")
