@@ -8,7 +8,18 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Feed, arrow_table, assert_matches_sql, at, bag, drain, sql_rows, stamped, text_lines
+from tests.support import (
+    Feed,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    bag,
+    drain,
+    shuffled_by,
+    sql_rows,
+    stamped,
+    text_lines,
+)
 from weirline.plans.clicks.jobs import bursts
 from weirline.plans.feeds.queries import feed_reorder_stream
 from weirline.plans.fraud import jobs as fraud
@@ -25,6 +36,7 @@ from weirline.sinks.output import Output
 from weirline.sinks.tables import HourlyTable, KeyedTable
 from weirline.sources import replay
 from weirline.sources.tables import read_table
+from weirline.streaming.reorder import sequencing_job
 
 HOUR, MINUTE = timedelta(hours=1), timedelta(minutes=1)
 DELIVERIES = "SELECT delivery_no, ts, seq, account_id, amount FROM payment_deliveries ORDER BY stored_at, delivery_no"
@@ -131,6 +143,16 @@ def test_reordering_passes_rows_as_a_plain_loop_would(spark, request, monkeypatc
     assert result == bag((position, *row) for position, row in enumerate(passed, 1))
 
 
+def test_reordering_shuffles_a_row_only_twice(spark, tmp_path, folders):
+    rows = [(number, at(number), number, at(number // 100 * 60), 1, 1.0) for number in range(1000)]
+    feed = Feed(spark, tmp_path, "payment_deliveries")
+    job = sequencing_job(feed.stream, folders)
+    shuffled = shuffled_by(spark, lambda: feed.play(job, rows))
+    passed = [(number, number + 1, number // 100 * 100 + 100) for number in range(900)]
+    assert bag(job.result(), "delivery_no", "position", "released_by") == bag(passed)
+    assert shuffled.rows < 2.2 * len(rows)
+
+
 def test_continuous_sql_keeps_punctual_rows_and_drops_those_that_are_a_whole_load_late(spark, data_dir):
     timed = """SELECT dense_rank() OVER (ORDER BY time_bucket(INTERVAL 12 HOURS, ts)), account_id, transaction_time
                FROM spend_transactions WHERE transaction_time IS NOT NULL ORDER BY ts, seq"""

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, bag, frame
+from weirline.folders import materialize
 from weirline.functions.time import moment
 from weirline.operators.as_of import join_as_of
 from weirline.operators.lateness import mark_late
@@ -70,6 +71,19 @@ def test_running_sums_and_maxima(spark, tiny_slices, keys, rows):
     assert bag(result, "seq", "total", "peak") == bag(expected)
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_stored_slices_hand_on_all_their_rows(spark, tiny_slices, inclusive):
+    rows, expected = numbered([(seq // 7, "hot" if seq % 3 else None, seq + 1) for seq in range(60)]), []
+    for group in by_key(rows, ["key"]):
+        for place, row in enumerate(group):
+            seen = [value for *_, value in group[: place + inclusive]]
+            expected.append((row[1], sum(seen), max(seen, default=None)))
+
+    folds = {"sums": {"total": F.col("value")}, "maxima": {"peak": F.col("value")}}
+    result = with_running(frame(spark, rows, SCHEMA), ["key"], **folds, inclusive=inclusive, store=materialize)
+    assert bag(result, "seq", "total", "peak") == bag(expected)
+
+
 @few_examples
 @given(rows=tables)
 @example(rows=numbered([(0, "hot", 9)] * 60))

@@ -134,16 +134,19 @@ class Slices:
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
         placed = rows if shuffled else rows.repartition(*self.group)
         local = placed.withColumns({name: fold(values[name]).over(so_far) for name, fold in folds.items()})
+        if sums and not inclusive:
+            local = local.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
         if not self.cuts:
             return store(local) if store else local
 
         cut = self.cuts.at(SLICE)
         by_slice = Window.partitionBy(*self.keys).orderBy(SLICE)
         is_followed = cut.isNotNull() & _same_key(cut, self._position, self.keys)
-        if store:
+        if store and inclusive:
             local = store(local.withColumn("_last", F.lead(SLICE).over(self.window).isNull()))
             totals = local.where(F.col("_last") & is_followed).select(*self._short_keys, SLICE, *folds)
         else:
+            local = store(local) if store else local
             slices = rows.where(is_followed).groupBy(*self._short_keys, SLICE)
             totals = slices.agg(*(fold(values[name]).alias(name) for name, fold in folds.items()))
         handed_on = totals.withColumns({name: fold(name).over(by_slice) for name, fold in folds.items()})
@@ -204,7 +207,8 @@ def with_running(
     """Add named sums and maxima over the key's rows up to each row, which itself counts if ``inclusive``.
 
     Without keys they run over the whole table. Nulls are skipped, and a sum starts at 0. For a result that is read
-    several times, ``store`` saves the sorted slices, whose last rows then spare the pass that adds up each slice.
+    several times, ``store`` saves the sorted slices. If ``inclusive``, their last rows then spare the pass that adds
+    up each slice.
     """
     slices = Slices(rows, keys, order)
     return slices.accumulate(

@@ -47,11 +47,12 @@ class SortedConstants:
 
         The search is unrolled into one projection per halving, because a loop over an array would be
         interpreted and these are compiled. The closing one-row generator keeps later filters from being
-        pushed through the projections, which would double the expression's size at each of them.
+        pushed through the projections, which would double the expression's size at each of them. The count is
+        built from bits, since Spark's overflow checks make sums and products much slower.
         """
         rows, path = rows.withColumn(name, F.lit(0)), F.col(name)
-        doubled = path * 2
+        doubled = F.shiftleft(path, 1)
         for level in reversed(range(len(self).bit_length())):
             pivots = self._literal(self.elements[(1 << level) - 1 :: 2 << level])
-            rows = rows.withColumn(name, doubled + F.when(holds(F.get(pivots, path)), 1).otherwise(0))
+            rows = rows.withColumn(name, doubled.bitwiseOR(F.when(holds(F.get(pivots, path)), 1).otherwise(0)))
         return rows.withColumn(name, F.explode(F.array(path))) if self else rows
